@@ -1,0 +1,18 @@
+"""The size check behind every broadcast, and behind every decision to look for hot keys."""
+
+from pyspark.sql import DataFrame
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate starts from the size of the input files and gives no credit for filters or
+    aggregation, so it errs on the large side. No job is run.
+    """
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle of the rows is spread over."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
