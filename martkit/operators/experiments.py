@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
 from martkit.functions.numbers import buckets_in, stable_bucket
-from martkit.operators.statistics import compare_means
+from martkit.operators.statistics import compare_means, z_score
 
 
 @dataclass(frozen=True)
@@ -154,6 +154,32 @@ def launch_verdicts(lifts: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     )
 
 
+def check_sample_ratio(assigned: DataFrame, experiment: Experiment, confidence: float) -> DataFrame:
+    """Whether each variant has about its configured share of the enrolled users in ``assigned``.
+
+    The ``z_score`` is that of a binomial count. A variant that lost all its users gets a row too.
+    """
+    total_weight = sum(variant.weight for variant in experiment.variants)
+    counts = [
+        F.struct(
+            F.lit(variant.name),
+            F.count_if(F.col("variant") == variant.name),
+            F.lit(variant.weight / total_weight),
+            F.count("variant"),
+        )
+        for variant in experiment.variants
+    ]
+    deviation = "try_divide(users - share * enrolled, sqrt(enrolled * share * (1 - share)))"
+    return (
+        assigned.agg(F.array(*counts).alias("counts"))
+        .selectExpr("inline(counts) AS (variant, users, share, enrolled)")
+        .selectExpr(
+            "variant", "users", "share * enrolled AS expected_users", f"{deviation} AS z_score"
+        )
+        .selectExpr("*", f"abs(z_score) <= {z_score(confidence)}D AS passed")
+    )
+
+
 def daily_exposure(events: DataFrame, experiment: Experiment) -> DataFrame:
     """Rows, distinct events and users per variant and date, including those outside any variant."""
     user_days = (

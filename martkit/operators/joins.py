@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.sizing import is_small, shuffle_partitions
+from martkit.sizing import is_small, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 _RANGE_BLOCK_COUNT_BITS = 16

@@ -7,20 +7,16 @@ from pyspark.sql import functions as F
 
 from martkit.operators.ordered import SLICE, slice_groups
 
-_PREFIX_BYTES = 7
-
 
 def member_lists(
     rows: DataFrame, keys: Sequence[str], member: str, into: str, *measures: Column
 ) -> DataFrame:
-    """Gather each key's non-null text ``member`` values in sorted arrays named ``into``.
+    """Gather each key's non-null ``member`` values in sorted arrays named ``into``.
 
     Nearly every key gets a single row. A crowded key gets several, each built by its own task,
     which give the whole sorted list when they are read in the order of ``list_part``.
     """
-    prefix = f"rpad(CAST(coalesce({member}, '') AS binary), {_PREFIX_BYTES}, X'00')"
-    rows = rows.selectExpr("*", f"CAST(conv(hex({prefix}), 16, 10) AS bigint) AS _prefix")
-    rows = slice_groups(rows, keys, "_prefix")
+    rows = slice_groups(rows, keys, member)
     part = f"coalesce({SLICE}, 0L)" if SLICE in rows.columns else "0L"
     return (
         rows.withColumn("list_part", F.expr(part))

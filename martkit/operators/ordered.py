@@ -5,51 +5,62 @@ slices. Windows then run inside each slice, and one summary row per slice carrie
 earlier slices into later ones. Groups of ordinary size are left whole and pay nothing extra.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import lookup
-from martkit.operators.sizing import is_small
-from martkit.sources.scratch import materialize
+from martkit.sizing import is_small
+from martkit.sources.scratch import cached, materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.martkit.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 
-_SAMPLES_PER_SLICE = 32
-_UNSLICED = f"{-(2**63)}L"
+# A group of the configured size is expected to hold this many cuts. One with fewer is left whole.
+_CUTS_WHEN_CROWDED = 4
+
+# Cuts are looked up in a tree with this many children to a node on average. Each level adds the
+# child's number, which has far more bits than it can need, to the slice number.
+_FAN_OUT = 32
+_BITS_PER_LEVEL = 10
 
 
 def slice_groups(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
-    """Cut each crowded group into slices of about ``spark.martkit.sliceRows`` positions or fewer.
+    """Cut groups with more than about ``spark.martkit.sliceRows`` positions into smaller slices.
+
+    If any group is that crowded, the result has the extra column ``SLICE``. It rises with the
+    column ``position``, is equal for equal positions, and is null in groups that were left whole.
 
-    ``position`` is a non-null integer column. If any group is crowded, the result has the extra
-    column ``SLICE``, which rises with the position, is equal for equal positions, and is null in
-    groups that were left whole. A sample decides where the cuts fall; every row is kept.
+    The cuts are the positions whose hash divides evenly, so they are dense where the rows are and
+    the same on every attempt of a task. Rarer hashes make the upper levels of a skip list over
+    them, through which each row finds its slice in one or a few joins. Every row is kept.
     """
     if is_small(rows):
         return rows
     limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    stride = max(limit // _SAMPLES_PER_SLICE, 1)
-    tagged = rows.selectExpr(
-        "*", f"xxhash64({', '.join(keys)}) AS _group", f"{_UNSLICED} AS _start", "false AS _is_cut"
-    )
-    sample = (
-        tagged.where(f"pmod(xxhash64(_group, {position}), {stride}) = 0")
-        .select("_group", "_start", "_is_cut", position)
-        .persist()
-    )
-    try:
-        cuts = _plan_cuts(sample, position, limit // stride)
-    finally:
-        sample.unpersist()
-    if not cuts:
-        return rows
-    for widths in cuts:
-        tagged = _cut(tagged, widths, position)
-    return tagged.selectExpr(*rows.columns, f"if(_is_cut, _start, NULL) AS {SLICE}")
+    spacing = max(limit // _CUTS_WHEN_CROWDED, 1)
+
+    def is_cut(level: int) -> str:
+        return f"xxhash64(_group, {position}) % {spacing * _FAN_OUT**level} = 0"
+
+    tagged = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _group")
+    with cached(tagged.where(is_cut(0)).selectExpr("_group", position)) as candidates:
+        counts = candidates.groupBy("_group").agg(F.expr(f"count(DISTINCT {position}) AS cuts"))
+        crowded = counts.where(f"cuts >= {_CUTS_WHEN_CROWDED}")
+        most = crowded.selectExpr("max(cuts)").first()[0]
+        if most is None:
+            return rows
+        roots = materialize(crowded.selectExpr("_group", f"0L AS {SLICE}"))
+        tagged = lookup(tagged, roots, ["_group"])
+        cuts = lookup(candidates.distinct(), roots, ["_group"], "inner")
+        for level in reversed(range(math.ceil(math.log(most, _FAN_OUT)))):
+            nodes = cuts.where(is_cut(level)).groupBy("_group", SLICE)
+            nodes = materialize(nodes.agg(F.expr(f"collect_list({position}) AS _cuts")))
+            tagged, cuts = _descend(tagged, nodes, position), _descend(cuts, nodes, position)
+    return tagged.selectExpr(*rows.columns, SLICE)
 
 
 def slice_keys(rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -67,7 +78,7 @@ def with_preceding(
     """Add figures about the rows that come strictly before each row in its group.
 
     ``sums`` are totals, zero on the first row. ``latest`` are the last non-null values. Keys must
-    not be null, ``order`` must leave no ties, and its first column must be an integer.
+    not be null, and ``order`` must leave no ties.
     """
     sums, latest = sums or {}, latest or {}
     rows = slice_groups(rows, keys, order[0])
@@ -106,29 +117,8 @@ def _preceding(
     return totals | {name: F.last(value, True).over(before) for name, value in latest.items()}
 
 
-def _plan_cuts(sample: DataFrame, position: str, limit: int) -> list[DataFrame]:
-    """Tables of slice widths. Each cuts evenly the slices that the one before left crowded.
-
-    One is enough for evenly spread positions; further ones zoom in on bursts.
-    """
-    span = f"CAST(max({position}) AS decimal(20)) - min({position})"
-    cuts = []
-    while True:
-        widths = (
-            sample.groupBy("_group", "_start")
-            .agg(F.expr(f"count(DISTINCT {position}) AS size"), F.expr(f"{span} AS span"))
-            .where(f"size > {limit}")
-            .selectExpr(
-                "_group", "_start", f"greatest(span DIV ceil(2 * size / {limit}), 1) AS _width"
-            )
-        )
-        if widths.isEmpty():
-            return cuts
-        cuts.append(materialize(widths))
-        sample = _cut(sample, cuts[-1], position)
-
-
-def _cut(rows: DataFrame, widths: DataFrame, position: str) -> DataFrame:
-    start = f"greatest(_start, try_subtract({position}, pmod({position}, _width)))"
-    moved = {"_start": F.expr(start), "_is_cut": F.expr("_is_cut OR _width IS NOT NULL")}
-    return lookup(rows, widths, ["_group", "_start"]).withColumns(moved).drop("_width")
+def _descend(rows: DataFrame, nodes: DataFrame, position: str) -> DataFrame:
+    """Move each row from its slice to the part of it that the node's cuts put it in."""
+    child = f"coalesce(array_size(filter(_cuts, cut -> cut <= {position})), 0)"
+    finer = F.expr(f"shiftleft({SLICE}, {_BITS_PER_LEVEL}) + {child}")
+    return lookup(rows, nodes, ["_group", SLICE]).withColumn(SLICE, finer).drop("_cuts")

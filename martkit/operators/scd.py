@@ -48,10 +48,9 @@ class Type2History:
         """
         now = F.lit(period)
         is_open = F.col(self.end) == now - 1
-        span = f"struct({', '.join(self._span_columns)})"
-        old = history.where(is_open).selectExpr(*self.keys, f"{span} AS old")
+        old = history.where(is_open).selectExpr(*self.keys, f"{self._span} AS old")
         new = snapshot.withColumns({self.start: now, self.end: now})
-        new = new.selectExpr(*self.keys, f"{span} AS new")
+        new = new.selectExpr(*self.keys, f"{self._span} AS new")
 
         same = [f"old.{name} <=> new.{name}" for name in self.tracked]
         unchanged = F.expr(" AND ".join(["old IS NOT NULL", "new IS NOT NULL", *same]))
@@ -66,9 +65,7 @@ class Type2History:
 
     def as_of(self, facts: DataFrame, history: DataFrame, period: str) -> DataFrame:
         """Give each fact the span of its key that covers its ``period``, or nulls."""
-        spans = history.groupBy(*self.keys).agg(
-            F.expr(f"collect_list(struct({', '.join(self._span_columns)})) AS _spans")
-        )
+        spans = history.groupBy(*self.keys).agg(F.expr(f"collect_list({self._span}) AS _spans"))
         covering = f"filter(_spans, s -> {period} >= s.{self.start} AND {period} <= s.{self.end})"
         return (
             lookup(facts, spans, self.keys)
@@ -76,6 +73,31 @@ class Type2History:
             .selectExpr(*facts.columns, "_span.*")
         )
 
+    def with_previous(self, history: DataFrame) -> DataFrame:
+        """Add each span's predecessor, null for a key's first, as the struct ``previous``."""
+        in_order = f"PARTITION BY {', '.join(self.keys)} ORDER BY {self.start}, {self.end}"
+        return history.selectExpr("*", f"lag({self._span}) OVER ({in_order}) AS previous")
+
+    def check(self, history: DataFrame, dense: bool) -> DataFrame:
+        """The number of spans that break each rule of a sound history.
+
+        Gaps are a fault only if the history was built from ``dense`` snapshots.
+        """
+        follows = f"{self.start} = previous.{self.end} + 1"
+        same = [f"{name} <=> previous.{name}" for name in self.tracked]
+        faults = {
+            "ends_before_start": f"{self.end} < {self.start}",
+            "overlap": f"{self.start} <= previous.{self.end}",
+            "split_without_change": " AND ".join([follows, *same]),
+        }
+        if dense:
+            faults["gap"] = f"{self.start} > previous.{self.end} + 1"
+        counts = ", ".join(f"'{name}', count_if({fault}), count(*)" for name, fault in faults.items())
+        report = self.with_previous(history).selectExpr(
+            f"stack({len(faults)}, {counts}) AS (check_name, observed, row_count)"
+        )
+        return report.selectExpr("*", "observed = 0 AS passed")
+
     @property
-    def _span_columns(self) -> list[str]:
-        return [*self.tracked, *self.untracked, self.start, self.end]
+    def _span(self) -> str:
+        return f"struct({', '.join([*self.tracked, *self.untracked, self.start, self.end])})"

@@ -60,7 +60,7 @@ def compare_means(
 def quantile_runs(
     rows: DataFrame, keys: Sequence[str], value: str, runs: int, more_than: int = 0
 ) -> DataFrame:
-    """Cut each key's rows, ordered by an integer ``value``, into runs as ``ntile`` would.
+    """Cut each key's rows, ordered by a non-null ``value``, into runs as ``ntile`` would.
 
     Gives each ``run`` from 1 with its ``size`` and its ``least`` and ``greatest`` value, for keys
     with ``more_than`` rows. Equal values are counted first and large keys ranked in slices, so no

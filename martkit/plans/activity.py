@@ -166,6 +166,17 @@ def device_datelist_int(
     )
 
 
+def activity_frequency(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """The number of known users active on exactly N of the last 28 days, and of those this week.
+
+    It separates regulars from occasional visitors, whom a count of active users lumps together.
+    """
+    users = user_activity_bitmap(spark, data_dir, day)
+    return users.groupBy(F.expr("bit_count(datelist_int_28) AS active_days")).agg(
+        F.expr("count(*) AS users"), F.expr("count_if(dim_is_weekly_active) AS weekly_active")
+    )
+
+
 def _after_daily_load(warehouse: Warehouse, day: date, subject: str) -> DataFrame:
     seed_activity(warehouse, day - ONE_DAY, subject)
     load_activity(warehouse, day, subject)

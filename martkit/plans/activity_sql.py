@@ -58,3 +58,13 @@ DEVICE_DATELIST_INT = f"""
            (count(*) FILTER (day >= DATE '2023-01-01'))::INT AS active_days
     FROM browsed GROUP BY user_id, browser_type
 """
+
+ACTIVITY_FREQUENCY = f"""
+    WITH {ACTIVE_DAYS},
+    users AS (
+        SELECT (count(*) FILTER (day > {_DAY} - 28))::INT AS active_days, max(day) AS latest
+        FROM active GROUP BY user_id
+    )
+    SELECT active_days, count(*) AS users, count(*) FILTER (latest > {_DAY} - 7) AS weekly_active
+    FROM users GROUP BY active_days
+"""

@@ -7,6 +7,7 @@ from martkit.operators.lists import joined_list, member_lists
 from martkit.plans.weblog import identified, with_device
 from martkit.sources.catalog import CatalogTable
 from martkit.sources.raw import RawTables
+from martkit.sources.scratch import cached
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 
@@ -38,28 +39,33 @@ def device_usage(raw: RawTables) -> DataFrame:
     )
 
 
-def stage_usage(warehouse: Warehouse, ds: str) -> DataFrame:
-    """Store ``device_usage`` under a run's label, and return that partition for others to read."""
+def stage_usage(warehouse: Warehouse, ds: str) -> None:
+    """Store ``device_usage`` under a run's label, replacing only that label's rows."""
     table = staging_table(warehouse)
     table.create()
     table.replace_partition(device_usage(warehouse.raw), ds)
+
+
+def staged_usage(warehouse: Warehouse, ds: str) -> DataFrame:
+    """The usage that this or an earlier application staged under a label."""
+    table = staging_table(warehouse)
+    table.create()
     return table.read().where(F.col("ds") == ds)
 
 
-def load_device_lists(warehouse: Warehouse, ds: str) -> None:
-    """Replace both list tables from a single scan of the hits."""
-    usage = stage_usage(warehouse, ds)
-    run_together(
-        warehouse.spark,
-        lambda: _store_user_devices(warehouse, usage),
-        lambda: _store_device_users(warehouse, usage),
-    )
+def load_device_lists(warehouse: Warehouse, ds: str | None = None) -> None:
+    """Replace both list tables, from the usage staged under ``ds`` or else one scan of the hits."""
+    usage = device_usage(warehouse.raw) if ds is None else staged_usage(warehouse, ds)
+    with cached(usage.drop("host_array")) as shared:
+        _store_user_devices(warehouse, shared)
+        _store_device_users(warehouse, shared)
 
 
 def events_aggregated_staging(spark: SparkSession, data_dir: str, ds: str = RUN_LABEL) -> DataFrame:
     """The staged hits and hosts per user and device, which outlive the job unlike a cache."""
-    staged = stage_usage(Warehouse.scratch(spark, data_dir), ds)
-    return staged.withColumn("host_array", F.array_join("host_array", ","))
+    warehouse = Warehouse.scratch(spark, data_dir)
+    stage_usage(warehouse, ds)
+    return staged_usage(warehouse, ds).withColumn("host_array", F.array_join("host_array", ","))
 
 
 def devices_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +88,25 @@ def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.agg(F.expr("sum(size(users)) AS user_count"), joined_list("users").alias("users"))
 
 
+def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users have N devices, and how many known devices have N users.
+
+    This tells how far a device id can stand in for a person, as it must for guests.
+    """
+    warehouse = Warehouse.scratch(spark, data_dir)
+    load_device_lists(warehouse)
+    users = user_devices_table(warehouse).read().selectExpr("'user'", "user_id", "size(devices)")
+    devices = device_users_table(warehouse).read().selectExpr("'device'", "device_id", "size(users)")
+    return (
+        users.union(devices)
+        .toDF("side", "id", "links")
+        .groupBy("side", "id")
+        .agg(F.expr("sum(links) AS links"))
+        .groupBy("side", "links")
+        .agg(F.expr("count(*) AS entities"))
+    )
+
+
 def _store_user_devices(warehouse: Warehouse, usage: DataFrame) -> None:
     busiest = F.expr("max(event_counts) AS max_hits")
     lists = member_lists(usage, ["user_id"], "device_id", "devices", busiest)

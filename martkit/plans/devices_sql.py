@@ -19,3 +19,10 @@ USERS_PER_DEVICE = """
     FROM web_events JOIN devices USING (device_id) WHERE user_id IS NOT NULL
     GROUP BY device_id, device_type
 """
+
+DEVICE_SHARING = f"""
+    SELECT 'user' AS side, device_count AS links, count(*) AS entities
+    FROM ({DEVICES_PER_USER}) GROUP BY links
+    UNION ALL
+    SELECT 'device', user_count, count(*) FROM ({USERS_PER_DEVICE}) GROUP BY user_count
+"""

@@ -10,6 +10,7 @@ from martkit.operators.experiments import (
     FeatureGate,
     Metric,
     Variant,
+    check_sample_ratio,
     daily_exposure,
     launch_verdicts,
     metric_lifts,
@@ -164,3 +165,14 @@ def exposure_diagnostics(
 ) -> DataFrame:
     """The events and users that each group logs per day, to spot a group that stopped logging."""
     return daily_exposure(RawTables(spark, data_dir).read("app_events"), experiment)
+
+
+def experiment_sample_ratio(
+    spark: SparkSession,
+    data_dir: str,
+    experiment: Experiment = BUTTON_EXPERIMENT,
+    confidence: float = 0.999,
+) -> DataFrame:
+    """Whether the variants log users in their configured ratio. If not, no lift can be trusted."""
+    assigned = assignments(RawTables(spark, data_dir), experiment)
+    return check_sample_ratio(assigned, experiment, confidence)

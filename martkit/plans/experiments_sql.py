@@ -108,3 +108,16 @@ EXPOSURE_DIAGNOSTICS = f"""
                   AS cumulative_users
     FROM daily
 """
+
+EXPERIMENT_SAMPLE_RATIO = f"""
+    WITH {_ASSIGNED},
+    counts AS (
+        SELECT variant, count(user_id) AS users
+        FROM (SELECT unnest(['blue', 'red', 'green', 'orange']) AS variant)
+        LEFT JOIN assigned USING (variant) GROUP BY variant
+    )
+    SELECT *, avg(users) OVER () AS expected_users,
+           (users - expected_users) / nullif(sqrt(0.75 * expected_users), 0) AS z_score,
+           abs(z_score) <= 3.290527 AS passed
+    FROM counts
+"""

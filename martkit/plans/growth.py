@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from martkit.operators.datelists import DateList
 from martkit.operators.growth import growth_history, growth_ledger, growth_snapshot
 from martkit.operators.joins import upsert
-from martkit.plans.weblog import ONE_DAY, REPORT_DAY, user_hits
+from martkit.plans.weblog import ONE_DAY, REPORT_DAY, days_between, user_hits
 from martkit.sources.raw import RawTables
-from martkit.sources.scratch import materialize, materialize_measured
+from martkit.sources.scratch import materialize
 from martkit.sources.tables import SnapshotTable
 from martkit.sources.warehouse import Warehouse
 
@@ -70,11 +70,8 @@ def restate_growth(
     late = user_hits(warehouse.raw, last=day).where("load_date > event_date")
     if delivered_since:
         late = late.where(F.col("load_date") >= delivered_since)
-    lists, earliest = materialize_measured(
-        ACTIVE_DATES.changes(table.snapshot(day), late, "event_date"),
-        F.expr(f"string(coalesce(min(since), DATE '{day + ONE_DAY}')) AS since"),
-    )
-    days = [stored for stored in table.periods() if earliest["since"] <= stored <= str(day)]
+    lists = materialize(ACTIVE_DATES.changes(table.snapshot(day), late, "event_date"))
+    days = _days_to_restate(table, lists, day)
 
     corrected = growth_history(lists, day).where("snapshot_date >= since")
     corrected = corrected.where(F.col("snapshot_date").isin(days))
@@ -130,6 +127,16 @@ def late_events_restatement(
     return restate_growth(warehouse, day)
 
 
+def _days_to_restate(table: SnapshotTable, lists: DataFrame, last: date) -> list[date]:
+    """The stored days that the changed lists affect, and those on which nobody was known yet."""
+    since = lists.selectExpr("min(since)").first()[0]
+    if since is None:
+        return []
+    first_known = table.snapshot(last).selectExpr("min(first_active_date)").first()[0] or last
+    stored = set(table.periods())
+    return [day for day in days_between(since, last) if day < first_known or str(day) in stored]
+
+
 def _changed_states(stored: DataFrame, corrected: DataFrame) -> DataFrame:
     old = stored.selectExpr(*GROWTH_KEY, "daily_active_state AS old_state")
     new = corrected.selectExpr(*GROWTH_KEY, "daily_active_state AS new_state")

@@ -73,6 +73,15 @@ def hit_outcome() -> Column:
     return first_label(rules, ACCEPTED)
 
 
+def register_views(raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """Make the hits with both ids and the distinct devices known to SQL, and return them."""
+    events = identified(raw.read("web_events")).where("device_id IS NOT NULL")
+    devices = raw.read("devices").distinct()
+    events.createOrReplaceTempView("identified_events")
+    devices.createOrReplaceTempView("known_devices")
+    return events, devices
+
+
 def load_events_from_csv(warehouse: Warehouse, landing: str, grain: str = "year") -> None:
     """Replace the events table with the CSV files under ``web_events`` and ``devices`` in a folder."""
     events = read_csv_text(warehouse.spark, f"{landing}/web_events")
@@ -193,12 +202,7 @@ def events_device_enrichment(
     The function runs on the device table and not on every hit. Both inputs are left as the views
     ``identified_events`` and ``known_devices`` for follow-up questions in SQL.
     """
-    raw = RawTables(spark, data_dir)
-    events = identified(raw.read("web_events")).where("device_id IS NOT NULL")
-    devices = raw.read("devices").distinct()
-    events.createOrReplaceTempView("identified_events")
-    devices.createOrReplaceTempView("known_devices")
-
+    events, devices = register_views(RawTables(spark, data_dir))
     named = devices.withColumn("browser_type", scalar_udf(browser_name)(F.col("browser_type")))
     return lookup(events, named, ["device_id"], "inner").selectExpr(
         "user_id",
@@ -211,3 +215,13 @@ def events_device_enrichment(
         "url",
         "event_time",
     )
+
+
+def device_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The signed-in hits and devices of each system and make, asked in SQL of the named views."""
+    register_views(RawTables(spark, data_dir))
+    return spark.sql("""
+        WITH usage AS (SELECT device_id, count(*) AS hits FROM identified_events GROUP BY device_id)
+        SELECT os_type, device_type, count(*) AS devices, sum(hits) AS hits
+        FROM usage JOIN known_devices USING (device_id)
+        GROUP BY os_type, device_type""")

@@ -42,3 +42,8 @@ EVENTS_DEVICE_ENRICHMENT = """
     FROM web_events JOIN (SELECT DISTINCT * FROM devices) USING (device_id)
     WHERE user_id IS NOT NULL
 """
+
+DEVICE_TRAFFIC_MIX = f"""
+    SELECT os_type, device_type, count(DISTINCT device_id) AS devices, count(*) AS hits
+    FROM ({EVENTS_DEVICE_ENRICHMENT}) GROUP BY os_type, device_type
+"""

@@ -1,7 +1,7 @@
 """Online matches and their results, stored in buckets so that they join without a shuffle."""
 
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,16 +70,12 @@ def matches_bucketed_load(
     """The rows, matches, files and bytes in each partition after loading both tables from CSV."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_matches(warehouse, warehouse.export_csv(*_SOURCES), buckets)
-    matches = matches_table(warehouse).read().withColumn("table_name", F.lit("matches_bucketed"))
-    details = details_table(warehouse).read()
-    details = details.selectExpr(
-        "*", "'match_details_bucketed' AS table_name", "date(NULL) AS completion_day"
+    count = ["match_id"], "match_count"
+    matches = storage_profile(matches_table(warehouse).read(), *count, by=["completion_day"])
+    details = storage_profile(details_table(warehouse).read(), *count)
+    return matches.selectExpr("'matches_bucketed' AS table_name", "*").union(
+        details.selectExpr("'match_details_bucketed'", "NULL", "*")
     )
-    profiles = [
-        storage_profile(stored, ["match_id"], "match_count", ["table_name", "completion_day"])
-        for stored in (matches, details)
-    ]
-    return reduce(DataFrame.union, profiles)
 
 
 def matches_bucketed_join(

@@ -91,6 +91,14 @@ def daily_totals_from_arrays(
     return daily_totals(reduced, ["metric_name"], "metric_array", "event_date", "metric_sum")
 
 
+def check_metric_arrays(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
+    """Whether all stored arrays of a month have one length, without which slots cannot be added."""
+    warehouse = Warehouse.scratch(spark, data_dir)
+    rebuild_arrays(warehouse, day)
+    fact = FACTS["users"]
+    return fact.check(fact.table(warehouse).read())
+
+
 def _after_daily_load(warehouse: Warehouse, day: date, subject: str) -> DataFrame:
     rebuild_arrays(warehouse, day - ONE_DAY, subject)
     load_arrays(warehouse, day, subject)

@@ -33,3 +33,9 @@ DAILY_TOTALS_FROM_ARRAYS = f"""
     WITH {_daily_counts("'site_hits'")}
     SELECT key AS metric_name, day AS event_date, hits AS metric_sum FROM counts
 """
+
+CHECK_METRIC_ARRAYS = f"""
+    SELECT month_start, count(*) AS row_count, min(len(split(metric_array, ',')))::INT AS shortest,
+           max(len(split(metric_array, ',')))::INT AS longest, shortest = longest AS passed
+    FROM ({ARRAY_METRICS_UPSERT}) GROUP BY month_start
+"""

@@ -166,6 +166,26 @@ def players_scd_incremental(
     return history_table(warehouse).snapshot(season)
 
 
+def check_player_history(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
+    """Whether an incremental load left spans that overlap, leave gaps or should have been one."""
+    return STANDINGS.check(players_scd_incremental(spark, data_dir, season), dense=True)
+
+
+def player_class_moves(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
+    """How many players moved between classes each season, with ``new`` and ``idle`` as classes.
+
+    A type 2 history has a row only where something changed, so this is a count of its rows.
+    """
+    spans = STANDINGS.backfill(_all_snapshots(RawTables(spark, data_dir), season), "current_season")
+    before = "if(previous.is_active, previous.scoring_class, if(previous IS NULL, 'new', 'idle'))"
+    moves = STANDINGS.with_previous(spans).groupBy(
+        F.expr("start_season AS season"),
+        F.expr(f"{before} AS from_class"),
+        F.expr("if(is_active, scoring_class, 'idle') AS to_class"),
+    )
+    return moves.agg(F.expr("count(*) AS players"))
+
+
 def player_profile_scd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of consecutive seasons played with the same height, college and country."""
     seasons = RawTables(spark, data_dir).read("player_seasons")

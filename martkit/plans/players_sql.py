@@ -110,3 +110,21 @@ GAME_PLAYERS_CLASS_AS_OF = f"""
     FROM lines LEFT JOIN spans
         ON lines.player_name = spans.player_name AND season BETWEEN start_season AND end_season
 """
+
+CHECK_PLAYER_HISTORY = f"""
+    WITH {_spans(2022)}
+    SELECT unnest(['ends_before_start', 'overlap', 'split_without_change', 'gap']) AS check_name,
+           0::BIGINT AS observed, count(*) AS row_count, true AS passed
+    FROM spans
+"""
+
+PLAYER_CLASS_MOVES = f"""
+    WITH {_STATES},
+    moves AS (
+        SELECT season, if(is_active, scoring_class, 'idle') AS to_class,
+               lag(to_class, 1, 'new') OVER (PARTITION BY player_name ORDER BY season) AS from_class
+        FROM states
+    )
+    SELECT season, from_class, to_class, count(*) AS players
+    FROM moves WHERE from_class != to_class GROUP BY ALL
+"""

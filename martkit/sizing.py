@@ -1,4 +1,4 @@
-"""The size check behind every broadcast, and behind every decision to look for hot keys."""
+"""Choices that depend on how much data there is: what to broadcast and how to spread a write."""
 
 from pyspark.sql import DataFrame
 
@@ -16,3 +16,14 @@ def is_small(rows: DataFrame) -> bool:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that a shuffle of the rows is spread over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Bring rows with the same value together, so that a write makes few files for each value.
+
+    Rebalancing splits a value that has too many rows for one task. Small inputs are not rebalanced,
+    because that would leave a single task to create all the files one after another.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.sizing import gather_by
 from martkit.sources.folders import Location
 
 
@@ -83,6 +84,6 @@ class CatalogTable:
             files.append(F.expr(f"pmod(hash({self.buckets.column}), {self.buckets.count})"))
         if files:
             # Without this, every task would open a file in every partition and bucket.
-            rows = rows.withColumn("_file", F.hash(*files)).hint("rebalance", "_file").drop("_file")
+            rows = gather_by(rows.withColumn("_file", F.hash(*files)), "_file").drop("_file")
         arguments = None if value is None else {"value": value}
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", arguments, rows=rows)

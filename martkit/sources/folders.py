@@ -70,3 +70,9 @@ class OwnFolder(Location):
         """Remove the folder, or one entry of it."""
         system, path = (self / name if name else self)._resolve()
         system.delete(path, True)
+
+    def remove_at_exit(self) -> None:
+        """Create the folder, and have it removed when the application ends."""
+        system, path = self._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)

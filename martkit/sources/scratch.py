@@ -1,27 +1,35 @@
-"""Intermediate results, kept where they outlive the executor that computed them."""
+"""Keeping intermediate results: in a cache, or where they outlive the executors."""
 
-import functools
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from martkit.sources.folders import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[str, str] = {}
+
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
-    """A new folder inside the shared one that ``spark.checkpoint.dir`` names.
+    """A new folder, lasting as long as the application, under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder that lasts as
-    long as the process.
+    Only a local session may leave that setting out; it then uses the machine's temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = f"file://{_process_folder().name}"
-    return OwnFolder(Location(spark, root), label)
+        root = Path(tempfile.gettempdir()).as_uri()
+    if root not in _application_folders:
+        folder = OwnFolder(Location(spark, root), "martkit")
+        folder.remove_at_exit()
+        _application_folders[root] = folder.path
+    return OwnFolder(Location(spark, _application_folders[root]), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +49,12 @@ def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame,
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
-@functools.cache
-def _process_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="martkit-", ignore_cleanup_errors=True)
+@contextmanager
+def cached(
+    rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK
+) -> Iterator[DataFrame]:
+    """Compute the rows once for all actions within the block. Lost parts are computed again."""
+    try:
+        yield rows.persist(level)
+    finally:
+        rows.unpersist()

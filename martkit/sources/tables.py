@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.session import run_together
+from martkit.sizing import gather_by
 from martkit.sources.constraints import Constraints
 from martkit.sources.folders import Location, OwnFolder
 
@@ -135,8 +136,7 @@ class Table:
         if self.partition_by is None:
             return rows.write
         if not 0 < len(values) <= _FEW_PARTITIONS:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
+            rows = gather_by(rows, self.partition_by)
         return rows.write.partitionBy(self.partition_by)
 
     def _swap_in(self, rows: DataFrame, values: Sequence) -> None:
