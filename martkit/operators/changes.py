@@ -62,7 +62,8 @@ class ChangeLog:
         reason = f"""
             CASE WHEN op NOT IN ('create', 'update', 'delete') THEN 'unknown_op'
                  WHEN op = 'create' AND NOT creates THEN 'missing_{self.required}'
-                 WHEN op = 'update' AND NOT coalesce(is_live, was_live, false) THEN 'not_found' END"""
+                 WHEN op = 'update' AND NOT coalesce(is_live, was_live, false) THEN 'not_found'
+            END"""
         return (
             with_preceding(unseen, [self.key], [self.sequence], latest={"is_live": leaves_live})
             .selectExpr(self.sequence, self.key, "op", f"{reason} AS reason")

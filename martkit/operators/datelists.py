@@ -29,7 +29,7 @@ class DateList:
         return self._beside(previous, events, day, "full").selectExpr(*self.keys, self._united)
 
     def changes(self, previous: DataFrame, events: DataFrame, day: str) -> DataFrame:
-        """Only the lists that ``extend`` would change, with their earliest new date in ``since``."""
+        """Only the lists that ``extend`` would change, with their earliest new date, ``since``."""
         gained = f"array_except(new.{self.column}, coalesce(old.{self.column}, array()))"
         return (
             self._beside(previous, events, day, "right")

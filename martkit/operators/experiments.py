@@ -118,13 +118,13 @@ def user_metrics(events: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
         .distinct()
         .selectExpr("user_id", "day", "event.event_name")
     )
-    active_days = F.expr("CAST(size(collect_set(day)) AS bigint)")
-    return distinct.groupBy("user_id").agg(
-        *(
-            (active_days if m.event_name is None else F.count_if(name == m.event_name)).alias(m.name)
-            for m in metrics
-        )
-    )
+
+    def figure(metric: Metric) -> Column:
+        if metric.event_name is None:
+            return F.expr("CAST(size(collect_set(day)) AS bigint)")
+        return F.count_if(name == metric.event_name)
+
+    return distinct.groupBy("user_id").agg(*(figure(m).alias(m.name) for m in metrics))
 
 
 def metric_lifts(

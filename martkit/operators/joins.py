@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from martkit.sizing import is_small, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-_RANGE_BLOCK_COUNT_BITS = 16
 
 
 class SkewSafeJoin:
@@ -71,40 +70,6 @@ def lookup(
     return SkewSafeJoin(facts, keys).join(dimension, how)
 
 
-def range_lookup(
-    facts: DataFrame, number: str, ranges: DataFrame, low: str, high: str, largest: int
-) -> DataFrame:
-    """Give each fact the other columns of the inclusive range that holds its ``number``.
-
-    Numbers run from 0 to ``largest``. Where ranges nest or overlap, the one that starts last wins.
-    Facts outside all ranges get nulls. The numbers are cut into blocks and each block into pieces
-    with a single winner, which turns the search into an equi-join that matches a fact at most once.
-    """
-    block_bits = max(largest.bit_length() - _RANGE_BLOCK_COUNT_BITS, 0)
-    values = [name for name in ranges.columns if name not in (low, high)]
-    first, last = f"greatest({low}, 0)", f"least({high}, {largest})"
-    covered = f"sequence(shiftright({first}, {block_bits}), shiftright({last}, {block_bits}))"
-    blocks = (
-        ranges.where(f"{first} <= {last}")
-        .withColumn("_block", F.explode(F.expr(covered)))
-        .groupBy("_block")
-        .agg(F.collect_list(F.struct(low, high, *values)).alias("spans"))
-    )
-    ends = f"transform(spans, s -> least(s.{high}, {largest}) + 1)"
-    edges = f"sort_array(array_union(spans.{low}, {ends}))"
-    winner = f"array_max(filter(spans, s -> _from BETWEEN s.{low} AND s.{high}))"
-    pieces = (
-        blocks.selectExpr("*", f"{edges} AS edges")
-        .selectExpr("*", "posexplode(edges) AS (edge, _from)")
-        .selectExpr("_block", "_from", "get(edges, edge + 1) AS _until", f"{winner} AS winner")
-        .selectExpr("_block", "_from", "_until", *(f"winner.{name}" for name in values))
-    )
-    if is_small(ranges):
-        pieces = F.broadcast(pieces)
-    holds = f"shiftright({number}, {block_bits}) = _block AND {number} BETWEEN _from AND _until - 1"
-    return facts.join(pieces, F.expr(holds), "left").drop("_block", "_from", "_until")
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,

@@ -17,10 +17,10 @@ from martkit.sources.scratch import cached, materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.martkit.sliceRows"
-DEFAULT_SLICE_ROWS = 50_000
+DEFAULT_SLICE_ROWS = 100_000
 
 # A group of the configured size is expected to hold this many cuts. One with fewer is left whole.
-_CUTS_WHEN_CROWDED = 4
+_CUTS_WHEN_CROWDED = 8
 
 # Cuts are looked up in a tree with this many children to a node on average. Each level adds the
 # child's number, which has far more bits than it can need, to the slice number.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.properties import json_object
 from martkit.operators.joins import lookup
+from martkit.sizing import is_small
+from martkit.sources.scratch import materialize
 
 
 def as_vertices(rows: DataFrame, identifier: str, properties: Iterable[str]) -> DataFrame:
@@ -47,6 +49,8 @@ def cooccurrences(members: DataFrame, group: str, identifier: str) -> DataFrame:
     This is for edge tables, where the pairs themselves are the product. The subjects stay where
     they are or are salted, so a large group's pairs are never made by one task.
     """
+    if not is_small(members):
+        members = materialize(members)
     subjects = members.selectExpr(group, f"struct(* EXCEPT ({group})) AS subject")
     objects = members.selectExpr(group, f"struct(* EXCEPT ({group})) AS object")
     pairs = lookup(subjects, objects, [group], "inner")

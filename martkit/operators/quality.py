@@ -18,7 +18,7 @@ class DataQualityError(Exception):
 
 
 def require_passed(report: DataFrame) -> DataFrame:
-    """Raise if any row of a report failed, and otherwise return it. A null verdict is no failure."""
+    """Raise if any row of a report failed, or else return it. A null verdict is no failure."""
     failures = report.where("NOT passed").take(_FAILURES_SHOWN)
     if failures:
         raise DataQualityError("failed checks: " + "; ".join(str(r.asDict()) for r in failures))
@@ -27,7 +27,7 @@ def require_passed(report: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class ColumnCheck:
-    """A named rule for one column. ``offends`` gives the condition under which a value breaks it."""
+    """A named rule for one column. ``offends`` gives the condition on which a value breaks it."""
 
     name: str
     column: str

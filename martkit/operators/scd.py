@@ -92,7 +92,7 @@ class Type2History:
         }
         if dense:
             faults["gap"] = f"{self.start} > previous.{self.end} + 1"
-        counts = ", ".join(f"'{name}', count_if({fault}), count(*)" for name, fault in faults.items())
+        counts = ", ".join(f"'{name}', count_if({sql}), count(*)" for name, sql in faults.items())
         report = self.with_previous(history).selectExpr(
             f"stack({len(faults)}, {counts}) AS (check_name, observed, row_count)"
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.ordered import SLICE, slice_groups, slice_keys, with_preceding
+from martkit.sources.scratch import materialize
 
 SESSION = ("user_id", "session_date")
 
@@ -117,7 +118,7 @@ def page_arrivals(hits: DataFrame) -> DataFrame:
 def _visits_before_slices(hits: DataFrame) -> DataFrame:
     """For each slice of a long session, one visit per url that sums up all earlier slices."""
     session = ", ".join(SESSION)
-    per_slice = (
+    per_slice = materialize(
         hits.where(f"{SLICE} IS NOT NULL")
         .groupBy(*SESSION, SLICE, "url")
         .agg(

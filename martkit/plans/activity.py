@@ -1,4 +1,4 @@
-"""Cumulative activity: the dates on which each user, browser and host was seen, and bitmaps of them."""
+"""Cumulative activity: the dates on which users, browsers and hosts were seen, also as bitmaps."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -69,7 +69,7 @@ def seed_activity(warehouse: Warehouse, day: date, subject: str = "users") -> No
 
 
 def load_activity(warehouse: Warehouse, day: date, subject: str = "users") -> None:
-    """Add one day's snapshot, reading only the previous one, which must exist, and the day's hits."""
+    """Add one day's snapshot, reading only the previous one, which must exist, and its hits."""
     tracker = TRACKERS[subject]
     table = tracker.table(warehouse)
     previous = table.snapshot(day - ONE_DAY)

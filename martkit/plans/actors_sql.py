@@ -28,7 +28,8 @@ def _spans(last: str) -> str:
     return f"""
     WITH {_SNAPSHOTS},
     changes AS (
-        SELECT *, lag((quality_class, is_active)) OVER (PARTITION BY actor_id ORDER BY creation_year)
+        SELECT *, lag((quality_class, is_active))
+                      OVER (PARTITION BY actor_id ORDER BY creation_year)
                   IS DISTINCT FROM (quality_class, is_active) AS changed
         FROM snapshots WHERE creation_year <= {last}
     ),

@@ -1,4 +1,4 @@
-"""Quality reports on the raw tables. With ``strict``, a failed check raises ``DataQualityError``."""
+"""Quality reports on the raw tables. With ``strict``, a failure raises ``DataQualityError``."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -126,7 +126,7 @@ def check_min_volume(
     floor: int = 100,
     strict: bool = False,
 ) -> DataFrame:
-    """Whether every kind of action is logged often enough each day, even if it is missing wholly."""
+    """Whether every expected kind of action is logged often enough on each day."""
     hits = dated(RawTables(spark, data_dir).read("web_events"))
     hits = hits.withColumn("action", action_type(F.col("url")))
     action = F.col("action")

@@ -85,7 +85,9 @@ def users_per_device(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir)
     _store_device_users(warehouse, device_usage(warehouse.raw))
     devices = device_users_table(warehouse).read().groupBy("device_id", "device_type")
-    return devices.agg(F.expr("sum(size(users)) AS user_count"), joined_list("users").alias("users"))
+    return devices.agg(
+        F.expr("sum(size(users)) AS user_count"), joined_list("users").alias("users")
+    )
 
 
 def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +97,10 @@ def device_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, data_dir)
     load_device_lists(warehouse)
-    users = user_devices_table(warehouse).read().selectExpr("'user'", "user_id", "size(devices)")
-    devices = device_users_table(warehouse).read().selectExpr("'device'", "device_id", "size(users)")
+    users, devices = user_devices_table(warehouse).read(), device_users_table(warehouse).read()
     return (
-        users.union(devices)
+        users.selectExpr("'user'", "user_id", "size(devices)")
+        .union(devices.selectExpr("'device'", "device_id", "size(users)"))
         .toDF("side", "id", "links")
         .groupBy("side", "id")
         .agg(F.expr("sum(links) AS links"))

@@ -34,13 +34,13 @@ def fact_table(warehouse: Warehouse) -> Table:
 
 def game_facts(raw: RawTables) -> DataFrame:
     """One typed fact per game, team and player, from the best-scoring copy of each line."""
-    lines = keep_first(raw.read("game_details"), LINE_KEY, ["pts DESC NULLS LAST"])
     games = raw.read("games").select("game_id", "game_date_est", "season", "home_team_id")
+    lines = lookup(raw.read("game_details"), games, ["game_id"], "inner")
     comment = F.col("comment_text")
     parsed = {flag: contains_code(comment, code) for flag, code in ABSENCE_CODES.items()}
     parsed["m_minutes"] = parse_minutes(F.col("min_played"))
     return (
-        lookup(lines, games, ["game_id"], "inner")
+        keep_first(lines, LINE_KEY, ["pts DESC NULLS LAST"])
         .withColumns(parsed)
         .selectExpr(
             "game_id AS dim_game_id",
@@ -76,7 +76,7 @@ def game_details_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The player-game fact table as loaded: dated and deduplicated, with flags and minutes parsed."""
+    """The player-game fact as loaded: dated and deduplicated, with flags and minutes parsed."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_game_facts(warehouse)
     return fact_table(warehouse).read()
@@ -94,7 +94,7 @@ def player_absence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each game's final score equals the points in its box score, or one side is missing."""
+    """Whether each game's final score equals the points in its box score, or a side is missing."""
     raw = RawTables(spark, data_dir)
     headers = raw.read("games").selectExpr(
         "game_id", "CAST(pts_home AS bigint) + pts_away AS header_points"

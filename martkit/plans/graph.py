@@ -178,7 +178,7 @@ def graph_player_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_player_best_game(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each player's best game by the graph, and whether their vertex and edges agree on the total."""
+    """Each player's best game by the graph, and whether vertex and edges agree on their total."""
     warehouse = Warehouse.scratch(spark, data_dir)
     run_together(
         spark, lambda: load_player_vertices(warehouse), lambda: load_plays_in_edges(warehouse)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martkit.operators.datelists import DateList
 from martkit.operators.growth import growth_history, growth_ledger, growth_snapshot
-from martkit.operators.joins import upsert
 from martkit.plans.weblog import ONE_DAY, REPORT_DAY, days_between, user_hits
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import materialize
@@ -39,6 +38,7 @@ def seed_growth(warehouse: Warehouse, day: date) -> None:
 def load_growth(warehouse: Warehouse, day: date) -> None:
     """Add one day's snapshot, reading only the previous one and that day's hits."""
     table = growth_table(warehouse)
+    table.recover()
     hits = user_hits(warehouse.raw, day, day)
     lists = ACTIVE_DATES.extend(table.snapshot(day - ONE_DAY), hits, "event_date")
     table.write_snapshot(growth_snapshot(lists, day), day)
@@ -75,8 +75,15 @@ def restate_growth(
 
     corrected = growth_history(lists, day).where("snapshot_date >= since")
     corrected = corrected.where(F.col("snapshot_date").isin(days))
-    changes = materialize(_changed_states(table.read_partitions(days), corrected))
-    table.merge(days, lambda stored: upsert(stored, corrected, GROWTH_KEY))
+    starts = lists.select("user_id", "since")
+    changes = materialize(_changed_states(table.read_partitions(days), starts, corrected))
+
+    def with_corrections(stored: DataFrame) -> DataFrame:
+        is_current = "since IS NULL OR snapshot_date < since"
+        kept = stored.join(starts, "user_id", "left").where(is_current)
+        return kept.unionByName(corrected)
+
+    table.merge(days, with_corrections)
     return changes
 
 
@@ -114,7 +121,7 @@ def user_growth_lookup(
 
 
 def growth_state_counts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """The daily ledger of users gained, kept, won back and lost, and the net growth it adds up to."""
+    """The daily ledger of users gained, kept, won back and lost, and the resulting net growth."""
     return growth_ledger(active_dates(RawTables(spark, data_dir), day), day)
 
 
@@ -137,7 +144,8 @@ def _days_to_restate(table: SnapshotTable, lists: DataFrame, last: date) -> list
     return [day for day in days_between(since, last) if day < first_known or str(day) in stored]
 
 
-def _changed_states(stored: DataFrame, corrected: DataFrame) -> DataFrame:
-    old = stored.selectExpr(*GROWTH_KEY, "daily_active_state AS old_state")
+def _changed_states(stored: DataFrame, users: DataFrame, corrected: DataFrame) -> DataFrame:
+    affected = stored.join(users, "user_id", "left_semi")
+    old = affected.selectExpr(*GROWTH_KEY, "daily_active_state AS old_state")
     new = corrected.selectExpr(*GROWTH_KEY, "daily_active_state AS new_state")
     return old.join(new, GROWTH_KEY, "right").where("NOT old_state <=> new_state")

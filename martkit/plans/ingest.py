@@ -83,7 +83,7 @@ def register_views(raw: RawTables) -> tuple[DataFrame, DataFrame]:
 
 
 def load_events_from_csv(warehouse: Warehouse, landing: str, grain: str = "year") -> None:
-    """Replace the events table with the CSV files under ``web_events`` and ``devices`` in a folder."""
+    """Replace the events table from the CSV files in a folder's ``web_events`` and ``devices``."""
     events = read_csv_text(warehouse.spark, f"{landing}/web_events")
     devices = read_csv_text(warehouse.spark, f"{landing}/devices").selectExpr(
         "device_id",
@@ -123,7 +123,7 @@ def validate_events(warehouse: Warehouse, strict: bool = False) -> None:
 def publish_deliveries(
     warehouse: Warehouse, day: date | None = None, max_bad_share: float = 0.02
 ) -> DataFrame:
-    """Audit one day's delivery, or all, publish the sound rows of those that pass and hold the rest.
+    """Publish the sound rows of each delivery that passes, or of one day's, and hold the rest.
 
     Returns the verdict on each delivery, all of which are reached before a row is written.
     """

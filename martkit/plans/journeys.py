@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import MICROS_PER_SECOND, micros_of_day
-from martkit.operators.sessions import SESSION, page_hops, page_pairs, session_pace, shortest_journeys
+from martkit.operators.sessions import (
+    SESSION,
+    page_hops,
+    page_pairs,
+    session_pace,
+    shortest_journeys,
+)
 from martkit.operators.statistics import compare_means, quantile_runs
 from martkit.plans.weblog import from_known_devices, user_hits
 from martkit.sources.raw import RawTables

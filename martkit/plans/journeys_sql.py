@@ -25,7 +25,8 @@ _JOURNEYS = f"""{HITS},
 PAGE_TRANSITIONS = f"""
     WITH {HITS},
     visits AS (
-        SELECT DISTINCT user_id, day, ts, url FROM dated WHERE user_id IS NOT NULL AND url IS NOT NULL
+        SELECT DISTINCT user_id, day, ts, url
+        FROM dated WHERE user_id IS NOT NULL AND url IS NOT NULL
     )
     SELECT user_id, day AS session_date, (row_number() OVER visit)::INT AS hop_number,
            url AS from_url, lead(url) OVER visit AS to_url,

@@ -63,7 +63,7 @@ def events_sorted_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def events_global_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An index of the totally ordered export: the range of rows that each date and host takes up."""
+    """An index of the totally ordered export: the range of rows of each date and host."""
     warehouse = Warehouse.scratch(spark, data_dir)
     export_events(warehouse)
     return position_index(export_table(warehouse).read(), ["event_date", "host"])

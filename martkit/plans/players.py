@@ -51,7 +51,7 @@ def history_table(warehouse: Warehouse) -> SnapshotTable:
 
 
 def seed_players(warehouse: Warehouse, season: int) -> None:
-    """Store the snapshot of one season, built from all seasons up to it, for loads to start from."""
+    """Store one season's snapshot, built from all seasons up to it, for loads to start from."""
     careers = CAREERS.snapshot(_seasons_through(warehouse.raw, season))
     _store_snapshot(warehouse, careers, season)
 
@@ -166,7 +166,9 @@ def players_scd_incremental(
     return history_table(warehouse).snapshot(season)
 
 
-def check_player_history(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
+def check_player_history(
+    spark: SparkSession, data_dir: str, season: int = LAST_SEASON
+) -> DataFrame:
     """Whether an incremental load left spans that overlap, leave gaps or should have been one."""
     return STANDINGS.check(players_scd_incremental(spark, data_dir, season), dense=True)
 
@@ -200,10 +202,12 @@ def game_players_class_as_of(
     """Each player of each game with the class they had in that season, and not today's."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_history(warehouse, season)
-    lines = warehouse.raw.read("game_details").groupBy("game_id", "player_id")
-    lines = lines.agg(F.expr("max(player_name) AS player_name"))
     games = warehouse.raw.read("games").select("game_id", "season")
-    appearances = lookup(lines, games, ["game_id"], "inner")
+    appearances = (
+        lookup(warehouse.raw.read("game_details"), games, ["game_id"], "inner")
+        .groupBy("game_id", "player_id")
+        .agg(F.expr("max(player_name) AS player_name"), F.expr("max(season) AS season"))
+    )
     return STANDINGS.as_of(appearances, history_table(warehouse).snapshot(season), "season")
 
 

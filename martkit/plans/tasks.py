@@ -16,7 +16,7 @@ TASK_LOG = ChangeLog(
 
 
 def tasks_table(warehouse: Warehouse) -> Table:
-    """Every task ever heard of, as the state of ``TASK_LOG``. ``live_tasks`` shows the current ones."""
+    """The state of ``TASK_LOG`` for every task ever heard of, including deleted ones."""
     columns = """
         task_id bigint, title string, description string, done boolean, created_seq bigint,
         written_seq bigint, deleted_seq bigint, seen_seq bigint, title_seq bigint,
@@ -63,7 +63,7 @@ def load_tasks(warehouse: Warehouse, after: int | None = None, through: int | No
 
 
 def tasks_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tasks that exist after the later half of the log is merged into the earlier half's table."""
+    """The tasks that exist once the log's later half is merged into its earlier half's table."""
     warehouse = Warehouse.scratch(spark, data_dir)
     log = warehouse.raw.read("task_changes")
     middle = log.selectExpr("percentile_approx(change_id, 0.5, 100)").first()[0]

@@ -39,7 +39,7 @@ _ITERATIONS = ",".join(
     f"""
     scores_{done + 1} AS MATERIALIZED (
         SELECT p.player_id, p.neighbours,
-               (0.15 + 0.85 * (SELECT coalesce(sum(score), 0) FROM scores_{done} WHERE neighbours = 0))
+               (0.15 + 0.85 * (SELECT sum(if(neighbours = 0, score, 0)) FROM scores_{done}))
                    / (SELECT count(*) FROM players)
                + 0.85 * coalesce(sum(s.score * share), 0) AS score
         FROM players p LEFT JOIN links ON p.player_id = other

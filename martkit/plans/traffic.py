@@ -99,7 +99,8 @@ def traffic_breakdown(
     return (
         events.groupBy("referrer")
         .agg(F.expr("count(*) AS hits"))
-        .withColumns({"channel": referrer_channel(referrer, channels), "origin": url_origin(referrer)})
+        .withColumn("channel", referrer_channel(referrer, channels))
+        .withColumn("origin", url_origin(referrer))
         .groupBy("channel", "origin")
         .agg(F.expr("sum(hits) AS hits"))
         .withColumn("hit_share", F.col("hits") / events.selectExpr("count(*)").scalar())

@@ -66,13 +66,13 @@ SIGNUP_PURCHASE_FUNNEL = f"""
         WHERE url = '/' AND user_id IS NOT NULL GROUP BY user_id
     ),
     signups AS (
-        SELECT *, (SELECT min(ts) FROM dated WHERE user_id = id AND url = '/signup' AND ts > landed_at)
-                      AS signed_at
+        SELECT *, (SELECT min(ts) FROM dated
+                   WHERE user_id = id AND url = '/signup' AND ts > landed_at) AS signed_at
         FROM landings
     ),
     purchases AS (
-        SELECT *, (SELECT min(ts) FROM dated WHERE user_id = id AND url = '/checkout' AND ts > signed_at)
-                      AS bought_at
+        SELECT *, (SELECT min(ts) FROM dated
+                   WHERE user_id = id AND url = '/checkout' AND ts > signed_at) AS bought_at
         FROM signups
     )
     SELECT landed_at::DATE AS landing_date, count(*) AS landed, count(signed_at) AS signed_up,

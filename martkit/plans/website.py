@@ -9,8 +9,8 @@ from martkit.functions.numbers import wide_murmur3
 from martkit.functions.parsing import parse_ip
 from martkit.functions.properties import property_map
 from martkit.operators.dedup import keep_first
-from martkit.operators.joins import range_lookup
 from martkit.operators.quality import check_rollup, require_passed
+from martkit.operators.ranges import range_lookup
 from martkit.operators.rollups import OVERALL, aggregate_levels
 from martkit.plans.audit import report_key_breaches
 from martkit.plans.weblog import ACTIONS, NOT_AVAILABLE, action_type, dated, with_device
@@ -55,23 +55,23 @@ def mart_table(warehouse: Warehouse) -> Table:
     return warehouse.table("website_events_mart", columns)
 
 
-def website_events(raw: RawTables, day: date | None = None) -> DataFrame:
-    """One event per address, device and time, with its host, country and kind of action."""
-    hits = dated(raw.read("web_events"), day, day).selectExpr(
-        "ip", "device_id", "event_ts AS event_timestamp", "user_id", "host", "url", "referrer"
-    )
-    events = keep_first(hits, ["ip", "device_id", "event_timestamp"]).withColumns(
+def website_events(hits: DataFrame, raw: RawTables) -> DataFrame:
+    """One event per time, address and device of the dated hits, with its country and action."""
+    hits = hits.drop("event_time", "event_date", "load_date")
+    least = [f"{name} NULLS LAST" for name in ("user_id", "host", "url", "referrer")]
+    events = keep_first(hits, ["event_ts", "ip", "device_id"], least).withColumns(
         {"address": parse_ip(F.col("ip")), "dim_action_type": action_type(F.col("url"))}
     )
     countries = raw.read("ip_ranges").selectExpr("ip_from", "ip_to", "country AS dim_country")
     located = range_lookup(events, "address", countries, "ip_from", "ip_to", _LAST_ADDRESS)
-    return located.withColumnRenamed("host", "dim_hostname").drop("address")
+    return located.withColumnsRenamed({"event_ts": "event_timestamp", "host": "dim_hostname"})
 
 
 def load_event_facts(warehouse: Warehouse, day: date | None = None) -> int:
     """Replace one day of the fact table, or all days with events, and count the key breaches."""
-    events = with_device(website_events(warehouse.raw, day), warehouse.raw, ["device_type"])
-    facts = events.withColumns(
+    raw = warehouse.raw
+    hits = with_device(dated(raw.read("web_events"), day, day), raw, ["device_type"])
+    facts = website_events(hits, raw).withColumns(
         {
             "logged_out_user_id": wide_murmur3("ip", "device_id"),
             "dim_device": F.col("device_type"),
@@ -105,13 +105,14 @@ def event_mart(events: DataFrame) -> DataFrame:
 
 def load_event_mart(warehouse: Warehouse) -> None:
     """Create or replace the mart, provided that no row exceeds its period's overall row."""
-    mart = materialize(event_mart(website_events(warehouse.raw)))
+    hits = dated(warehouse.raw.read("web_events"))
+    mart = materialize(event_mart(website_events(hits, warehouse.raw)))
     require_passed(check_rollup(mart, MART_PERIOD, ["m_events", "m_users"]))
     mart_table(warehouse).replace(mart)
 
 
 def fct_website_events_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event fact as loaded. Its visitor id comes from address and device, so guests have one."""
+    """The event fact as loaded, with a visitor id from address and device that guests have too."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_event_facts(warehouse)
     facts = fact_table(warehouse).read()

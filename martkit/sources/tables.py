@@ -1,6 +1,7 @@
 """Parquet tables with a declared schema, written so that every load can be run again."""
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.session import run_together
-from martkit.sizing import gather_by
+from martkit.session import MAX_CONCURRENT_ACTIONS
+from martkit.sizing import gather_by, is_small
 from martkit.sources.constraints import Constraints
 from martkit.sources.folders import Location, OwnFolder
 
@@ -19,18 +20,23 @@ _PUBLISHED = "_PUBLISHED"
 _COMPLETE = "_COMPLETE"
 
 # Up to this many partitions, a file per task and partition is cheaper than a shuffle.
-_FEW_PARTITIONS = 2
+_FEW_PARTITIONS = 4
 
 
 class MissingSnapshotError(LookupError):
     """A snapshot was asked for that was never loaded, or whose load did not finish."""
 
 
+class UnfinishedMergeError(RuntimeError):
+    """A write was refused because finishing an interrupted merge would later undo it."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, optionally partitioned by one column, with one writer at a time.
 
     Partition values are dates, numbers or plain labels: text that needs no escaping in a path.
+    Writes take the table's columns by name and ignore any others.
     """
 
     location: Location
@@ -48,28 +54,25 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
-        paths = [self.location.path] if self.location.exists() else []
-        return self.spark.read.schema(self.columns).parquet(*paths).to(self.schema)
+        return self._read([self.location] if self.location.exists() else [])
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        paths = [folder.path for folder in self._existing_partitions(values)]
-        reader = self.spark.read.schema(self.columns)
-        if paths:
-            reader = reader.option("basePath", self.location.path)
-        return reader.parquet(*paths).to(self.schema)
+        folders = self._existing_partitions(values)
+        return self._read(folders, basePath=self.location.path) if folders else self._read([])
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The partitions that the rows belong to."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._bind(rows)).parquet(self.location.path, mode="append")
+        """Add the rows to those already stored."""
+        self._require_no_open_merge()
+        self._writer(self._gathered(self._bind(rows))).parquet(self.location.path, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table. An unpartitioned one keeps the rows' own layout and order."""
-        writer = self._writer(self._bind(rows)).option("partitionOverwriteMode", "static")
-        writer.parquet(self.location.path, mode="overwrite")
+        self._overwrite(self._gathered(self._bind(rows)), "static")
 
     def replace_partitions(self, rows: DataFrame, values: Sequence = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the rest of ``values``.
@@ -77,7 +80,13 @@ class Table:
         Spark swaps the partitions in only when every task has succeeded, so a load that fails or
         is refused by a constraint leaves the table as it was.
         """
-        self._swap_in(self._bind(rows), values)
+        self._require_no_open_merge()
+        before = [(folder, folder.names()) for folder in self._existing_partitions(values)]
+        self._overwrite(self._gathered(self._bind(rows), values), "dynamic")
+        # File names are unique to a write, so a partition that kept its names was sent no rows.
+        for folder, names in before:
+            if folder.names() == names:
+                self._read([]).drop(self.partition_by).write.parquet(folder.path, mode="overwrite")
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make the rows the content of one partition. They need not hold its column."""
@@ -101,29 +110,38 @@ class Table:
         stage = OwnFolder(self.location / _STAGING, "merge")
         try:
             self._bind(change(self.read_partitions(values))).write.parquet(stage.path)
+            staged = self._read([stage])
             if audit:
-                audit(self._staged(stage))
+                audit(staged)
         except Exception:
             stage.remove()
             raise
         (stage / _READY).touch()
-        self._publish(self._staged(stage))
+        self._publish(staged, values)
         stage.remove(_READY)
         stage.remove()
 
     def recover(self) -> None:
         """Finish a merge that stopped after its result was staged."""
-        for name in (self.location / _STAGING).names():
-            stage = self.location / _STAGING / name
-            if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
-                self._publish(self._staged(stage))
-                (stage / _PUBLISHED).touch()
+        for stage in self._unpublished_stages():
+            staged = self._read([stage])
+            self._publish(staged, self.partitions_of(staged))
+            (stage / _PUBLISHED).touch()
+
+    def _unpublished_stages(self) -> list[Location]:
+        stages = [self.location / _STAGING / name for name in (self.location / _STAGING).names()]
+        return [s for s in stages if (s / _READY).exists() and not (s / _PUBLISHED).exists()]
 
-    def _staged(self, stage: Location) -> DataFrame:
-        return self.spark.read.schema(self.columns).parquet(stage.path)
+    def _require_no_open_merge(self) -> None:
+        if self._unpublished_stages():
+            raise UnfinishedMergeError(f"recover {self.location.path} before writing to it")
 
-    def _publish(self, staged: DataFrame) -> None:
-        self._swap_in(staged, ())
+    def _publish(self, staged: DataFrame, values: Sequence) -> None:
+        self._overwrite(self._gathered(staged, values), "dynamic")
+
+    def _read(self, folders: Sequence[Location], **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.columns).options(**options)
+        return reader.parquet(*(folder.path for folder in folders)).to(self.schema)
 
     def _bind(self, rows: DataFrame) -> DataFrame:
         rows = self.constraints.enforce(rows)
@@ -132,22 +150,17 @@ class Table:
             raise ValueError(f"rows for {self.location.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _writer(self, rows: DataFrame, values: Sequence = ()) -> DataFrameWriter:
-        if self.partition_by is None:
-            return rows.write
-        if not 0 < len(values) <= _FEW_PARTITIONS:
-            rows = gather_by(rows, self.partition_by)
-        return rows.write.partitionBy(self.partition_by)
+    def _gathered(self, rows: DataFrame, values: Sequence = ()) -> DataFrame:
+        if self.partition_by is None or 0 < len(values) <= _FEW_PARTITIONS:
+            return rows
+        return gather_by(rows, self.partition_by)
 
-    def _swap_in(self, rows: DataFrame, values: Sequence) -> None:
-        before = [(folder, folder.names()) for folder in self._existing_partitions(values)]
-        writer = self._writer(rows, values).option("partitionOverwriteMode", "dynamic")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by) if self.partition_by else rows.write
+
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", scope)
         writer.parquet(self.location.path, mode="overwrite")
-        # File names are unique to a write, so a partition that kept its names was sent no rows.
-        for folder, names in before:
-            if folder.names() == names:
-                nothing = self.read_partitions([]).drop(self.partition_by)
-                nothing.write.parquet(folder.path, mode="overwrite")
 
     def _partition(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
@@ -165,8 +178,13 @@ class SnapshotTable(Table):
         self._mark_complete([period])
 
     def rebuild(self, rows: DataFrame, last: object) -> None:
-        """Replace the table with the snapshots of all periods through ``last``."""
-        self.replace(rows)
+        """Replace the table with the snapshots of all periods through ``last``.
+
+        Each task of a large backfill has enough of every period for a file, so the rows, which
+        have just been multiplied by the number of periods, are written without another shuffle.
+        """
+        rows = self._bind(rows)
+        self._overwrite(self._gathered(rows) if is_small(rows) else rows, "static")
         self._mark_complete({*self._stored_periods(), str(last)})
 
     def has_snapshot(self, period: object) -> bool:
@@ -186,9 +204,9 @@ class SnapshotTable(Table):
         """The rows of all finished snapshots."""
         return self.read_partitions(self.periods())
 
-    def _publish(self, staged: DataFrame) -> None:
-        super()._publish(staged)
-        self._mark_complete(self.partitions_of(staged))
+    def _publish(self, staged: DataFrame, values: Sequence) -> None:
+        super()._publish(staged, values)
+        self._mark_complete(values)
 
     def _stored_periods(self) -> list[str]:
         prefix = f"{self.partition_by}="
@@ -196,4 +214,5 @@ class SnapshotTable(Table):
 
     def _mark_complete(self, periods: Iterable) -> None:
         markers = [self._partition(period) / _COMPLETE for period in periods]
-        run_together(self.spark, *(marker.touch for marker in markers))
+        with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+            list(pool.map(Location.touch, markers))

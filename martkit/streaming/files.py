@@ -12,8 +12,6 @@ from martkit.sources.folders import OwnFolder
 from martkit.sources.raw import RAW_COLUMNS
 from martkit.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
-
 Sink = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
 
@@ -49,24 +47,24 @@ class FileStream:
         finally:
             query.stop()
 
-    def replay(self, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> None:
+    def replay(self, warehouse: Warehouse) -> None:
         """Run the whole raw table through the job, as files that land in two deliveries.
 
-        The job stops after the first delivery and resumes from its checkpoint for the second.
+        The job takes the first two thirds in two batches and stops, then resumes from its
+        checkpoint for the rest.
         """
         rows = warehouse.raw.read(self.source)
         folder = OwnFolder(warehouse.root, "replay")
         waiting, landing = folder / "waiting", folder / "landing"
-        rows_per_file = math.ceil(rows.count() / batches)
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 3)).parquet(waiting.path)
         landing.make_folder()
 
         files = [name for name in waiting.names() if name.endswith(".parquet")]
-        files_per_batch = math.ceil(len(files) / batches)
-        for delivery in (files[:-files_per_batch], files[-files_per_batch:]):
+        early = len(files) - len(files) // 3
+        for delivery in (files[:early], files[early:]):
             for name in delivery:
                 (waiting / name).move_to(landing / name)
-            self.drain(warehouse, landing.path, files_per_batch)
+            self.drain(warehouse, landing.path, files_per_batch=math.ceil(early / 2))
 
 
 def each_batch(apply: Callable[[Warehouse, DataFrame], None]) -> Sink:

@@ -24,7 +24,7 @@ def clean_hits_table(warehouse: Warehouse) -> Table:
 
 
 def host_visits_table(warehouse: Warehouse) -> Table:
-    """The hits that each batch brought for a host, day and user: what exact counts must remember."""
+    """The hits that each batch brought for a host, day and user, which exact counts depend on."""
     columns = "host string, user_id string, batch_id bigint, hits bigint, event_date date"
     return warehouse.table("host_visits", columns, "event_date")
 
@@ -110,7 +110,7 @@ def host_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_growth_stream(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
-    """Each user's active days and growth state, from date lists that the stream keeps up to date."""
+    """Each user's active days and growth state, from date lists that the stream keeps current."""
     warehouse = Warehouse.scratch(spark, data_dir)
     USER_DATES.replay(warehouse)
     return user_growth(warehouse, day)

@@ -6,6 +6,7 @@ tests.
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import cycle
 
 TEXTS = [
     *(None, "", " ", " padded ", "N/A", "Overall", "null", "NULL", "007", "#hash", "a,b"),
@@ -24,7 +25,8 @@ ADDRESSES = [
 ]
 REFERRERS = [
     *("https://WWW.Fernwick.example/a?b", "http://chirp.example#x", "https://chirpXexample/"),
-    *("https://pixfeed.example/worklink", "wor\u212alink", "app://", "https://ÄB.example", "a://b://c"),
+    *("https://pixfeed.example/worklink", "wor\u212alink", "https://ÄB.example"),
+    *("app://", "a://b://c"),
 ]
 METADATA = [
     *(None, "", "{}", " { } ", "[]", '[{"price": "1"}]', "null", '"text"', "{'price': '1'}"),
@@ -33,6 +35,7 @@ METADATA = [
     *('{"nested": {"price": "9"}, "n": 3}', '{"Price": "2", "": "empty key"}'),
 ]
 PAGES = ["/", "/", "/signup", "/signup", "/checkout", "/login", "/contact", "/watch/1", "/Signup"]
+MINUTES = [None, "", "7", "12:30", "1:90", "1:", "1:2:3", "9" * 25, "٣"]
 EVENT_NAMES = ["page_view", "visited_signup", "signup", "purchase", "Signup", "", None]
 
 # The second week is missing altogether, and the last days lie beyond the day of the reports.
@@ -54,6 +57,7 @@ def _with_copies(rng: random.Random, rows: list[dict]) -> list[dict]:
 
 def _web_events(rng: random.Random) -> list[dict]:
     users = [None, "", " u1", "18446744073709551616", "\U0001f600", *(f"u{n}" for n in range(150))]
+    bad_times = cycle(BAD_TIMES)
     rows = []
     for number in range(900):
         is_hot = number % 3 == 0
@@ -67,7 +71,7 @@ def _web_events(rng: random.Random) -> list[dict]:
                 "referrer": rng.choice(REFERRERS * 3 + TEXTS),
                 "host": rng.choice(["www.fernwick.example"] * len(TEXTS) + TEXTS),
                 "url": rng.choice(PAGES * 6 + TEXTS),
-                "event_time": BAD_TIMES[number // 20 % len(BAD_TIMES)] if number % 20 == 1 else time,
+                "event_time": time if number % 20 != 1 else next(bad_times),
                 "ip": rng.choice(ADDRESSES),
                 "load_date": day + timedelta(rng.choice([0, 0, 0, 0, 2, -1])),
             }
@@ -201,13 +205,17 @@ def _game_details(rng: random.Random) -> list[dict]:
             "player_name": rng.choice(TEXTS),
             "start_position": rng.choice([None, "G"]),
             "comment_text": rng.choice([None, "", "DNP", "dnp", " NWT, DND "]),
-            "min_played": rng.choice([None, "", "7", "12:30", "1:90", "1:", "1:2:3", "9" * 25, "٣"]),
+            "min_played": rng.choice(MINUTES),
             "fgm": rng.choice([None, 1, 2]),
             "pts": rng.choice([None, None, -1, 0, 10, 10]),
         }
         for game, player in crowded + small
     ]
-    chain = [{"game_id": 100 + n // 2, "team_id": 1, "player_id": 900 - (n + 1) // 2} for n in range(8)]
+    chain = [
+        {"game_id": 100 + link, "team_id": 1, "player_id": player}
+        for link in range(4)
+        for player in (900 - link, 899 - link)
+    ]
     return _with_copies(rng, rows) + chain + [{"game_id": 41, "team_id": 1, "player_id": 2**63 - 1}]
 
 
@@ -244,7 +252,7 @@ def _arena_matches(rng: random.Random) -> list[dict]:
 def _match_details(rng: random.Random) -> list[dict]:
     rows = [
         {
-            "match_id": rng.choice(["002", "2", f"{rng.randrange(25):03}", f"{rng.randrange(9):03}"]),
+            "match_id": rng.choice(["002", "2", *(f"{rng.randrange(n):03}" for n in (25, 9))]),
             "player_gamertag": rng.choice(TEXTS),
             "player_total_kills": rng.choice([None, 0, 3]),
             "player_total_deaths": rng.choice([None, 0, 2]),

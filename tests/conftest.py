@@ -14,6 +14,9 @@ from tests.tables import write_tables
 # A zone with daylight saving, to show that no result depends on the session's.
 TIME_ZONE = "America/New_York"
 
+# Thousands of tiny jobs gain nothing from the optimising compiler.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -24,8 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": TIME_ZONE,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs gain nothing from the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START_JVM,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -61,7 +63,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def warehouse_of(spark, tmp_path) -> Callable[..., Warehouse]:
-    """Write the given raw tables and return the test's warehouse. A second call changes its input."""
+    """Write the given raw tables and return the test's warehouse. Another call replaces them."""
 
     def build(**tables: list[dict]) -> Warehouse:
         data_dir = write_tables(tmp_path / "raw", **tables)

@@ -32,7 +32,9 @@ def test_changes_may_be_folded_in_out_of_order_and_twice(spark, awkward_dir):
     assert live and live == replayed(awkward_tables()["task_changes"])
 
 
-def test_stopped_and_repeated_runs_reject_each_change_once(cramped, awkward_dir, tmp_path, monkeypatch):
+def test_stopped_and_repeated_runs_reject_each_change_once(
+    cramped, awkward_dir, tmp_path, monkeypatch
+):
     def stop(warehouse, changes):
         raise ConnectionError
 

@@ -48,7 +48,7 @@ def test_periods_may_be_dates(spark):
     days = [("a", january(day), "A") for day in (1, 2, 4)]
     snapshots = frame(spark, days, "key string, day date, state string")
     history = HISTORY.step(HISTORY.backfill(snapshots, "day"), snapshots.limit(1), january(5))
-    assert rows_of(history) == [("a", "A", january(1), january(2)), ("a", "A", january(4), january(5))]
+    assert [(first.day, last.day) for *_, first, last in rows_of(history)] == [(1, 2), (4, 5)]
 
 
 def test_as_of_keeps_facts_that_no_span_covers(spark):

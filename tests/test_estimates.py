@@ -15,7 +15,8 @@ from tests.tables import hit, january, write_tables
 
 OUTCOMES = f"""
     WITH {ACTIVE_DAYS}
-    SELECT user_id, (DATE '2023-01-24' - max(day) FILTER (day <= DATE '2023-01-24'))::INT AS days_idle,
+    SELECT user_id,
+           (DATE '2023-01-24' - max(day) FILTER (day <= DATE '2023-01-24'))::INT AS days_idle,
            max(day) > DATE '2023-01-24' AS returned
     FROM active GROUP BY user_id HAVING days_idle IS NOT NULL
 """
@@ -32,12 +33,13 @@ def is_near(estimate: int, exact: int) -> bool:
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
-    return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
+    wins = scores.rank()[outcomes].sum() - positives * (positives + 1) / 2
+    return wins / (positives * negatives)
 
 
 def test_sketched_active_users_are_near_the_exact_counts(spark, data_dir):
     exact = {row[0]: row[1:4] for row in run_sql(retention_sql.ENGAGEMENT_KPIS, data_dir)[1]}
-    estimated = {row[0]: row[1:] for row in retention.active_users_approx(spark, data_dir).collect()}
+    estimated = {row[0]: row[1:] for row in rows_of(retention.active_users_approx(spark, data_dir))}
     assert estimated.keys() == exact.keys()
     assert all(all(map(is_near, estimated[day], exact[day])) for day in exact)
 

@@ -1,4 +1,4 @@
-"""Column expressions, on values worked out by hand. The malformed texts are made up for the tests."""
+"""Column expressions, on values worked out by hand. Malformed texts are made up for the tests."""
 
 import hashlib
 from datetime import date, datetime
@@ -28,7 +28,8 @@ def test_times_keep_their_microseconds_and_ignore_daylight_saving(evaluate):
     times = [datetime(2024, 2, 29, 23, 59, 59, 1), datetime(2023, 3, 12, 2, 30, 0, 500_000)]
     assert evaluate(parsing.parse_time, texts) == times
     assert evaluate(parsing.parse_day, texts) == [time.date() for time in times]
-    assert evaluate(numbers.micros_of_day, times, "timestamp_ntz") == [86_399_000_001, 9_000_500_000]
+    micros = evaluate(numbers.micros_of_day, times, "timestamp_ntz")
+    assert micros == [86_399_000_001, 9_000_500_000]
 
 
 @pytest.mark.parametrize("parse", [parsing.parse_time, parsing.parse_day])
@@ -80,7 +81,8 @@ def test_weeks_start_on_sunday(evaluate):
 
 def test_buckets_can_be_recomputed_outside_spark(evaluate):
     users = ["", "é", "18446744073709551616"]
-    expected = [int(hashlib.md5(f"s:{user}".encode()).hexdigest()[:8], 16) % 10_000 for user in users]
+    digests = [hashlib.md5(f"s:{user}".encode()).hexdigest() for user in users]
+    expected = [int(digest[:8], 16) % 10_000 for digest in digests]
     assert evaluate(lambda user: numbers.stable_bucket("s", user), users) == expected
 
 
@@ -104,7 +106,8 @@ def test_bitmap_must_fit_a_signed_long():
 
 def test_only_a_whole_json_object_becomes_a_map(evaluate):
     cases = {'{"a": "1"}': {"a": "1"}, " {} ": {}, '{"a": "1", "a": "2"}': {"a": "1"}}
-    cases |= dict.fromkeys(['{"a": "1"} x', '{"a": "1"},{}', "[{}]", "{'a': '1'}", "null", "", None])
+    cases |= dict.fromkeys(['{"a": "1"} x', '{"a": "1"},{}', "[{}]", "{'a': '1'}"])
+    cases |= dict.fromkeys(["null", "", None])
     assert evaluate(properties.parse_property_map, cases) == list(cases.values())
 
 

@@ -84,13 +84,15 @@ def test_a_corrected_delivery_moves_from_held_to_published(warehouse_of):
     assert (users(ingest.published_table), users(ingest.held_table)) == ([("a",)], [("b",), ("c",)])
 
     ingest.publish_deliveries(warehouse_of(web_events=[hit("b", 2), hit("c", 2)]), january(2))
-    assert (users(ingest.published_table), users(ingest.held_table)) == ([("a",), ("b",), ("c",)], [])
+    assert users(ingest.published_table) == [("a",), ("b",), ("c",)]
+    assert users(ingest.held_table) == []
 
 
 def test_csv_load_partitions_by_month_and_replaces_the_data(warehouse_of, tmp_path):
     for hits in ([hit("a", 5)], [hit("a", 1, event_time="2022-12-31 23:00:00")]):
         warehouse = warehouse_of(web_events=hits)
-        ingest.load_events_from_csv(warehouse, warehouse.export_csv("web_events", "devices"), "month")
+        landing = warehouse.export_csv("web_events", "devices")
+        ingest.load_events_from_csv(warehouse, landing, "month")
     stored = ingest.events_table(warehouse, "month").read()
     assert rows_of(stored.select("event_month")) == [(date(2022, 12, 1),)]
     assert (tmp_path / "warehouse" / "events_by_month" / "event_month=2022-12-01").is_dir()
@@ -101,7 +103,7 @@ def test_enrichment_takes_the_callers_function(spark, warehouse_of):
     data_dir = warehouse_of(web_events=[hit("a", 1), hit(None, 1)], devices=known).raw.folder
     enriched = ingest.events_device_enrichment(spark, data_dir, lambda name: name[::-1])
     assert rows_of(enriched.select("browser_type")) == [("cba",)]
-    by_name = spark.sql("SELECT user_id FROM identified_events JOIN known_devices USING (device_id)")
+    by_name = spark.sql("SELECT user_id FROM identified_events NATURAL JOIN known_devices")
     assert rows_of(by_name) == [("a",)]
 
 

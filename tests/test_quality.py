@@ -16,7 +16,8 @@ def days(spark, counts: dict[int, int]):
 
 def test_a_change_right_on_the_tolerance_passes(spark):
     report = quality.check_period_change(days(spark, {1: 100, 3: 129, 5: 1}), "day", 2, 0.29)
-    assert [row.passed for row in report.orderBy("day").collect()] == [None, None, True, True, False]
+    verdicts = [row.passed for row in report.orderBy("day").collect()]
+    assert verdicts == [None, None, True, True, False]
 
 
 def test_a_share_right_on_the_bound_fails(spark):
@@ -41,7 +42,8 @@ def test_strict_checks_stop_only_on_a_failure(spark, warehouse_of):
     data_dir = warehouse_of(web_events=[hit("a", 1), hit("a", 2)]).raw.folder
     passing = {"web_events": [quality.not_null("url"), quality.has_format("user_id", "^[a-z]$")]}
     assert checks.check_event_columns(spark, data_dir, passing, strict=True).count() == 2
+    failing = {"web_events": [quality.one_of("url", ["/x"])]}
     with pytest.raises(quality.DataQualityError, match="web_events.url"):
-        checks.check_event_columns(spark, data_dir, {"web_events": [quality.one_of("url", ["/x"])]}, True)
+        checks.check_event_columns(spark, data_dir, failing, strict=True)
     with pytest.raises(quality.DataQualityError, match="'duplicate_keys': 1"):
         checks.check_primary_keys(spark, data_dir, {"web_events": ["user_id"]}, strict=True)

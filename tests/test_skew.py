@@ -40,7 +40,7 @@ def test_salted_join_spreads_hot_and_null_keys(spark):
 
     joined = lookup(facts, session.range(3).toDF("key"), ["key"])
 
-    tasks = joined.select("key", F.spark_partition_id().alias("task")).groupBy("key", "task").count()
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
     assert max(row["count"] for row in tasks.collect()) < 5_000
 
 
@@ -77,10 +77,11 @@ def test_sliced_running_figures_equal_a_plain_window(cramped):
     )
     before = Window.partitionBy("key").orderBy("position", "id")
     before = before.rowsBetween(Window.unboundedPreceding, -1)
-    plain = rows.select("*", F.zeroifnull(F.sum("id").over(before)), F.last("mark", True).over(before))
+    total, mark = F.zeroifnull(F.sum("id").over(before)), F.last("mark", True).over(before)
 
     sums, latest = {"total": F.col("id")}, {"last_mark": F.col("mark")}
-    assert rows_of(with_preceding(rows, ["key"], ["position", "id"], sums, latest)) == rows_of(plain)
+    sliced = with_preceding(rows, ["key"], ["position", "id"], sums, latest)
+    assert rows_of(sliced) == rows_of(rows.select("*", total, mark))
 
 
 @pytest.mark.parametrize("session", ["spark", "cramped"])
@@ -101,7 +102,9 @@ def test_page_pairs_equal_a_count_of_all_pairs_of_hits(request, session):
 
 
 def test_quantile_runs_equal_ntile(cramped):
-    rows = cramped.range(260).selectExpr("least(id DIV 4, 2) AS key", "id * id % 101 DIV 2 AS value")
+    rows = cramped.range(260).selectExpr(
+        "least(id DIV 4, 2) AS key", "id * id % 101 DIV 2 AS value"
+    )
     runs = rows.selectExpr("*", "ntile(10) OVER (PARTITION BY key ORDER BY value) AS run")
     plain = runs.groupBy("key", "run").agg(F.count("*"), F.min("value"), F.max("value"))
     assert rows_of(quantile_runs(rows, ["key"], "value", 10)) == rows_of(plain)
@@ -111,7 +114,8 @@ def test_a_crowded_list_is_stored_in_parts_that_join_in_order(cramped):
     members = ["", "\uff5e", "\U0001f600", *(str(number**5) for number in range(100))]
     rows = [("crowded", member) for member in members] + [("single", "x"), ("none", None)]
 
-    lists = member_lists(frame(cramped, rows, "key string, member string"), ["key"], "member", "all")
+    rows = frame(cramped, rows, "key string, member string")
+    lists = member_lists(rows, ["key"], "member", "all")
 
     assert max(len(row["all"]) for row in lists.collect()) <= 16
     joined = dict(lists.groupBy("key").agg(joined_list("all")).collect())

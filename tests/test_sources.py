@@ -11,7 +11,7 @@ from martkit.operators.joins import upsert
 from martkit.sources.constraints import Constraints
 from martkit.sources.csv import read_csv_text, read_csv_typed, write_csv
 from martkit.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from martkit.sources.tables import Table
+from martkit.sources.tables import Table, UnfinishedMergeError
 from tests.awkward import TEXTS
 from tests.compare import rows_of
 from tests.tables import frame
@@ -58,7 +58,7 @@ def test_rows_that_lack_a_column_are_refused(warehouse_of, rows):
 
 
 def test_a_merge_that_stops_while_swapping_loses_nothing(table, rows, tmp_path, monkeypatch):
-    def lose_partition_and_stop(self, staged):
+    def lose_partition_and_stop(self, staged, values):
         shutil.rmtree(tmp_path / "warehouse" / "things" / "part=1")
         raise ConnectionError
 
@@ -68,6 +68,8 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(table, rows, tmp_path,
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Table, "_publish", lose_partition_and_stop)
         add((5, "a", 1))
+    with pytest.raises(UnfinishedMergeError):
+        table.replace_partition(rows((6, "a", 1)), 1)
     add((5, "b", 1))
     table.recover()
 
@@ -75,7 +77,8 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(table, rows, tmp_path,
 
 
 def test_upsert_sets_only_the_named_columns_even_to_null(rows):
-    merged = upsert(rows((1, "a", 1), (2, "a", 1)), rows((2, None, 9), (3, "b", 9)), ["id"], ["label"])
+    stored, arriving = rows((1, "a", 1), (2, "a", 1)), rows((2, None, 9), (3, "b", 9))
+    merged = upsert(stored, arriving, ["id"], update=["label"])
     assert rows_of(merged) == [(1, "a", 1), (2, None, 1), (3, "b", 9)]
 
 
@@ -94,14 +97,16 @@ def test_catalog_table_keeps_defaults_and_partitions_across_declarations(warehou
 
 def test_csv_gives_back_every_text_unchanged(spark, tmp_path):
     texts = [*TEXTS, "\r\n", "\n", "\ufeffmark", "nul\x00byte", "\\N", " \"a\" "]
-    pairs = frame(spark, [(a, "x", b) for a in texts for b in texts], "a string, x string, b string")
+    lines = [(first, "x", last) for first in texts for last in texts]
+    pairs = frame(spark, lines, "first string, middle string, last string")
     write_csv(pairs, str(tmp_path))
     assert rows_of(read_csv_text(spark, str(tmp_path))) == rows_of(pairs)
 
 
 def test_typed_csv_binds_by_name_and_refuses_what_does_not_fit(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("word,count,code\nmany,7,007\n")
-    assert rows_of(read_csv_typed(spark, str(tmp_path), "code string, count bigint")) == [("007", 7)]
+    typed = read_csv_typed(spark, str(tmp_path), "code string, count bigint")
+    assert rows_of(typed) == [("007", 7)]
     with pytest.raises(PySparkException, match="many"):
         read_csv_typed(spark, str(tmp_path), "word int").collect()
 

@@ -13,7 +13,8 @@ from tests.compare import assert_matches_sql
 
 def file_contents(folder: Path, columns) -> list[list[tuple]]:
     """Each file's rows, in name order, with values that compare as Spark's do: nulls first."""
-    tables = [pq.read_table(path, columns=list(columns)) for path in sorted(folder.glob("*.parquet"))]
+    paths = sorted(folder.glob("*.parquet"))
+    tables = [pq.read_table(path, columns=list(columns)) for path in paths]
     return [
         [tuple((value is not None, value) for value in row.values()) for row in table.to_pylist()]
         for table in tables
@@ -22,7 +23,8 @@ def file_contents(folder: Path, columns) -> list[list[tuple]]:
 
 def test_sorting_within_files_shrinks_the_same_rows(spark, sample_dir):
     report = layout.events_sorted_layout(spark, sample_dir)
-    assert_matches_sql(report.drop("num_files", "size_bytes"), layout_sql.LAYOUT_CONTENTS, sample_dir)
+    contents = report.drop("num_files", "size_bytes")
+    assert_matches_sql(contents, layout_sql.LAYOUT_CONTENTS, sample_dir)
     sizes = dict(report.select("layout", "size_bytes").collect())
     assert 0 < sizes["sorted"] < sizes["unsorted"]
 
