@@ -28,6 +28,15 @@ def keep_first(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ())
     return top_per_key(rows, keys, [*prefer, *tie_breakers] or keys, 1, "_rank").drop("_rank")
 
 
+def columns_through(rows: DataFrame, last: str, *others: str) -> DataFrame:
+    """The leading columns up to ``last``, and ``others`` that a preference is stated in.
+
+    Later columns only break ties between rows that agree in these, so ``keep_first`` gives the same
+    values without reading them.
+    """
+    return rows.selectExpr(*rows.columns[: rows.columns.index(last) + 1], *others)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """Each key's newest row, from a table with one row per key and period."""
     return top_per_key(rows, keys, [f"{period} DESC"], 1, "_rank").drop("_rank")

@@ -108,14 +108,12 @@ def user_metrics(events: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """
     name = F.col("event_name")
     is_counted = name.isin([m.event_name for m in metrics if m.event_name is not None])
+    # Grouping, unlike ``distinct``, also accepts events that have a map column.
     distinct = (
         events.where("user_id IS NOT NULL")
-        .select(
-            "user_id",
-            F.expr("CAST(event_ts AS date) AS day"),
-            F.when(is_counted, F.expr("struct(* EXCEPT (user_id))")).alias("event"),
-        )
-        .distinct()
+        .withColumn("event", F.when(is_counted, F.expr("struct(* EXCEPT (user_id))")))
+        .groupBy("user_id", F.expr("CAST(event_ts AS date) AS day"), "event")
+        .count()
         .selectExpr("user_id", "day", "event.event_name")
     )
 

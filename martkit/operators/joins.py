@@ -70,6 +70,32 @@ def lookup(
     return SkewSafeJoin(facts, keys).join(dimension, how)
 
 
+def with_group_value(rows: DataFrame, keys: Sequence[str], aggregate: str, into: str) -> DataFrame:
+    """Give each row a SQL aggregate over all rows with the same non-null keys.
+
+    A window does that in one shuffle but takes each group to one task, so only small inputs use it.
+    """
+    if is_small(rows):
+        return rows.selectExpr("*", f"{aggregate} OVER (PARTITION BY {', '.join(keys)}) AS {into}")
+    values = rows.groupBy(*keys).agg(F.expr(f"{aggregate} AS {into}"))
+    return lookup(rows, values, keys, "inner").selectExpr(*rows.columns, into)
+
+
+def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows whose keys, null being a value, are not among the stored ones.
+
+    If the rows are few, they first pick their matches out of the stored table as it is scanned,
+    so that only those are shuffled.
+    """
+    same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
+    known = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
+    if is_small(rows) and not is_small(known):
+        wanted = rows.select(F.xxhash64(*keys).alias("_wanted"))
+        is_wanted = F.xxhash64(*known.columns) == F.col("_wanted")
+        known = known.join(F.broadcast(wanted), is_wanted, "left_semi")
+    return rows.distinct().join(known, same, "left_anti")
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import SkewSafeJoin, lookup
-from martkit.sources.scratch import materialize, materialize_measured
+from martkit.operators.joins import SkewSafeJoin, lookup, with_group_value
+from martkit.operators.property_graph import cooccurrences
+from martkit.sources.scratch import materialize, materialize_if_large, materialize_measured
 
 # Groups up to this size are compared member by member when neighbours are counted.
 SMALL_GROUP = 64
@@ -27,9 +28,8 @@ def components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The edges never grow in
     number, and the iterations needed grow with the logarithm of a component's size.
     """
-    centres = memberships.groupBy(*group).agg(F.expr("min(member) AS low"))
-    edges = lookup(memberships, centres, group, "inner").selectExpr("member AS high", "low")
-    edges = edges.where("high > low")
+    stars = with_group_value(memberships, group, "min(member)", "low")
+    edges = stars.selectExpr("member AS high", "low").where("high > low")
     # An iteration only ever lowers or merges edges, so equal sums mean that nothing moved.
     summary = F.expr("count(*) AS edges"), F.expr("sum(CAST(high AS decimal(38)) + low) AS weight")
     before = None
@@ -58,7 +58,7 @@ def distances(memberships: DataFrame, group: Sequence[str], sources: DataFrame)
         levels.append(level)
         if not totals["members"]:
             break
-        groups = by_member.join(level, "left_semi").select(*group)
+        groups = materialize_if_large(by_member.join(level, "left_semi").select(*group))
         neighbours = by_group.join(groups, "left_semi").select("member").distinct()
         found = neighbours.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")
     numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
@@ -71,10 +71,11 @@ def page_rank(memberships: DataFrame, group: str, iterations: int, damping: floa
     Members without a link spread their score over everybody. They all have the same score, which
     is followed as a single number. ``group`` must have the same type as ``member``.
     """
-    sizes = memberships.groupBy(group).agg(F.expr("count(*) - 1 AS others"))
-    sized = lookup(memberships, sizes, [group], "inner")
+    sized = with_group_value(memberships, [group], "count(*)", "size")
     members, totals = materialize_measured(
-        sized.groupBy("member").agg(F.expr("sum(others) AS weight"), F.expr("count(*) AS groups")),
+        sized.groupBy("member").agg(
+            F.expr("sum(size - 1) AS weight"), F.expr("count(*) AS groups")
+        ),
         F.expr("greatest(count(*), 1) AS members"),
         F.expr("count_if(weight = 0) AS isolated"),
     )
@@ -109,33 +110,31 @@ def neighbour_counts(
         memberships.groupBy(group).count().where(f"count > {small_group}").select(group),
         F.expr("count(*) AS groups"),
     )
-    contacts = (
-        lookup(memberships, large, [group], "left_anti")
-        .groupBy(group)
-        .agg(F.expr("collect_list(member) AS roster"))
-        .selectExpr("roster", "explode(roster) AS member")
-        .selectExpr("member", "explode(roster) AS other")
-        .distinct()
-    )
+    pairs = cooccurrences(lookup(memberships, large, [group], "left_anti"), group, "member")
+    both_ways = "stack(2, subject_member, object_member, object_member, subject_member)"
+    contacts = pairs.drop(group).distinct().selectExpr(f"{both_ways} AS (member, other)")
     reach = contacts.selectExpr("member", "1L AS people")
     if totals["groups"]:
         crowds = lookup(memberships, large, [group], "left_semi")
         reach = _reach_with_crowds(contacts, crowds, group)
-    # Everybody reaches themselves exactly once.
-    return reach.groupBy("member").agg(F.expr("sum(people) - 1 AS neighbours"))
+    everybody = reach.union(memberships.selectExpr("member", "0L"))
+    return everybody.groupBy("member").agg(F.expr("sum(people) AS neighbours"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each vertex's larger neighbours to its least neighbour."""
-    least = edges.groupBy("high").agg(F.expr("min(low)")).toDF("low", "least")
-    return lookup(edges, least, ["low"]).selectExpr("high", "coalesce(least, low) AS low")
+    both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (vertex, other)")
+    return (
+        with_group_value(both_ways, ["vertex"], "min(least(vertex, other))", "low")
+        .where("other > vertex")
+        .selectExpr("other AS high", "low")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each vertex's smaller neighbours to its least neighbour."""
-    least = edges.groupBy("high").agg(F.expr("min(low) AS least"))
-    joined = lookup(edges, least, ["high"], "inner")
-    return joined.selectExpr("if(low = least, high, low) AS high", "least AS low")
+    edges = with_group_value(materialize_if_large(edges), ["high"], "min(low)", "least")
+    return edges.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 
 def _pools(memberships: DataFrame, linked: DataFrame, group: str) -> DataFrame:
@@ -151,7 +150,7 @@ def _pools(memberships: DataFrame, linked: DataFrame, group: str) -> DataFrame:
 
 
 def _reach_with_crowds(contacts: DataFrame, crowds: DataFrame, group: str) -> DataFrame:
-    """The ``people`` in each member's large groups, and one for each contact outside them."""
+    """The other ``people`` in each member's large groups, and one for each contact outside them."""
     sets = materialize(
         crowds.groupBy("member").agg(F.expr(f"sort_array(collect_list({group})) AS crowds"))
     )
@@ -159,7 +158,7 @@ def _reach_with_crowds(contacts: DataFrame, crowds: DataFrame, group: str) -> Da
     people = (
         lookup(crowds, distinct_sets.selectExpr("*", f"explode(crowds) AS {group}"), [group])
         .groupBy("crowds")
-        .agg(F.expr("count(DISTINCT member) AS people"))
+        .agg(F.expr("count(DISTINCT member) - 1 AS people"))
     )
     inside = lookup(sets, people, ["crowds"]).select("member", "people")
     both = lookup(lookup(contacts, sets, ["member"]), sets.toDF("other", "theirs"), ["other"])

@@ -2,7 +2,7 @@
 
 A plain window sorts each group in one task. Here a crowded group is first cut into consecutive
 slices. Windows then run inside each slice, and one summary row per slice carries the state from
-earlier slices into later ones. Groups of ordinary size are left whole and pay nothing extra.
+earlier slices into later ones. Groups of ordinary size are left whole.
 """
 
 import math
@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import lookup
-from martkit.sizing import is_small
+from martkit.sizing import estimated_bytes
 from martkit.sources.scratch import cached, materialize
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.martkit.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
+# Used to tell, without reading it, that a whole input is hardly larger than one slice.
+_STORED_BYTES_PER_ROW = 16
+
 # A group of the configured size is expected to hold this many cuts. One with fewer is left whole.
 _CUTS_WHEN_CROWDED = 8
 
@@ -38,9 +41,9 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], position: str) -> DataFra
     the same on every attempt of a task. Rarer hashes make the upper levels of a skip list over
     them, through which each row finds its slice in one or a few joins. Every row is kept.
     """
-    if is_small(rows):
-        return rows
     limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+        return rows
     spacing = max(limit // _CUTS_WHEN_CROWDED, 1)
 
     def is_cut(level: int) -> str:
@@ -87,26 +90,32 @@ def with_preceding(
     if SLICE not in parts:
         return local
 
+    combined = {name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in sums}
+    combined |= {name: F.coalesce(name, f"_{name}") for name in latest}
+    joined = local.join(_carried_in(rows, keys, order, sums, latest), parts, "left")
+    return joined.withColumns(combined).selectExpr(*local.columns).drop(SLICE)
+
+
+def _carried_in(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    sums: Mapping[str, Column],
+    latest: Mapping[str, Column],
+) -> DataFrame:
+    """For each slice, the figures over all earlier slices of its group, named ``_<figure>``."""
     place = F.struct(*order)
-    summaries = rows.where(f"{SLICE} IS NOT NULL").groupBy(*parts)
-    summaries = summaries.agg(
-        *(F.sum(value).alias(f"_{name}") for name, value in sums.items()),
-        *(
-            F.max_by(value, F.when(value.isNotNull(), place)).alias(f"_{name}")
-            for name, value in latest.items()
-        ),
-    )
-    carried = summaries.withColumns(
+    summaries = [F.sum(value).alias(f"_{name}") for name, value in sums.items()]
+    for name, value in latest.items():
+        summaries.append(F.max_by(value, F.when(value.isNotNull(), place)).alias(f"_{name}"))
+    slices = rows.where(f"{SLICE} IS NOT NULL").groupBy(*keys, SLICE).agg(*summaries)
+    return slices.withColumns(
         _preceding(
             {f"_{name}": F.col(f"_{name}") for name in sums},
             {f"_{name}": F.col(f"_{name}") for name in latest},
             Window.partitionBy(*keys).orderBy(SLICE),
         )
     )
-    combined = {name: F.expr(f"{name} + coalesce(_{name}, 0)") for name in sums}
-    combined |= {name: F.coalesce(name, f"_{name}") for name in latest}
-    joined = local.join(carried, parts, "left").withColumns(combined)
-    return joined.select(*(name for name in local.columns if name != SLICE))
 
 
 def _preceding(

@@ -60,22 +60,22 @@ def user_features(lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 def train_return_model(lists: DataFrame, cutoff: date) -> ReturnModel:
     """Learn from the last few weeks that end by the cutoff. Later dates have no influence.
 
-    Users with equal features and outcome become one weighted example, so the fit's passes run
-    over a table whose size depends on the calendar and not on the number of users.
+    Users with equal features become one weighted example, so the fit's passes run over a
+    table whose size depends on the calendar and not on the number of users.
     """
     cutoffs = [cutoff - timedelta(HORIZON_DAYS * week) for week in range(1, TRAINING_WEEKS + 1)]
     examples, totals = materialize_measured(
         user_features(lists, cutoffs)
-        .groupBy(*FEATURES, "returned")
-        .agg(F.expr("count(*) AS users")),
-        F.expr("coalesce(sum(if(returned, users, 0)), 0) AS returned"),
-        F.expr("coalesce(sum(if(returned, 0, users)), 0) AS lost"),
+        .groupBy(*FEATURES)
+        .agg(F.expr("count(*) AS users"), F.expr("count_if(returned) AS returned")),
+        F.expr("coalesce(sum(returned), 0) AS returned"),
+        F.expr("coalesce(sum(users - returned), 0) AS lost"),
     )
     if not totals["returned"] or not totals["lost"]:
         return ReturnModel(math.log((totals["returned"] + 1) / (totals["lost"] + 1)), {})
 
     inputs = examples.selectExpr(
-        *(f"log1p({name}) AS {name}" for name in FEATURES), "double(returned) AS label", "users"
+        *(f"log1p({name}) AS {name}" for name in FEATURES), "returned / users AS label", "users"
     )
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(inputs)
     learner = GeneralizedLinearRegression(family="binomial", weightCol="users", regParam=_RIDGE)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.properties import json_object
 from martkit.operators.joins import lookup
-from martkit.sizing import is_small
-from martkit.sources.scratch import materialize
+from martkit.sizing import gather_by, is_small
+from martkit.sources.scratch import materialize_if_large
 
 
 def as_vertices(rows: DataFrame, identifier: str, properties: Iterable[str]) -> DataFrame:
@@ -39,19 +39,24 @@ def unpack(elements: DataFrame, properties: Mapping[str, str]) -> DataFrame:
 
 def with_end(edges: DataFrame, vertices: DataFrame, end: str) -> DataFrame:
     """Add the columns of the vertex at the ``subject`` or ``object`` end, prefixed with it."""
-    renamed = vertices.toDF(*(f"{end}_{name}" for name in vertices.columns))
-    return lookup(edges, renamed, [f"{end}_identifier", f"{end}_type"], "inner")
+    return lookup(edges, _prefixed(vertices, end), [f"{end}_identifier", f"{end}_type"], "inner")
 
 
 def cooccurrences(members: DataFrame, group: str, identifier: str) -> DataFrame:
-    """Every two rows of a group, once, as the structs ``subject`` (the larger id) and ``object``.
+    """Every two rows of a group once, prefixed ``subject`` (the larger id) and ``object``.
 
-    This is for edge tables, where the pairs themselves are the product. The subjects stay where
-    they are or are salted, so a large group's pairs are never made by one task.
+    This is for edges, where the pairs themselves are the product. The subjects are spread by id or
+    by salt, so a large group's pairs are never made by one task.
     """
-    if not is_small(members):
-        members = materialize(members)
-    subjects = members.selectExpr(group, f"struct(* EXCEPT ({group})) AS subject")
-    objects = members.selectExpr(group, f"struct(* EXCEPT ({group})) AS object")
+    members = materialize_if_large(members)
+    subjects = _prefixed(members, "subject").withColumnRenamed(f"subject_{group}", group)
+    objects = _prefixed(members, "object").withColumnRenamed(f"object_{group}", group)
+    if is_small(members):
+        # The objects will be broadcast, so each subject's pairs can be summed where they are made.
+        subjects = gather_by(subjects, f"subject_{identifier}")
     pairs = lookup(subjects, objects, [group], "inner")
-    return pairs.where(f"subject.{identifier} > object.{identifier}")
+    return pairs.where(f"subject_{identifier} > object_{identifier}")
+
+
+def _prefixed(rows: DataFrame, end: str) -> DataFrame:
+    return rows.toDF(*(f"{end}_{name}" for name in rows.columns))

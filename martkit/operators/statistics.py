@@ -6,7 +6,7 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import lookup
+from martkit.operators.joins import with_group_value
 from martkit.operators.ordered import with_preceding
 from martkit.sources.scratch import materialize
 
@@ -67,8 +67,7 @@ def quantile_runs(
     key is sorted in one task.
     """
     counts = materialize(rows.groupBy(*keys, value).agg(F.expr("count(*) AS copies")))
-    totals = counts.groupBy(*keys).agg(F.expr("sum(copies) AS total"))
-    counts = lookup(counts, totals.where(f"total > {more_than}"), keys, "inner")
+    counts = with_group_value(counts, keys, "sum(copies)", "total").where(f"total > {more_than}")
     ranked = with_preceding(counts, keys, [value], sums={"below": F.col("copies")})
 
     def rows_through(run: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.labels import contains_code
 from martkit.functions.parsing import parse_minutes
-from martkit.operators.dedup import duplicate_keys, keep_first
+from martkit.operators.dedup import columns_through, duplicate_keys, keep_first
 from martkit.operators.joins import lookup
 from martkit.operators.quality import reconcile
 from martkit.plans.audit import report_key_breaches
@@ -34,13 +34,11 @@ def fact_table(warehouse: Warehouse) -> Table:
 
 def game_facts(raw: RawTables) -> DataFrame:
     """One typed fact per game, team and player, from the best-scoring copy of each line."""
-    games = raw.read("games").select("game_id", "game_date_est", "season", "home_team_id")
-    lines = lookup(raw.read("game_details"), games, ["game_id"], "inner")
     comment = F.col("comment_text")
     parsed = {flag: contains_code(comment, code) for flag, code in ABSENCE_CODES.items()}
     parsed["m_minutes"] = parse_minutes(F.col("min_played"))
     return (
-        keep_first(lines, LINE_KEY, ["pts DESC NULLS LAST"])
+        _best_lines(raw.read("game_details"), raw)
         .withColumns(parsed)
         .selectExpr(
             "game_id AS dim_game_id",
@@ -84,10 +82,12 @@ def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_absence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of their games for which players were not with the team, highest first."""
+    raw = RawTables(spark, data_dir)
+    is_away = contains_code(F.col("comment_text"), ABSENCE_CODES["dim_not_with_team"])
     return (
-        game_facts(RawTables(spark, data_dir))
-        .groupBy("dim_player_name")
-        .agg(F.expr("count(*) AS num_games"), F.expr("count_if(dim_not_with_team) AS bailed_games"))
+        _best_lines(columns_through(raw.read("game_details"), "comment_text", "pts"), raw)
+        .groupBy(F.expr("player_name AS dim_player_name"))
+        .agg(F.expr("count(*) AS num_games"), F.count_if(is_away).alias("bailed_games"))
         .selectExpr("*", "bailed_games / num_games AS bailed_pct")
         .orderBy(F.desc("bailed_pct"), "dim_player_name")
     )
@@ -107,3 +107,9 @@ def reconcile_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.expr("sum(pts) AS detail_points"))
     )
     return reconcile(headers, details, ["game_id"], ("header", "details"))
+
+
+def _best_lines(lines: DataFrame, raw: RawTables) -> DataFrame:
+    """The best-scoring copy of each line that has a game, with the game's date and home team."""
+    games = raw.read("games").select("game_id", "game_date_est", "season", "home_team_id")
+    return keep_first(lookup(lines, games, ["game_id"], "inner"), LINE_KEY, ["pts DESC NULLS LAST"])

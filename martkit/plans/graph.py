@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import guarded_ratio
-from martkit.operators.dedup import keep_first
+from martkit.operators.dedup import columns_through, keep_first
 from martkit.operators.property_graph import as_edges, as_vertices, cooccurrences, unpack, with_end
 from martkit.session import run_together
 from martkit.sources.constraints import Constraints
@@ -84,7 +84,7 @@ def load_game_vertices(warehouse: Warehouse) -> None:
 
 def load_player_vertices(warehouse: Warehouse) -> None:
     """Replace the player vertices."""
-    careers = _appearances(warehouse.raw).groupBy("player_id")
+    careers = _appearances(warehouse.raw, "player_name").groupBy("player_id")
     players = careers.agg(
         F.expr("max(player_name) AS player_name"),
         F.expr("count(*) AS number_of_games"),
@@ -103,14 +103,14 @@ def load_team_vertices(warehouse: Warehouse) -> None:
 
 def load_plays_in_edges(warehouse: Warehouse) -> None:
     """Replace the edges from players to their games."""
-    lines = _appearances(warehouse.raw)
+    lines = _appearances(warehouse.raw, "start_position")
     edges = as_edges(lines, _PLAYER, ("game_id", "game"), EDGE_PROPERTIES["plays_in"])
     edges_table(warehouse).replace_partition(edges, "plays_in")
 
 
 def load_plays_on_edges(warehouse: Warehouse) -> None:
     """Replace the edges from players to their teams."""
-    stints = _appearances(warehouse.raw).groupBy("player_id", "team_id")
+    stints = _appearances(warehouse.raw, "player_id").groupBy("player_id", "team_id")
     stints = stints.agg(F.expr("count(*) AS num_games"), F.expr("sum(pts) AS total_points"))
     edges = as_edges(stints, _PLAYER, ("team_id", "team"), EDGE_PROPERTIES["plays_on"])
     edges_table(warehouse).replace_partition(edges, "plays_on")
@@ -118,18 +118,15 @@ def load_plays_on_edges(warehouse: Warehouse) -> None:
 
 def load_pair_edges(warehouse: Warehouse) -> None:
     """Replace the edges between teammates and between opponents."""
-    lines = _appearances(warehouse.raw).selectExpr(
+    lines = _appearances(warehouse.raw, "team_abbreviation").selectExpr(
         "game_id", "player_id AS id", "team_abbreviation AS team", "pts"
     )
-    meetings = cooccurrences(lines, "game_id", "id").groupBy(
-        F.expr("subject.id AS subject_id"),
-        F.expr("object.id AS object_id"),
-        F.expr("if(subject.team = object.team, 'shares_team', 'plays_against') AS edge_type"),
-    )
+    kind = F.expr("if(subject_team = object_team, 'shares_team', 'plays_against') AS edge_type")
+    meetings = cooccurrences(lines, "game_id", "id").groupBy("subject_id", "object_id", kind)
     pairs = meetings.agg(
         F.expr("count(*) AS num_games"),
-        F.expr("sum(subject.pts) AS subject_points"),
-        F.expr("sum(object.pts) AS object_points"),
+        F.expr("sum(subject_pts) AS subject_points"),
+        F.expr("sum(object_pts) AS object_points"),
     )
     edges = as_edges(pairs, ("subject_id", "player"), ("object_id", "player"), _PAIR_PROPERTIES)
     edges_table(warehouse).replace_partitions(edges, PAIR_TYPES)
@@ -227,9 +224,10 @@ def graph_pair_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _appearances(raw: RawTables) -> DataFrame:
-    """One box-score line per game and player: their best-scoring copy, under whichever team."""
-    return keep_first(raw.read("game_details"), ["game_id", "player_id"], ["pts DESC NULLS LAST"])
+def _appearances(raw: RawTables, through: str) -> DataFrame:
+    """Each player's best-scoring line in each game: its points, and its columns through one."""
+    lines = columns_through(raw.read("game_details"), through, "pts")
+    return keep_first(lines, ["game_id", "player_id"], ["pts DESC NULLS LAST"])
 
 
 def _store_vertices(warehouse: Warehouse, vertex_type: str, rows: DataFrame, key: str) -> None:

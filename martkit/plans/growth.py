@@ -87,6 +87,12 @@ def restate_growth(
     return changes
 
 
+def trace_user(warehouse: Warehouse, user_id: str) -> DataFrame:
+    """One user's rows in the stored table, in date order."""
+    stored = growth_table(warehouse).read()
+    return stored.where(F.col("user_id") == user_id).orderBy("snapshot_date")
+
+
 def growth_accounting_daily(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY
 ) -> DataFrame:

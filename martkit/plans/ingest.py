@@ -14,6 +14,7 @@ from martkit.operators.joins import lookup
 from martkit.operators.quality import require_passed
 from martkit.plans.weblog import identified
 from martkit.session import run_together
+from martkit.sizing import gather_by
 from martkit.sources.catalog import CatalogTable
 from martkit.sources.csv import read_csv_text
 from martkit.sources.raw import RAW_COLUMNS, RawTables
@@ -98,6 +99,8 @@ def load_events_from_csv(warehouse: Warehouse, landing: str, grain: str = "year"
         .withColumn("event_date", F.expr("date(event_time)"))
         .withColumn(partition, F.expr(value))
     )
+    if grain == "day":
+        typed = gather_by(typed, partition)
     table = events_table(warehouse, grain)
     table.create()
     table.replace(typed.selectExpr(*table.read().columns))

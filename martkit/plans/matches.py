@@ -45,9 +45,7 @@ def load_matches(
         return read_csv_typed(warehouse.spark, f"{landing}/{name}", RAW_COLUMNS[name])
 
     def fill(table: CatalogTable, source: str, *derived: str) -> None:
-        rows = read(source).selectExpr("*", *derived)
-        table.recreate()
-        table.append(rows)
+        table.recreate(read(source).selectExpr("*", *derived))
 
     day = "date(completion_date) AS completion_day"
     run_together(

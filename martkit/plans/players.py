@@ -10,6 +10,7 @@ from martkit.operators.joins import lookup
 from martkit.operators.scd import Type2History
 from martkit.session import run_together
 from martkit.sources.raw import RawTables
+from martkit.sources.scratch import materialize_if_large
 from martkit.sources.tables import SnapshotTable
 from martkit.sources.warehouse import Warehouse
 
@@ -202,12 +203,10 @@ def game_players_class_as_of(
     """Each player of each game with the class they had in that season, and not today's."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_history(warehouse, season)
+    lines = warehouse.raw.read("game_details").groupBy("game_id", "player_id")
+    lines = materialize_if_large(lines.agg(F.expr("max(player_name) AS player_name")))
     games = warehouse.raw.read("games").select("game_id", "season")
-    appearances = (
-        lookup(warehouse.raw.read("game_details"), games, ["game_id"], "inner")
-        .groupBy("game_id", "player_id")
-        .agg(F.expr("max(player_name) AS player_name"), F.expr("max(season) AS season"))
-    )
+    appearances = lookup(lines, games, ["game_id"], "inner")
     return STANDINGS.as_of(appearances, history_table(warehouse).snapshot(season), "season")
 
 

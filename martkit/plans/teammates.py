@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.operators.joins import lookup
+from martkit.operators.joins import with_group_value
 from martkit.operators.networks import components, distances, neighbour_counts, page_rank
 from martkit.session import run_together
 from martkit.sources.raw import RawTables
@@ -16,10 +16,8 @@ def teammate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's community: all the players whom chains of teammates connect them to."""
     lines = RawTables(spark, data_dir).read("game_details")
     labelled = components(_memberships(lines, *ROSTER), ROSTER)
-    sizes = labelled.groupBy("component").agg(F.expr("count(*) AS component_size"))
-    return lookup(labelled, sizes, ["component"]).selectExpr(
-        "member AS player_id", "component AS component_id", "component_size"
-    )
+    sized = with_group_value(labelled, ["component"], "count(*)", "component_size")
+    return sized.toDF("player_id", "component_id", "component_size")
 
 
 def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +38,7 @@ def player_influence_rank(
     games = _memberships(RawTables(spark, data_dir).read("game_details"), "game_id")
     neighbours, scores = run_together(
         spark,
-        lambda: neighbour_counts(games, "game_id"),
+        lambda: materialize(neighbour_counts(games, "game_id")),
         lambda: page_rank(games, "game_id", iterations, damping),
     )
     return neighbours.join(scores, "member").withColumnRenamed("member", "player_id")

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, for which no job is run.
 
-    The estimate starts from the size of the input files and gives no credit for filters or
-    aggregation, so it errs on the large side. No job is run.
+    It starts from the size of the input files and gives no credit for filters or aggregation.
     """
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows stay within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

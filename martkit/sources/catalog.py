@@ -54,14 +54,12 @@ class CatalogTable:
         """Take the table out of the catalog. Its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
-    def recreate(self) -> None:
-        """Start again with an empty table, whose schema and layout may differ from the last."""
+    def recreate(self, rows: DataFrame) -> None:
+        """Drop the table, declare it anew, perhaps with other buckets, and fill it."""
+        fill = self.replace if self.location.exists() else self.append
         self.drop()
-        if self.location.exists():
-            nothing = self.spark.range(0).withColumn("part", F.lit(0))
-            writer = nothing.write.partitionBy("part").option("partitionOverwriteMode", "static")
-            writer.parquet(self.location.path, mode="overwrite")
         self.create()
+        fill(rows)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
@@ -79,11 +77,11 @@ class CatalogTable:
         self._insert(f"OVERWRITE {self.name} PARTITION ({self.partition_by} = :value)", rows, value)
 
     def _insert(self, target: str, rows: DataFrame, value: object = None) -> None:
-        files = [F.col(self.partition_by)] if self.partition_by in rows.columns else []
         if self.buckets:
-            files.append(F.expr(f"pmod(hash({self.buckets.column}), {self.buckets.count})"))
-        if files:
             # Without this, every task would open a file in every partition and bucket.
-            rows = gather_by(rows.withColumn("_file", F.hash(*files)), "_file").drop("_file")
+            bucket = F.expr(f"pmod(hash({self.buckets.column}), {self.buckets.count})")
+            partition = [self.partition_by] if self.partition_by in rows.columns else []
+            rows = rows.withColumn("_file", F.hash(bucket, *partition))
+            rows = gather_by(rows, "_file").drop("_file")
         arguments = None if value is None else {"value": value}
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", arguments, rows=rows)

@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from martkit.sizing import is_small
 from martkit.sources.folders import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """``materialize`` the rows, unless their input is so small that recomputing is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def materialize_measured(rows: DataFrame, *measures: Column) -> tuple[DataFrame, dict]:
     """``materialize``, also returning named aggregates that were taken during the write."""
     observation = Observation()

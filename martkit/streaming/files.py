@@ -3,11 +3,12 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from martkit.sizing import is_small
 from martkit.sources.folders import OwnFolder
 from martkit.sources.raw import RAW_COLUMNS
 from martkit.sources.warehouse import Warehouse
@@ -56,7 +57,9 @@ class FileStream:
         rows = warehouse.raw.read(self.source)
         folder = OwnFolder(warehouse.root, "replay")
         waiting, landing = folder / "waiting", folder / "landing"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / 3)).parquet(waiting.path)
+        tasks_per_batch = 1 if is_small(rows) else warehouse.spark.sparkContext.defaultParallelism
+        rows_per_file = math.ceil(rows.count() / (3 * tasks_per_batch))
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(waiting.path)
         landing.make_folder()
 
         files = [name for name in waiting.names() if name.endswith(".parquet")]
@@ -68,11 +71,10 @@ class FileStream:
 
 
 def each_batch(apply: Callable[[Warehouse, DataFrame], None]) -> Sink:
-    """A sink that calls ``apply`` with each micro-batch, whose rows carry its ``batch_id``."""
+    """A sink that calls ``apply`` with the rows of each micro-batch."""
+    return each_numbered_batch(lambda warehouse, rows, batch_id: apply(warehouse, rows))
 
-    def sink(warehouse: Warehouse, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.foreachBatch(
-            lambda batch, batch_id: apply(warehouse, batch.withColumn("batch_id", F.lit(batch_id)))
-        )
 
-    return sink
+def each_numbered_batch(apply: Callable[[Warehouse, DataFrame, int], None]) -> Sink:
+    """A sink that also passes the batch's id, which is the same when a batch is repeated."""
+    return lambda warehouse, rows: rows.writeStream.foreachBatch(partial(apply, warehouse))

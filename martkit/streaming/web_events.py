@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.growth import growth_snapshot
-from martkit.operators.joins import upsert
+from martkit.operators.joins import unseen
 from martkit.plans.growth import ACTIVE_DATES
 from martkit.plans.weblog import REPORT_DAY, dated, identified
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
-from martkit.streaming.files import FileStream, each_batch
+from martkit.streaming.files import FileStream, each_batch, each_numbered_batch
 
-HIT_KEY = ("user_id", "device_id", "referrer", "host", "url", "ip", "event_time")
+HIT_KEY = ("event_time", "user_id", "device_id", "referrer", "host", "url", "ip")
+HOST_DAY = ("host", "event_date")
 
 
 def clean_hits_table(warehouse: Warehouse) -> Table:
@@ -23,14 +24,17 @@ def clean_hits_table(warehouse: Warehouse) -> Table:
     return warehouse.table("clean_hits", columns, "event_date")
 
 
-def host_visits_table(warehouse: Warehouse) -> Table:
-    """The hits that each batch brought for a host, day and user, which exact counts depend on."""
-    columns = "host string, user_id string, batch_id bigint, hits bigint, event_date date"
-    return warehouse.table("host_visits", columns, "event_date")
+def host_visitors_table(warehouse: Warehouse) -> Table:
+    """Each host's visitors on each day, and the batch that first brought them."""
+    columns = "host string, user_id string, batch_id bigint, event_date date"
+    return warehouse.table("host_visitors", columns, "event_date")
 
 
 def host_activity_table(warehouse: Warehouse) -> Table:
-    columns = "host string, event_date date, hits bigint, unique_visitors bigint, month_start date"
+    """Each host's daily totals, and the last batch that added to them."""
+    columns = """
+        host string, event_date date, hits bigint, unique_visitors bigint, batch_id bigint,
+        month_start date"""
     return warehouse.table("host_daily_activity", columns, "month_start")
 
 
@@ -44,35 +48,34 @@ def add_unseen_hits(warehouse: Warehouse, events: DataFrame) -> None:
     table = clean_hits_table(warehouse)
     hits = dated(events).withColumn("event_time", F.col("event_ts"))
     hits = hits.selectExpr(*HIT_KEY, "event_date")
-    table.append(hits.distinct().subtract(table.read_partitions(table.partitions_of(hits))))
+    table.append(unseen(hits, table.read_partitions(table.partitions_of(hits)), HIT_KEY))
 
 
-def update_host_activity(warehouse: Warehouse, events: DataFrame) -> None:
-    """Record a batch's visits, then count the hosts and days that it touched again."""
-    ledger, activity = host_visits_table(warehouse), host_activity_table(warehouse)
+def update_host_activity(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:
+    """Add a batch's hits and first-time visitors to the totals of the hosts and days it touches."""
     hits = dated(identified(events)).where("host IS NOT NULL")
-    days = ledger.partitions_of(hits)
-    visit_key = ["host", "event_date", "user_id", "batch_id"]
-    visits = hits.groupBy(*visit_key).agg(F.expr("count(*) AS hits"))
-    ledger.append(visits.join(ledger.read_partitions(days), visit_key, "left_anti"))
-
-    totals = (
-        ledger.read_partitions(days)
-        .groupBy("host", "event_date")
-        .agg(F.expr("sum(hits) AS hits"), F.expr("count(DISTINCT user_id) AS unique_visitors"))
-        .selectExpr("*", "trunc(event_date, 'month') AS month_start")
+    days = host_visitors_table(warehouse).partitions_of(hits)
+    newcomers = _record_visitors(warehouse, hits, days, batch_id)
+    gains = _host_totals(
+        hits.selectExpr(*HOST_DAY, "1L AS hits", "0L AS unique_visitors")
+        .union(newcomers.selectExpr(*HOST_DAY, "0L", "1L"))
+        .withColumn("batch_id", F.lit(batch_id))
     )
-    months = sorted({day.replace(day=1) for day in days})
-    activity.merge(months, lambda stored: upsert(stored, totals, ["host", "event_date"]))
+
+    def add_gains(stored: DataFrame) -> DataFrame:
+        not_yet_added = gains.join(stored, [*HOST_DAY, "batch_id"], "left_anti")
+        return _host_totals(stored.unionByName(not_yet_added))
+
+    host_activity_table(warehouse).merge(sorted({day.replace(day=1) for day in days}), add_gains)
 
 
 def update_user_dates(warehouse: Warehouse, events: DataFrame) -> None:
-    """Upsert the date lists of the users to whom a batch brings a new active date."""
+    """Merge a batch's active dates into its users' lists, and insert the users who are new."""
     table = user_dates_table(warehouse)
     shard = warehouse.shard_of("user_id")
     hits = dated(identified(events))
     table.merge(
-        table.partitions_of(hits.withColumn("shard", shard)),
+        table.partitions_of(identified(events).withColumn("shard", shard)),
         lambda stored: ACTIVE_DATES.extend(stored, hits, "event_date").withColumn("shard", shard),
     )
 
@@ -91,7 +94,7 @@ def user_growth(warehouse: Warehouse, day: date) -> DataFrame:
 
 
 CLEAN_HITS = FileStream("clean_hits", "web_events", each_batch(add_unseen_hits))
-HOST_ACTIVITY = FileStream("host_activity", "web_events", each_batch(update_host_activity))
+HOST_ACTIVITY = FileStream("host_activity", "web_events", each_numbered_batch(update_host_activity))
 USER_DATES = FileStream("user_dates", "web_events", each_batch(update_user_dates))
 
 
@@ -106,7 +109,7 @@ def host_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's daily hits and exact distinct visitors, as kept up to date by the stream."""
     warehouse = Warehouse.scratch(spark, data_dir)
     HOST_ACTIVITY.replay(warehouse)
-    return host_activity_table(warehouse).read().drop("month_start")
+    return host_activity_table(warehouse).read().drop("batch_id", "month_start")
 
 
 def user_growth_stream(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -114,3 +117,23 @@ def user_growth_stream(spark: SparkSession, data_dir: str, day: date = REPORT_DA
     warehouse = Warehouse.scratch(spark, data_dir)
     USER_DATES.replay(warehouse)
     return user_growth(warehouse, day)
+
+
+def _record_visitors(
+    warehouse: Warehouse, hits: DataFrame, days: list[date], batch_id: int
+) -> DataFrame:
+    """Store the visitors who are new to a host and day, and return all that this batch brought."""
+    table = host_visitors_table(warehouse)
+    key = [*HOST_DAY, "user_id"]
+    new = unseen(hits.selectExpr(*key), table.read_partitions(days), key)
+    table.append(new.withColumn("batch_id", F.lit(batch_id)))
+    return table.read_partitions(days).where(f"batch_id = {batch_id}")
+
+
+def _host_totals(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*HOST_DAY).agg(
+        F.expr("sum(hits) AS hits"),
+        F.expr("sum(unique_visitors) AS unique_visitors"),
+        F.expr("max(batch_id) AS batch_id"),
+        F.expr("trunc(event_date, 'month') AS month_start"),
+    )

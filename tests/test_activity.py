@@ -39,6 +39,8 @@ def test_daily_growth_loads_equal_the_backfill(warehouse_of):
 
     growth.rebuild_growth(warehouse, january(3))
     assert stepped == rows_of(growth.growth_table(warehouse).read())
+    traced = growth.trace_user(warehouse, "a").collect()
+    assert [row.daily_active_state for row in traced] == ["New", "Churned", "Resurrected"]
 
 
 def test_restated_table_equals_a_rebuild_and_stays_so(warehouse_of):

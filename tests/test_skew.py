@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martkit.operators import sessions
-from martkit.operators.joins import lookup
+from martkit.operators.joins import lookup, unseen
 from martkit.operators.lists import joined_list, member_lists
 from martkit.operators.ordered import SLICE, SLICE_ROWS_SETTING, slice_groups, with_preceding
 from martkit.operators.statistics import quantile_runs
@@ -49,6 +49,12 @@ def test_a_join_that_would_repeat_copied_rows_is_refused(hot_facts):
         lookup(hot_facts, hot_facts, ["key"], "full")
 
 
+def test_a_few_rows_are_checked_against_a_large_table(spark):
+    stored = spark.range(3_000_000).selectExpr("id", "nullif(id % 2, 0) AS odd")
+    rows = frame(spark, [(2, None), (3, None), (3, None), (3, 1), (-1, 1)], "id bigint, odd bigint")
+    assert rows_of(unseen(rows, stored, ["id", "odd"])) == [(-1, 1), (3, None)]
+
+
 def test_slices_are_ordered_and_bounded_even_around_a_burst(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from martkit.operators.experiments import Metric, user_metrics
 from martkit.plans.tasks import live_tasks
 from martkit.streaming import app_events, task_changes, web_events
 from tests.compare import rows_of
@@ -37,10 +38,12 @@ def change(change_id: int, task: int, op: str, **fields) -> dict:
 
 
 def test_event_log_keeps_real_repeats_and_adds_none(deliver):
-    event = {"user_id": "a", "metadata": '{"price": "1"}', "event_ts": NOON}
+    event = {"user_id": "a", "event_name": "purchase", "event_ts": NOON}
+    event["metadata"] = '{"price": "1"}'
     warehouse = deliver(app_events.EVENT_LOG, [event], [event])
     stored = app_events.event_log_table(warehouse).read()
     assert rows_of(stored.select("metadata")) == [({"price": "1"},)] * 2
+    assert rows_of(user_metrics(stored, [Metric("purchases", "purchase")])) == [("a", 1)]
 
 
 def test_a_late_copy_of_a_hit_is_dropped_and_a_late_hit_kept(deliver):
