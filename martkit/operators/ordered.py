@@ -26,7 +26,7 @@ _STORED_BYTES_PER_ROW = 16
 _CUTS_WHEN_CROWDED = 8
 
 # Cuts are looked up in a tree with this many children to a node on average. Each level adds the
-# child's number, which has far more bits than it can need, to the slice number.
+# child's number, in a fixed number of bits, to the slice number.
 _FAN_OUT = 32
 _BITS_PER_LEVEL = 10
 
@@ -51,17 +51,16 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], position: str) -> DataFra
 
     tagged = rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _group")
     with cached(tagged.where(is_cut(0)).selectExpr("_group", position)) as candidates:
-        counts = candidates.groupBy("_group").agg(F.expr(f"count(DISTINCT {position}) AS cuts"))
-        crowded = counts.where(f"cuts >= {_CUTS_WHEN_CROWDED}")
-        most = crowded.selectExpr("max(cuts)").first()[0]
-        if most is None:
+        crowded = candidates.groupBy("_group").count().where(f"count >= {_CUTS_WHEN_CROWDED}")
+        largest = crowded.orderBy(F.desc("count")).first()
+        if largest is None:
             return rows
         roots = materialize(crowded.selectExpr("_group", f"0L AS {SLICE}"))
         tagged = lookup(tagged, roots, ["_group"])
         cuts = lookup(candidates.distinct(), roots, ["_group"], "inner")
-        for level in reversed(range(math.ceil(math.log(most, _FAN_OUT)))):
+        for level in reversed(range(math.ceil(math.log(largest["count"], _FAN_OUT)))):
             nodes = cuts.where(is_cut(level)).groupBy("_group", SLICE)
-            nodes = materialize(nodes.agg(F.expr(f"collect_list({position}) AS _cuts")))
+            nodes = materialize(nodes.agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
             tagged, cuts = _descend(tagged, nodes, position), _descend(cuts, nodes, position)
     return tagged.selectExpr(*rows.columns, SLICE)
 
@@ -127,7 +126,9 @@ def _preceding(
 
 
 def _descend(rows: DataFrame, nodes: DataFrame, position: str) -> DataFrame:
-    """Move each row from its slice to the part of it that the node's cuts put it in."""
-    child = f"coalesce(array_size(filter(_cuts, cut -> cut <= {position})), 0)"
+    """Move each row to a part of its slice, by binary search in the slice's sorted cuts."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(_BITS_PER_LEVEL)))
+    advance = f"(n, step) -> if(get(_cuts, n + step - 1) <= {position}, n + step, n)"
+    child = f"if(_cuts IS NULL, 0, aggregate(array({steps}), 0, {advance}))"
     finer = F.expr(f"shiftleft({SLICE}, {_BITS_PER_LEVEL}) + {child}")
     return lookup(rows, nodes, ["_group", SLICE]).withColumn(SLICE, finer).drop("_cuts")

@@ -1,4 +1,9 @@
-"""Cumulative activity: the dates on which users, browsers and hosts were seen, also as bitmaps."""
+"""Cumulative activity: the dates on which users, browsers and hosts were seen, also as bitmaps.
+
+With yesterday's snapshot at hand, a question about the last month costs one day of hits instead of
+thirty. Only signed-in users and readable times count, and a hit belongs to the date of its own
+time, whenever it was delivered.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -135,7 +140,11 @@ def user_devices_datelist_map(
 def user_activity_bitmap(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, width: int = 32
 ) -> DataFrame:
-    """Each user's month so far as one number, from which a shift tells if they count as active."""
+    """Each user's month so far as one number, from which a shift tells if they count as active.
+
+    The top bit is ``day`` itself. ``datelist_int_28`` covers the last four whole weeks instead of
+    the calendar month, so that every weekday weighs the same.
+    """
     bits = F.col("datelist_int")
     return (
         TRACKERS["users"]

@@ -1,4 +1,8 @@
-"""The actor dimension: yearly snapshots of their latest films, and its type 2 history."""
+"""The actor dimension: yearly snapshots of their latest films, and its type 2 history.
+
+Unlike a player's seasons, a year's films replace the earlier ones, which keeps the rows small. Name
+and class carry over from the latest year that has one. Credits without a year are ignored.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Which users use which devices, from one staged aggregate that several jobs share."""
+"""Which users use which devices, from one staged aggregate that several jobs share.
+
+All hits of signed-in users count here, whatever their time. Device ids come from the user agent, so
+a popular one has a large share of all users; the list tables then give it several rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

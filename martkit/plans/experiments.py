@@ -1,4 +1,8 @@
-"""The signup-button experiment and the mobile feature gate, from assignment to launch decision."""
+"""The signup-button experiment and the mobile feature gate, from assignment to launch decision.
+
+The event log does not record variants, so they are worked out again from the users' ids. Identical
+events count once, and an enrolled user without a certain event counts as zero on its metric.
+"""
 
 from collections.abc import Sequence
 

@@ -1,4 +1,9 @@
-"""Box scores: finding and removing repeated lines, and the player-game fact table."""
+"""Box scores: finding and removing repeated lines, and the player-game fact table.
+
+A line can be logged again with other figures, so one whole copy is chosen by a total order and
+copies are never mixed. In the fact table ``dim_`` columns are for grouping and ``m_`` columns for
+adding up. Lines whose game has no header cannot be dated and are left out of it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,7 +86,10 @@ def fct_game_details_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def player_absence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of their games for which players were not with the team, highest first."""
+    """The share of their games for which players were not with the team, highest first.
+
+    Players are told apart by their exact name, so namesakes share a row.
+    """
     raw = RawTables(spark, data_dir)
     is_away = contains_code(F.col("comment_text"), ABSENCE_CODES["dim_not_with_team"])
     return (

@@ -1,4 +1,9 @@
-"""The property graph of players, teams and games, and the questions it answers."""
+"""The property graph of players, teams and games, and the questions it answers.
+
+Every kind of entity and relation fits the same two tables, because what differs between them is
+kept as JSON. Each kind is a partition with a load of its own. A player counts once per game, even
+if they were logged under both teams, and also in games that they sat out.
+"""
 
 from collections.abc import Sequence
 
@@ -168,7 +173,12 @@ def graph_plays_on_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_player_pair_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored edges between players who met, with their shared games and each side's points."""
+    """The stored edges between players who met, with their shared games and each side's points.
+
+    Each pair is stored once, with the larger id as its subject. It is ``shares_team`` for games in
+    which both have the same team abbreviation and ``plays_against`` for all others, so it may have
+    both edges.
+    """
     warehouse = Warehouse.scratch(spark, data_dir)
     load_pair_edges(warehouse)
     return read_edges(warehouse, PAIR_TYPES).drop("subject_type", "object_type")

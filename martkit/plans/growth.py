@@ -1,4 +1,9 @@
-"""The growth-accounting table, which gives every known user a daily and a weekly state each day."""
+"""The growth-accounting table, which gives every known user a daily and a weekly state each day.
+
+A user is New on their first active date. After that they are Retained if active that day and the
+day before, Resurrected if only that day, Churned if only the day before, and otherwise Stale. The
+weekly state allows seven idle days before it counts a user as lost.
+"""
 
 from datetime import date
 

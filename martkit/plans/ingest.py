@@ -1,4 +1,8 @@
-"""Getting raw hits into the warehouse: typing, validating, auditing and pseudonymising them."""
+"""Getting raw hits into the warehouse: typing, validating, auditing and pseudonymising them.
+
+A hit is sound if it has a host, a url and a readable time; empty text is not missing. No load
+discards a row: what is not published is set aside unchanged, so that it can be repaired.
+"""
 
 from collections.abc import Callable
 from datetime import date

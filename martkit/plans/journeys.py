@@ -1,4 +1,10 @@
-"""How users move between pages within a day, and how fast."""
+"""How users move between pages within a day, and how fast.
+
+A session is a signed-in user's distinct hits on one date. A hop leads from a hit to the next, and a
+journey to any strictly later one. Journey figures use each user's shortest time, so that heavy
+users weigh no more than others, and only hits from known devices. Times are in microseconds unless
+a job says otherwise.
+"""
 
 from datetime import date
 

@@ -1,4 +1,8 @@
-"""How the order of the events within their files affects what they cost to store."""
+"""How the order of the events within their files affects what they cost to store.
+
+Parquet encodes runs of equal values compactly, so the same rows take less room when they are
+sorted. Every table here holds all hits, including repeats and those without a readable time.
+"""
 
 from collections.abc import Sequence
 from functools import partial, reduce

@@ -1,4 +1,7 @@
-"""Online matches and their results, stored in buckets so that they join without a shuffle."""
+"""Online matches and their results, stored in buckets so that they join without a shuffle.
+
+Bucketing pays for one shuffle at load time and saves it in every later join on the match id.
+"""
 
 from datetime import date
 from functools import partial
@@ -86,7 +89,11 @@ def matches_bucketed_join(
 
 
 def match_top_players(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
-    """The leaderboard of each playlist: the gamers with the most kills over all its matches."""
+    """The leaderboard of each playlist: the gamers with the most kills over all its matches.
+
+    Identical result rows count once, ties go to the lesser tag, and no deaths count as one in the
+    ratio.
+    """
     raw = RawTables(spark, data_dir)
     results = raw.read("match_details").where("player_gamertag IS NOT NULL")
     playlists = raw.read("arena_matches").select("match_id", "playlist_id")

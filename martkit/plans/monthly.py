@@ -1,4 +1,8 @@
-"""Monthly reduced facts, which hold a month of daily counts in one row per user or host."""
+"""Monthly reduced facts, which hold a month of daily counts in one row per user or host.
+
+They are many times smaller than the hit log, which makes analyses over years affordable. Slot 1 is
+the first of the month, and days that are idle or not loaded yet hold 0. Repeated hits all count.
+"""
 
 from dataclasses import dataclass
 from datetime import date
@@ -55,7 +59,7 @@ def rebuild_arrays(warehouse: Warehouse, day: date, subject: str = "users") -> N
     """Replace the reduced fact of users or hosts with one built from all hits through a day."""
     fact = FACTS[subject]
     hits = fact.hits(warehouse.raw, None, day)
-    fact.table(warehouse).replace(fact.arrays.build(hits, "event_date"))
+    fact.table(warehouse).replace(fact.arrays.build(hits, "event_date"), gather=False)
 
 
 def load_arrays(warehouse: Warehouse, day: date, subject: str = "users") -> None:

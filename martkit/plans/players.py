@@ -1,4 +1,9 @@
-"""The player dimension: cumulative careers, and the type 2 history of scoring classes."""
+"""The player dimension: cumulative careers, and the type 2 history of scoring classes.
+
+A cumulative snapshot holds each player's whole career in one row, so questions about a career need
+no shuffle and a new season needs no older ones. The type 2 history compresses the snapshots to one
+row per change. A player who sits a season out keeps the class of their last one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +138,10 @@ def players_uncumulate(spark: SparkSession, data_dir: str, season: int = LAST_SE
 def players_first_last_ratio(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Each player's latest scoring as a multiple of their first season's, most improved first."""
+    """Each player's latest scoring as a multiple of their first season's, most improved first.
+
+    A first season with no points counts as one point.
+    """
     ends = CAREERS.snapshot(_seasons_through(RawTables(spark, data_dir), season)).selectExpr(
         "player_name",
         "element_at(season_stats, 1).pts AS first_pts",
@@ -200,7 +208,11 @@ def player_profile_scd(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_players_class_as_of(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
-    """Each player of each game with the class they had in that season, and not today's."""
+    """Each player of each game with the class they had in that season, and not today's.
+
+    Players are matched to their history by name, and keep their row with nulls if it has no such
+    span.
+    """
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_history(warehouse, season)
     lines = warehouse.raw.read("game_details").groupBy("game_id", "player_id")

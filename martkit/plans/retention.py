@@ -1,4 +1,8 @@
-"""Who comes back: retention curves, active-user counts and the chance of a return."""
+"""Who comes back: retention curves, active-user counts and the chance of a return.
+
+A user is active on each date on which they have a hit with a readable time. A cohort is the users
+who share a first active date.
+"""
 
 from datetime import date, timedelta
 
@@ -61,7 +65,11 @@ def retention_decay_fit(
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and 28-day active users for every date, with new users and stickiness."""
+    """Exact daily, weekly and 28-day active users for every date, with new users and stickiness.
+
+    ``l7`` is the mean number of active days among the week's users. Stickiness is the daily users'
+    share of the weekly or of the 28-day ones.
+    """
     return active_user_kpis(active_dates(RawTables(spark, data_dir)))
 
 

@@ -1,4 +1,8 @@
-"""The task list, kept current from its log of creates, partial updates and deletes."""
+"""The task list, kept current from its log of creates, partial updates and deletes.
+
+A create needs a title, and starts the task not done even if it exists already. Changes take effect
+in the order of their ``change_id``, whatever the order in which they arrive.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

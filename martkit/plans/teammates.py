@@ -1,4 +1,8 @@
-"""The network of players who shared a team or a game: communities, distances and influence."""
+"""The network of players who shared a team or a game: communities, distances and influence.
+
+Two players are teammates if both have a line for the same game and team, whether or not they
+played. Links have no direction.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -1,4 +1,8 @@
-"""Where the site's traffic comes from and how it converts."""
+"""Where the site's traffic comes from and how it converts.
+
+Pages are matched by their exact url, and repeated hits count. In the tables with several levels, a
+rolled-up column reads ``Overall`` and an unknown browser or system ``N/A``.
+"""
 
 from collections.abc import Mapping
 
@@ -126,7 +130,10 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signup_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the users who first landed on each date went on to sign up and then to buy."""
+    """How many of the users who first landed on each date went on to sign up and then to buy.
+
+    Each step must come strictly after the one before, though days and other pages may lie between.
+    """
     steps = {step: F.col("url") == page for step, page in FUNNEL_PAGES.items()}
     return (
         funnel_progress(user_hits(RawTables(spark, data_dir)), "user_id", "event_ts", steps)

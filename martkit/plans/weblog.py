@@ -1,4 +1,8 @@
-"""The views of the page-hit log that most jobs share."""
+"""The views of the page-hit log that most jobs share.
+
+A time is readable if it is exactly ``yyyy-MM-dd HH:mm:ss``, with up to six fraction digits, and
+names a real moment. Times are UTC and are kept without a zone.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta

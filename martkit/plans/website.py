@@ -1,4 +1,8 @@
-"""The website event fact, enriched with country and device, and the mart built from it."""
+"""The website event fact, enriched with country and device, and the mart built from it.
+
+The fact keeps guests as well as signed-in users. Hits with the same address, device and time are
+one event, and hits without a readable time are left out.
+"""
 
 from datetime import date
 

@@ -70,9 +70,13 @@ class Table:
         self._require_no_open_merge()
         self._writer(self._gathered(self._bind(rows))).parquet(self.location.path, mode="append")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table. An unpartitioned one keeps the rows' own layout and order."""
-        self._overwrite(self._gathered(self._bind(rows)), "static")
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
+        """Replace the whole table. An unpartitioned one keeps the rows' own layout and order.
+
+        Turn ``gather`` off to save a shuffle if each task has a file's worth of every partition.
+        """
+        rows = self._bind(rows)
+        self._overwrite(self._gathered(rows) if gather else rows, "static")
 
     def replace_partitions(self, rows: DataFrame, values: Sequence = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the rest of ``values``.
@@ -183,8 +187,7 @@ class SnapshotTable(Table):
         Each task of a large backfill has enough of every period for a file, so the rows, which
         have just been multiplied by the number of periods, are written without another shuffle.
         """
-        rows = self._bind(rows)
-        self._overwrite(self._gathered(rows) if is_small(rows) else rows, "static")
+        self.replace(rows, gather=is_small(rows))
         self._mark_complete({*self._stored_periods(), str(last)})
 
     def has_snapshot(self, period: object) -> bool:
