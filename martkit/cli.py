@@ -14,6 +14,7 @@ from martkit.session import start_session
 from martkit.sources.warehouse import DEFAULT_SHARDS, Warehouse
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+_DEFAULT_HINT = "default: %(default)s"
 _ROWS_SHOWN = 50
 
 
@@ -37,10 +38,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser for every job that can be run with plain values. Richer ones are set from Python."""
     parser = argparse.ArgumentParser(prog="martkit", description=main.__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     loads = jobs.loads()
     for name, job in sorted({**jobs.queries(), **loads}.items()):
+        parameters = list(inspect.signature(job).parameters.values())[1 if name in loads else 2 :]
+        if any(p.default is p.empty and _value_type(p) not in _PARSERS for p in parameters):
+            continue
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -49,22 +54,26 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the resulting rows, as Parquet")
         if name in loads:
             command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-            command.add_argument("--shards", type=int, default=DEFAULT_SHARDS)
-        _add_parameters(command, job, skip=1 if name in loads else 2)
+            command.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help=_DEFAULT_HINT)
+        for parameter in parameters:
+            _add_option(command, parameter)
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable, skip: int) -> None:
-    """Offer the parameters that are plain values. Richer ones can only be set from Python."""
-    for parameter in list(inspect.signature(job).parameters.values())[skip:]:
-        kind = parameter.annotation
-        if isinstance(kind, UnionType):
-            (kind,) = set(typing.get_args(kind)) - {NoneType}
-        flag = "--" + parameter.name.replace("_", "-")
-        if kind is bool:
-            command.add_argument(flag, action="store_true")
-        elif kind in _PARSERS and parameter.default is parameter.empty:
-            command.add_argument(flag, type=_PARSERS[kind], required=True)
-        elif kind in _PARSERS:
-            hint = "default: %(default)s"
-            command.add_argument(flag, type=_PARSERS[kind], default=parameter.default, help=hint)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag, kind = "--" + parameter.name.replace("_", "-"), _value_type(parameter)
+    if kind is bool:
+        command.add_argument(flag, action="store_true")
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, type=_PARSERS[kind], required=True)
+    elif kind in _PARSERS:
+        default = parameter.default
+        command.add_argument(flag, type=_PARSERS[kind], default=default, help=_DEFAULT_HINT)
+
+
+def _value_type(parameter: inspect.Parameter) -> type:
+    """The parameter's annotation, without the ``None`` of an optional one."""
+    kind = parameter.annotation
+    if isinstance(kind, UnionType):
+        (kind,) = set(typing.get_args(kind)) - {NoneType}
+    return kind

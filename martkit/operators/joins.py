@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.sizing import is_small, shuffle_partitions
@@ -38,10 +38,14 @@ class SkewSafeJoin:
         return facts.join(other, [*self._keys, "_salt"], how).drop("_salt")
 
     def _salted(self, rows: DataFrame, salt: str) -> DataFrame:
-        is_hot = F.xxhash64(*self._keys) == F.col("_hot_key")
+        is_hot = self._key_hash == F.col("_hot_key")
         tagged = rows.join(F.broadcast(self._hot_keys), is_hot, "left")
         return tagged.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
 
+    @cached_property
+    def _key_hash(self) -> Column:
+        return _hash_as_in(self._facts, self._keys)
+
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The hashes of the keys that would fill more than one task, with their number of tasks.
@@ -52,7 +56,7 @@ class SkewSafeJoin:
         if is_small(self._facts):
             return None
         tasks = shuffle_partitions(self._facts)
-        sample = self._facts.select(F.xxhash64(*self._keys).alias("key"))
+        sample = self._facts.select(self._key_hash.alias("key"))
         counts = sample.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
         total = largest.pop(None, 0)
@@ -66,7 +70,7 @@ class SkewSafeJoin:
 def lookup(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join facts to a dimension of any size. The keys must have the same types on both sides."""
+    """Join facts to a dimension of any size, by broadcast if it is small and else with salt."""
     return SkewSafeJoin(facts, keys).join(dimension, how)
 
 
@@ -87,12 +91,12 @@ def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     If the rows are few, they first pick their matches out of the stored table as it is scanned,
     so that only those are shuffled.
     """
-    same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
+    if is_small(rows) and not is_small(stored):
+        key_hash = _hash_as_in(rows, keys)
+        wanted = rows.select(key_hash.alias("_wanted"))
+        stored = stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
     known = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
-    if is_small(rows) and not is_small(known):
-        wanted = rows.select(F.xxhash64(*keys).alias("_wanted"))
-        is_wanted = F.xxhash64(*known.columns) == F.col("_wanted")
-        known = known.join(F.broadcast(wanted), is_wanted, "left_semi")
+    same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
     return rows.distinct().join(known, same, "left_anti")
 
 
@@ -117,3 +121,8 @@ def upsert(
         for name in others
     ]
     return old.join(new, keys, "full").selectExpr(*keys, *merged)
+
+
+def _hash_as_in(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that ``rows`` has, so that both sides of a join agree."""
+    return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))

@@ -52,9 +52,7 @@ def stage_usage(warehouse: Warehouse, ds: str) -> None:
 
 def staged_usage(warehouse: Warehouse, ds: str) -> DataFrame:
     """The usage that this or an earlier application staged under a label."""
-    table = staging_table(warehouse)
-    table.create()
-    return table.read().where(F.col("ds") == ds)
+    return staging_table(warehouse).read().where(F.col("ds") == ds)
 
 
 def load_device_lists(warehouse: Warehouse, ds: str | None = None) -> None:

@@ -127,8 +127,7 @@ def user_growth_lookup(
     if user_id is None:
         user_id = hits.selectExpr("min(user_id)").first()[0]
     lists = ACTIVE_DATES.build(hits.where(F.col("user_id") == user_id), "event_date")
-    # One user's rows come from a single list, so sorting its partition sorts them all.
-    return growth_history(lists, day).drop("dates_active").sortWithinPartitions("snapshot_date")
+    return growth_history(lists, day).drop("dates_active").orderBy("snapshot_date")
 
 
 def growth_state_counts(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:

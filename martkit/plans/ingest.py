@@ -29,7 +29,7 @@ from martkit.sources.warehouse import Warehouse
 REQUIRED = ("host", "url", "event_time")
 ACCEPTED = "accepted"
 
-# Consumers of the enriched records match on exactly this spelling.
+# The label for a missing referrer. The spelling is intended.
 NO_REFERRER = "unknow"
 
 # For each grain of the events table: its partition column, that column's type and its value.

@@ -58,10 +58,10 @@ def load_matches(
     )
 
 
-def results_on_day(warehouse: Warehouse, day: date) -> DataFrame:
+def results_on_day(warehouse: Warehouse, day: date, buckets: int = BUCKET_COUNT) -> DataFrame:
     """Join one day's stored matches to their results, bucket by bucket."""
-    matches = matches_table(warehouse).read().where(F.col("completion_day") == day)
-    results = details_table(warehouse).read().join(matches.hint("merge"), "match_id")
+    matches = matches_table(warehouse, buckets).read().where(F.col("completion_day") == day)
+    results = details_table(warehouse, buckets).read().join(matches.hint("merge"), "match_id")
     return results.drop("completion_day")
 
 
@@ -71,9 +71,9 @@ def matches_bucketed_load(
     """The rows, matches, files and bytes in each partition after loading both tables from CSV."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_matches(warehouse, warehouse.export_csv(*_SOURCES), buckets)
-    count = ["match_id"], "match_count"
-    matches = storage_profile(matches_table(warehouse).read(), *count, by=["completion_day"])
-    details = storage_profile(details_table(warehouse).read(), *count)
+    profile = partial(storage_profile, distinct=["match_id"], into="match_count")
+    matches = profile(matches_table(warehouse, buckets).read(), by=["completion_day"])
+    details = profile(details_table(warehouse, buckets).read())
     return matches.selectExpr("'matches_bucketed' AS table_name", "*").union(
         details.selectExpr("'match_details_bucketed'", "NULL", "*")
     )
@@ -85,7 +85,7 @@ def matches_bucketed_join(
     """Every gamer's result in the matches of one day, joined from the bucketed tables."""
     warehouse = Warehouse.scratch(spark, data_dir)
     load_matches(warehouse, buckets=buckets)
-    return results_on_day(warehouse, day)
+    return results_on_day(warehouse, day, buckets)
 
 
 def match_top_players(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -62,6 +62,9 @@ class CatalogTable:
         fill(rows)
 
     def read(self) -> DataFrame:
+        """All rows. Files that an earlier application wrote are first declared in this one."""
+        if self.location.exists():
+            self.create()
         return self.spark.table(self.name)
 
     def append(self, rows: DataFrame) -> None:

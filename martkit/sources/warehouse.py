@@ -26,7 +26,7 @@ class Warehouse:
     """The raw tables, and a root folder with one folder for each modelled table.
 
     Tables that are upserted by key are split into ``shards`` partitions, of which a merge rewrites
-    only those it touches. The number must stay the same for the life of the warehouse.
+    only those it touches.
     """
 
     raw: RawTables
@@ -55,6 +55,15 @@ class Warehouse:
         return "martkit_" + hashlib.sha256(self.root.path.encode()).hexdigest()[:12]
 
     def shard_of(self, key: str) -> Column:
+        """The shard that a row belongs to by its column ``key``.
+
+        The first use records the number of shards, since with another a merge would miss its rows.
+        """
+        recorded = (self.root / "_shards").names()
+        if not recorded:
+            (self.root / "_shards" / str(self.shards)).touch()
+        elif recorded != [str(self.shards)]:
+            raise ValueError(f"{self.root.path} has {recorded[0]} shards, not {self.shards}")
         return F.expr(f"CAST(pmod(xxhash64({key}), {self.shards}) AS int)")
 
     def export_csv(self, *names: str) -> str:
@@ -89,5 +98,6 @@ class Warehouse:
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root",
             {"root": self.root.path},
         )
-        qualified = f"{self.database}.{name}"
-        return CatalogTable(qualified, self.root / name, columns, partition_by, buckets)
+        # Files read with the wrong number of buckets would join wrongly, so each has its folder.
+        folder = self.root / (f"{name}_{buckets.count}" if buckets else name)
+        return CatalogTable(f"{self.database}.{name}", folder, columns, partition_by, buckets)

@@ -49,7 +49,7 @@ class FileStream:
             query.stop()
 
     def replay(self, warehouse: Warehouse) -> None:
-        """Run the whole raw table through the job, as files that land in two deliveries.
+        """Run the whole raw table into a new warehouse, as files that land in two deliveries.
 
         The job takes the first two thirds in two batches and stops, then resumes from its
         checkpoint for the rest.

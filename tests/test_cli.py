@@ -36,3 +36,4 @@ def test_help_lists_queries_loads_and_streams():
     listing = cli.build_parser().format_help()
     for job in ("traffic.conversion_rates", "players.load_players", "web_events.clean_hits"):
         assert job in listing
+    assert "tasks.merge_changes" not in listing

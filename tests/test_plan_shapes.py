@@ -58,7 +58,7 @@ def test_bitmaps_and_growth_histories_add_no_shuffle_to_the_date_lists(plan, raw
 def test_bucketed_join_reads_one_day_and_shuffles_nothing(plan, spark, awkward_dir):
     warehouse = Warehouse.scratch(spark, awkward_dir)
     matches.load_matches(warehouse, buckets=2)
-    text = plan(matches.results_on_day(warehouse, date(2016, 1, 1)))
+    text = plan(matches.results_on_day(warehouse, date(2016, 1, 1), buckets=2))
     assert "SortMergeJoin" in text and "Exchange" not in text
     assert re.search(r"PartitionFilters: .*completion_day#\d+ = 2016-01-01", text)
 

@@ -26,7 +26,7 @@ def hot_facts(cramped):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_the_plain_one(cramped, hot_facts, how):
-    other = cramped.range(1000).selectExpr("id DIV 2 AS key", "id AS value")
+    other = cramped.range(1000).selectExpr("int(id DIV 2) AS key", "id AS value")
     salted = lookup(hot_facts, other, ["key"], how)
     assert rows_of(salted) == rows_of(hot_facts.join(other, "key", how))
 

@@ -1,6 +1,7 @@
 """Stored tables: what a rerun replaces, and what a refused or interrupted write leaves behind."""
 
 import shutil
+from dataclasses import replace
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -82,6 +83,13 @@ def test_upsert_sets_only_the_named_columns_even_to_null(rows):
     assert rows_of(merged) == [(1, "a", 1), (2, None, 1), (3, "b", 9)]
 
 
+def test_a_warehouse_keeps_its_number_of_shards(warehouse_of):
+    warehouse = warehouse_of()
+    warehouse.shard_of("id")
+    with pytest.raises(ValueError, match="not 99"):
+        replace(warehouse, shards=99).shard_of("id")
+
+
 def test_catalog_table_keeps_defaults_and_partitions_across_declarations(warehouse_of, rows):
     columns = "id int, label string DEFAULT 'none', part int"
     table = warehouse_of().catalog_table("things", columns, "part")

@@ -81,11 +81,11 @@ def test_bucketed_load_reports_what_each_partition_holds(spark, request, tables)
 
 def test_reloading_matches_from_csv_keeps_every_value_once(spark, awkward_dir, tmp_path):
     warehouse = Warehouse.at(spark, awkward_dir, str(tmp_path))
-    matches.load_matches(warehouse, buckets=3)
+    matches.load_matches(warehouse, buckets=2)
     matches.load_matches(warehouse, warehouse.export_csv("arena_matches", "match_details"), 2)
-    stored = matches.matches_table(warehouse).read().drop("completion_day")
+    stored = matches.matches_table(warehouse, 2).read().drop("completion_day")
     assert_matches_sql(stored, "SELECT * FROM arena_matches", awkward_dir)
-    details = matches.details_table(warehouse).read()
+    details = matches.details_table(warehouse, 2).read()
     assert_matches_sql(details, "SELECT * FROM match_details", awkward_dir)
 
 
