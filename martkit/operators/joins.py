@@ -11,6 +11,9 @@ from martkit.sizing import is_small, shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 
+# Salts land on tasks by hash, so each is kept small enough for a few of them to share one.
+_SALTS_PER_TASK = 4
+
 
 class SkewSafeJoin:
     """The large side of one or more equi-joins on the same keys.
@@ -48,7 +51,7 @@ class SkewSafeJoin:
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
-        """The hashes of the keys that would fill more than one task, with their number of tasks.
+        """The hashes of the keys that would fill more than one task, with their number of salts.
 
         There are fewer of them than shuffle partitions. They come from a sample, which decides
         only where rows are joined and never which ones.
@@ -60,8 +63,11 @@ class SkewSafeJoin:
         counts = sample.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
         total = largest.pop(None, 0)
-        salts = {key: math.ceil(count * tasks / total) for key, count in largest.items()}
-        hot = [f"({key}L, {count})" for key, count in salts.items() if count > 1]
+        hot = [
+            f"({key}L, {math.ceil(_SALTS_PER_TASK * tasks * count / total)})"
+            for key, count in largest.items()
+            if count * tasks > total
+        ]
         if not hot:
             return None
         return self._facts.sparkSession.sql(f"VALUES {', '.join(hot)} AS hot(_hot_key, _salts)")

@@ -17,9 +17,10 @@ def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     ``stored`` must come straight from a file source. ``by`` are its partition columns.
     """
-    file = F.expr("_metadata.file_path AS path"), F.expr("_metadata.file_size AS size_bytes")
-    return stored.select(*by, *file).groupBy(*by, "path", "size_bytes").agg(
-        F.expr("count(*) AS row_count")
+    return (
+        stored.selectExpr(*by, "_metadata.file_path AS path", "_metadata.file_size AS size_bytes")
+        .groupBy(*by, "path", "size_bytes")
+        .agg(F.expr("count(*) AS row_count"))
     )
 
 
@@ -73,14 +74,15 @@ def search_sort_order(
         finally:
             trial.remove()
 
-    best, sizes = (), {}
-    while len(best) < depth or not sizes:
-        orders = [best, *((*best, name) for name in columns if name not in best)]
-        orders = [order for order in orders if order not in sizes and len(order) <= depth]
-        sizes.update(zip(orders, run_together(spark, *(partial(measure, o) for o in orders))))
-        best, before = min(sizes, key=sizes.get), best
-        if best == before:
+    best, sizes = (), {(): measure(())}
+    for _ in range(depth):
+        orders = [(*best, name) for name in columns if name not in best]
+        trials = [partial(measure, order) for order in orders]
+        sizes.update(zip(orders, run_together(spark, *trials)))
+        smallest = min(sizes, key=sizes.get)
+        if smallest == best:
             break
+        best = smallest
     return sizes
 
 
@@ -92,6 +94,7 @@ def position_index(stored: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("min(row_index) AS first"),
         F.expr("max(row_index) AS last"),
     )
+    # This window runs over one row per file, and never over the rows or the keys.
     folder = "regexp_replace(path, '[^/]*$', '')"
     through = f"sum(row_count) OVER (PARTITION BY {folder} ORDER BY path)"
     starts = data_files(stored).selectExpr("path", f"{through} - row_count + 1 AS start")

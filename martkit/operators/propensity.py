@@ -3,7 +3,6 @@
 The input is one row per user with their distinct ``dates_active``, oldest first.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -45,6 +44,10 @@ class ReturnModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
 
 
+# For histories too short or too uniform to learn from: even odds that fall with each idle day.
+RECENCY_MODEL = ReturnModel(0.0, {"days_idle": -1.0})
+
+
 def user_features(lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """Per cutoff and user active by then: the features, and whether they ``returned`` after it."""
     ages = "filter(transform(dates_active, day -> datediff(cutoff, day)), age -> age >= 0)"
@@ -72,7 +75,7 @@ def train_return_model(lists: DataFrame, cutoff: date) -> ReturnModel:
         F.expr("coalesce(sum(users - returned), 0) AS lost"),
     )
     if not totals["returned"] or not totals["lost"]:
-        return ReturnModel(math.log((totals["returned"] + 1) / (totals["lost"] + 1)), {})
+        return RECENCY_MODEL
 
     inputs = examples.selectExpr(
         *(f"log1p({name}) AS {name}" for name in FEATURES), "returned / users AS label", "users"

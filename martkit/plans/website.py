@@ -107,10 +107,16 @@ def event_mart(events: DataFrame) -> DataFrame:
     return aggregate_levels(cells, MART_LEVELS, measures, MART_PERIOD)
 
 
-def load_event_mart(warehouse: Warehouse) -> None:
-    """Create or replace the mart, provided that no row exceeds its period's overall row."""
-    hits = dated(warehouse.raw.read("web_events"))
-    mart = materialize(event_mart(website_events(hits, warehouse.raw)))
+def load_event_mart(warehouse: Warehouse, from_fact: bool = False) -> None:
+    """Create or replace the mart, provided that no row exceeds its period's overall row.
+
+    ``from_fact`` reads the stored fact table instead of deriving its events from the hits again.
+    """
+    if from_fact:
+        events = fact_table(warehouse).read()
+    else:
+        events = website_events(dated(warehouse.raw.read("web_events")), warehouse.raw)
+    mart = materialize(event_mart(events))
     require_passed(check_rollup(mart, MART_PERIOD, ["m_events", "m_users"]))
     mart_table(warehouse).replace(mart)
 

@@ -1,8 +1,10 @@
 """The command line, run within the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
-from martkit import cli
+from martkit import cli, jobs
 from tests.compare import rows_of
 from tests.tables import hit
 
@@ -37,3 +39,8 @@ def test_help_lists_queries_loads_and_streams():
     for job in ("traffic.conversion_rates", "players.load_players", "web_events.clean_hits"):
         assert job in listing
     assert "tasks.merge_changes" not in listing
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert not [name for name in jobs.queries() if f"`{name.partition('.')[2]}`" not in guide]

@@ -3,7 +3,6 @@
 import math
 import random
 from collections import defaultdict
-from datetime import date
 
 import pandas as pd
 import pytest
@@ -103,7 +102,16 @@ def test_return_model_sees_nothing_after_the_cutoff(spark, tmp_path):
     assert probabilities("without", history) == probabilities("with", history + future)
 
 
-def test_return_model_falls_back_to_even_odds_without_a_week_to_learn_from(spark, tmp_path):
-    data_dir = write_tables(tmp_path, web_events=[hit("a", 2), hit("a", 5), hit(None, 1)])
-    scored = retention.return_propensity_model(spark, data_dir, cutoff=date(2023, 1, 3))
-    assert rows_of(scored) == [("a", 1, True, 0.5)]
+def test_return_model_falls_back_to_recency_without_a_week_to_learn_from(spark, tmp_path):
+    hits = [hit("a", 1), hit("a", 5), hit("b", 3), hit(None, 1)]
+    data_dir = write_tables(tmp_path, web_events=hits)
+    scored = retention.return_propensity_model(spark, data_dir, cutoff=january(3))
+    assert rows_of(scored) == [("a", 2, True, pytest.approx(0.25)), ("b", 0, False, 0.5)]
+
+
+@pytest.mark.parametrize("first_day_of_b", [1, 2], ids=["indistinguishable", "separable"])
+def test_return_model_copes_with_two_training_users(spark, tmp_path, first_day_of_b):
+    hits = [hit("a", 1), hit("a", 5), hit("b", first_day_of_b)]
+    data_dir = write_tables(tmp_path, web_events=hits)
+    scored = retention.return_propensity_model(spark, data_dir, cutoff=january(9)).collect()
+    assert len(scored) == 2 and all(0 <= row.probability <= 1 for row in scored)

@@ -121,13 +121,19 @@ def test_staged_usage_serves_later_jobs_without_the_hits(warehouse_of):
     assert rows_of(lists) == [("b", ["d1", "d2"], 3)]
 
 
-def test_reloading_a_day_of_the_event_fact_keeps_the_other_days(warehouse_of):
+def test_the_event_fact_is_reloaded_by_day_and_feeds_the_mart(warehouse_of):
     website.load_event_facts(warehouse_of(web_events=[hit("a", 1), hit("b", 2)]))
     warehouse = warehouse_of(web_events=[hit("c", 1), hit("d", 2)])
     assert website.load_event_facts(warehouse, january(2)) == 0
     stored = website.fact_table(warehouse).read().select("user_id", "ds")
     assert rows_of(stored) == [("a", "2023-01-01"), ("d", "2023-01-02")]
 
+    website.load_event_mart(warehouse, from_fact=True)
+    mart = website.mart_table(warehouse).read()
+    weeks = mart.where("time_grain = 'week' AND aggregation_level = 'overall'")
+    mondays = [(date(2022, 12, 26), 1), (january(2), 1)]
+    assert rows_of(weeks.select("period_start", "m_users")) == mondays
+
 
 def test_a_damaged_mart_fails_its_audit(spark, warehouse_of):
     warehouse = warehouse_of(web_events=[hit("a", 1)])
