@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,6 +15,7 @@ from martkit.sources.folders import Location, OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[str, str] = {}
+_materialized: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -39,9 +41,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage, survives the loss of any executor and gives later joins a true size.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "rows")
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _materialized[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files behind results of ``materialize`` that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _materialized.pop(table, None):
+            folder.remove()
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
