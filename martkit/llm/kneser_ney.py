@@ -1,95 +1,112 @@
-"""Two class-conditional Kneser-Ney models of bytes, kept as the table of their log ratio."""
+"""Two class-conditional Kneser-Ney bigram models, kept as the table of their log ratio."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
+import pandas as pd
 
 DISCOUNT = 0.75
 
-_SYMBOLS = 256
+# A token is a number of so many bits, and a pair is its first token above its second.
+TOKEN_BITS = 29
+TOKEN_MASK = (1 << TOKEN_BITS) - 1
+
+# Added to a class's count and to what was expected of it, so that no ratio is infinite.
+_PRIOR_COUNT = 0.25
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The n-grams of one length and their contexts, sorted, each with its log ratio."""
+class Counts:
+    """Tokens and pairs, with a row for each class of the texts that hold them.
+
+    Over both classes together, ``continuations`` is the number of different tokens that a token
+    follows, and ``context_totals`` the total count of the pairs that it starts, listed or not.
+    """
 
-    grams: np.ndarray
-    ratios: np.ndarray
-    contexts: np.ndarray
-    backoffs: np.ndarray
+    tokens: np.ndarray
+    token_texts: np.ndarray
+    continuations: np.ndarray
+    context_totals: np.ndarray
+    pairs: np.ndarray
+    pair_texts: np.ndarray
 
 
 @dataclass(frozen=True)
 class LikelihoodRatio:
-    """How much likelier a byte is in its context under class 1 than under class 0.
+    """How much likelier a token is after another under class 1 than under class 0.
+
+    Both models are interpolated Kneser-Ney (Chen and Goodman, 1999): a pair has its discounted
+    count, and the mass that frees backs off to the token's continuation count. The classes share
+    those counts. Each scales one by its own part of it only where class 1 has more of it than
+    chance explains. A rare expression is thus smoothed alike in both and cannot sway the ratio,
+    and boilerplate of class 0 cannot outweigh what marks a text as class 1.
 
-    Both models are interpolated Kneser-Ney (Chen and Goodman, 1999). The longest n-grams have
-    their counts; shorter ones have the number of bytes they follow. These counts are taken over
-    both classes together, and a class gets its own part of one only if the n-gram's split between
-    the classes is more than chance. Rare expressions thus keep the shared count in both models and
-    cannot sway a comparison.
+    Each array of ratios ends with a zero, which serves what is not listed.
     """
 
-    levels: list[_Level]
+    tokens: np.ndarray
+    token_ratios: np.ndarray
+    backoff_ratios: np.ndarray
+    pairs: np.ndarray
+    pair_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray, size: int, min_evidence: float) -> Self:
-        """``grams`` are sorted and ``size`` bytes long, and ``counts`` has a row for each class.
-
-        ``min_evidence`` is the G statistic from which a split counts as more than chance.
-        """
-        seen = counts.any(axis=0)
-        grams, counts = grams[seen], counts[:, seen].astype(float)
-        class_shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
-        shared, counted = counts.sum(axis=0), []
-        for length in reversed(range(size)):
-            suffixes, suffix_of = np.unique(grams & (1 << 8 * length) - 1, return_inverse=True)
-            counted.append((grams, shared * _lift(counts, class_shares, min_evidence), suffix_of))
-            grams, counts, shared = suffixes, _sum_by(suffix_of, counts), np.bincount(suffix_of)
-
-        chances, levels = np.full((2, 1), 1 / _SYMBOLS), []
-        for grams, weights, suffix_of in reversed(counted):
-            contexts, context_of = np.unique(grams >> 8, return_inverse=True)
-            discounts = np.minimum(weights, DISCOUNT)
-            totals = _sum_by(context_of, weights)
-            is_unseen = totals == 0
-            backoffs = (_sum_by(context_of, discounts) + is_unseen) / (totals + is_unseen)
-            own = (weights - discounts) / (totals + is_unseen)[:, context_of]
-            chances = own + backoffs[:, context_of] * chances[:, suffix_of]
-            levels.append(_Level(grams, _log_ratio(chances), contexts, _log_ratio(backoffs)))
-        return cls(levels)
-
-    def of(self, grams: np.ndarray) -> np.ndarray:
-        """The natural log of the ratio for the last byte of each n-gram."""
-        ratios = np.zeros(len(grams))
-        pending = np.argsort(grams)
-        for length, level in reversed(list(enumerate(self.levels, 1))):
-            suffixes = grams[pending] & (1 << 8 * length) - 1
-            is_known, places = _find(level.grams, suffixes)
-            ratios[pending[is_known]] += level.ratios[places]
-            pending = pending[~is_known]
-            has_context, places = _find(level.contexts, suffixes[~is_known] >> 8)
-            ratios[pending[has_context]] += level.backoffs[places]
-        return ratios
-
-
-def _lift(counts: np.ndarray, class_shares: np.ndarray, min_evidence: float) -> np.ndarray:
-    """Each count over what its class's size would suggest, or 1 where that may be chance."""
-    lift = counts / (class_shares * counts.sum(axis=0))
-    evidence = 2 * (counts * np.log(np.where(counts > 0, lift, 1))).sum(axis=0)
-    return np.where(evidence >= min_evidence, lift, 1)
-
-
-def _sum_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.array([np.bincount(groups, row) for row in values], float)
-
-
-def _log_ratio(by_class: np.ndarray) -> np.ndarray:
-    return np.log(by_class[1] / by_class[0]).astype(np.float32)
-
-
-def _find(ordered: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = ordered.searchsorted(keys)
-    is_found = np.append(ordered, -1)[places] == keys
-    return is_found, places[is_found]
+    def fit(cls, counts: Counts, min_evidence: float) -> Self:
+        """``min_evidence`` is the G statistic from which a split is more than chance."""
+        by_class = counts.token_texts.sum(axis=1, keepdims=True) + 1
+        shares = by_class / by_class.sum()
+        token_lifts = _lifts(counts.token_texts, shares, min_evidence, 1)
+        weights = (counts.continuations - DISCOUNT) * token_lifts
+        # What the discounts free here goes to unlisted tokens, and is the same in both classes.
+        listed = 1 - DISCOUNT * len(counts.tokens) / max(counts.continuations.sum(), 1)
+        token_chances = listed * weights / weights.sum(axis=1, keepdims=True)
+
+        index = pd.Index(counts.tokens)
+        first = index.get_indexer(counts.pairs >> TOKEN_BITS)
+        second = index.get_indexer(counts.pairs & TOKEN_MASK)
+        kept = (first >= 0) & (second >= 0) & counts.pair_texts.any(axis=0)
+        first, second, texts = first[kept], second[kept], counts.pair_texts[:, kept]
+        discounted = texts.sum(axis=0) - DISCOUNT
+        expected = shares * token_lifts[:, first] * token_lifts[:, second]
+        lifts = _lifts(texts, expected / expected.sum(axis=0), min_evidence, token_lifts[:, second])
+        freed = counts.context_totals - np.bincount(first, discounted, len(index))
+        freed = np.maximum(freed, DISCOUNT)
+        totals = freed + [np.bincount(first, discounted * row, len(index)) for row in lifts]
+        backoffs = freed / totals
+        pair_chances = discounted * lifts / totals[:, first]
+        pair_chances += backoffs[:, first] * token_chances[:, second]
+        return cls(
+            counts.tokens,
+            _log_ratios(token_chances),
+            _log_ratios(backoffs),
+            counts.pairs[kept],
+            _log_ratios(pair_chances),
+        )
+
+    def of(self, pairs: np.ndarray) -> np.ndarray:
+        """The natural log of the ratio for the second token of each pair."""
+        token_index, pair_index = self._indexes
+        backed_off = self.backoff_ratios[token_index.get_indexer(pairs >> TOKEN_BITS)]
+        backed_off += self.token_ratios[token_index.get_indexer(pairs & TOKEN_MASK)]
+        places = pair_index.get_indexer(pairs)
+        return np.where(places >= 0, self.pair_ratios[places], backed_off)
+
+    @cached_property
+    def _indexes(self) -> tuple[pd.Index, pd.Index]:
+        return pd.Index(self.tokens), pd.Index(self.pairs)
+
+
+def _lifts(
+    texts: np.ndarray, shares: np.ndarray, min_evidence: float, inherited: np.ndarray | int
+) -> np.ndarray:
+    """The inherited factor, times each count over its expectation if class 1 surely has more."""
+    expected = shares * texts.sum(axis=0)
+    surprise = np.log(np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0))
+    is_sure = (texts[1] > expected[1]) & (2 * (texts * surprise).sum(axis=0) >= min_evidence)
+    return inherited * np.where(is_sure, (texts + _PRIOR_COUNT) / (expected + _PRIOR_COUNT), 1)
+
+
+def _log_ratios(by_class: np.ndarray) -> np.ndarray:
+    return np.append(np.log(by_class[1] / by_class[0]), 0).astype(np.float32)

@@ -103,12 +103,12 @@ def single_spaced(texts: Ragged) -> Ragged:
     return texts.holding(np.maximum(texts.values, space * np.uint8(0x20))).where(keep)
 
 
-def byte_grams(texts: Ragged, size: int, boundary: bytes = BOUNDARY) -> Ragged:
+def byte_grams(texts: Ragged, size: int) -> Ragged:
     """Each byte of a text and then its end, with what precedes it, as ``size`` big-endian bytes.
 
     ``size`` is at most 7. A text of n bytes has n + 1 of them.
     """
-    padded = pc.binary_join_element_wise(boundary * (size - 1), texts.to_binary(), boundary, b"")
+    padded = pc.binary_join_element_wise(BOUNDARY * (size - 1), texts.to_binary(), BOUNDARY, b"")
     padded = Ragged.from_binary(padded)
     is_inside = np.ones(len(padded.values), bool)
     is_inside[padded.offsets[1:, None] - np.arange(1, size)] = False

@@ -1,7 +1,7 @@
 """Toxicity scores from a Kneser-Ney model of toxic texts and one of ordinary texts.
 
-The models read bytes, so they need no word list, serve every language in the labels, and know an
-insult by its stem when the ending is new.
+The models read words, without case or punctuation, and need no word list. A long word is read as
+its stem and then itself, so that an insult is still known when its ending is new.
 """
 
 from collections.abc import Iterator
@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import ids_and_texts, sliced_udf, slices, text_of
 from martkit.llm.counting import count_keys, most_frequent
-from martkit.llm.kneser_ney import LikelihoodRatio
+from martkit.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, Counts, LikelihoodRatio
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
-from martkit.llm.texts import byte_grams, folded, single_spaced
+from martkit.llm.texts import Spans, folded, hash_spans, mix, runs
 from martkit.sources.scratch import release
 
-GRAM_BYTES = 5
+STEM_BYTES = 6
 
-# Added to a text's length when its log ratio is normalised, so a few bytes cannot be decisive.
-_PRIOR_BYTES = 100
+# Added to a text's length when its log ratio is normalised, so one odd word cannot be decisive.
+_PRIOR_TOKENS = 50
 
 _FOLDS = 4
+_CELLS = [f"fold_{fold}_class_{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's score is a logistic function of its log-likelihood ratio per byte."""
+    """A text's score is a logistic function of its log-likelihood ratio per token."""
 
     ratio: LikelihoodRatio
     threshold: float
@@ -43,30 +44,32 @@ class ToxicityModel:
         cls,
         docs: DataFrame,
         labels: DataFrame,
-        documents_per_class: int = 10_000,
+        documents_per_class: int = 6_000,
         max_grams: int = 500_000,
-        min_evidence: float = 12.0,
+        min_evidence: float = 14.0,
     ) -> Self:
         """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
         At most ``documents_per_class`` of each class are used, chosen by hash, and at most
-        ``max_grams`` of their n-grams, the commonest. Those two bound what is collected and
-        broadcast. Equal texts count once, and so does an n-gram within a text. The threshold comes
-        from scoring each training text with models that have not seen it.
+        ``max_grams`` of their tokens and as many pairs, the commonest. Those two bound what is
+        collected and broadcast. Equal texts count once, and so does an n-gram within a text. The
+        threshold comes from scoring each training text with models that have not seen its label.
 
         Null labels are ignored, and what has both labels is toxic. Without toxic examples nothing
         scores 0.5 or more; with only toxic ones everything does.
         """
         sample = store(_training_texts(docs, labels, documents_per_class))
-        grams, counts = _count_grams(sample, max_grams)
-        fit = partial(LikelihoodRatio.fit, grams, size=GRAM_BYTES, min_evidence=min_evidence)
-        total = counts.sum(axis=0)
-        ratios, is_toxic = _held_out_ratios(sample, [fit(total - fold) for fold in counts])
+        tokens, pairs = _count_grams(sample, max_grams)
+        whole, *without_fold = (
+            LikelihoodRatio.fit(_counts_without(fold, tokens, pairs), min_evidence)
+            for fold in (None, *range(_FOLDS))
+        )
+        ratios, is_toxic = _held_out_ratios(sample, without_fold)
         release(sample)
-        return cls(fit(total), *_calibration(ratios, is_toxic))
+        return cls(whole, *_calibration(ratios, is_toxic))
 
     def log_ratio(self, text: Column | str = "text") -> Column:
-        """The toxic minus the ordinary log-likelihood, per byte. It is 0 without words or text."""
+        """The toxic minus the ordinary log-likelihood, per token. It is 0 without words."""
         return sliced_udf(partial(_mean_ratios, self.ratio), "double")(text_of(text))
 
     def score(self, text: Column | str = "text") -> Column:
@@ -88,38 +91,66 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
     return texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
 
 
-def _grams(texts: pa.Array) -> Ragged:
-    return byte_grams(single_spaced(folded(texts)), GRAM_BYTES, b" ")
+def _pairs(texts: pa.Array) -> Ragged:
+    """Each token of each text, below the token before it. That is 0 at the start of a text."""
+    letters = folded(texts)
+    starts, lengths, _ = runs(letters, letters.values != 0x20)
+    long = np.flatnonzero(lengths > STEM_BYTES)
+    starts, lengths = np.insert(starts, long, starts[long]), np.insert(lengths, long, STEM_BYTES)
+    hashes = hash_spans(letters.values, Spans(starts, lengths, starts.searchsorted(letters.offsets)))
+    tokens = (mix(hashes.values) >> 64 - TOKEN_BITS).view(np.int64)
+    before = np.append(0, tokens)
+    before[hashes.offsets] = 0
+    return hashes.holding(before[:-1] << TOKEN_BITS | tokens)
 
 
-def _count_grams(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest n-grams in order, and the texts that hold each by fold and class."""
-    cells = 2 * _FOLDS
+def _keys_by_cell(part: pa.RecordBatch) -> pa.Array:
+    """Each text's distinct pairs, and its distinct tokens inverted, above three bits of its cell."""
+    pairs = _pairs(part["text"])
+    cells = 2 * part["fold"].to_numpy() + part["toxic"].to_numpy()
+    distinct = pairs.tally()[0], pairs.holding(~(pairs.values & TOKEN_MASK)).tally()[0]
+    return pa.array(np.concatenate([each.values << 3 | cells[each.owners()] for each in distinct]))
 
-    def grams_by_cell(part: pa.RecordBatch) -> pa.Array:
-        grams, _ = _grams(part["text"]).tally()
-        cell = 2 * part["fold"].to_numpy() + part["toxic"].to_numpy()
-        return pa.array(grams.values * cells + cell[grams.owners()])
 
-    names = [f"cell_{cell}" for cell in range(cells)]
-    sums = [
-        F.expr(f"sum(if(key % {cells} = {cell}, count, 0)) AS {name}")
-        for cell, name in enumerate(names)
+def _count_grams(sample: DataFrame, limit: int) -> tuple[pa.Table, pa.Table]:
+    """The commonest tokens and pairs, with the texts that hold each by fold and class."""
+    by_cell = [
+        F.expr(f"sum(if(key & 7 = {cell}, count, 0)) AS {name}") for cell, name in enumerate(_CELLS)
     ]
-    by_gram = count_keys(sample, grams_by_cell, "long").groupBy(F.expr(f"key DIV {cells} AS gram"))
-    counts = store(by_gram.agg(F.sum("count").alias("count"), *sums))
-    kept = most_frequent(counts, limit).toArrow().sort_by("gram")
-    release(counts)
-    by_cell = np.array([kept[name].to_numpy() for name in names])
-    return kept["gram"].to_numpy(), by_cell.reshape(_FOLDS, 2, len(kept))
+    grams = count_keys(sample, _keys_by_cell, "long").groupBy(F.expr("shiftright(key, 3) AS gram"))
+    grams = store(grams.agg(F.sum("count").alias("count"), *by_cell))
+    pairs = grams.where("gram >= 0")
+    ends = f"gram & {TOKEN_MASK}, 1L, 0L, shiftright(gram, {TOKEN_BITS}), 0L, count"
+    shared = pairs.selectExpr(f"stack(2, {ends}) AS (gram, follows, starts)").groupBy("gram")
+    shared = shared.agg(
+        F.sum("follows").alias("continuations"), F.sum("starts").alias("context_totals")
+    )
+    tokens = grams.where("gram < 0 AND count > 1").withColumn("gram", F.expr("~gram"))
+    tokens = most_frequent(tokens, limit).join(shared, "gram").toArrow()
+    pairs = most_frequent(pairs.where("count > 1"), limit).toArrow()
+    release(grams)
+    return tokens.sort_by("gram"), pairs.sort_by("gram")
+
+
+def _counts_without(fold: int | None, tokens: pa.Table, pairs: pa.Table) -> Counts:
+    def by_class(grams: pa.Table) -> np.ndarray:
+        cells = np.array([grams[name].to_numpy() for name in _CELLS])
+        return cells.reshape(_FOLDS, 2, len(grams))[np.arange(_FOLDS) != fold].sum(axis=0)
+
+    return Counts(
+        tokens["gram"].to_numpy(),
+        by_class(tokens),
+        tokens["continuations"].to_numpy(),
+        tokens["context_totals"].to_numpy(),
+        pairs["gram"].to_numpy(),
+        by_class(pairs),
+    )
 
 
 def _mean_ratios(ratio: LikelihoodRatio, texts: pa.Array) -> pa.Array:
-    grams = _grams(texts)
-    encoded = pa.array(grams.values).dictionary_encode()
-    ratios = pa.array(ratio.of(encoded.dictionary.to_numpy())).take(encoded.indices)
-    means = grams.holding(ratios.to_numpy()).sums() / (grams.lengths() + _PRIOR_BYTES)
-    return pa.array(np.where(grams.lengths() > 1, means, 0))
+    pairs = _pairs(texts)
+    totals = pairs.holding(ratio.of(pairs.values)).sums(float)
+    return pa.array(totals / (pairs.lengths() + _PRIOR_TOKENS))
 
 
 def _held_out_ratios(
