@@ -6,10 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a row counts for besides its bytes, so that a slice of empty rows is bounded too.
 _ROW_BYTES = 64
@@ -17,6 +21,25 @@ _ROW_BYTES = 64
 _SUMS_PER_ROW = 32
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python ``BATCH_BYTES`` at a time, unless the session has its own setting.
+
+    Each batch is held several times outside the JVM's heap, which Spark's default makes costly.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
+def map_batches(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+) -> DataFrame:
+    """``mapInArrow`` on small batches."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def text_of(column: Column | str = "text") -> Column:
     """The text as valid UTF-8, and empty for null."""
     text = F.col(column) if isinstance(column, str) else column
@@ -29,9 +52,10 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 
 def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges with at most ``limit`` bytes besides their last row, never cut."""
+    """Consecutive row ranges of about ``limit`` bytes each. A row is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    slice_numbers = (np.cumsum(sizes) - sizes) // limit
+    total = max(sizes.sum(), 1)
+    slice_numbers = (np.cumsum(sizes) - sizes) * round(total / limit) // total
     return pairwise([*np.flatnonzero(np.diff(slice_numbers, prepend=-1)), len(values)])
 
 
@@ -53,6 +77,7 @@ def sliced_udf(
         bounds = slice_bounds(values, limit)
         return pa.concat_arrays([compute(values[start:stop]) for start, stop in bounds])
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)
 
 
@@ -75,7 +100,7 @@ def sum_over_slices(
         yield pa.record_batch([filled, *total[:, filled]], ["row", *names])
 
     schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-    sums = rows.select(column).mapInArrow(add_up, schema).groupBy("row").sum(*names).toArrow()
+    sums = map_batches(rows.select(column), add_up, schema).groupBy("row").sum(*names).toArrow()
     total = np.zeros((_SUMS_PER_ROW, height))
     total[:, sums["row"].to_numpy()] = [values.to_numpy() for values in sums.columns[1:]]
     return total.ravel()[:size].reshape(shape)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import SLICE_BYTES, ids_and_texts, slices
+from martkit.llm.batches import SLICE_BYTES, ids_and_texts, map_batches, slices
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
 
@@ -45,7 +45,7 @@ def count_keys(
         if held:
             yield from _merged(held).to_batches()
 
-    counts = rows.mapInArrow(count, f"key {key_type}, count long")
+    counts = map_batches(rows, count, f"key {key_type}, count long")
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
 
 
@@ -102,7 +102,7 @@ def totals_per_document(docs: DataFrame, *tables: KeyValues) -> DataFrame:
             yield pa.record_batch(columns, list(fields))
 
     schema = ", ".join(f"{name} {kind}" for name, kind in fields.items())
-    partial = ids_and_texts(docs).mapInArrow(add_frequent, schema)
+    partial = map_batches(ids_and_texts(docs), add_frequent, schema)
     partial = store(partial.withColumn("_row", F.monotonically_increasing_id()))
 
     terms = partial.select("_row", *(name for name in fields if not name.startswith("_")))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, slices, text_of
+from martkit.llm.batches import ids_and_texts, map_batches, slices, text_of
 from martkit.llm.latent import (
     PASSAGE_WORDS,
     TERM_TYPE,
@@ -156,9 +156,9 @@ def _search(docs: DataFrame, items: _Items, rules: MatchRules) -> DataFrame:
             yield part.drop_columns("text").append_column("terms", terms.to_binary())
 
     hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    corpus = store(hashed.mapInArrow(to_terms, "doc_id long, text_hash long, terms binary"))
+    corpus = store(map_batches(hashed, to_terms, "doc_id long, text_hash long, terms binary"))
     space = fit_latent_space(corpus, items.passages, len(items.words) + 1, rules.rank)
-    matches = store(corpus.mapInArrow(partial(_matches, items, space, rules), _MATCHES))
+    matches = store(map_batches(corpus, partial(_matches, items, space, rules), _MATCHES))
     release(corpus)
     return matches
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import slice_bounds, sliced_udf, sum_over_slices, text_of
+from martkit.llm.batches import map_batches, slice_bounds, sliced_udf, sum_over_slices, text_of
 from martkit.llm.ragged import Ragged
 from martkit.llm.texts import Spans, hash_spans, mix
 
@@ -82,7 +82,7 @@ class Digester:
                 kept = batch.drop_columns(texts).columns
                 yield pa.record_batch(kept + digests + scores, schema.names)
 
-        return rows.mapInArrow(compare, schema)
+        return map_batches(rows, compare, schema)
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

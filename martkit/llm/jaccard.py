@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, slices, text_of
+from martkit.llm.batches import ids_and_texts, map_batches, slices, text_of
 from martkit.llm.components import relabel, union_find
 from martkit.llm.divide_skip import InvertedIndex
 from martkit.llm.ragged import Ragged
@@ -145,7 +145,7 @@ def _describe(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
             )
 
     schema = "doc_id long, text_hash long, set_id long, n_shingles long, probes array<long>"
-    return docs.mapInArrow(describe, schema)
+    return map_batches(docs, describe, schema)
 
 
 def _may_link(rows: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -166,7 +166,7 @@ def _with_shingles(docs: DataFrame, contenders: DataFrame, size: int) -> DataFra
 
     texts = sieve(docs.drop("doc_id"), contenders, "text_hash").dropDuplicates(["text_hash"])
     schema = "set_id long, copies long, n_shingles long, shingles array<long>"
-    return texts.join(contenders, "text_hash").mapInArrow(shingle, schema)
+    return map_batches(texts.join(contenders, "text_hash"), shingle, schema)
 
 
 def _with_blocks(shingled: DataFrame, least: Fraction) -> DataFrame:

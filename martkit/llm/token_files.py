@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from martkit.llm.batches import ids_and_texts, slices, sum_over_slices
+from martkit.llm.batches import ids_and_texts, map_batches, slices, sum_over_slices
 from martkit.llm.huffman import HuffmanCode, decode_blocks
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
@@ -88,7 +88,7 @@ def write_token_files(
     order = ["doc_id", F.crc32("ids"), "row"]
     shards = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = shards.select(F.spark_partition_id().alias("shard"), "doc_id", "ids")
-    frames = shards.mapInArrow(partial(_encode_frames, code, id_type, block_tokens), _FRAMES)
+    frames = map_batches(shards, partial(_encode_frames, code, id_type, block_tokens), _FRAMES)
     frames.write.options(**_FEW_FRAMES_PER_ROW_GROUP).parquet(f"{folder}/frames")
     release(tokenized)
     _shard_starts(docs.sparkSession, folder).write.parquet(f"{folder}/shards")
@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     frames = spark.read.schema(_FRAMES).parquet(f"{folder}/frames")
     frames = lookup(frames, spark.read.schema(_SHARDS).parquet(f"{folder}/shards"), ["shard"])
     schema = "doc_id long, start long, n_tokens long, ids binary"
-    return frames.mapInArrow(partial(_decode_frames, code), schema)
+    return map_batches(frames, partial(_decode_frames, code), schema)
 
 
 def _tokenize(docs: DataFrame, definition: str, id_type: str) -> DataFrame:
@@ -119,7 +119,7 @@ def _tokenize(docs: DataFrame, definition: str, id_type: str) -> DataFrame:
             packed = ids.holding(ids.values.astype(id_type)).to_binary()
             yield pa.record_batch({"doc_id": part["doc_id"], "ids": packed})
 
-    return ids_and_texts(docs).mapInArrow(encode_whole, "doc_id long, ids binary")
+    return map_batches(ids_and_texts(docs), encode_whole, "doc_id long, ids binary")
 
 
 def _keeps_words_apart(definition: dict) -> bool:

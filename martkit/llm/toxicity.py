@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, sliced_udf, slices, text_of
+from martkit.llm.batches import ids_and_texts, map_batches, sliced_udf, slices, text_of
 from martkit.llm.counting import count_keys, most_frequent
 from martkit.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, Counts, LikelihoodRatio
 from martkit.llm.ragged import Ragged
@@ -163,7 +163,7 @@ def _held_out_ratios(
                 ratios = _mean_ratios(ratio, own["text"])
                 yield pa.record_batch({"ratio": ratios, "toxic": own["toxic"]})
 
-    scored = sample.mapInArrow(score, "ratio double, toxic int").toArrow()
+    scored = map_batches(sample, score, "ratio double, toxic int").toArrow()
     return scored["ratio"].to_numpy(), scored["toxic"].to_numpy() == 1
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, sliced_udf, slices
+from martkit.llm.batches import BATCH_BYTES, ids_and_texts, map_batches, sliced_udf, slices
 from martkit.llm.counting import BROADCAST_KEY_BYTES, most_frequent
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
@@ -24,8 +24,6 @@ ID_TYPE = "<u4"
 
 SHARED_WORDS = 1_000_000
 
-_BLOCK_BYTES = 8 << 20
-
 # The characters beyond ASCII that Unicode counts as white space.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
@@ -55,13 +53,13 @@ def encode_by_words(
 
     counts = store(_recurring_words(docs))
     common = most_frequent(counts, shared_words).select("word")
-    shared = common.mapInArrow(encode_shared, "word string, ids binary").toArrow()
+    shared = map_batches(common, encode_shared, "word string, ids binary").toArrow()
     known_words, known_ids = (column.combine_chunks() for column in shared.columns)
     release(counts)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = make_encoder()
-        for part in slices(batches, limit=_BLOCK_BYTES):
+        for part in slices(batches, limit=BATCH_BYTES):
             words, offsets = _split(part["text"])
             words = words.dictionary_encode()
             places = pc.index_in(known_words, words.dictionary)
@@ -76,7 +74,7 @@ def encode_by_words(
                 {"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": ids.to_binary()}
             )
 
-    return docs.mapInArrow(encode_texts, "doc_id long, n_tokens long, ids binary")
+    return map_batches(docs, encode_texts, "doc_id long, n_tokens long, ids binary")
 
 
 def unpack_ids(ids: Column | str) -> Column:
@@ -93,11 +91,11 @@ def _recurring_words(docs: DataFrame) -> DataFrame:
     """The words worth sharing, each with the ``count`` of the blocks in which it recurs."""
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=_BLOCK_BYTES):
+        for part in slices(batches, limit=BATCH_BYTES):
             words, counts = _split(part["text"])[0].value_counts().flatten()
             yield pa.record_batch({"word": words.filter(pc.greater(counts, 1))})
 
-    words = docs.select("text").mapInArrow(recurring, "word string")
+    words = map_batches(docs.select("text"), recurring, "word string")
     return words.where(F.octet_length("word") <= BROADCAST_KEY_BYTES).groupBy("word").count()
 
 
