@@ -57,7 +57,7 @@ class LikelihoodRatio:
         """``min_evidence`` is the G statistic from which a split is more than chance."""
         by_class = counts.token_texts.sum(axis=1, keepdims=True) + 1
         shares = by_class / by_class.sum()
-        token_lifts = _lifts(counts.token_texts, shares, min_evidence, 1)
+        token_lifts = _lifts(counts.token_texts, shares, min_evidence)
         weights = (counts.continuations - DISCOUNT) * token_lifts
         # What the discounts free here goes to unlisted tokens, and is the same in both classes.
         listed = 1 - DISCOUNT * len(counts.tokens) / max(counts.continuations.sum(), 1)
@@ -69,8 +69,10 @@ class LikelihoodRatio:
         kept = (first >= 0) & (second >= 0) & counts.pair_texts.any(axis=0)
         first, second, texts = first[kept], second[kept], counts.pair_texts[:, kept]
         discounted = texts.sum(axis=0) - DISCOUNT
-        expected = shares * token_lifts[:, first] * token_lifts[:, second]
-        lifts = _lifts(texts, expected / expected.sum(axis=0), min_evidence, token_lifts[:, second])
+        # A pair leans as its second token does, unless its first has said as much already.
+        inherited = np.where(token_lifts[1, first] > 1, 1, token_lifts[:, second])
+        expected = shares * token_lifts[:, first] * inherited
+        lifts = inherited * _lifts(texts, expected / expected.sum(axis=0), min_evidence)
         freed = counts.context_totals - np.bincount(first, discounted, len(index))
         freed = np.maximum(freed, DISCOUNT)
         totals = freed + [np.bincount(first, discounted * row, len(index)) for row in lifts]
@@ -98,14 +100,12 @@ class LikelihoodRatio:
         return pd.Index(self.tokens), pd.Index(self.pairs)
 
 
-def _lifts(
-    texts: np.ndarray, shares: np.ndarray, min_evidence: float, inherited: np.ndarray | int
-) -> np.ndarray:
-    """The inherited factor, times each count over its expectation if class 1 surely has more."""
+def _lifts(texts: np.ndarray, shares: np.ndarray, min_evidence: float) -> np.ndarray:
+    """Each count over its expectation where class 1 surely has more than its share, and else 1."""
     expected = shares * texts.sum(axis=0)
     surprise = np.log(np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0))
     is_sure = (texts[1] > expected[1]) & (2 * (texts * surprise).sum(axis=0) >= min_evidence)
-    return inherited * np.where(is_sure, (texts + _PRIOR_COUNT) / (expected + _PRIOR_COUNT), 1)
+    return np.where(is_sure, (texts + _PRIOR_COUNT) / (expected + _PRIOR_COUNT), 1)
 
 
 def _log_ratios(by_class: np.ndarray) -> np.ndarray:
