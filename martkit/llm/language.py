@@ -140,11 +140,16 @@ def _cluster(group: pa.Table, clusters: int, rejected_share: float) -> pa.Table:
     vectors[features.owners(), features.values] = weights.values
     nearest = np.arange(len(group)) % clusters
     for _ in range(_KMEANS_ITERATIONS):
-        sums = (np.unique(nearest)[:, None] == nearest).astype(np.float32) @ vectors
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        cosines = vectors @ centroids.T
-        nearest = cosines.argmax(axis=1)
-    radius = np.quantile(1 - cosines.max(axis=1), 1 - rejected_share, method="higher")
+        is_member = np.unique(nearest)[:, None] == nearest
+        sums = is_member.astype(np.float32) @ vectors
+        norms = np.linalg.norm(sums, axis=1)
+        products = vectors @ sums.T
+        nearest = (products / norms).argmax(axis=1)
+    centroids = sums / norms[:, None]
+    # A text is left out of its own centroid, so that it lies as far off as an unseen one would.
+    norms_without = np.sqrt(np.maximum(norms**2 - is_member.T * (2 * products - 1), 1))
+    distances = 1 - ((products - is_member.T) / norms_without).max(axis=1)
+    radius = np.quantile(distances, 1 - rejected_share, method="higher")
     return pa.table(
         {
             "lang": [group["lang"][0].as_py()] * len(centroids),
