@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from martkit import jobs
 from martkit.session import start_session
-from martkit.sources.warehouse import DEFAULT_SHARDS, Warehouse
+from martkit.sources.warehouse import Warehouse
 
 _PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
 _DEFAULT_HINT = "default: %(default)s"
@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, data_dir, output = (options.pop(name) for name in ("job", "data", "output"))
     spark = start_session()
     if "warehouse" in options:
-        warehouse = Warehouse.at(spark, data_dir, options.pop("warehouse"), options.pop("shards"))
+        warehouse = Warehouse.at(spark, data_dir, options.pop("warehouse"))
         result = job(warehouse, **options)
     else:
         result = job(spark, data_dir, **options)
@@ -54,7 +54,6 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--output", help="a new folder for the resulting rows, as Parquet")
         if name in loads:
             command.add_argument("--warehouse", required=True, help="the folder of stored tables")
-            command.add_argument("--shards", type=int, default=DEFAULT_SHARDS, help=_DEFAULT_HINT)
         for parameter in parameters:
             _add_option(command, parameter)
     return parser

@@ -8,7 +8,8 @@ from types import ModuleType
 
 from martkit import plans, streaming
 from martkit.sources.catalog import CatalogTable
-from martkit.sources.tables import Table
+from martkit.sources.keyed import KeyedTable
+from martkit.sources.tables import Stage, Table
 from martkit.streaming.files import FileStream
 
 _HELPER_MODULES = ("audit", "files", "weblog")
@@ -39,7 +40,7 @@ def _functions_taking(*leading: str) -> Iterator[tuple[str, Callable]]:
 
 def _declares_table(function: Callable) -> bool:
     result = inspect.signature(function).return_annotation
-    return inspect.isclass(result) and issubclass(result, (Table, CatalogTable))
+    return inspect.isclass(result) and issubclass(result, (Table, CatalogTable, KeyedTable, Stage))
 
 
 def _modules() -> Iterator[ModuleType]:

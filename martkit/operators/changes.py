@@ -51,21 +51,22 @@ class ChangeLog:
     def rejects(self, changes: DataFrame, state: DataFrame) -> DataFrame:
         """The changes that cannot be applied on top of the state, each with a ``reason``.
 
-        Changes at or below the highest sequence number that the state has seen for their key were
-        judged by an earlier run, and are passed over.
+        An unknown op or an incomplete create is refused whenever it comes. An update that is older
+        than the state is refused if its key has never been created; the state cannot tell more.
         """
-        known = state.selectExpr(self.key, "seen_seq", f"{_IS_LIVE} AS was_live")
+        known = state.selectExpr(self.key, "seen_seq", "created_seq", f"{_IS_LIVE} AS was_live")
         kinds = changes.selectExpr(self.key, self.sequence, "op", f"{self._creates} AS creates")
-        unseen = lookup(kinds.distinct(), known, [self.key])
-        unseen = unseen.where(f"seen_seq IS NULL OR {self.sequence} > seen_seq")
-        leaves_live = F.expr("CASE WHEN creates THEN true WHEN op = 'delete' THEN false END")
+        judged = lookup(kinds.distinct(), known, [self.key])
+        judged = judged.selectExpr("*", f"coalesce({self.sequence} <= seen_seq, false) AS is_late")
+        leaves_live = F.expr("if(NOT is_late AND (creates OR op = 'delete'), creates, NULL)")
+        exists = "if(is_late, created_seq IS NOT NULL, coalesce(is_live, was_live, false))"
         reason = f"""
             CASE WHEN op NOT IN ('create', 'update', 'delete') THEN 'unknown_op'
                  WHEN op = 'create' AND NOT creates THEN 'missing_{self.required}'
-                 WHEN op = 'update' AND NOT coalesce(is_live, was_live, false) THEN 'not_found'
+                 WHEN op = 'update' AND NOT {exists} THEN 'not_found'
             END"""
         return (
-            with_preceding(unseen, [self.key], [self.sequence], latest={"is_live": leaves_live})
+            with_preceding(judged, [self.key], [self.sequence], latest={"is_live": leaves_live})
             .selectExpr(self.sequence, self.key, "op", f"{reason} AS reason")
             .where("reason IS NOT NULL")
         )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.changes import ChangeLog
+from martkit.sources.keyed import KeyedTable
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 
@@ -19,13 +20,13 @@ TASK_LOG = ChangeLog(
 )
 
 
-def tasks_table(warehouse: Warehouse) -> Table:
+def tasks_table(warehouse: Warehouse) -> KeyedTable:
     """The state of ``TASK_LOG`` for every task ever heard of, including deleted ones."""
     columns = """
         task_id bigint, title string, description string, done boolean, created_seq bigint,
         written_seq bigint, deleted_seq bigint, seen_seq bigint, title_seq bigint,
-        description_seq bigint, done_seq bigint, shard int"""
-    return warehouse.table("tasks", columns, "shard")
+        description_seq bigint, done_seq bigint"""
+    return warehouse.keyed_table("tasks", columns, "task_id")
 
 
 def rejects_table(warehouse: Warehouse) -> Table:
@@ -40,12 +41,7 @@ def live_tasks(warehouse: Warehouse) -> DataFrame:
 
 def merge_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Fold changes into the stored tasks. They may come in any order, and more than once."""
-    table = tasks_table(warehouse)
-    shard = warehouse.shard_of("task_id")
-    table.merge(
-        table.partitions_of(changes.withColumn("shard", shard)),
-        lambda stored: TASK_LOG.fold(changes, stored).withColumn("shard", shard),
-    )
+    tasks_table(warehouse).upsert(changes, lambda stored: TASK_LOG.fold(changes, stored))
 
 
 def load_tasks(warehouse: Warehouse, after: int | None = None, through: int | None = None) -> None:
@@ -60,8 +56,8 @@ def load_tasks(warehouse: Warehouse, after: int | None = None, through: int | No
     if through is not None:
         changes = changes.where(F.col("change_id") <= through)
     tasks, rejects = tasks_table(warehouse), rejects_table(warehouse)
-    tasks.recover()
-    refused = TASK_LOG.rejects(changes, tasks.read())
+    tasks.versions.recover()
+    refused = TASK_LOG.rejects(changes, tasks.read(changes))
     rejects.append(refused.join(rejects.read(), "change_id", "left_anti"))
     merge_changes(warehouse, changes)
 

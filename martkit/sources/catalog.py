@@ -1,5 +1,6 @@
 """Tables that the session catalog knows by name, which SQL users and bucketed joins need."""
 
+import secrets
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,10 @@ from pyspark.sql import functions as F
 
 from martkit.sizing import gather_by
 from martkit.sources.folders import Location
+from martkit.sources.scratch import materialize, release
+
+# Hadoop keeps a write's unfinished files under this number, and commits all that it finds there.
+_ATTEMPT_SETTING = "mapreduce.job.application.attempt.id"
 
 
 @dataclass(frozen=True)
@@ -73,11 +78,18 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole content of the table."""
-        self._insert(f"OVERWRITE {self.name}", rows)
+        self._overwrite(self.name, rows)
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make the rows, which do not hold the partition column, the content of one partition."""
-        self._insert(f"OVERWRITE {self.name} PARTITION ({self.partition_by} = :value)", rows, value)
+        self._overwrite(f"{self.name} PARTITION ({self.partition_by} = :value)", rows, value)
+
+    def _overwrite(self, target: str, rows: DataFrame, value: object = None) -> None:
+        """Spark clears the target first, so rows that could yet fail are computed before that."""
+        staged = materialize(rows) if self.location.names() else None
+        self._insert(f"OVERWRITE {target}", rows if staged is None else staged, value)
+        if staged is not None:
+            release(staged)
 
     def _insert(self, target: str, rows: DataFrame, value: object = None) -> None:
         if self.buckets:
@@ -86,5 +98,7 @@ class CatalogTable:
             partition = [self.partition_by] if self.partition_by in rows.columns else []
             rows = rows.withColumn("_file", F.hash(bucket, *partition))
             rows = gather_by(rows, "_file").drop("_file")
+        # A number of its own keeps this write from committing what a stopped one left behind.
+        self.spark.conf.set(_ATTEMPT_SETTING, str(secrets.randbits(30) + 1))
         arguments = None if value is None else {"value": value}
         self.spark.sql(f"INSERT {target} BY NAME SELECT * FROM {{rows}}", arguments, rows=rows)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+from martkit.session import MAX_CONCURRENT_ACTIONS
+
 
 @dataclass(frozen=True)
 class Location:
@@ -54,6 +57,28 @@ class Location:
         if not system.rename(path, target._resolve()[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def move_contents_to(self, target: Location) -> None:
+        """Move this folder's files into another, keeping what that already holds.
+
+        Markers, whose names start with an underscore, go after the data that they vouch for.
+        """
+        if not target.exists():
+            system, path = target._resolve()
+            system.mkdirs(path.getParent())
+            self.move_to(target)
+            return
+        names, taken = self.names(), set(target.names())
+
+        def move(name: str) -> None:
+            if name not in taken:
+                (self / name).move_to(target / name)
+            elif "=" in name:
+                (self / name).move_contents_to(target / name)
+
+        with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+            for are_markers in (False, True):
+                list(pool.map(move, [n for n in names if n.startswith("_") == are_markers]))
+
     def _resolve(self) -> tuple[JavaObject, JavaObject]:
         context = self.spark.sparkContext
         path = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(self.path)

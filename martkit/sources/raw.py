@@ -1,6 +1,7 @@
 """The raw tables that the jobs start from."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ RAW_COLUMNS = {
     "app_events": """
         user_id string, event_name string, event_value string, metadata string,
         event_ts timestamp_ntz""",
+    "experiment_exposures": """
+        exposure_id bigint, user_id string, experiment string, variant string,
+        exposed_at timestamp_ntz""",
     "task_changes": """
         change_id bigint, task_id bigint, op string, title string, description string,
         done boolean, changed_at timestamp_ntz""",
@@ -45,14 +49,19 @@ RAW_COLUMNS = {
 
 @dataclass(frozen=True)
 class RawTables:
-    """A folder that holds each raw table as ``<name>.parquet``, a file or a folder of files."""
+    """A folder that holds each raw table as ``<name>.parquet``, a file or a folder of files.
+
+    ``conditions`` restricts tables to the rows that meet a SQL condition, such as one delivery.
+    """
 
     spark: SparkSession
     folder: str
+    conditions: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, name: str) -> DataFrame:
         """A known table is read with its declared schema, and any other with its own."""
         reader = self.spark.read
         if name in RAW_COLUMNS:
             reader = reader.schema(RAW_COLUMNS[name])
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        rows = reader.parquet(f"{self.folder}/{name}.parquet")
+        return rows.where(self.conditions[name]) if name in self.conditions else rows

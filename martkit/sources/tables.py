@@ -1,24 +1,34 @@
-"""Parquet tables with a declared schema, written so that every load can be run again."""
+"""Parquet tables with a declared schema, written so that every load can be run again.
+
+No two attempts at a write share a work folder, and no stored row is touched before all new ones
+are written. A load that fails or is stopped while writing therefore changes nothing.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.session import MAX_CONCURRENT_ACTIONS
+from martkit.session import MAX_CONCURRENT_ACTIONS, run_together
 from martkit.sizing import gather_by, is_small
 from martkit.sources.constraints import Constraints
 from martkit.sources.folders import Location, OwnFolder
 
 _STAGING = "_staging"
-_READY = "_READY"
-_PUBLISHED = "_PUBLISHED"
 _COMPLETE = "_COMPLETE"
 
+# A stage that is being published has one marker, which is renamed as the work goes on.
+_REPLACE_TABLE = "_REPLACE_TABLE"
+_REPLACE_PARTITIONS = "_REPLACE_PARTITIONS"
+_MOVE = "_MOVE"
+_PUBLISHED = "_PUBLISHED"
+
 # Up to this many partitions, a file per task and partition is cheaper than a shuffle.
 _FEW_PARTITIONS = 4
 
@@ -28,7 +38,7 @@ class MissingSnapshotError(LookupError):
 
 
 class UnfinishedMergeError(RuntimeError):
-    """A write was refused because finishing an interrupted merge would later undo it."""
+    """A table was stopped halfway through taking in staged rows, and must be recovered first."""
 
 
 @dataclass(frozen=True)
@@ -54,10 +64,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows. A table that was never written is empty."""
+        self._require_no_open_merge()
         return self._read([self.location] if self.location.exists() else [])
 
     def read_partitions(self, values: Iterable) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
+        self._require_no_open_merge()
         folders = self._existing_partitions(values)
         return self._read(folders, basePath=self.location.path) if folders else self._read([])
 
@@ -65,18 +77,39 @@ class Table:
         """The partitions that the rows belong to."""
         return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows to those already stored."""
-        self._require_no_open_merge()
-        self._writer(self._gathered(self._bind(rows))).parquet(self.location.path, mode="append")
+    def stored_partitions(self) -> list[str]:
+        """The values of the partitions that have a folder, as text."""
+        return _partition_values(self.location)
+
+    def append(self, rows: DataFrame, values: Sequence = ()) -> None:
+        """Add the rows to those already stored. ``values`` may name their partitions if few.
+
+        A stop can leave some of their files added and others not, but adds none later.
+        """
+        self.recover()
+        stage = self._write_stage(self._gathered(self._bind(rows), values), None)
+        stage.files.move_contents_to(self.location)
+        stage.discard()
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace the whole table. An unpartitioned one keeps the rows' own layout and order.
 
         Turn ``gather`` off to save a shuffle if each task has a file's worth of every partition.
         """
+        self.stage(rows, gather).publish()
+
+    def stage(self, rows: DataFrame, gather: bool = True) -> Stage:
+        """Write what ``replace`` would, but out of sight until it is published."""
+        self.recover()
         rows = self._bind(rows)
-        self._overwrite(self._gathered(rows) if gather else rows, "static")
+        return self._write_stage(self._gathered(rows) if gather else rows, _REPLACE_TABLE)
+
+    def stage_partitions(self, rows: DataFrame, values: Sequence) -> Stage:
+        """Write what ``replace_partitions`` would, but out of sight until it is published."""
+        self.recover()
+        stage = self._write_stage(self._gathered(self._bind(rows), values), _REPLACE_PARTITIONS)
+        self._declare_partitions(stage.files, values)
+        return stage
 
     def replace_partitions(self, rows: DataFrame, values: Sequence = ()) -> None:
         """Replace the partitions that the rows fall in, and empty the rest of ``values``.
@@ -90,7 +123,7 @@ class Table:
         # File names are unique to a write, so a partition that kept its names was sent no rows.
         for folder, names in before:
             if folder.names() == names:
-                self._read([]).drop(self.partition_by).write.parquet(folder.path, mode="overwrite")
+                self._empty_partition(folder)
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make the rows the content of one partition. They need not hold its column."""
@@ -104,44 +137,62 @@ class Table:
     ) -> None:
         """Rewrite some partitions as ``change(their rows)``, which may update and insert rows.
 
-        The partitions are their own input, so a stop while they are swapped would lose them. The
-        result is therefore staged first, shown to ``audit``, and only then copied over them; the
-        next merge finishes a copy that was cut short. Readers are not isolated from the swap.
+        The result is written once, to a stage, and shown to ``audit`` before it is published.
         """
         self.recover()
         if not values:
             return
-        stage = OwnFolder(self.location / _STAGING, "merge")
+        stage = self.stage_partitions(change(self.read_partitions(values)), values)
+        stage.publish(audit)
+
+    def recover(self) -> None:
+        """Finish publishing a stage if that was cut short."""
+        for folder, marker in self._open_stages():
+            self._publish(folder, marker)
+
+    @property
+    def _staging(self) -> Location:
+        parent, _, name = self.location.path.rstrip("/").rpartition("/")
+        return Location(self.spark, parent) / _STAGING / name
+
+    def _write_stage(self, rows: DataFrame, scope: str | None) -> Stage:
+        stage = Stage(self, OwnFolder(self._staging, "stage"), scope)
         try:
-            self._bind(change(self.read_partitions(values))).write.parquet(stage.path)
-            staged = self._read([stage])
-            if audit:
-                audit(staged)
+            self._writer(rows).parquet(stage.files.path)
         except Exception:
-            stage.remove()
+            stage.discard()
             raise
-        (stage / _READY).touch()
-        self._publish(staged, values)
-        stage.remove(_READY)
-        stage.remove()
+        return stage
 
-    def recover(self) -> None:
-        """Finish a merge that stopped after its result was staged."""
-        for stage in self._unpublished_stages():
-            staged = self._read([stage])
-            self._publish(staged, self.partitions_of(staged))
-            (stage / _PUBLISHED).touch()
+    def _declare_partitions(self, folder: Location, values: Iterable) -> None:
+        for value in values:
+            (folder / f"{self.partition_by}={value}").make_folder()
 
-    def _unpublished_stages(self) -> list[Location]:
-        stages = [self.location / _STAGING / name for name in (self.location / _STAGING).names()]
-        return [s for s in stages if (s / _READY).exists() and not (s / _PUBLISHED).exists()]
+    def _open_stages(self) -> list[tuple[Location, str]]:
+        folders = [self._staging / name for name in self._staging.names()]
+        markers = (_REPLACE_TABLE, _REPLACE_PARTITIONS, _MOVE)
+        return [(each, marker) for each in folders for marker in markers if (each / marker).exists()]
 
     def _require_no_open_merge(self) -> None:
-        if self._unpublished_stages():
-            raise UnfinishedMergeError(f"recover {self.location.path} before writing to it")
-
-    def _publish(self, staged: DataFrame, values: Sequence) -> None:
-        self._overwrite(self._gathered(staged, values), "dynamic")
+        if self._open_stages():
+            raise UnfinishedMergeError(f"recover {self.location.path} before using it")
+
+    def _publish(self, stage: Location, marker: str) -> None:
+        """Overwrite what is replaced and move the staged files in. Each step can be repeated."""
+        files = stage / Stage.FILES
+        if marker == _REPLACE_TABLE:
+            self._overwrite(self._read([]), "static")
+        elif marker == _REPLACE_PARTITIONS:
+            replaced = self._existing_partitions(_partition_values(files))
+            run_together(self.spark, *(partial(self._empty_partition, each) for each in replaced))
+        if marker != _MOVE:
+            (stage / marker).move_to(stage / _MOVE)
+        if files.exists():
+            files.move_contents_to(self.location)
+        (stage / _MOVE).move_to(stage / _PUBLISHED)
+
+    def _empty_partition(self, folder: Location) -> None:
+        self._read([]).drop(self.partition_by).write.parquet(folder.path, mode="overwrite")
 
     def _read(self, folders: Sequence[Location], **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.columns).options(**options)
@@ -173,13 +224,69 @@ class Table:
         return [folder for folder in map(self._partition, values) if folder.exists()]
 
 
+@dataclass(frozen=True)
+class Stage:
+    """New content for a table, fully written beside it and not yet readable through it."""
+
+    FILES = "files"
+
+    table: Table
+    folder: OwnFolder
+    scope: str | None
+
+    @property
+    def files(self) -> Location:
+        return self.folder / self.FILES
+
+    def read(self) -> DataFrame:
+        return self.table._read([self.files])
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+    def publish[T](self, audit: Callable[[DataFrame], T] | None = None) -> T | None:
+        """Make the rows the table's unless ``audit`` raises on seeing them, and return its answer.
+
+        If this is cut short, the table refuses readers until its next load or ``recover``.
+        """
+        try:
+            answer = audit(self.read()) if audit else None
+        except Exception:
+            self.discard()
+            raise
+        if self.table.location.exists():
+            (self.folder / self.scope).touch()
+            self.table._publish(self.folder, self.scope)
+        else:
+            self.files.move_contents_to(self.table.location)
+        self.discard()
+        return answer
+
+
+def publish_together(spark: SparkSession, *stagers: Callable[[], Stage]) -> None:
+    """Stage several loads side by side, and publish them only if all of them succeeded."""
+    stages = []
+
+    def prepare(stager: Callable[[], Stage]) -> None:
+        stages.append(stager())
+
+    try:
+        run_together(spark, *(partial(prepare, stager) for stager in stagers))
+    except Exception:
+        for stage in stages:
+            stage.discard()
+        raise
+    for stage in stages:
+        stage.publish()
+
+
 class SnapshotTable(Table):
     """A table with one full snapshot per period, each marked once it is completely written."""
 
     def write_snapshot(self, rows: DataFrame, period: object) -> None:
         """Store one period's snapshot, leaving all others alone."""
         self.replace_partition(rows, period)
-        self._mark_complete([period])
+        self._declare_partitions(self.location, [period])
 
     def rebuild(self, rows: DataFrame, last: object) -> None:
         """Replace the table with the snapshots of all periods through ``last``.
@@ -187,8 +294,9 @@ class SnapshotTable(Table):
         Each task of a large backfill has enough of every period for a file, so the rows, which
         have just been multiplied by the number of periods, are written without another shuffle.
         """
-        self.replace(rows, gather=is_small(rows))
-        self._mark_complete({*self._stored_periods(), str(last)})
+        stage = self.stage(rows, gather=is_small(rows))
+        self._declare_partitions(stage.files, {*_partition_values(stage.files), str(last)})
+        stage.publish()
 
     def has_snapshot(self, period: object) -> bool:
         return (self._partition(period) / _COMPLETE).exists()
@@ -201,21 +309,17 @@ class SnapshotTable(Table):
 
     def periods(self) -> list[str]:
         """The periods that have a finished snapshot, as text."""
-        return [period for period in self._stored_periods() if self.has_snapshot(period)]
+        return [period for period in self.stored_partitions() if self.has_snapshot(period)]
 
     def read(self) -> DataFrame:
         """The rows of all finished snapshots."""
         return self.read_partitions(self.periods())
 
-    def _publish(self, staged: DataFrame, values: Sequence) -> None:
-        super()._publish(staged, values)
-        self._mark_complete(values)
-
-    def _stored_periods(self) -> list[str]:
-        prefix = f"{self.partition_by}="
-        return [name[len(prefix) :] for name in self.location.names() if name.startswith(prefix)]
-
-    def _mark_complete(self, periods: Iterable) -> None:
-        markers = [self._partition(period) / _COMPLETE for period in periods]
+    def _declare_partitions(self, folder: Location, values: Iterable) -> None:
+        markers = [folder / f"{self.partition_by}={value}" / _COMPLETE for value in values]
         with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
             list(pool.map(Location.touch, markers))
+
+
+def _partition_values(folder: Location) -> list[str]:
+    return [name.partition("=")[2] for name in folder.names() if "=" in name]

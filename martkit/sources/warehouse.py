@@ -2,69 +2,50 @@
 
 from __future__ import annotations
 
+import atexit
 import hashlib
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from functools import cache, partial
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from martkit.session import run_together
 from martkit.sources.catalog import Buckets, CatalogTable
 from martkit.sources.constraints import Constraints
 from martkit.sources.csv import write_csv
 from martkit.sources.folders import Location, OwnFolder
+from martkit.sources.keyed import VERSION, KeyedTable
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import scratch_folder
 from martkit.sources.tables import SnapshotTable, Table
 
-DEFAULT_SHARDS = 4
-
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The raw tables, and a root folder with one folder for each modelled table.
-
-    Tables that are upserted by key are split into ``shards`` partitions, of which a merge rewrites
-    only those it touches.
-    """
+    """The raw tables, and a root folder with one folder for each modelled table."""
 
     raw: RawTables
     root: Location
-    shards: int = DEFAULT_SHARDS
+    is_scratch: bool = False
 
     @classmethod
-    def at(
-        cls, spark: SparkSession, data_dir: str, root: str, shards: int = DEFAULT_SHARDS
-    ) -> Warehouse:
+    def at(cls, spark: SparkSession, data_dir: str, root: str) -> Warehouse:
         """A lasting warehouse, which each load continues from where the last one left it."""
-        return cls(RawTables(spark, data_dir), Location(spark, root).qualified(), shards)
+        return cls(RawTables(spark, data_dir), Location(spark, root).qualified())
 
     @classmethod
     def scratch(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """A new, empty warehouse in the session's scratch space."""
-        return cls.at(spark, data_dir, scratch_folder(spark, "warehouse").path)
+        return cls(RawTables(spark, data_dir), scratch_folder(spark, "warehouse").qualified(), True)
 
     @property
     def spark(self) -> SparkSession:
         return self.raw.spark
 
-    @property
-    def database(self) -> str:
-        """The catalog database of this warehouse. It is named after the root, so none collide."""
-        return "martkit_" + hashlib.sha256(self.root.path.encode()).hexdigest()[:12]
-
-    def shard_of(self, key: str) -> Column:
-        """The shard that a row belongs to by its column ``key``.
-
-        The first use records the number of shards, since with another a merge would miss its rows.
-        """
-        recorded = (self.root / "_shards").names()
-        if not recorded:
-            (self.root / "_shards" / str(self.shards)).touch()
-        elif recorded != [str(self.shards)]:
-            raise ValueError(f"{self.root.path} has {recorded[0]} shards, not {self.shards}")
-        return F.expr(f"CAST(pmod(xxhash64({key}), {self.shards}) AS int)")
+    def seeing(self, raw_table: str, condition: str) -> Warehouse:
+        """The same warehouse, whose loads see only the raw rows that meet a SQL condition."""
+        conditions = {**self.raw.conditions, raw_table: condition}
+        return replace(self, raw=replace(self.raw, conditions=conditions))
 
     def export_csv(self, *names: str) -> str:
         """Write raw tables as CSV files, each under its name in a new folder, and return that."""
@@ -87,6 +68,9 @@ class Warehouse:
     ) -> SnapshotTable:
         return SnapshotTable(self.root / name, columns, period, constraints)
 
+    def keyed_table(self, name: str, columns: str, key: str) -> KeyedTable:
+        return KeyedTable(self.table(name, f"{columns}, {VERSION} int", VERSION), key)
+
     def catalog_table(
         self,
         name: str,
@@ -94,10 +78,28 @@ class Warehouse:
         partition_by: str | None = None,
         buckets: Buckets | None = None,
     ) -> CatalogTable:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :root",
-            {"root": self.root.path},
-        )
+        """Each lasting warehouse has a database, named after its root so that none collide.
+
+        An application's scratch warehouses share one, which is dropped when it ends.
+        """
         # Files read with the wrong number of buckets would join wrongly, so each has its folder.
         folder = self.root / (f"{name}_{buckets.count}" if buckets else name)
-        return CatalogTable(f"{self.database}.{name}", folder, columns, partition_by, buckets)
+        home = self.root.path.rpartition("/")[0] if self.is_scratch else self.root.path
+        database = f"martkit_{_short_hash(home)}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :home", {"home": home})
+        if self.is_scratch:
+            name = f"{name}_{_short_hash(self.root.path)}"
+            _drop_at_exit(self.spark, database)
+        return CatalogTable(f"{database}.{name}", folder, columns, partition_by, buckets)
+
+
+def _short_hash(path: str) -> str:
+    return hashlib.sha256(path.encode()).hexdigest()[:12]
+
+
+@cache
+def _drop_at_exit(spark: SparkSession, database: str) -> None:
+    @atexit.register
+    def drop() -> None:
+        if spark.sparkContext._jsc is not None:
+            spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -1,7 +1,7 @@
 """Streams of arriving files, and replaying a stored table as one."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,6 +15,8 @@ from martkit.sources.warehouse import Warehouse
 
 Sink = Callable[[Warehouse, DataFrame], DataStreamWriter]
 
+DELIVERIES = 2
+
 
 @dataclass(frozen=True)
 class FileStream:
@@ -54,6 +56,11 @@ class FileStream:
         The job takes the first two thirds in two batches and stops, then resumes from its
         checkpoint for the rest.
         """
+        for _ in self.deliveries(warehouse):
+            pass
+
+    def deliveries(self, warehouse: Warehouse) -> Iterator[None]:
+        """``replay``, handing control back after each of its ``DELIVERIES``."""
         rows = warehouse.raw.read(self.source)
         folder = OwnFolder(warehouse.root, "replay")
         waiting, landing = folder / "waiting", folder / "landing"
@@ -68,6 +75,7 @@ class FileStream:
             for name in delivery:
                 (waiting / name).move_to(landing / name)
             self.drain(warehouse, landing.path, files_per_batch=math.ceil(early / 2))
+            yield
 
 
 def each_batch(apply: Callable[[Warehouse, DataFrame], None]) -> Sink:

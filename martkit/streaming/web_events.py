@@ -9,6 +9,7 @@ from martkit.operators.growth import growth_snapshot
 from martkit.operators.joins import unseen
 from martkit.plans.growth import ACTIVE_DATES
 from martkit.plans.weblog import REPORT_DAY, dated, identified
+from martkit.sources.keyed import KeyedTable
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming.files import FileStream, each_batch, each_numbered_batch
@@ -38,9 +39,9 @@ def host_activity_table(warehouse: Warehouse) -> Table:
     return warehouse.table("host_daily_activity", columns, "month_start")
 
 
-def user_dates_table(warehouse: Warehouse) -> Table:
-    columns = "user_id string, dates_active array<date>, shard int"
-    return warehouse.table("user_active_dates", columns, "shard")
+def user_dates_table(warehouse: Warehouse) -> KeyedTable:
+    columns = "user_id string, dates_active array<date>"
+    return warehouse.keyed_table("user_active_dates", columns, "user_id")
 
 
 def add_unseen_hits(warehouse: Warehouse, events: DataFrame) -> None:
@@ -71,12 +72,9 @@ def update_host_activity(warehouse: Warehouse, events: DataFrame, batch_id: int)
 
 def update_user_dates(warehouse: Warehouse, events: DataFrame) -> None:
     """Merge a batch's active dates into its users' lists, and insert the users who are new."""
-    table = user_dates_table(warehouse)
-    shard = warehouse.shard_of("user_id")
     hits = dated(identified(events))
-    table.merge(
-        table.partitions_of(identified(events).withColumn("shard", shard)),
-        lambda stored: ACTIVE_DATES.extend(stored, hits, "event_date").withColumn("shard", shard),
+    user_dates_table(warehouse).upsert(
+        hits, lambda stored: ACTIVE_DATES.extend(stored, hits, "event_date")
     )
 
 

@@ -48,3 +48,11 @@ def test_stopped_and_repeated_runs_reject_each_change_once(
 
     assert_matches_sql(tasks.live_tasks(warehouse), tasks_sql.TASKS_APPLY_CHANGES, awkward_dir)
     assert_matches_sql(tasks.rejects_table(warehouse).read(), tasks_sql.TASK_REJECTS, awkward_dir)
+
+
+def test_a_faulty_change_is_rejected_even_if_it_comes_late(warehouse_of):
+    create = {"change_id": 5, "task_id": 1, "op": "create", "title": "t"}
+    tasks.load_tasks(warehouse_of(task_changes=[create]))
+    warehouse = warehouse_of(task_changes=[create, {"change_id": 2, "task_id": 1, "op": "rename"}])
+    tasks.load_tasks(warehouse)
+    assert rows_of(tasks.rejects_table(warehouse).read()) == [(2, 1, "rename", "unknown_op")]

@@ -2,6 +2,7 @@
 
 import shutil
 from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -11,8 +12,10 @@ from pyspark.errors import PySparkException
 from martkit.operators.joins import upsert
 from martkit.sources.constraints import Constraints
 from martkit.sources.csv import read_csv_text, read_csv_typed, write_csv
-from martkit.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from martkit.sources.folders import Location
+from martkit.sources.scratch import CHECKPOINT_SETTING, materialize, release, scratch_folder
 from martkit.sources.tables import Table, UnfinishedMergeError
+from martkit.sources.warehouse import Warehouse
 from tests.awkward import TEXTS
 from tests.compare import rows_of
 from tests.tables import frame
@@ -59,7 +62,7 @@ def test_rows_that_lack_a_column_are_refused(warehouse_of, rows):
 
 
 def test_a_merge_that_stops_while_swapping_loses_nothing(table, rows, tmp_path, monkeypatch):
-    def lose_partition_and_stop(self, staged, values):
+    def lose_partition_and_stop(self, stage, marker):
         shutil.rmtree(tmp_path / "warehouse" / "things" / "part=1")
         raise ConnectionError
 
@@ -71,6 +74,8 @@ def test_a_merge_that_stops_while_swapping_loses_nothing(table, rows, tmp_path,
         add((5, "a", 1))
     with pytest.raises(UnfinishedMergeError):
         table.replace_partition(rows((6, "a", 1)), 1)
+    with pytest.raises(UnfinishedMergeError):
+        table.read()
     add((5, "b", 1))
     table.recover()
 
@@ -83,11 +88,80 @@ def test_upsert_sets_only_the_named_columns_even_to_null(rows):
     assert rows_of(merged) == [(1, "a", 1), (2, None, 1), (3, "b", 9)]
 
 
-def test_a_warehouse_keeps_its_number_of_shards(warehouse_of):
-    warehouse = warehouse_of()
-    warehouse.shard_of("id")
-    with pytest.raises(ValueError, match="not 99"):
-        replace(warehouse, shards=99).shard_of("id")
+def test_a_refused_full_load_leaves_the_table_as_it_was(table, rows, warehouse_of):
+    snapshots = warehouse_of().snapshots("snapshots", COLUMNS, "part", table.constraints)
+    snapshots.rebuild(rows((1, "a", 1)), 1)
+    refused = rows((3, "a", 1), (4, "c", 2)).repartition(2)
+    with pytest.raises(PySparkException, match="the value c"):
+        table.replace(refused)
+    with pytest.raises(PySparkException, match="the value c"):
+        snapshots.rebuild(refused, 2)
+    assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 2)]
+    assert rows_of(snapshots.read()) == [(1, "a", 1)]
+
+
+def test_a_failed_catalog_load_leaves_the_table_as_it_was(warehouse_of, rows):
+    table = warehouse_of().catalog_table("things", COLUMNS, "part")
+    table.recreate(rows((1, "a", 1)))
+    failing = rows((2, "a", 1)).repartition(2).selectExpr("id", "string(raise_error('no')) AS label")
+    with pytest.raises(PySparkException):
+        table.replace_partition(failing, 1)
+    assert rows_of(table.read()) == [(1, "a", 1)]
+
+
+def test_finished_tasks_of_a_stopped_write_are_never_published(table, rows, warehouse_of):
+    def leave_committed_task(folder: str) -> None:
+        task = f"{folder}/_temporary/0/task_202301010000000000000000000000_0001_m_000000"
+        rows((9, "a", 1)).write.partitionBy("part").parquet(task)
+
+    leave_committed_task(table.location.path)
+    table.stage_partitions(rows((8, "a", 1)), [1])
+    table.append(rows((3, "a", 1)))
+    assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 2), (3, "a", 1)]
+
+    named = warehouse_of().catalog_table("named", COLUMNS, "part")
+    named.create()
+    leave_committed_task(named.location.path)
+    named.replace_partition(rows((3, "a", 1)).drop("part"), 1)
+    assert rows_of(named.read()) == [(3, "a", 1)]
+
+
+def test_an_upsert_writes_only_its_changes_and_compaction_survives_a_stop(
+    warehouse_of, rows, monkeypatch
+):
+    def put(*values) -> None:
+        table.upsert(rows(*values), lambda stored: upsert(stored, rows(*values), ["id"]))
+
+    def stop(source, target):
+        raise ConnectionError
+
+    table = replace(warehouse_of().keyed_table("things", COLUMNS, "id"), max_versions=2)
+    put((1, "a", 1), (2, "a", 1), (3, None, 1))
+    first_files = set(table.read().inputFiles())
+    put((1, "a", 1), (3, None, 1))
+    assert set(table.read().inputFiles()) == first_files
+    put((1, "a", 1), (2, "b", 1))
+    assert set(table.read().inputFiles()) > first_files and table.versions.read().count() == 4
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Location, "move_contents_to", stop)
+        table.compact()
+    put((4, "a", 1))
+    put((1, "b", 1))
+    assert table.versions.stored_partitions() == ["0"]
+    assert rows_of(table.read()) == [(1, "b", 1), (2, "b", 1), (3, None, 1), (4, "a", 1)]
+
+
+def test_scratch_warehouses_share_one_database_but_no_table(spark, empty_dir):
+    names = [Warehouse.scratch(spark, empty_dir).catalog_table("t", COLUMNS).name for _ in "ab"]
+    assert names[0] != names[1] and len({name.partition(".")[0] for name in names}) == 1
+
+
+def test_only_materialized_rows_can_be_released(spark, table):
+    stored, scratch = table.read(), materialize(spark.range(3))
+    files = [Path(urlparse(frame.inputFiles()[0]).path) for frame in (stored, scratch)]
+    release(stored, scratch)
+    assert [file.exists() for file in files] == [True, False]
 
 
 def test_catalog_table_keeps_defaults_and_partitions_across_declarations(warehouse_of, rows):
