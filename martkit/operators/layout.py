@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 from martkit.operators.engagement import SKETCH_PRECISION
 from martkit.operators.joins import lookup
 from martkit.session import run_together
-from martkit.sources.scratch import scratch_folder
+from martkit.sources.tables import Table
+
+# Each trial is a copy of the table.
+_TRIALS_AT_ONCE = 2
 
 
 def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -57,32 +61,37 @@ def sort_files(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def search_sort_order(
-    rows: DataFrame, columns: Sequence[str], depth: int
+    rows: DataFrame, columns: Sequence[str], depth: int, table: Table
 ) -> dict[tuple[str, ...], int]:
-    """Grow a sort order a column at a time, and return the Parquet bytes of each order tried.
+    """Fill the table in the best sort order found, and return the bytes of each order tried.
 
     Each step tries every unused column after the best order so far. The search ends at ``depth``
-    columns, or when none makes the files smaller. The empty order is the rows as they are.
+    columns, or when none makes the files smaller. The empty order is the rows as they are, and its
+    files are the input of all other trials. The winner's files become the table.
     """
-    spark = rows.sparkSession
-
-    def measure(order: tuple[str, ...]) -> int:
-        trial = scratch_folder(spark, "trial")
-        try:
-            sort_files(rows, order).write.parquet(trial.path)
-            return trial.size()
-        finally:
-            trial.remove()
-
-    best, sizes = (), {(): measure(())}
-    for _ in range(depth):
-        orders = [(*best, name) for name in columns if name not in best]
-        trials = [partial(measure, order) for order in orders]
-        sizes.update(zip(orders, run_together(spark, *trials)))
-        smallest = min(sizes, key=sizes.get)
-        if smallest == best:
-            break
-        best = smallest
+    unsorted = table.stage(rows)
+    stages, sizes = {(): unsorted}, {(): unsorted.files.size()}
+
+    def try_order(order: tuple[str, ...]) -> int:
+        stages[order] = table.stage(sort_files(unsorted.read(), order))
+        return stages[order].files.size()
+
+    try:
+        best = ()
+        for length in range(1, depth + 1):
+            orders = [(*best, name) for name in columns if name not in best]
+            for some in batched(orders, _TRIALS_AT_ONCE):
+                trials = [partial(try_order, order) for order in some]
+                sizes.update(zip(some, run_together(rows.sparkSession, *trials)))
+                best = min(sizes, key=sizes.get)
+                for beaten in stages.keys() - {(), best}:
+                    stages.pop(beaten).discard()
+            if len(best) < length:
+                break
+        stages.pop(best).publish()
+    finally:
+        for stage in stages.values():
+            stage.discard()
     return sizes
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.joins import SkewSafeJoin, lookup, with_group_value
 from martkit.operators.property_graph import cooccurrences
-from martkit.sources.scratch import materialize, materialize_if_large, materialize_measured
+from martkit.sources.scratch import materialize, materialize_if_large, materialize_measured, release
 
 # Groups up to this size are compared member by member when neighbours are counted.
 SMALL_GROUP = 64
@@ -32,12 +32,14 @@ def components(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     edges = stars.selectExpr("member AS high", "low").where("high > low")
     # An iteration only ever lowers or merges edges, so equal sums mean that nothing moved.
     summary = F.expr("count(*) AS edges"), F.expr("sum(CAST(high AS decimal(38)) + low) AS weight")
-    before = None
+    before, spent = None, ()
     while True:
         edges, after = materialize_measured(edges.distinct(), *summary)
+        release(*spent)
         if after == before:
             break
-        before, edges = after, _small_star(_large_star(edges))
+        handed = materialize_if_large(_large_star(edges))
+        before, spent, edges = after, (edges, handed), _small_star(handed)
     members = memberships.select("member").distinct()
     labelled = members.join(edges, F.expr("member = high"), "left")
     return labelled.selectExpr("member", "coalesce(low, member) AS component")
@@ -51,16 +53,18 @@ def distances(memberships: DataFrame, group: Sequence[str], sources: DataFrame)
     """
     by_member = SkewSafeJoin(memberships, ["member"])
     by_group = SkewSafeJoin(memberships, group)
-    levels = []
+    levels, spent = [], ()
     found = sources.select("member")
     while True:
         level, totals = materialize_measured(found, F.expr("count(*) AS members"))
         levels.append(level)
+        release(*spent)
         if not totals["members"]:
             break
         groups = materialize_if_large(by_member.join(level, "left_semi").select(*group))
         neighbours = by_group.join(groups, "left_semi").select("member").distinct()
         found = neighbours.join(reduce(DataFrame.union, levels[-2:]), "member", "left_anti")
+        spent = (groups,)
     numbered = [level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)]
     return reduce(DataFrame.union, numbered)
 
@@ -85,7 +89,7 @@ def page_rank(memberships: DataFrame, group: str, iterations: int, damping: floa
     by_pool = SkewSafeJoin(pools, ["pool", "is_own"])
 
     floor = 1 / totals["members"]
-    scores = linked.selectExpr("member", f"{floor!r}D AS score")
+    scores = saved = linked.selectExpr("member", f"{floor!r}D AS score")
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * totals["isolated"] * floor) / totals["members"]
         paid = by_member.join(scores).groupBy("pool", "is_own")
@@ -94,6 +98,8 @@ def page_rank(memberships: DataFrame, group: str, iterations: int, damping: floa
         scores = by_pool.join(paid).groupBy("member").agg(F.expr(score))
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = materialize(scores)
+            release(saved)
+            saved = scores
     return scores.union(members.where("weight = 0").selectExpr("member", f"{floor!r}D AS score"))
 
 
@@ -133,7 +139,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each vertex's smaller neighbours to its least neighbour."""
-    edges = with_group_value(materialize_if_large(edges), ["high"], "min(low)", "least")
+    edges = with_group_value(edges, ["high"], "min(low)", "least")
     return edges.selectExpr("if(low = least, high, low) AS high", "least AS low")
 
 

@@ -31,6 +31,11 @@ _FAN_OUT = 32
 _BITS_PER_LEVEL = 10
 
 
+def slice_rows(rows: DataFrame) -> int:
+    """The session's setting for the most rows of a group that one task should order."""
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+
+
 def slice_groups(rows: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """Cut groups with more than about ``spark.martkit.sliceRows`` positions into smaller slices.
 
@@ -41,7 +46,7 @@ def slice_groups(rows: DataFrame, keys: Sequence[str], position: str) -> DataFra
     the same on every attempt of a task. Rarer hashes make the upper levels of a skip list over
     them, through which each row finds its slice in one or a few joins. Every row is kept.
     """
-    limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    limit = slice_rows(rows)
     if estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
         return rows
     spacing = max(limit // _CUTS_WHEN_CROWDED, 1)

@@ -3,6 +3,8 @@
 The input is one row per user with their distinct ``dates_active``, oldest first.
 """
 
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -14,8 +16,9 @@ from pyspark.sql import functions as F
 
 from martkit.sources.scratch import materialize_measured
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 7
-TRAINING_WEEKS = 3
 
 # Counts over the dates up to the cutoff. Each enters the model as ln(1 + count).
 FEATURES = {
@@ -44,7 +47,7 @@ class ReturnModel:
         return F.expr(f"1 / (1 + exp(-({' + '.join([f'{self.intercept!r}D', *terms])})))")
 
 
-# For histories too short or too uniform to learn from: even odds that fall with each idle day.
+# For a history without one whole week to learn from: even odds that fall with each idle day.
 RECENCY_MODEL = ReturnModel(0.0, {"days_idle": -1.0})
 
 
@@ -61,12 +64,18 @@ def user_features(lists: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 
 def train_return_model(lists: DataFrame, cutoff: date) -> ReturnModel:
-    """Learn from the last few weeks that end by the cutoff. Later dates have no influence.
+    """Learn from every week that ends by the cutoff. Later dates have no influence.
 
     Users with equal features become one weighted example, so the fit's passes run over a
-    table whose size depends on the calendar and not on the number of users.
+    table whose size depends on the calendar and not on the number of users. If all examples have
+    one outcome, the model is their smoothed rate. Only if there are none is it ``RECENCY_MODEL``.
     """
-    cutoffs = [cutoff - timedelta(HORIZON_DAYS * week) for week in range(1, TRAINING_WEEKS + 1)]
+    first = lists.selectExpr("min(dates_active[0])").first()[0] or cutoff
+    weeks = range(1, (cutoff - first).days // HORIZON_DAYS + 1)
+    if not weeks:
+        log.warning("no week of activity ends by %s, so users are scored by recency alone", cutoff)
+        return RECENCY_MODEL
+    cutoffs = [cutoff - timedelta(HORIZON_DAYS * week) for week in weeks]
     examples, totals = materialize_measured(
         user_features(lists, cutoffs)
         .groupBy(*FEATURES)
@@ -75,7 +84,7 @@ def train_return_model(lists: DataFrame, cutoff: date) -> ReturnModel:
         F.expr("coalesce(sum(users - returned), 0) AS lost"),
     )
     if not totals["returned"] or not totals["lost"]:
-        return RECENCY_MODEL
+        return ReturnModel(math.log((totals["returned"] + 1) / (totals["lost"] + 1)), {})
 
     inputs = examples.selectExpr(
         *(f"log1p({name}) AS {name}" for name in FEATURES), "returned / users AS label", "users"

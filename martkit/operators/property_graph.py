@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from martkit.functions.properties import json_object
 from martkit.operators.joins import lookup
-from martkit.sizing import gather_by, is_small
-from martkit.sources.scratch import materialize_if_large
+from martkit.sizing import gather_by, is_small, shuffle_partitions
+from martkit.sources.scratch import materialize, materialize_if_large
+
+# A larger group is cut into blocks of about this many members.
+_BLOCK_MEMBERS = 256
 
 
 def as_vertices(rows: DataFrame, identifier: str, properties: Iterable[str]) -> DataFrame:
@@ -45,17 +48,36 @@ def with_end(edges: DataFrame, vertices: DataFrame, end: str) -> DataFrame:
 def cooccurrences(members: DataFrame, group: str, identifier: str) -> DataFrame:
     """Every two rows of a group once, prefixed ``subject`` (the larger id) and ``object``.
 
-    This is for edges, where the pairs themselves are the product. The subjects are spread by id or
-    by salt, so a large group's pairs are never made by one task.
+    This is for edges, where the pairs themselves are the product. Their number is the square of a
+    group's size, so a large group is cut into blocks, and each two blocks meet in a task of their
+    own.
     """
     members = materialize_if_large(members)
-    subjects = _prefixed(members, "subject").withColumnRenamed(f"subject_{group}", group)
-    objects = _prefixed(members, "object").withColumnRenamed(f"object_{group}", group)
+    is_ordered = f"subject_{identifier} > object_{identifier}"
     if is_small(members):
-        # The objects will be broadcast, so each subject's pairs can be summed where they are made.
-        subjects = gather_by(subjects, f"subject_{identifier}")
-    pairs = lookup(subjects, objects, [group], "inner")
-    return pairs.where(f"subject_{identifier} > object_{identifier}")
+        # The objects are broadcast, so each subject's pairs can be summed where they are made.
+        subjects = gather_by(_as_end(members, "subject", [group]), f"subject_{identifier}")
+        objects = F.broadcast(_as_end(members, "object", [group]))
+        return subjects.join(objects, group).where(is_ordered)
+
+    sizes = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {_BLOCK_MEMBERS}) AS _blocks"))
+    sized = lookup(members, materialize(sizes.where("_blocks > 1")), [group]).fillna({"_blocks": 1})
+    own, every = f"pmod(xxhash64({identifier}), _blocks)", "explode(sequence(0L, _blocks - 1))"
+    cell = [group, "_row", "_column"]
+    subjects, objects = (
+        _as_end(sized.selectExpr(*members.columns, *place), end, cell).repartition(
+            shuffle_partitions(members), *cell
+        )
+        for end, place in (
+            ("subject", (f"{own} AS _row", f"{every} AS _column")),
+            ("object", (f"{every} AS _row", f"{own} AS _column")),
+        )
+    )
+    return subjects.join(objects, cell).where(is_ordered).drop("_row", "_column")
+
+
+def _as_end(rows: DataFrame, end: str, shared: list[str]) -> DataFrame:
+    return rows.toDF(*(name if name in shared else f"{end}_{name}" for name in rows.columns))
 
 
 def _prefixed(rows: DataFrame, end: str) -> DataFrame:

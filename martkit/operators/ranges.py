@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import lookup
 from martkit.sizing import is_small
 
 _BLOCKS = 65_536
@@ -18,11 +19,15 @@ def range_lookup(
     """
     width = largest // _BLOCKS + 1
     pieces = _disjoint_pieces(ranges, low, high, largest, width)
+    holds = F.expr(f"{number} DIV {width} = _block AND {number} >= _from AND {number} < _until")
     # There is at most one piece for each block and two more for each range.
     if is_small(ranges):
-        pieces = F.broadcast(pieces)
-    holds = f"{number} DIV {width} = _block AND {number} >= _from AND {number} < _until"
-    return facts.join(pieces, F.expr(holds), "left").drop("_block", "_from", "_until")
+        return facts.join(F.broadcast(pieces), holds, "left").drop("_block", "_from", "_until")
+    # Each number is placed once, and rows without one never meet in a task.
+    numbered = facts.where(f"{number} IS NOT NULL")
+    placed = numbered.select(number).distinct().join(pieces, holds).drop("_block", "_from", "_until")
+    found = lookup(numbered, placed, [number])
+    return facts.where(f"{number} IS NULL").unionByName(found, allowMissingColumns=True)
 
 
 def _disjoint_pieces(ranges: DataFrame, low: str, high: str, largest: int, width: int) -> DataFrame:

@@ -7,11 +7,16 @@ day in microseconds. Very long sessions are worked on in slices, and always coun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.operators.ordered import SLICE, slice_groups, slice_keys, with_preceding
-from martkit.sources.scratch import materialize
+from martkit.operators.joins import lookup
+from martkit.operators.ordered import SLICE, slice_groups, slice_keys, slice_rows, with_preceding
+from martkit.sizing import shuffle_partitions
+from martkit.sources.scratch import materialize, materialize_if_large
 
 SESSION = ("user_id", "session_date")
 
+# A task makes about this many arrivals of one session for each row that it would order.
+_ARRIVALS_PER_ROW = 5
+
 
 def page_hops(hits: DataFrame) -> DataFrame:
     """Each step from a distinct hit to the next. Hits at the same time follow their urls' order."""
@@ -52,7 +57,7 @@ def session_pace(hits: DataFrame) -> DataFrame:
 def page_pairs(hits: DataFrame) -> DataFrame:
     """Per session and two urls: how often the one strictly precedes the other, and by how much."""
     return (
-        page_arrivals(hits.selectExpr(*SESSION, "micros", "url").distinct())
+        page_arrivals(materialize_if_large(hits.selectExpr(*SESSION, "micros", "url").distinct()))
         .groupBy(*SESSION, "from_url", "to_url")
         .agg(
             F.expr("sum(earlier_hits) AS num_pairs"),
@@ -62,6 +67,20 @@ def page_pairs(hits: DataFrame) -> DataFrame:
     )
 
 
+def on_common_pages(hits: DataFrame, min_users: int, period: Column | None = None) -> DataFrame:
+    """The hits on urls that have at least ``min_users`` users, in both values of ``period`` if given.
+
+    A journey has no more users than either of its urls, so a report with that floor loses nothing
+    by starting from these hits. It is spared all pairs of the pages that only a crawler sees.
+    """
+    sides = [F.lit(True)] if period is None else [period, ~period]
+    seen = [F.bool_or(side).alias(f"seen_{number}") for number, side in enumerate(sides)]
+    visitors = hits.groupBy("url", "user_id").agg(*seen)
+    users = F.array_min(F.array([F.count_if(name) for name in visitors.columns[2:]]))
+    common = visitors.groupBy("url").agg(users.alias("users")).where(f"users >= {min_users}")
+    return lookup(hits, materialize_if_large(common.select("url")), ["url"], "left_semi")
+
+
 def shortest_journeys(hits: DataFrame, *by: Column) -> DataFrame:
     """Each user's least time, in ``micros``, from one url to another within any of their sessions.
 
@@ -83,6 +102,8 @@ def page_arrivals(hits: DataFrame) -> DataFrame:
     visits = hits.selectExpr(*keys, "url", "micros", "micros AS first", "1L AS hits", "true AS own")
     if SLICE in keys:
         visits = visits.unionByName(_visits_before_slices(hits))
+    visits, keys = _sharded(visits, keys)
+    is_own_source = "pmod(xxhash64(source.url), _shards) = _shard" if "_shard" in keys else "true"
 
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY micros"
     same_url = f"PARTITION BY {', '.join(keys)}, url ORDER BY micros"
@@ -101,7 +122,8 @@ def page_arrivals(hits: DataFrame) -> DataFrame:
     )
     covered = "slice(v, source.start + 1, coalesce(source.stop, size(v)) - source.start)"
     return (
-        sessions.selectExpr(*SESSION, "v", "explode(v) AS source")
+        sessions.selectExpr(*keys, "v", "explode(v) AS source")
+        .where(is_own_source)
         .selectExpr(*SESSION, "source", f"explode({covered}) AS target")
         .where("target.own")
         .selectExpr(
@@ -115,6 +137,25 @@ def page_arrivals(hits: DataFrame) -> DataFrame:
     )
 
 
+def _sharded(visits: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """Copy each group with too many arrivals for one task to shards, which share out its urls.
+
+    A group has up to its visits times its distinct urls. The keys returned tell shards apart.
+    """
+    per_task = _ARRIVALS_PER_ROW * slice_rows(visits)
+    shards = F.expr(f"least(ceil(sum(count) * count(*) / {per_task}), count(*)) AS _shards")
+    heavy = visits.groupBy(*keys, "url").count().groupBy(*keys).agg(shards).where("_shards > 1")
+    if heavy.isEmpty():
+        return visits, keys
+    group = f"xxhash64({', '.join(keys)}) AS _group"
+    heavy = materialize(heavy.groupBy(F.expr(group)).agg(F.expr("max(_shards) AS _shards")))
+    copies = lookup(visits.selectExpr("*", group), heavy, ["_group"]).fillna({"_shards": 1})
+    copies = copies.selectExpr("* EXCEPT (_group)", "explode(sequence(0L, _shards - 1)) AS _shard")
+    keys = [*keys, "_shards", "_shard"]
+    # A stated number keeps Spark from merging partitions that look small before they are paired.
+    return copies.repartition(shuffle_partitions(visits), *keys), keys
+
+
 def _visits_before_slices(hits: DataFrame) -> DataFrame:
     """For each slice of a long session, one visit per url that sums up all earlier slices."""
     session = ", ".join(SESSION)

@@ -225,10 +225,14 @@ def events_device_enrichment(
 
 
 def device_traffic_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The signed-in hits and devices of each system and make, asked in SQL of the named views."""
-    register_views(RawTables(spark, data_dir))
-    return spark.sql("""
-        WITH usage AS (SELECT device_id, count(*) AS hits FROM identified_events GROUP BY device_id)
+    """The signed-in hits and devices of each system and make, asked in SQL.
+
+    The statement is given the views' frames, as another call may take their names meanwhile.
+    """
+    events, devices = register_views(RawTables(spark, data_dir))
+    statement = """
+        WITH usage AS (SELECT device_id, count(*) AS hits FROM {events} GROUP BY device_id)
         SELECT os_type, device_type, count(*) AS devices, sum(hits) AS hits
-        FROM usage JOIN known_devices USING (device_id)
-        GROUP BY os_type, device_type""")
+        FROM usage JOIN {devices} USING (device_id)
+        GROUP BY os_type, device_type"""
+    return spark.sql(statement, events=events, devices=devices)

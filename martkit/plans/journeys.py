@@ -8,12 +8,13 @@ a job says otherwise.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import MICROS_PER_SECOND, micros_of_day
 from martkit.operators.sessions import (
     SESSION,
+    on_common_pages,
     page_hops,
     page_pairs,
     session_pace,
@@ -22,6 +23,7 @@ from martkit.operators.sessions import (
 from martkit.operators.statistics import compare_means, quantile_runs
 from martkit.plans.weblog import from_known_devices, user_hits
 from martkit.sources.raw import RawTables
+from martkit.sources.scratch import materialize
 
 # The rank of an estimated percentile is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
@@ -67,7 +69,7 @@ def session_page_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def journey_stats(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """How fast users get from one page to another at best, for pairs that enough of them visit."""
     return (
-        shortest_journeys(_journey_hits(RawTables(spark, data_dir)))
+        shortest_journeys(_journey_hits(RawTables(spark, data_dir), more_than + 1))
         .groupBy("from_url", "to_url")
         .agg(
             F.expr("count(*) AS num_users"),
@@ -81,7 +83,7 @@ def journey_stats(spark: SparkSession, data_dir: str, more_than: int = 100) -> D
 
 def journey_duration_deciles(spark: SparkSession, data_dir: str, more_than: int = 100) -> DataFrame:
     """The users of each common journey in ten runs from fastest to slowest, which a mean hides."""
-    journeys = shortest_journeys(_journey_hits(RawTables(spark, data_dir)))
+    journeys = shortest_journeys(_journey_hits(RawTables(spark, data_dir), more_than + 1))
     deciles = quantile_runs(journeys, ["from_url", "to_url"], "micros", 10, more_than)
     return deciles.withColumnsRenamed(
         {"run": "decile", "size": "num_users", "least": "min_micros", "greatest": "max_micros"}
@@ -96,8 +98,9 @@ def journey_before_after(
     confidence: float = 0.95,
 ) -> DataFrame:
     """Whether the seconds that users need for each journey differ since a change to the site."""
-    is_after = F.expr(f"session_date >= DATE '{change_day}' AS is_after")
-    journeys = shortest_journeys(_journey_hits(RawTables(spark, data_dir)), is_after)
+    is_after = F.expr(f"session_date >= DATE '{change_day}'")
+    hits = _journey_hits(RawTables(spark, data_dir), min_users, is_after)
+    journeys = shortest_journeys(hits, is_after.alias("is_after"))
     seconds = f"micros / {MICROS_PER_SECOND}"
     return (
         compare_means(journeys, ["from_url", "to_url"], "is_after", False, seconds, confidence)
@@ -125,7 +128,11 @@ def _page_hits(raw: RawTables) -> DataFrame:
     return _session_hits(raw).where("url IS NOT NULL")
 
 
-def _journey_hits(raw: RawTables) -> DataFrame:
-    """Hits from known devices. A device shows one page at a time, so the least url is kept."""
+def _journey_hits(raw: RawTables, min_users: int, period: Column | None = None) -> DataFrame:
+    """Hits from known devices on pages with enough users for the report.
+
+    A device shows one page at a time, so the least url is kept, and only then are rare ones left out.
+    """
     hits = from_known_devices(_page_hits(raw), raw)
-    return hits.groupBy(*SESSION, "micros", "device_id").agg(F.expr("min(url) AS url"))
+    shown = hits.groupBy(*SESSION, "micros", "device_id").agg(F.expr("min(url) AS url"))
+    return on_common_pages(materialize(shown.drop("device_id")), min_users, period)

@@ -100,11 +100,8 @@ def optimise_layout(
     warehouse: Warehouse, columns: Sequence[str] = SEARCH_COLUMNS, depth: int = 3
 ) -> dict[tuple[str, ...], int]:
     """Write ``events_compact`` in the best order found, and return the bytes of each one tried."""
-    events = materialize(gather_sorted(_enriched_events(warehouse.raw), "event_date", ()))
-    sizes = search_sort_order(events, columns, depth)
-    best = min(sizes, key=sizes.get)
-    layout_table(warehouse, "compact").replace(sort_files(events, best))
-    return sizes
+    events = gather_sorted(_enriched_events(warehouse.raw), "event_date", ())
+    return search_sort_order(events, columns, depth, layout_table(warehouse, "compact"))
 
 
 def _with_date(events: DataFrame) -> DataFrame:

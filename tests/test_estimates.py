@@ -2,13 +2,16 @@
 
 import math
 import random
+from datetime import date
 from collections import defaultdict
 
 import pandas as pd
 import pytest
 
-from martkit.plans import journeys, journeys_sql, layout, layout_sql, retention, retention_sql
+from martkit.operators.propensity import FEATURES, train_return_model
+from martkit.plans import growth, journeys, journeys_sql, layout, layout_sql, retention, retention_sql
 from martkit.plans.weblog_sql import ACTIVE_DAYS
+from martkit.sources.raw import RawTables
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.tables import hit, january, write_tables
 
@@ -115,3 +118,11 @@ def test_return_model_copes_with_two_training_users(spark, tmp_path, first_day_o
     data_dir = write_tables(tmp_path, web_events=hits)
     scored = retention.return_propensity_model(spark, data_dir, cutoff=january(9)).collect()
     assert len(scored) == 2 and all(0 <= row.probability <= 1 for row in scored)
+
+
+def test_return_model_learns_from_weeks_long_before_the_cutoff(spark, tmp_path):
+    hits = [hit(f"loyal{n}", day) for n in range(20) for day in (1, 2, 3, 8, 9, 10)]
+    hits += [hit(f"once{n}", 3) for n in range(20)]
+    lists = growth.active_dates(RawTables(spark, write_tables(tmp_path, web_events=hits)))
+    model = train_return_model(lists, date(2023, 3, 14))
+    assert model.weights.keys() == FEATURES.keys()
