@@ -5,13 +5,15 @@ Assignment is a hash of the user's id, so it needs no join and never changes bet
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
 from martkit.functions.numbers import buckets_in, stable_bucket
+from martkit.operators.joins import lookup
 from martkit.operators.statistics import compare_means, z_score
 
 
@@ -45,10 +47,15 @@ class Experiment:
         if any(variant.weight <= 0 for variant in self.variants):
             raise ValueError("every variant needs a positive weight")
 
-    def assign(self, users: DataFrame) -> DataFrame:
-        """Add ``enrolled`` and ``variant`` to rows with a ``user_id``."""
+    def assign(self, users: DataFrame, eligible: Column | None = None) -> DataFrame:
+        """Add ``enrolled`` and ``variant`` to rows with a ``user_id``.
+
+        Given ``eligible``, only users for whom it is true can be enrolled.
+        """
         user = F.col("user_id")
         enrolled = stable_bucket(self.enrolment_salt, user) < buckets_in(self.allocation)
+        if eligible is not None:
+            enrolled &= eligible.eqNullSafe(True)
         bucket = stable_bucket(self.name, user)
         bounds = list(accumulate(variant.weight for variant in self.variants))
         variant = first_label(
@@ -200,3 +207,105 @@ def daily_exposure(events: DataFrame, experiment: Experiment) -> DataFrame:
         )
         .selectExpr("*", f"{so_far} AS cumulative_users")
     )
+
+
+def audit_exposures(users: DataFrame, exposures: DataFrame, experiment: Experiment) -> DataFrame:
+    """Set each user's assigned variant against those that the exposure log shows them seeing.
+
+    Every ``user_id`` of ``users`` or of the experiment's exposures gets a row and a ``status``.
+    """
+    shown = _shown(exposures, experiment).select("exposure_id", "user_id", "variant", "exposed_at")
+    by_variant = shown.distinct().groupBy("user_id", F.col("variant").alias("shown"))
+    by_variant = by_variant.agg(
+        F.expr("count(*) AS times"), F.expr("min((exposed_at, exposure_id, variant)) AS first")
+    )
+    everybody = by_variant.unionByName(users.select("user_id").distinct(), allowMissingColumns=True)
+    status = """
+        CASE WHEN assigned_variant IS NULL THEN if(exposures > 0, 'leaked', 'not_enrolled')
+             WHEN exposures = 0 THEN 'unexposed'
+             WHEN wrong_exposures = 0 THEN 'matched'
+             ELSE if(wrong_exposures = exposures, 'mismatched', 'mixed') END"""
+    return (
+        experiment.assign(everybody.where("user_id IS NOT NULL"))
+        .groupBy("user_id", F.col("variant").alias("assigned_variant"))
+        .agg(
+            F.expr("zeroifnull(sum(times)) AS exposures"),
+            F.expr("zeroifnull(sum(if(shown <=> variant, 0, times))) AS wrong_exposures"),
+            F.expr("min(first).variant AS first_variant"),
+            F.expr("min(first).exposed_at AS first_exposed_at"),
+        )
+        .selectExpr("*", f"{status} AS status")
+    )
+
+
+def entries(exposures: DataFrame, experiment: Experiment) -> DataFrame:
+    """The ``variant`` that each user was shown, from ``entered_at``. One shown several is out."""
+    known = F.col("variant").isin([variant.name for variant in experiment.variants])
+    seen = _shown(exposures, experiment).where(known).groupBy("user_id")
+    seen = seen.agg(
+        F.expr("min(variant) AS variant"),
+        F.expr("max(variant) AS last"),
+        F.expr("min(exposed_at) AS entered_at"),
+    )
+    return seen.where("variant = last").drop("last")
+
+
+def daily_readout(
+    entered: DataFrame,
+    events: DataFrame,
+    experiment: Experiment,
+    metrics: Sequence[Metric],
+    days: tuple[date, date],
+    confidence: float,
+) -> DataFrame:
+    """For each of the days, first to last: every variant's lift so far, and its ``margin``.
+
+    A user counts from their entry on. Nobody gets a row per day: an active day tells what it adds
+    to the user's count and to its square, and those additions are summed up over the calendar.
+    """
+    first, last = (f"DATE '{day}'" for day in days)
+    since_entry = lookup(events, entered, ["user_id"], "inner").where("event_ts >= entered_at")
+    user_days = since_entry.withColumn(
+        "user_id", F.expr("struct(user_id AS id, variant, CAST(event_ts AS date) AS day)")
+    )
+    names = [metric.name for metric in metrics]
+    added = user_metrics(user_days, metrics).unpivot("user_id", names, "metric", "added")
+    so_far = "sum(added) OVER (PARTITION BY id, metric ORDER BY day)"
+    gains = added.where("added > 0").select("user_id.*", "metric", "added")
+    gains = gains.selectExpr(
+        "variant", "metric", "day", "0L AS users", "added", f"added * (2 * {so_far} - added) AS sq"
+    )
+    arrivals = entered.groupBy("variant", F.expr("CAST(entered_at AS date) AS day")).count()
+    arrivals = arrivals.select("variant", F.explode(F.lit(names)), "day", "count", *[F.lit(0)] * 2)
+
+    sums = [F.sum(name).alias(name) for name in ("users", "added", "sq")]
+    daily = gains.union(arrivals).where(f"day <= {last}").groupBy("variant", "metric", "day")
+    calendar = F.expr(f"explode(sequence(greatest(day, {first}), {last}))")
+    totals = daily.agg(*sums).withColumn("readout_date", calendar)
+    totals = totals.groupBy("readout_date", "variant", "metric").agg(*sums)
+    spread = "double(CAST(users AS decimal(18)) * sq - CAST(added AS decimal(18)) * added)"
+    noise = f"try_divide({spread}, users - 1) / users / users"
+    figures = totals.selectExpr("*", "added / users AS mean", f"{noise} AS noise")
+
+    is_control = F.col("variant") == experiment.control
+    control = F.max(F.when(is_control, F.expr("(users, mean, noise)")))
+    is_guardrail = F.col("metric").isin([metric.name for metric in metrics if metric.guardrail])
+    return (
+        figures.withColumn("control", control.over(Window.partitionBy("readout_date", "metric")))
+        .where(~is_control)
+        .selectExpr(
+            "readout_date",
+            "variant",
+            "metric",
+            "users",
+            "zeroifnull(control.users) AS control_users",
+            "mean - control.mean AS lift",
+            f"{z_score(confidence)}D * sqrt(noise + control.noise) AS margin",
+        )
+        .withColumn("blocks_launch", is_guardrail & F.expr("coalesce(lift < -margin, false)"))
+    )
+
+
+def _shown(exposures: DataFrame, experiment: Experiment) -> DataFrame:
+    own = exposures.where(F.col("experiment") == experiment.name)
+    return own.dropna(subset=["user_id", "variant"])

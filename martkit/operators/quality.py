@@ -136,10 +136,13 @@ def check_daily_volume(
 
 
 def check_daily_share(
-    rows: DataFrame, day: str, subjects: Mapping[str, Column], share: float
+    rows: DataFrame, day: str, subjects: Mapping[str, Column], share: float, weight: str = "1"
 ) -> DataFrame:
-    """For each date with rows and each subject: whether more than ``share`` meet its condition."""
-    return _per_subject(_count_subjects(rows, day, subjects), subjects).selectExpr(
+    """For each date with rows and each subject: whether more than ``share`` meet its condition.
+
+    ``weight`` is the SQL for the number of hits that a row stands for.
+    """
+    return _per_subject(_count_subjects(rows, day, subjects, weight), subjects).selectExpr(
         day,
         "subject",
         "hits",
@@ -182,14 +185,47 @@ def reconcile(
     )
 
 
+def compare_entries(expected: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Set a table's entries beside the expected ones, null being a value in keys and ``value``.
+
+    Each key on either side gets its number of ``expected`` and ``stored`` entries, and the value
+    of each side. ``differs`` if it is on both and some stored copy holds another value.
+    """
+    sides = [
+        rows.selectExpr(*keys, f"struct(value) AS {name}")
+        for name, rows in (("wanted", expected), ("found", stored))
+    ]
+    return (
+        sides[0]
+        .unionByName(sides[1], allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.expr("count(wanted) AS expected"),
+            F.expr("count(found) AS stored"),
+            F.expr("min(wanted) AS wanted"),
+            F.expr("if(min(found) = min(wanted), max(found), min(found)) AS found"),
+        )
+        .selectExpr(
+            *keys,
+            "expected",
+            "stored",
+            "wanted.value AS expected_value",
+            "found.value AS stored_value",
+            "coalesce(wanted != found, false) AS differs",
+        )
+    )
+
+
 def _rows_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     return rows.groupBy(*keys).agg(F.expr("count(*) AS copies"), F.expr(f"{has_null} AS has_null"))
 
 
-def _count_subjects(rows: DataFrame, day: str, subjects: Mapping[str, Column]) -> DataFrame:
-    counts = F.array(*map(F.count_if, subjects.values()))
-    return rows.groupBy(day).agg(F.expr("count(*) AS hits"), counts.alias("counts"))
+def _count_subjects(
+    rows: DataFrame, day: str, subjects: Mapping[str, Column], weight: str = "1"
+) -> DataFrame:
+    counts = [F.sum(F.when(meets, F.expr(weight)).otherwise(0)) for meets in subjects.values()]
+    return rows.groupBy(day).agg(F.expr(f"sum({weight}) AS hits"), F.array(counts).alias("counts"))
 
 
 def _per_subject(daily: DataFrame, subjects: Mapping[str, Column]) -> DataFrame:

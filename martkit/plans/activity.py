@@ -42,7 +42,8 @@ class Tracker:
 
 
 def _with_browser(hits: DataFrame, raw: RawTables) -> DataFrame:
-    return with_device(hits, raw, ["browser_type"]).fillna({"browser_type": UNKNOWN_BROWSER})
+    visits = hits.select("user_id", "device_id", "event_date").distinct()
+    return with_device(visits, raw, ["browser_type"]).fillna({"browser_type": UNKNOWN_BROWSER})
 
 
 TRACKERS = {
@@ -104,6 +105,51 @@ def load_browser_map(warehouse: Warehouse, day: date) -> None:
     browser_map_table(warehouse).replace_partition(maps, day)
 
 
+def stored_bitmaps(warehouse: Warehouse, day: date, width: int = 32) -> DataFrame:
+    """Each user's month so far as one number, read from the day's snapshot without a shuffle.
+
+    The top bit is ``day`` itself. ``datelist_int_28`` covers the last four whole weeks instead of
+    the calendar month, so that every weekday weighs the same.
+    """
+    bits = F.col("datelist_int")
+    return (
+        TRACKERS["users"]
+        .table(warehouse)
+        .snapshot(day)
+        .withColumn("datelist_int", _month_bits("dates_active", day, width))
+        .withColumns(
+            {
+                "bit_map": bit_string(bits, width),
+                "dim_is_monthly_active": active_within(bits, width, width),
+                "dim_is_weekly_active": active_within(bits, 7, width),
+                "dim_is_daily_active": active_within(bits, 1, width),
+                "datelist_int_28": pack_dates("dates_active", day, FOUR_WEEKS),
+            }
+        )
+        .drop("dates_active", "snapshot_date")
+    )
+
+
+def stored_browser_bitmaps(warehouse: Warehouse, day: date, width: int = 32) -> DataFrame:
+    """The month so far of each user and browser as one number, from the day's snapshot."""
+    browsers = TRACKERS["browsers"]
+    return (
+        browsers.table(warehouse)
+        .snapshot(day)
+        .withColumn("datelist_int", _month_bits(browsers.lists.column, day, width))
+        .selectExpr(*browsers.lists.keys, "datelist_int", "bit_count(datelist_int) AS active_days")
+    )
+
+
+def stored_frequency(warehouse: Warehouse, day: date) -> DataFrame:
+    """The users by their active days among the last 28, from the day's snapshot."""
+    is_weekly = active_within(F.col("datelist_int_28"), 7, FOUR_WEEKS)
+    users = stored_bitmaps(warehouse, day)
+    return users.groupBy(F.expr("bit_count(datelist_int_28) AS active_days")).agg(
+        F.expr("count(*) AS users"), F.count_if(is_weekly).alias("weekly_active")
+    )
+
+
 def users_cumulated_daily(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Each user's active dates, newest first, after a daily load on top of the day before."""
     return _after_daily_load(Warehouse.scratch(spark, data_dir), day, "users")
@@ -140,39 +186,15 @@ def user_devices_datelist_map(
 def user_activity_bitmap(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, width: int = 32
 ) -> DataFrame:
-    """Each user's month so far as one number, from which a shift tells if they count as active.
-
-    The top bit is ``day`` itself. ``datelist_int_28`` covers the last four whole weeks instead of
-    the calendar month, so that every weekday weighs the same.
-    """
-    bits = F.col("datelist_int")
-    return (
-        TRACKERS["users"]
-        .as_of(RawTables(spark, data_dir), day)
-        .withColumn("datelist_int", _month_bits("dates_active", day, width))
-        .withColumns(
-            {
-                "bit_map": bit_string(bits, width),
-                "dim_is_monthly_active": active_within(bits, width, width),
-                "dim_is_weekly_active": active_within(bits, 7, width),
-                "dim_is_daily_active": active_within(bits, 1, width),
-                "datelist_int_28": pack_dates("dates_active", day, FOUR_WEEKS),
-            }
-        )
-        .drop("dates_active")
-    )
+    """Each user's month so far as one number, from which a shift tells if they count as active."""
+    return stored_bitmaps(_seeded(spark, data_dir, day, "users"), day, width)
 
 
 def device_datelist_int(
     spark: SparkSession, data_dir: str, day: date = REPORT_DAY, width: int = 32
 ) -> DataFrame:
     """The month so far of each user and browser as one number, and the active days in it."""
-    browsers = TRACKERS["browsers"]
-    return (
-        browsers.as_of(RawTables(spark, data_dir), day)
-        .withColumn("datelist_int", _month_bits(browsers.lists.column, day, width))
-        .selectExpr(*browsers.lists.keys, "datelist_int", "bit_count(datelist_int) AS active_days")
-    )
+    return stored_browser_bitmaps(_seeded(spark, data_dir, day, "browsers"), day, width)
 
 
 def activity_frequency(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -180,10 +202,13 @@ def activity_frequency(spark: SparkSession, data_dir: str, day: date = REPORT_DA
 
     It separates regulars from occasional visitors, whom a count of active users lumps together.
     """
-    users = user_activity_bitmap(spark, data_dir, day)
-    return users.groupBy(F.expr("bit_count(datelist_int_28) AS active_days")).agg(
-        F.expr("count(*) AS users"), F.expr("count_if(dim_is_weekly_active) AS weekly_active")
-    )
+    return stored_frequency(_seeded(spark, data_dir, day, "users"), day)
+
+
+def _seeded(spark: SparkSession, data_dir: str, day: date, subject: str) -> Warehouse:
+    warehouse = Warehouse.scratch(spark, data_dir)
+    seed_activity(warehouse, day, subject)
+    return warehouse
 
 
 def _after_daily_load(warehouse: Warehouse, day: date, subject: str) -> DataFrame:

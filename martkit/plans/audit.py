@@ -1,25 +1,36 @@
-"""Recording what a load's own checks found, for loads that go ahead regardless."""
+"""What loads and audits do with their checks' findings: record them, or stop for them."""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from martkit.operators.quality import key_breaches
+from martkit.operators.quality import DataQualityError, key_breaches, require_passed
+from martkit.sources.scratch import materialize
 from martkit.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
 def report_key_breaches(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str]
+    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], strict: bool = False
 ) -> int:
-    """Store the repeated or null keys of a load in ``<table>_key_breaches``, and count them."""
+    """Store the repeated or null keys of a load in ``<table>_key_breaches``, and count them.
+
+    ``strict`` makes any of them an error.
+    """
     breaches = key_breaches(rows, keys)
     columns = ", ".join(f"{name} {kind}" for name, kind in breaches.dtypes)
     report = warehouse.table(f"{table}_key_breaches", columns)
     report.replace(breaches)
     count = report.read().count()
+    if count and strict:
+        raise DataQualityError(f"{table} would have {count} bad keys; see {report.location.path}")
     if count:
         log.warning("%s has %d repeated or null keys; see %s", table, count, report.location.path)
     return count
+
+
+def deliver(report: DataFrame, strict: bool) -> DataFrame:
+    """The report of some checks. If ``strict``, a failed one raises instead."""
+    return require_passed(materialize(report)) if strict else report

@@ -10,9 +10,9 @@ from martkit.functions.parsing import IP_PATTERN, parse_day
 from martkit.operators import quality
 from martkit.operators.quality import ColumnCheck, has_format, not_null, one_of, parses_with
 from martkit.operators.rollups import OVERALL, aggregate_levels, cube_levels
+from martkit.plans.audit import deliver
 from martkit.plans.weblog import ACTIONS, action_type, dated, with_device
 from martkit.sources.raw import RawTables
-from martkit.sources.scratch import materialize
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 
@@ -58,10 +58,11 @@ def page_mart_table(warehouse: Warehouse) -> Table:
 
 def load_page_mart(warehouse: Warehouse) -> None:
     """Create or replace the mart of daily hits and users: overall, by host, by url and by both."""
+    hits = dated(warehouse.raw.read("web_events"))
     mart = aggregate_levels(
-        dated(warehouse.raw.read("web_events")),
+        hits.groupBy("event_date", "user_id", "host", "url").count(),
         cube_levels({"host": "host", "url": "url"}),
-        [F.expr("count(*) AS hits"), F.expr("count(DISTINCT user_id) AS users")],
+        [F.expr("sum(count) AS hits"), F.expr("count(DISTINCT user_id) AS users")],
         by=["event_date"],
     )
     page_mart_table(warehouse).replace(mart)
@@ -70,7 +71,7 @@ def load_page_mart(warehouse: Warehouse) -> None:
 def audit_page_mart(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Check the stored page mart against itself, without going back to the hits."""
     mart = page_mart_table(warehouse).read()
-    return _deliver(quality.check_rollup(mart, ["event_date"], ["hits", "users"]), strict)
+    return deliver(quality.check_rollup(mart, ["event_date"], ["hits", "users"]), strict)
 
 
 def check_event_columns(
@@ -82,7 +83,7 @@ def check_event_columns(
     """How many rows of the event logs break each not-null, format and allowed-value rule."""
     raw = RawTables(spark, data_dir)
     reports = [quality.check_columns(raw.read(name), name, rules) for name, rules in checks.items()]
-    return _deliver(reduce(DataFrame.union, reports), strict)
+    return deliver(reduce(DataFrame.union, reports), strict)
 
 
 def check_primary_keys(
@@ -97,7 +98,7 @@ def check_primary_keys(
         quality.check_primary_key(raw.read(name), key).selectExpr(f"'{name}' AS table_name", "*")
         for name, key in keys.items()
     ]
-    return _deliver(reduce(DataFrame.union, reports), strict)
+    return deliver(reduce(DataFrame.union, reports), strict)
 
 
 def check_mart_rollup(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -116,7 +117,7 @@ def check_seasonality(
 ) -> DataFrame:
     """Whether each day's hits are near those of a week before, which outages and floods are not."""
     hits = dated(RawTables(spark, data_dir).read("web_events"))
-    return _deliver(quality.check_period_change(hits, "event_date", period, tolerance), strict)
+    return deliver(quality.check_period_change(hits, "event_date", period, tolerance), strict)
 
 
 def check_min_volume(
@@ -131,7 +132,7 @@ def check_min_volume(
     hits = hits.withColumn("action", action_type(F.col("url")))
     action = F.col("action")
     conditions = {name: F.lit(True) if name == OVERALL else action == name for name in subjects}
-    return _deliver(quality.check_daily_volume(hits, "event_date", conditions, floor), strict)
+    return deliver(quality.check_daily_volume(hits, "event_date", conditions, floor), strict)
 
 
 def check_expected_share(
@@ -147,14 +148,13 @@ def check_expected_share(
     Unless ``device_types`` names some, any recognised kind of device is expected.
     """
     raw = RawTables(spark, data_dir)
-    hits = with_device(dated(raw.read("web_events")), raw, ["device_type"])
+    is_main = F.col("host").isin(*hosts).alias("is_main")
+    hits = dated(raw.read("web_events")).groupBy("event_date", "device_id", is_main).count()
+    hits = with_device(hits, raw, ["device_type"])
     device = F.col("device_type")
     conditions = {
-        "host": F.col("host").isin(*hosts),
+        "host": F.col("is_main"),
         "device": device.isNotNull() if device_types is None else device.isin(*device_types),
     }
-    return _deliver(quality.check_daily_share(hits, "event_date", conditions, share), strict)
-
-
-def _deliver(report: DataFrame, strict: bool) -> DataFrame:
-    return quality.require_passed(materialize(report)) if strict else report
+    report = quality.check_daily_share(hits, "event_date", conditions, share, weight="count")
+    return deliver(report, strict)

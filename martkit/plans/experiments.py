@@ -14,6 +14,7 @@ from martkit.operators.experiments import (
     FeatureGate,
     Metric,
     Variant,
+    audit_exposures,
     check_sample_ratio,
     daily_exposure,
     launch_verdicts,
@@ -109,7 +110,8 @@ def feature_gate_holdout(
 ) -> DataFrame:
     """Whether the gate is open for each user and why. Any hit from an eligible system qualifies."""
     raw = RawTables(spark, data_dir)
-    hits = with_device(identified(raw.read("web_events")), raw, ["os_type"])
+    used = identified(raw.read("web_events")).select("user_id", "device_id").distinct()
+    hits = with_device(used, raw, ["os_type"])
     eligible = F.count_if(F.col("os_type").isin(*systems)) > 0
     users = hits.groupBy("user_id").agg(gate.reason(F.col("user_id"), eligible).alias("reason"))
     return users.selectExpr("*", "reason = 'rollout' AS gate_open")
@@ -180,3 +182,15 @@ def experiment_sample_ratio(
     """Whether the variants log users in their configured ratio. If not, no lift can be trusted."""
     assigned = assignments(RawTables(spark, data_dir), experiment)
     return check_sample_ratio(assigned, experiment, confidence)
+
+
+def exposure_assignment_audit(
+    spark: SparkSession, data_dir: str, experiment: Experiment = BUTTON_EXPERIMENT
+) -> DataFrame:
+    """Each user's assigned variant beside what the app really showed them.
+
+    An enrolled user is ``unexposed``, ``matched``, ``mismatched`` or ``mixed``. Anyone else is
+    ``not_enrolled``, or ``leaked`` if they were shown a variant all the same.
+    """
+    raw = RawTables(spark, data_dir)
+    return audit_exposures(raw.read("app_events"), raw.read("experiment_exposures"), experiment)

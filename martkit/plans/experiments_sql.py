@@ -3,15 +3,15 @@
 from martkit.plans.tasks_sql import TASKS_APPLY_CHANGES
 
 
-def _bucket(salt: str) -> str:
+def bucket(salt: str) -> str:
     return f"('0x' || md5('{salt}:' || user_id)[1:8])::BIGINT % 10000"
 
 
 _ASSIGNED = f"""
     assigned AS (
-        SELECT DISTINCT user_id, {_bucket("enrol")} < 8000 AS enrolled,
+        SELECT DISTINCT user_id, {bucket("enrol")} < 8000 AS enrolled,
                CASE WHEN enrolled
-                    THEN ['blue', 'red', 'green', 'orange'][{_bucket("lesson_button")} // 2500 + 1]
+                    THEN ['blue', 'red', 'green', 'orange'][{bucket("lesson_button")} // 2500 + 1]
                END AS variant
         FROM app_events WHERE user_id IS NOT NULL
     )"""
@@ -46,8 +46,8 @@ VARIANT_TASK_CONTENT = f"""
 FEATURE_GATE_HOLDOUT = f"""
     SELECT user_id,
            CASE WHEN bool_or(os_type IN ('Drovid', 'Pomos Touch')) IS NOT TRUE THEN 'ineligible'
-                WHEN {_bucket("holdout")} < 500 THEN 'holdout'
-                WHEN {_bucket("gate")} < 5000 THEN 'rollout' ELSE 'waiting' END AS reason,
+                WHEN {bucket("holdout")} < 500 THEN 'holdout'
+                WHEN {bucket("gate")} < 5000 THEN 'rollout' ELSE 'waiting' END AS reason,
            reason = 'rollout' AS gate_open
     FROM web_events LEFT JOIN devices USING (device_id) WHERE user_id IS NOT NULL GROUP BY user_id
 """
@@ -121,3 +121,27 @@ EXPERIMENT_SAMPLE_RATIO = f"""
            abs(z_score) <= 3.290527 AS passed
     FROM counts
 """
+
+EXPOSURE_ASSIGNMENT_AUDIT = f"""
+    WITH shown AS (
+        SELECT DISTINCT * FROM experiment_exposures
+        WHERE experiment = 'lesson_button' AND variant IS NOT NULL
+    ),
+    users AS (
+        SELECT user_id, CASE WHEN {bucket("enrol")} < 8000
+            THEN ['blue', 'red', 'green', 'orange'][{bucket("lesson_button")} // 2500 + 1]
+        END AS assigned_variant
+        FROM (SELECT user_id FROM shown UNION SELECT user_id FROM app_events)
+        WHERE user_id IS NOT NULL
+    )
+    SELECT user_id, assigned_variant, count(variant) AS exposures,
+           count(variant) FILTER (variant IS DISTINCT FROM assigned_variant) AS wrong_exposures,
+           first(variant ORDER BY exposed_at, exposure_id) AS first_variant,
+           min(exposed_at) AS first_exposed_at,
+           CASE WHEN assigned_variant IS NULL AND exposures = 0 THEN 'not_enrolled'
+                WHEN assigned_variant IS NULL THEN 'leaked'
+                WHEN exposures = 0 THEN 'unexposed'
+                WHEN wrong_exposures = 0 THEN 'matched'
+                WHEN wrong_exposures = exposures THEN 'mismatched' ELSE 'mixed' END AS status
+    FROM users LEFT JOIN shown USING (user_id) GROUP BY user_id, assigned_variant
+"""

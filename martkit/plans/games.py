@@ -39,32 +39,48 @@ def fact_table(warehouse: Warehouse) -> Table:
 
 def game_facts(raw: RawTables) -> DataFrame:
     """One typed fact per game, team and player, from the best-scoring copy of each line."""
+    return as_facts(_best_lines(raw.read("game_details"), raw))
+
+
+def with_header(lines: DataFrame, raw: RawTables, how: str) -> DataFrame:
+    """Add the date, season and home team of each line's game."""
+    games = raw.read("games").select("game_id", "game_date_est", "season", "home_team_id")
+    return lookup(lines, games, ["game_id"], how)
+
+
+def as_facts(lines: DataFrame) -> DataFrame:
+    """The row of the fact table for each line that has its header."""
     comment = F.col("comment_text")
     parsed = {flag: contains_code(comment, code) for flag, code in ABSENCE_CODES.items()}
     parsed["m_minutes"] = parse_minutes(F.col("min_played"))
-    return (
-        _best_lines(raw.read("game_details"), raw)
-        .withColumns(parsed)
-        .selectExpr(
-            "game_id AS dim_game_id",
-            "game_date_est AS dim_game_date",
-            "season AS dim_season",
-            "team_id AS dim_team_id",
-            "player_id AS dim_player_id",
-            "player_name AS dim_player_name",
-            "start_position AS dim_start_position",
-            "team_id = home_team_id AS dim_is_playing_at_home",
-            *parsed,
-            *(f"{name} AS m_{name}" for name in FIGURES),
-        )
+    return lines.withColumns(parsed).selectExpr(
+        "game_id AS dim_game_id",
+        "game_date_est AS dim_game_date",
+        "season AS dim_season",
+        "team_id AS dim_team_id",
+        "player_id AS dim_player_id",
+        "player_name AS dim_player_name",
+        "start_position AS dim_start_position",
+        "team_id = home_team_id AS dim_is_playing_at_home",
+        *parsed,
+        *(f"{name} AS m_{name}" for name in FIGURES),
+    )
+
+
+def load_game_facts(warehouse: Warehouse, strict: bool = False) -> int:
+    """Replace the fact table, and return how many players have two games for a team on one date.
+
+    If ``strict``, any such breach of the key fails the load and the table stays as it was.
+    """
+    stage = fact_table(warehouse).stage(game_facts(warehouse.raw))
+    return stage.publish(
+        lambda facts: report_key_breaches(warehouse, "fct_game_details", facts, FACT_KEY, strict)
     )
 
 
-def load_game_facts(warehouse: Warehouse) -> int:
-    """Replace the fact table, and return how many players have two games for a team on one date."""
-    facts = fact_table(warehouse)
-    facts.replace(game_facts(warehouse.raw))
-    return report_key_breaches(warehouse, "fct_game_details", facts.read(), FACT_KEY)
+def stored_absence_rate(warehouse: Warehouse) -> DataFrame:
+    """Each name's share of games not with the team, from two columns of the stored fact."""
+    return _absence_rate(fact_table(warehouse).read())
 
 
 def game_details_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +108,9 @@ def player_absence_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = RawTables(spark, data_dir)
     is_away = contains_code(F.col("comment_text"), ABSENCE_CODES["dim_not_with_team"])
-    return (
-        _best_lines(columns_through(raw.read("game_details"), "comment_text", "pts"), raw)
-        .groupBy(F.expr("player_name AS dim_player_name"))
-        .agg(F.expr("count(*) AS num_games"), F.count_if(is_away).alias("bailed_games"))
-        .selectExpr("*", "bailed_games / num_games AS bailed_pct")
-        .orderBy(F.desc("bailed_pct"), "dim_player_name")
-    )
+    lines = _best_lines(columns_through(raw.read("game_details"), "comment_text", "pts"), raw)
+    flags = {"dim_player_name": F.col("player_name"), "dim_not_with_team": is_away}
+    return _absence_rate(lines.withColumns(flags))
 
 
 def reconcile_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +131,13 @@ def reconcile_game_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_lines(lines: DataFrame, raw: RawTables) -> DataFrame:
     """The best-scoring copy of each line that has a game, with the game's date and home team."""
-    games = raw.read("games").select("game_id", "game_date_est", "season", "home_team_id")
-    return keep_first(lookup(lines, games, ["game_id"], "inner"), LINE_KEY, ["pts DESC NULLS LAST"])
+    return keep_first(with_header(lines, raw, "inner"), LINE_KEY, ["pts DESC NULLS LAST"])
+
+
+def _absence_rate(facts: DataFrame) -> DataFrame:
+    return (
+        facts.groupBy("dim_player_name")
+        .agg(F.expr("count(*) AS num_games"), F.expr("count_if(dim_not_with_team) AS bailed_games"))
+        .selectExpr("*", "bailed_games / num_games AS bailed_pct")
+        .orderBy(F.desc("bailed_pct"), "dim_player_name")
+    )

@@ -16,7 +16,7 @@ from martkit.operators.property_graph import as_edges, as_vertices, cooccurrence
 from martkit.session import run_together
 from martkit.sources.constraints import Constraints
 from martkit.sources.raw import RawTables
-from martkit.sources.tables import Table
+from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
 
 PAIR_TYPES = ("shares_team", "plays_against")
@@ -84,11 +84,10 @@ def load_game_vertices(warehouse: Warehouse) -> None:
     """Replace the game vertices."""
     winner = "if(home_team_wins = 1, home_team_id, visitor_team_id) AS winning_team"
     games = warehouse.raw.read("games").selectExpr("*", winner)
-    _store_vertices(warehouse, "game", games, "game_id")
+    _stage_vertices(warehouse, "game", games, "game_id").publish()
 
 
-def load_player_vertices(warehouse: Warehouse) -> None:
-    """Replace the player vertices."""
+def stage_player_vertices(warehouse: Warehouse) -> Stage:
     careers = _appearances(warehouse.raw, "player_name").groupBy("player_id")
     players = careers.agg(
         F.expr("max(player_name) AS player_name"),
@@ -96,21 +95,32 @@ def load_player_vertices(warehouse: Warehouse) -> None:
         F.expr("sum(pts) AS total_points"),
         F.expr("sort_array(collect_set(team_id)) AS teams"),
     )
-    _store_vertices(warehouse, "player", players, "player_id")
+    return _stage_vertices(warehouse, "player", players, "player_id")
+
+
+def load_player_vertices(warehouse: Warehouse) -> None:
+    """Replace the player vertices."""
+    stage_player_vertices(warehouse).publish()
 
 
 def load_team_vertices(warehouse: Warehouse) -> None:
     """Replace the team vertices."""
     teams = keep_first(warehouse.raw.read("teams"), ["team_id"], ["nickname NULLS LAST"])
     teams = teams.withColumnRenamed("yearfounded", "year_founded")
-    _store_vertices(warehouse, "team", teams, "team_id")
+    _stage_vertices(warehouse, "team", teams, "team_id").publish()
+
+
+def stage_plays_in_edges(warehouse: Warehouse, lines: DataFrame | None = None) -> Stage:
+    """An edge for each of the lines, by default each player's best in each game."""
+    lines = _appearances(warehouse.raw, "start_position") if lines is None else lines
+    edges = as_edges(lines, _PLAYER, ("game_id", "game"), EDGE_PROPERTIES["plays_in"])
+    edges = edges.withColumn("edge_type", F.lit("plays_in"))
+    return edges_table(warehouse).stage_partitions(edges, ["plays_in"])
 
 
 def load_plays_in_edges(warehouse: Warehouse) -> None:
     """Replace the edges from players to their games."""
-    lines = _appearances(warehouse.raw, "start_position")
-    edges = as_edges(lines, _PLAYER, ("game_id", "game"), EDGE_PROPERTIES["plays_in"])
-    edges_table(warehouse).replace_partition(edges, "plays_in")
+    stage_plays_in_edges(warehouse).publish()
 
 
 def load_plays_on_edges(warehouse: Warehouse) -> None:
@@ -121,8 +131,7 @@ def load_plays_on_edges(warehouse: Warehouse) -> None:
     edges_table(warehouse).replace_partition(edges, "plays_on")
 
 
-def load_pair_edges(warehouse: Warehouse) -> None:
-    """Replace the edges between teammates and between opponents."""
+def stage_pair_edges(warehouse: Warehouse) -> Stage:
     lines = _appearances(warehouse.raw, "team_abbreviation").selectExpr(
         "game_id", "player_id AS id", "team_abbreviation AS team", "pts"
     )
@@ -134,7 +143,12 @@ def load_pair_edges(warehouse: Warehouse) -> None:
         F.expr("sum(object_pts) AS object_points"),
     )
     edges = as_edges(pairs, ("subject_id", "player"), ("object_id", "player"), _PAIR_PROPERTIES)
-    edges_table(warehouse).replace_partitions(edges, PAIR_TYPES)
+    return edges_table(warehouse).stage_partitions(edges, PAIR_TYPES)
+
+
+def load_pair_edges(warehouse: Warehouse) -> None:
+    """Replace the edges between teammates and between opponents."""
+    stage_pair_edges(warehouse).publish()
 
 
 def graph_game_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +204,11 @@ def graph_player_best_game(spark: SparkSession, data_dir: str) -> DataFrame:
     run_together(
         spark, lambda: load_player_vertices(warehouse), lambda: load_plays_in_edges(warehouse)
     )
+    return stored_best_games(warehouse)
+
+
+def stored_best_games(warehouse: Warehouse) -> DataFrame:
+    """Each player's best game and totals, from the stored player vertices and their game edges."""
     scoring = (
         read_edges(warehouse, ["plays_in"])
         .groupBy(F.expr("subject_identifier AS identifier"), F.expr("subject_type AS type"))
@@ -210,6 +229,11 @@ def graph_pair_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two players score in the games they share, beside how they score over their careers."""
     warehouse = Warehouse.scratch(spark, data_dir)
     run_together(spark, lambda: load_player_vertices(warehouse), lambda: load_pair_edges(warehouse))
+    return stored_pair_performance(warehouse)
+
+
+def stored_pair_performance(warehouse: Warehouse) -> DataFrame:
+    """Each pair's shared and career scoring, from the stored player vertices and pair edges."""
     players = read_vertices(warehouse, "player")
     pairs = with_end(read_edges(warehouse, PAIR_TYPES), players, "subject")
     pairs = with_end(pairs, players, "object")
@@ -240,9 +264,10 @@ def _appearances(raw: RawTables, through: str) -> DataFrame:
     return keep_first(lines, ["game_id", "player_id"], ["pts DESC NULLS LAST"])
 
 
-def _store_vertices(warehouse: Warehouse, vertex_type: str, rows: DataFrame, key: str) -> None:
+def _stage_vertices(warehouse: Warehouse, vertex_type: str, rows: DataFrame, key: str) -> Stage:
     vertices = as_vertices(rows, key, VERTEX_PROPERTIES[vertex_type])
-    vertices_table(warehouse).replace_partition(vertices, vertex_type)
+    vertices = vertices.withColumn("type", F.lit(vertex_type))
+    return vertices_table(warehouse).stage_partitions(vertices, [vertex_type])
 
 
 def _vertex_report(warehouse: Warehouse, vertex_type: str) -> DataFrame:

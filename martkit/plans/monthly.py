@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.quality import check_array_lengths, require_passed
 from martkit.operators.reduced import MonthlyArrays, daily_totals
+from martkit.plans.audit import deliver
 from martkit.plans.weblog import ONE_DAY, REPORT_DAY, user_hits
 from martkit.sources.raw import RawTables
 from martkit.sources.tables import Table
@@ -19,6 +20,10 @@ from martkit.sources.warehouse import Warehouse
 
 HITS_METRIC = "site_hits"
 
+# A slot holds 0 both for an idle day and for one not loaded, so markers tell them apart.
+_REBUILT = "_rebuilt_through"
+_LOADED = "_loaded"
+
 
 @dataclass(frozen=True)
 class ReducedFact:
@@ -35,6 +40,12 @@ class ReducedFact:
         hits = user_hits(raw, first, last).withColumn("metric_name", F.lit(HITS_METRIC))
         return hits.dropna(subset=list(self.arrays.keys))
 
+    def holds(self, warehouse: Warehouse, day: date) -> bool:
+        """Whether the day was loaded since the last rebuild, or was part of it."""
+        folder = self.table(warehouse).location
+        is_rebuilt = any(str(day) <= last for last in (folder / _REBUILT).names())
+        return is_rebuilt or (folder / _LOADED / str(day)).exists()
+
     def check(self, rows: DataFrame) -> DataFrame:
         return check_array_lengths(rows, ["month_start"], list(self.arrays.counts))
 
@@ -59,7 +70,9 @@ def rebuild_arrays(warehouse: Warehouse, day: date, subject: str = "users") -> N
     """Replace the reduced fact of users or hosts with one built from all hits through a day."""
     fact = FACTS[subject]
     hits = fact.hits(warehouse.raw, None, day)
-    fact.table(warehouse).replace(fact.arrays.build(hits, "event_date"), gather=False)
+    stage = fact.table(warehouse).stage(fact.arrays.build(hits, "event_date"), gather=False)
+    (stage.files / _REBUILT / str(day)).make_folder()
+    stage.publish()
 
 
 def load_arrays(warehouse: Warehouse, day: date, subject: str = "users") -> None:
@@ -71,6 +84,19 @@ def load_arrays(warehouse: Warehouse, day: date, subject: str = "users") -> None
         lambda month: fact.arrays.upsert_day(month, hits, day),
         audit=lambda month: require_passed(fact.check(month)),
     )
+    (fact.table(warehouse).location / _LOADED / str(day)).make_folder()
+
+
+def stored_daily_totals(warehouse: Warehouse) -> DataFrame:
+    """The site's hits per day, from the stored arrays of its users."""
+    reduced = FACTS["users"].table(warehouse).read()
+    return daily_totals(reduced, ["metric_name"], "metric_array", "event_date", "metric_sum")
+
+
+def audit_arrays(warehouse: Warehouse, subject: str = "users", strict: bool = False) -> DataFrame:
+    """Check that all stored arrays of each month have one length."""
+    fact = FACTS[subject]
+    return deliver(fact.check(fact.table(warehouse).read()), strict)
 
 
 def array_metrics_upsert(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
@@ -91,16 +117,14 @@ def daily_totals_from_arrays(
     """The site's hits per day, answered from the users' monthly arrays instead of the hit log."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_arrays(warehouse, day)
-    reduced = FACTS["users"].table(warehouse).read()
-    return daily_totals(reduced, ["metric_name"], "metric_array", "event_date", "metric_sum")
+    return stored_daily_totals(warehouse)
 
 
 def check_metric_arrays(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """Whether all stored arrays of a month have one length, without which slots cannot be added."""
     warehouse = Warehouse.scratch(spark, data_dir)
     rebuild_arrays(warehouse, day)
-    fact = FACTS["users"]
-    return fact.check(fact.table(warehouse).read())
+    return audit_arrays(warehouse)
 
 
 def _after_daily_load(warehouse: Warehouse, day: date, subject: str) -> DataFrame:

@@ -13,10 +13,11 @@ from martkit.functions.numbers import guarded_ratio
 from martkit.operators.cumulative import CumulativeHistory
 from martkit.operators.joins import lookup
 from martkit.operators.scd import Type2History
+from martkit.plans.audit import deliver
 from martkit.session import run_together
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import materialize_if_large
-from martkit.sources.tables import SnapshotTable
+from martkit.sources.tables import SnapshotTable, Stage
 from martkit.sources.warehouse import Warehouse
 
 FIRST_SEASON = 1996
@@ -56,17 +57,21 @@ def history_table(warehouse: Warehouse) -> SnapshotTable:
     return warehouse.snapshots("players_history", columns, "current_season")
 
 
+def stage_players(warehouse: Warehouse, season: int) -> Stage:
+    careers = CAREERS.snapshot(_seasons_through(warehouse.raw, season))
+    return _stage_snapshot(warehouse, careers, season)
+
+
 def seed_players(warehouse: Warehouse, season: int) -> None:
     """Store one season's snapshot, built from all seasons up to it, for loads to start from."""
-    careers = CAREERS.snapshot(_seasons_through(warehouse.raw, season))
-    _store_snapshot(warehouse, careers, season)
+    stage_players(warehouse, season).publish()
 
 
 def load_players(warehouse: Warehouse, season: int) -> None:
     """Add one season's snapshot, reading only the previous one and that season's rows."""
     previous = players_table(warehouse).snapshot(season - 1)
     facts = warehouse.raw.read("player_seasons").where(f"season = {season}")
-    _store_snapshot(warehouse, CAREERS.step(previous, facts), season)
+    _stage_snapshot(warehouse, CAREERS.step(previous, facts), season).publish()
 
 
 def rebuild_players(warehouse: Warehouse, season: int) -> None:
@@ -87,6 +92,27 @@ def load_history(warehouse: Warehouse, season: int) -> None:
     history.write_snapshot(STANDINGS.step(history.snapshot(season - 1), players, season), season)
 
 
+def with_improvement(players: DataFrame) -> DataFrame:
+    """Add ``first_pts``, ``last_pts`` and their ratio to the rows of a snapshot."""
+    first, last = (F.expr(f"element_at(season_stats, {place}).pts") for place in (1, -1))
+    ratio = guarded_ratio(last, first)
+    return players.withColumns(
+        {"first_pts": first, "last_pts": last, "performance_coefficient": ratio}
+    )
+
+
+def stored_first_last_ratio(warehouse: Warehouse, season: int) -> DataFrame:
+    """The players of a stored snapshot by their latest scoring over their first."""
+    rated = with_improvement(players_table(warehouse).snapshot(season))
+    rated = rated.select("player_name", "first_pts", "last_pts", "performance_coefficient")
+    return rated.orderBy(F.desc_nulls_last("performance_coefficient"), "player_name")
+
+
+def audit_history(warehouse: Warehouse, season: int, strict: bool = False) -> DataFrame:
+    """Check a stored type 2 history for overlaps, gaps, reversed spans and needless splits."""
+    return deliver(STANDINGS.check(history_table(warehouse).snapshot(season), dense=True), strict)
+
+
 def players_cumulate_season(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
@@ -142,14 +168,9 @@ def players_first_last_ratio(
 
     A first season with no points counts as one point.
     """
-    ends = CAREERS.snapshot(_seasons_through(RawTables(spark, data_dir), season)).selectExpr(
-        "player_name",
-        "element_at(season_stats, 1).pts AS first_pts",
-        "element_at(season_stats, -1).pts AS last_pts",
-    )
-    ratio = guarded_ratio(F.col("last_pts"), F.col("first_pts"))
-    rated = ends.withColumn("performance_coefficient", ratio)
-    return rated.orderBy(F.desc_nulls_last("performance_coefficient"), "player_name")
+    warehouse = Warehouse.scratch(spark, data_dir)
+    seed_players(warehouse, season)
+    return stored_first_last_ratio(warehouse, season)
 
 
 def players_scd_backfill(
@@ -165,21 +186,14 @@ def players_scd_incremental(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
     """The same spans as a full refresh gives, from last season's history and one new snapshot."""
-    warehouse = Warehouse.scratch(spark, data_dir)
-    run_together(
-        spark,
-        lambda: rebuild_history(warehouse, season - 1),
-        lambda: seed_players(warehouse, season),
-    )
-    load_history(warehouse, season)
-    return history_table(warehouse).snapshot(season)
+    return history_table(_after_history_step(spark, data_dir, season)).snapshot(season)
 
 
 def check_player_history(
     spark: SparkSession, data_dir: str, season: int = LAST_SEASON
 ) -> DataFrame:
     """Whether an incremental load left spans that overlap, leave gaps or should have been one."""
-    return STANDINGS.check(players_scd_incremental(spark, data_dir, season), dense=True)
+    return audit_history(_after_history_step(spark, data_dir, season), season)
 
 
 def player_class_moves(spark: SparkSession, data_dir: str, season: int = LAST_SEASON) -> DataFrame:
@@ -222,6 +236,17 @@ def game_players_class_as_of(
     return STANDINGS.as_of(appearances, history_table(warehouse).snapshot(season), "season")
 
 
+def _after_history_step(spark: SparkSession, data_dir: str, season: int) -> Warehouse:
+    warehouse = Warehouse.scratch(spark, data_dir)
+    run_together(
+        spark,
+        lambda: rebuild_history(warehouse, season - 1),
+        lambda: seed_players(warehouse, season),
+    )
+    load_history(warehouse, season)
+    return warehouse
+
+
 def _seasons_through(raw: RawTables, season: int) -> DataFrame:
     return raw.read("player_seasons").where(f"season BETWEEN {FIRST_SEASON} AND {season}")
 
@@ -230,9 +255,9 @@ def _all_snapshots(raw: RawTables, season: int) -> DataFrame:
     return _with_standing(CAREERS.backfill(_seasons_through(raw, season), season, "current_season"))
 
 
-def _store_snapshot(warehouse: Warehouse, careers: DataFrame, season: int) -> None:
+def _stage_snapshot(warehouse: Warehouse, careers: DataFrame, season: int) -> Stage:
     snapshot = _with_standing(careers.withColumn("current_season", F.lit(season)))
-    players_table(warehouse).write_snapshot(snapshot, season)
+    return players_table(warehouse).stage_partitions(snapshot, [season])
 
 
 def _with_standing(careers: DataFrame) -> DataFrame:

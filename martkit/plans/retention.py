@@ -14,7 +14,7 @@ from martkit.operators.engagement import active_user_estimates, active_user_kpis
 from martkit.operators.joins import upsert
 from martkit.operators.propensity import HORIZON_DAYS, train_return_model, user_features
 from martkit.operators.retention import cohort_activity, fit_decay, retention_by_age
-from martkit.plans.growth import active_dates
+from martkit.plans.growth import active_dates, growth_table
 from martkit.plans.weblog import REPORT_DAY, user_hits
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import materialize
@@ -40,6 +40,17 @@ def load_sketches(warehouse: Warehouse, day: date | None = None) -> None:
         table.merge([day.replace(day=1)], lambda month: upsert(month, sketches, ["event_date"]))
 
 
+def stored_cohorts(warehouse: Warehouse, day: date) -> DataFrame:
+    """Each cohort's size and active share on every date, from the day's growth snapshot alone."""
+    return cohort_activity(growth_table(warehouse).snapshot(day).select("dates_active"), day)
+
+
+def stored_curve(warehouse: Warehouse, day: date, by_weekday: bool = False) -> DataFrame:
+    """The retention curve, overall or by the weekday of first activity, from that snapshot."""
+    cohorts = stored_cohorts(warehouse, day)
+    return _by_weekday(cohorts) if by_weekday else retention_by_age(cohorts)
+
+
 def cohort_retention(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The size of each first-day cohort, and the share of it that is active on every later date."""
     return cohort_activity(active_dates(RawTables(spark, data_dir), day), day)
@@ -52,9 +63,7 @@ def retention_curve(spark: SparkSession, data_dir: str, day: date = REPORT_DAY)
 
 def retention_by_weekday(spark: SparkSession, data_dir: str, day: date = REPORT_DAY) -> DataFrame:
     """The retention curve for each weekday on which users first came, Sunday being 0."""
-    weekday = weekday_from_sunday(F.col("first_active_date"))
-    cohorts = cohort_retention(spark, data_dir, day).withColumn("dow_activation", weekday)
-    return retention_by_age(cohorts, ["dow_activation"])
+    return _by_weekday(cohort_retention(spark, data_dir, day))
 
 
 def retention_decay_fit(
@@ -91,3 +100,8 @@ def return_propensity_model(
     model = train_return_model(lists, cutoff)
     scored = user_features(lists, [cutoff]).withColumn("probability", model.probability())
     return scored.select("user_id", "days_idle", "returned", "probability")
+
+
+def _by_weekday(cohorts: DataFrame) -> DataFrame:
+    weekday = weekday_from_sunday(F.col("first_active_date"))
+    return retention_by_age(cohorts.withColumn("dow_activation", weekday), ["dow_activation"])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.labels import referrer_channel
 from martkit.functions.parsing import url_origin
+from martkit.operators.attribution import attribute_conversions
 from martkit.operators.funnels import funnel_progress
 from martkit.operators.rollups import OVERALL, Levels, aggregate_levels, cube_levels, rollup_levels
 from martkit.plans.weblog import NOT_AVAILABLE, dated, user_hits, with_device
@@ -28,6 +29,7 @@ CHANNELS = {
 
 KEY_PAGES = {"signup": "/signup", "contact": "/contact", "login": "/login"}
 FUNNEL_PAGES = {"landed": "/", "signed_up": "/signup", "purchased": "/checkout"}
+GOAL_PAGES = {"signup": "/signup", "purchase": "/checkout"}
 
 DIMENSIONS = {"channel": "channel", "browser": "browser_type", "os": "os_type"}
 DASHBOARD_LEVELS = {
@@ -49,18 +51,21 @@ def dashboard_table(warehouse: Warehouse) -> Table:
 def traffic_at_levels(raw: RawTables, levels: Levels, channels: Mapping[str, str]) -> DataFrame:
     """Hits from known devices, visits to the key pages and signups per hit, at each level.
 
-    The hits are counted once at the finest grain, and only those counts are rolled up.
+    The hits are counted once per device and channel. Only those counts are joined and rolled up.
     """
     counts = {"number_of_site_hits": "count(*)"}
     counts |= {f"number_of_{k}_visits": f"count_if(url = '{v}')" for k, v in KEY_PAGES.items()}
+    channel = referrer_channel(F.col("referrer"), channels).alias("channel")
+    by_device = raw.read("web_events").groupBy("device_id", channel)
+    by_device = by_device.agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+    sums = [F.expr(f"sum({name}) AS {name}") for name in counts]
     finest = (
-        with_device(raw.read("web_events"), raw, ["browser_type", "os_type"], "inner")
-        .withColumn("channel", referrer_channel(F.col("referrer"), channels))
+        with_device(by_device, raw, ["browser_type", "os_type"], "inner")
         .groupBy(*DIMENSIONS.values())
-        .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
+        .agg(*sums)
         .fillna(NOT_AVAILABLE)
     )
-    totals = aggregate_levels(finest, levels, [F.expr(f"sum({name}) AS {name}") for name in counts])
+    totals = aggregate_levels(finest, levels, sums)
     rate = "number_of_signup_visits / number_of_site_hits AS conversion_rate"
     return totals.selectExpr("*", rate)
 
@@ -145,3 +150,17 @@ def signup_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             "try_divide(purchased, signed_up) AS purchase_rate",
         )
     )
+
+
+def conversion_attribution(
+    spark: SparkSession, data_dir: str, channels: Mapping[str, str] = CHANNELS
+) -> DataFrame:
+    """The signups and purchases that each outside channel earns: first touch, last and evenly.
+
+    Direct visits and moves within the site earn nothing, unless nothing else came before.
+    """
+    hits = user_hits(RawTables(spark, data_dir))
+    touches = hits.withColumn("channel", referrer_channel(F.col("referrer"), channels))
+    touches = touches.where("channel NOT IN ('Onsite', 'Direct')")
+    goals = {goal: F.col("url") == page for goal, page in GOAL_PAGES.items()}
+    return attribute_conversions(hits, touches, goals, fallback="Direct")

@@ -80,3 +80,25 @@ SIGNUP_PURCHASE_FUNNEL = f"""
            purchased / nullif(signed_up, 0) AS purchase_rate
     FROM purchases GROUP BY landing_date
 """
+
+CONVERSION_ATTRIBUTION = f"""
+    WITH {HITS}, {_REFERRED},
+    conversions AS (
+        SELECT user_id, if(url = '/signup', 'signup', 'purchase') AS goal, min(ts) AS converted
+        FROM dated WHERE user_id IS NOT NULL AND url IN ('/signup', '/checkout') GROUP BY ALL
+    ),
+    touches AS (
+        SELECT DISTINCT user_id, ts, channel
+        FROM dated JOIN (SELECT DISTINCT referrer, channel FROM referred) USING (referrer)
+        WHERE channel != 'Onsite'
+    ),
+    paths AS (
+        SELECT goal, list(coalesce(channel, 'Direct') ORDER BY ts, channel) AS path
+        FROM conversions c LEFT JOIN touches t ON c.user_id = t.user_id AND ts <= converted
+        GROUP BY c.user_id, goal
+    )
+    SELECT goal, channel, count(*) FILTER (path[1] = channel) AS first_touch,
+           count(*) FILTER (path[-1] = channel) AS last_touch,
+           sum(len([step FOR step IN path IF step = channel]) / len(path)) AS even_credit
+    FROM (SELECT *, unnest(list_distinct(path)) AS channel FROM paths) GROUP BY goal, channel
+"""

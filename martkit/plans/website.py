@@ -71,8 +71,11 @@ def website_events(hits: DataFrame, raw: RawTables) -> DataFrame:
     return located.withColumnsRenamed({"event_ts": "event_timestamp", "host": "dim_hostname"})
 
 
-def load_event_facts(warehouse: Warehouse, day: date | None = None) -> int:
-    """Replace one day of the fact table, or all days with events, and count the key breaches."""
+def load_event_facts(warehouse: Warehouse, day: date | None = None, strict: bool = False) -> int:
+    """Replace one day of the fact table, or all days with events, and count the key breaches.
+
+    If ``strict``, a breach fails the load and the table stays as it was.
+    """
     raw = warehouse.raw
     hits = with_device(dated(raw.read("web_events"), day, day), raw, ["device_type"])
     facts = website_events(hits, raw).withColumns(
@@ -83,17 +86,17 @@ def load_event_facts(warehouse: Warehouse, day: date | None = None) -> int:
             "ds": F.expr("string(date(event_timestamp))"),
         }
     )
-    table = fact_table(warehouse)
-    table.replace_partitions(facts, [day] if day else [])
-    loaded = table.read_partitions([day]) if day else table.read()
-    return report_key_breaches(warehouse, "fct_website_events", loaded, FACT_KEY)
+    stage = fact_table(warehouse).stage_partitions(facts, [day] if day else [])
+    return stage.publish(
+        lambda loaded: report_key_breaches(warehouse, "fct_website_events", loaded, FACT_KEY, strict)
+    )
 
 
 def event_mart(events: DataFrame) -> DataFrame:
     """Events and exact distinct users at every time grain and level of the mart.
 
-    Each user's day is first reduced to its distinct cells, since every row is then repeated for
-    each grain and level.
+    The events are reduced to one row per user, cell and day, and those to one per period of each
+    grain, before they are repeated for the levels.
     """
     dimensions = MART_LEVELS["all_dims"]
     periods = ", ".join(f"'{grain}', {start}" for grain, start in MART_GRAINS.items())
@@ -102,6 +105,8 @@ def event_mart(events: DataFrame) -> DataFrame:
         .groupBy(F.expr("date(event_timestamp) AS event_date"), "user_id", *dimensions)
         .agg(F.expr("count(*) AS events"))
         .selectExpr("*", f"stack({len(MART_GRAINS)}, {periods}) AS ({', '.join(MART_PERIOD)})")
+        .groupBy(*MART_PERIOD, "user_id", *dimensions)
+        .agg(F.expr("sum(events) AS events"))
     )
     measures = [F.expr("sum(events) AS m_events"), F.expr("count(DISTINCT user_id) AS m_users")]
     return aggregate_levels(cells, MART_LEVELS, measures, MART_PERIOD)

@@ -11,15 +11,17 @@ from martkit.streaming.files import FileStream
 
 
 def event_log_table(warehouse: Warehouse) -> Table:
+    """``metadata_digest`` is of the text as sent, and tells apart events whose maps are equal."""
     columns = """
         user_id string, event_name string, event_value string, metadata map<string, string>,
-        event_ts timestamp_ntz"""
+        event_ts timestamp_ntz, metadata_digest binary"""
     return warehouse.table("app_event_log", columns)
 
 
 def _append_events(warehouse: Warehouse, events: DataFrame) -> DataStreamWriter:
     # Spark's file sink keeps a log of committed files, and readers see only those.
-    typed = events.withColumn("metadata", parse_property_map(F.col("metadata")))
+    typed = events.withColumn("metadata_digest", F.unhex(F.md5("metadata")))
+    typed = typed.withColumn("metadata", parse_property_map(F.col("metadata")))
     path = event_log_table(warehouse).location.path
     return typed.writeStream.format("parquet").option("path", path)
 
@@ -33,7 +35,7 @@ def event_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     EVENT_LOG.replay(warehouse)
     stored = event_log_table(warehouse).read()
     return stored.selectExpr(
-        "* EXCEPT (metadata)",
+        "* EXCEPT (metadata, metadata_digest)",
         "array_size(map_keys(metadata)) AS metadata_keys",
         "metadata['price'] AS price",
         "metadata['item_name'] AS item_name",

@@ -47,6 +47,7 @@ def awkward_tables() -> dict[str, list[dict]]:
     """The rows of every raw table, the same on each call."""
     builders = [_web_events, _devices, _ip_ranges, _app_events, _task_changes, _player_seasons]
     builders += [_teams, _games, _game_details, _actor_films, _arena_matches, _match_details]
+    builders += [_experiment_exposures]
     return {build.__name__[1:]: build(random.Random(7)) for build in builders}
 
 
@@ -128,6 +129,24 @@ def _app_events(rng: random.Random) -> list[dict]:
     return _with_copies(rng, rows) + [{"event_ts": datetime(2023, 1, 12)}]
 
 
+def _experiment_exposures(rng: random.Random) -> list[dict]:
+    colours = ["blue", "red", "blue", "red", "green"]
+    rows = []
+    for number in range(90):
+        user = rng.randrange(16)
+        usual = colours[user % len(colours)] if user < 14 else rng.choice(colours)
+        rows.append(
+            {
+                "exposure_id": 1000 - 3 * number,
+                "user_id": rng.choice([f"u{user}"] * 9 + [None]),
+                "experiment": rng.choice(["lesson_button"] * 6 + ["Lesson_Button", "other", None]),
+                "variant": rng.choice([usual] * 9 + ["Blue", "", None]),
+                "exposed_at": datetime(2022, 12, 31, 23, 59) + timedelta(rng.choice([0, 2, 9, 40])),
+            }
+        )
+    return _with_copies(rng, rows)
+
+
 def _task_changes(rng: random.Random) -> list[dict]:
     ids = [-(2**63), 2**63 - 1, *rng.sample(range(-500, 500), 300)]
     rows = [

@@ -6,7 +6,19 @@ from datetime import date
 import pytest
 
 from martkit.operators.growth import growth_history
-from martkit.plans import activity, devices, games, growth, journeys, matches, retention, weblog
+from martkit.plans import (
+    activity,
+    checks,
+    devices,
+    experiments,
+    games,
+    growth,
+    journeys,
+    matches,
+    retention,
+    traffic,
+    weblog,
+)
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import cached
 from martkit.sources.warehouse import Warehouse
@@ -51,7 +63,7 @@ def test_copies_are_dropped_before_the_shuffle_too(plan, spark, sample_dir):
 
 
 def test_bitmaps_and_growth_histories_add_no_shuffle_to_the_date_lists(plan, raw):
-    assert shuffles(plan(activity.user_activity_bitmap(raw.spark, raw.folder))) == 1
+    assert shuffles(plan(activity.user_activity_bitmap(raw.spark, raw.folder))) == 0
     assert shuffles(plan(growth_history(growth.active_dates(raw), january(31)))) == 1
 
 
@@ -75,3 +87,20 @@ def test_a_cached_aggregate_is_reused_only_within_its_block(plan, raw):
 def test_pairs_and_windows_of_days_need_no_self_join_or_python(plan, spark, sample_dir, query):
     text = plan(query(spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin|Python", text)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        traffic.web_events_rollup,
+        checks.check_expected_share,
+        experiments.feature_gate_holdout,
+        lambda *source: activity.TRACKERS["browsers"].as_of(RawTables(*source), january(31)),
+    ],
+)
+def test_hits_are_reduced_before_they_are_first_shuffled(capsys, cramped, sample_dir, query):
+    query(cramped, sample_dir).explain()
+    steps = capsys.readouterr().out.splitlines()
+    scan = next(number for number, step in enumerate(steps) if "FileScan" in step)
+    first = next(step for step in steps[scan::-1] if re.search("Exchange|Aggregate", step))
+    assert "web_events" in steps[scan] and "Aggregate" in first
