@@ -41,7 +41,8 @@ def fit_latent_space(corpus: DataFrame, queries: np.ndarray, terms: int, rank: i
     The queries as a whole weigh as much as the corpus, or a large corpus would leave no direction
     that tells them apart. The method is that of Halko, Martinsson and Tropp (2011): one pass
     multiplies a random matrix by A'A to find a basis, and one more projects A onto that basis,
-    where the decomposition is small. Vectors are folded in as usual, over the singular values.
+    where the decomposition is small. Vectors are folded in over the singular values, damped by
+    the weight of one query so that the little in which a paraphrase differs is not magnified.
     """
 
     def total(measure, shape: tuple[int, ...], query_weight: float = 1.0) -> np.ndarray:
@@ -61,7 +62,7 @@ def fit_latent_space(corpus: DataFrame, queries: np.ndarray, terms: int, rank: i
     projected = total(partial(_projected_gram, idf, basis), (width, width), weight)
     squares, rotation = np.linalg.eigh(projected)
     kept = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
-    folding = rotation[:, kept] * np.sqrt(squares[-1] / squares[kept])
+    folding = rotation[:, kept] * np.sqrt(weight / (weight + squares[kept]))
     return LatentSpace(idf, (basis @ folding).astype(np.float32))
 
 
