@@ -25,12 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from martkit.llm.batches import ids_and_texts, map_batches, slices, sum_over_slices
 from martkit.llm.huffman import HuffmanCode, decode_blocks
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
-from martkit.llm.word_table import ID_TYPE, encode_by_words
+from martkit.llm.word_table import ID_TYPE, encode_by_words, joined_words
 from martkit.operators.joins import lookup
 from martkit.sources.scratch import release
 
@@ -48,7 +49,8 @@ _FEW_FRAMES_PER_ROW_GROUP = {
     "parquet.page.size.row.check.min": "1",
 }
 
-_STRINGS_PER_CALL = 4096
+_WORDS_PER_STRING = 64
+_STRINGS_PER_CALL = 16
 
 
 def write_token_files(
@@ -109,8 +111,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _tokenize(docs: DataFrame, definition: str, id_type: str) -> DataFrame:
     """``doc_id`` and packed ``ids``, through the distinct words if the tokenizer allows it."""
-    if _keeps_words_apart(json.loads(definition)):
-        return encode_by_words(docs, partial(_encoder, definition), id_type)
+    settings = json.loads(definition)
+    if _is_plain_byte_level(settings):
+        vocabulary = settings["model"]["vocab"]
+        token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        return encode_by_words(docs, partial(_word_encoder, definition, token_bytes), id_type)
 
     def encode_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(definition)
@@ -122,17 +128,33 @@ def _tokenize(docs: DataFrame, definition: str, id_type: str) -> DataFrame:
     return map_batches(ids_and_texts(docs), encode_whole, "doc_id long, ids binary")
 
 
-def _keeps_words_apart(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether the tokenizer keeps words apart and its tokens spell exactly the text's bytes."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     return (
-        definition["normalizer"] is None
+        settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and all(token["special"] for token in definition["added_tokens"])
+        and all(token["special"] for token in settings["added_tokens"])
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
     )
 
 
+def _word_encoder(definition: str, token_bytes: np.ndarray) -> Callable[[pa.Array], Ragged]:
+    """A string costs the library as much as a word, so words go in together and part by size."""
+    encode = _encoder(definition)
+
+    def encode_words(words: pa.Array) -> Ragged:
+        ids = encode(joined_words(words, _WORDS_PER_STRING)).values
+        token_offsets = np.append(0, np.cumsum(token_bytes[ids]))
+        return Ragged(ids, token_offsets.searchsorted(Ragged.from_binary(words).offsets))
+
+    return encode_words
+
+
 def _encoder(definition: str) -> Callable[[pa.Array], Ragged]:
     # Spark already runs one task on each core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -83,6 +83,14 @@ def unpack_ids(ids: Column | str) -> Column:
     return unpack(ids)
 
 
+def joined_words(words: pa.Array, words_per_string: int) -> pa.Array:
+    """The words run together into fewer strings, wherever a tokenizer would cut them apart again."""
+    rows = Ragged.from_binary(words)
+    is_end = ~_word_breaks(rows.values)[rows.offsets]
+    is_end[::words_per_string] = True
+    return Ragged(rows.values, rows.offsets[is_end]).to_binary().view(pa.string())
+
+
 def _packed(ids: Ragged, id_type: str) -> pa.Array:
     return ids.holding(ids.values.astype(id_type)).to_binary()
 
@@ -102,12 +110,18 @@ def _recurring_words(docs: DataFrame) -> DataFrame:
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts, and the offset at which each text's words start."""
     rows = Ragged.from_binary(texts)
-    data = rows.values
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20)
-    after_wide = np.flatnonzero(is_cut[1:] & (data >= 0x80)) + 1
-    endings = data[after_wide - 2].astype(int) << 8 | data[after_wide - 1]
-    is_cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    is_cut = _word_breaks(rows.values)
     is_cut[rows.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    return Ragged(data, cuts).to_binary().view(pa.string()), np.searchsorted(cuts, rows.offsets)
+    words = Ragged(rows.values, cuts).to_binary().view(pa.string())
+    return words, np.searchsorted(cuts, rows.offsets)
+
+
+def _word_breaks(data: np.ndarray) -> np.ndarray:
+    """Before which bytes ASCII white space follows something that is surely not white space."""
+    is_break = np.zeros(len(data) + 1, bool)
+    is_break[1:-1] = is_space(data[1:]) & (data[:-1] > 0x20)
+    after_wide = np.flatnonzero(is_break[1:] & (data >= 0x80)) + 1
+    endings = data[after_wide - 2].astype(int) << 8 | data[after_wide - 1]
+    is_break[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    return is_break
