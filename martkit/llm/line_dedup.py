@@ -8,7 +8,6 @@ identified by 64-bit hashes, and only those that have a copy or a candidate are
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import text_of
 from martkit.llm.components import relabel, union_find
 from martkit.llm.minhash import MinHash
 from martkit.llm.staging import sieve, store
@@ -23,8 +22,8 @@ def drop_repeated_lines(
     """The rows with one line of each group left in ``text``, and the number ``removed`` added.
 
     A group is a set of lines that similarity connects. The line that stays is the first in the
-    document with the least ``doc_id``. Lines end at line feeds and are compared without the spaces,
-    tabs and carriage returns around them. Blank lines always stay.
+    document with the least ``doc_id``. Lines end at line feeds and are compared without the spaces
+    around them. Lines of nothing but spaces, tabs and carriage returns always stay.
 
     Every row comes back with its other columns, even if no line is left; a null text stays null.
     Null ids come last, and texts that share an id are ordered by hash. Rows that are equal in id
@@ -41,10 +40,9 @@ def drop_repeated_lines(
     distinct = store(distinct.select("line_id", "first.*"))
     roots = _similar_groups(members, distinct.drop("place"), minhash)
     grouped = relabel(distinct.selectExpr("line_id AS root", "place"), "root", roots)
-    staying = grouped.groupBy("root").agg(F.min("place").alias("place"))
-    leaving = occurrences.select("place").distinct().join(staying, "place", "left_anti")
-    leaving = leaving.groupBy("place.document").agg(F.collect_list("place.number").alias("gone"))
-    leaving = store(leaving)
+    staying = grouped.groupBy("root").agg(F.min("place").alias("place")).select("place.*")
+    leaving = occurrences.select("place.*").join(staying, ["document", "number"], "left_anti")
+    leaving = store(leaving.groupBy("document").agg(F.collect_set("number").alias("gone")))
     release(members, occurrences, distinct, roots)
 
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
@@ -55,17 +53,17 @@ def drop_repeated_lines(
 
 
 def _document() -> Column:
-    return F.expr("struct(doc_id IS NULL AS is_last, doc_id, xxhash64(text) AS text_hash)")
+    return F.xxhash64("doc_id", "text")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``line_id`` and its ``place`` in the corpus."""
-    texts = docs.select(_document().alias("document"), text_of().alias("text"))
-    split = texts.select("document", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = split.select(
-        F.struct("document", "number").alias("place"), F.btrim("line", F.lit(" \t\r")).alias("line")
+    texts = docs.select("doc_id", _document().alias("document"), "text")
+    split = texts.selectExpr("doc_id", "document", r"posexplode(split(text, '\n')) AS (number, line)")
+    lines = split.where(r"trim(LEADING ' \t\r' FROM line) != ''").selectExpr(
+        "struct(doc_id IS NULL AS is_last, doc_id, document, number) AS place", "trim(line) AS line"
     )
-    return trimmed.where("line != ''").withColumn("line_id", F.xxhash64("line"))
+    return lines.withColumn("line_id", F.xxhash64("line"))
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
@@ -135,4 +133,4 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, minhash: MinHash) -> DataFram
     pairs = pairs.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     for end in "ab":
         pairs = pairs.join(lines.selectExpr(f"line_id AS {end}", f"line AS line_{end}"), end)
-    return pairs.where(minhash.are_similar("line_a", "line_b")).select("a", "b")
+    return minhash.similar(pairs, "line_a", "line_b").select("a", "b")

@@ -1,6 +1,5 @@
 """MinHash of short strings by their character shingles, in DataFrame functions only."""
 
-import math
 import random
 from dataclasses import dataclass
 from fractions import Fraction
@@ -8,9 +7,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Shingles are hashed so many to a row. Spark compiles that loop, unlike one over an array, and the
-# row's own minima spare most updates of the aggregate.
-_SHINGLES_PER_ROW = 8
+# An empty bin tries so many others before it settles for the least hash of all.
+_BORROWINGS = 5
 
 _PARITY_WORDS = 16
 PARITY_COLUMNS = [f"parity_{word}" for word in range(_PARITY_WORDS)]
@@ -35,46 +33,30 @@ class MinHash:
             raise ValueError("sizes must be positive and threshold above 0 and at most 1")
 
     def signatures(self, lines: DataFrame) -> DataFrame:
-        """For each distinct ``line_id``: its ``copies`` and the ``buckets`` of its ``line``."""
-        # Four bytes to every character let a shingle be cut without walking the line.
-        width = 4 * self.shingle_chars
-        wide = lines.selectExpr("line_id", "encode(line, 'UTF-32') AS wide")
-        wide = wide.selectExpr("*", f"greatest(length(wide) - {width - 1}, 1) AS last")
-        step = 4 * _SHINGLES_PER_ROW
-        starts = wide.selectExpr("*", f"explode(sequence(1, least(last, length(wide)), {step})) AS at")
-        hashes = [f"hash_{number}" for number in range(_SHINGLES_PER_ROW)]
-        hashed = starts.selectExpr(
-            "line_id",
-            "at",
-            *(
-                f"hash(substring(wide, least(at + {4 * number}, last), {width})) AS {name}"
-                for number, name in enumerate(hashes)
-            ),
-        )
-        minima = [
-            f"min(least({', '.join(f'{name} ^ {mask}' for name in hashes)}))"
-            for mask in self._masks()
-        ]
-        buckets = [
-            f"xxhash64({band}, {', '.join(minima[band :: self.bands])})"
-            for band in range(self.bands)
-        ]
-        return hashed.groupBy("line_id").agg(
-            F.expr("count_if(at = 1) AS copies"), F.expr(f"array({', '.join(buckets)}) AS buckets")
-        )
+        """For each distinct ``line_id``: its ``copies`` and the ``buckets`` of its ``line``.
 
-    def _masks(self) -> list[int]:
-        """One number for each minimum, with which the hashes are reordered by exclusive or.
-
-        They are spread evenly, so that the minima, above all those of a band, are different shingles.
+        Each shingle is hashed once, into one of as many bins as there are minima, and an empty bin
+        borrows from others in an order of its own (Li, Owen and Zhang, 2012; Shrivastava, 2017).
+        Shingles are rows here because Spark compiles a loop over rows, unlike one over an array.
         """
-        count = self.bands * self.rows
-        spacing = 2**32 // count
-        jitter = random.Random(0)
-        low_bits = 32 - math.ceil(math.log2(count)) - 2
-        return [
-            number * spacing + jitter.getrandbits(low_bits) - 2**31 + 1 for number in range(count)
+        width, count = 2 * self.shingle_chars, self.bands * self.rows
+        narrow = lines.select("line_id", _two_bytes_each(F.col("line")).alias("narrow"))
+        starts = f"explode(sequence(1, greatest(length(narrow) - {width - 1}, 1), 2)) AS at"
+        hashed = narrow.selectExpr("*", starts).selectExpr(
+            "line_id", "at", f"hash(substring(narrow, at, {width})) AS hash"
+        )
+        binned = hashed.selectExpr("*", f"shiftright((hash & 65535) * {count}, 16) AS bin")
+        minima = binned.groupBy("line_id").agg(
+            F.expr("count(*) FILTER (WHERE at = 1) AS copies"),
+            *(F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS min_{n}") for n in range(count)),
+        )
+        names, chance = minima.columns[2:], random.Random(0)
+        filled = [
+            F.coalesce(name, *chance.choices(names, k=_BORROWINGS), "least") for name in names
         ]
+        buckets = [F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands)]
+        minima = minima.withColumn("least", F.array_min(F.array(names)))
+        return minima.select("line_id", "copies", F.array(buckets).alias("buckets"))
 
     def shingles(self, line: str) -> Column:
         """All shingles of a line, in order."""
@@ -82,17 +64,19 @@ class MinHash:
         is_short = F.length(line) < self.shingle_chars
         return F.when(is_short, F.array(line)).otherwise(F.regexp_extract_all(line, pattern, 1))
 
-    def are_similar(self, first: str, second: str) -> Column:
-        """The exact test for two columns of lines."""
+    def similar(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
+        """The rows whose two columns of lines pass the exact test."""
+        # Coming out of a generator keeps the shingles from being cut once for each use.
+        both = F.struct(self.shingles(first).alias("_ours"), self.shingles(second).alias("_theirs"))
+        shingled = pairs.select("*", F.inline_outer(F.array(both)))
+        counted = shingled.selectExpr(
+            "*", "explode_outer(array(bigint(size(array_intersect(_ours, _theirs))))) AS _shared"
+        )
         least = self._fraction()
-
-        def is_reached(pair: Column) -> Column:
-            shared = F.size(F.array_intersect(pair[0], pair[1])).cast("long")
-            either = F.size(F.array_union(pair[0], pair[1])).cast("long")
-            return shared * least.denominator >= either * least.numerator
-
-        # Passing through a lambda keeps the shingles from being cut once for each use.
-        return F.exists(F.array(F.array(self.shingles(first), self.shingles(second))), is_reached)
+        # Counting repeated shingles can only overstate the union, and mostly spares building it.
+        unions = "size(_ours) - _shared + size(_theirs)", "size(array_union(_ours, _theirs))"
+        tests = [f"_shared * {least.denominator} >= ({size}) * {least.numerator}L" for size in unions]
+        return counted.where(" OR ".join(tests)).select(pairs.columns)
 
     def parities(self, lines: DataFrame) -> DataFrame:
         """For distinct lines: ``line_id``, the ``size`` of the set and its ``PARITY_COLUMNS``.
@@ -105,9 +89,10 @@ class MinHash:
         )
         bits = shingles.selectExpr("line_id", f"pmod(hash(shingle), {64 * _PARITY_WORDS}) AS bit")
         words = [
-            F.expr(f"bit_xor(if(shiftright(bit, 6) = {word}, shiftleft(1L, bit), 0)) AS {name}")
-            for word, name in enumerate(PARITY_COLUMNS)
+            F.expr(f"bit_xor(shiftleft(1L, bit)) FILTER (WHERE shiftright(bit, 6) = {word})")
+            for word in range(_PARITY_WORDS)
         ]
+        words = [F.zeroifnull(word).alias(name) for word, name in zip(words, PARITY_COLUMNS)]
         return bits.groupBy("line_id").agg(F.count("*").alias("size"), *words)
 
     def may_be_similar(self, first: str, second: str) -> Column:
@@ -120,3 +105,13 @@ class MinHash:
 
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
+
+
+def _two_bytes_each(line: Column) -> Column:
+    """The line in a fixed-width encoding, from which a shingle is cut without walking the line.
+
+    A character beyond 16 bits is left as the low half of its UTF-16 pair.
+    """
+    utf16 = F.encode(line, "UTF-16BE")
+    halved = F.unhex(F.regexp_replace(F.hex(utf16), "(?:D[89AB]..)?(....)", "$1"))
+    return F.when(F.length(utf16) == 2 * F.length(line), utf16).otherwise(halved)
