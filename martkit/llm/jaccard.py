@@ -126,10 +126,10 @@ def _spare(least: Fraction) -> str:
 def _describe(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
     """Each row's set, and as ``probes`` its shingles in a fixed part of the hash range.
 
-    That part is twice the share that a linked set may lack, which is enough to show of most sets
-    that they have no link.
+    That part is the share that a linked set may lack and a fifth of the range more, which is
+    enough to show of most sets that they have no link. It has no bearing on the result.
     """
-    highest_probe = int(min(2 * (1 - least), 1) * (2**64 - 1)) - 2**63
+    highest_probe = int(min(1 - least + Fraction(1, 5), 1) * (2**64 - 1)) - 2**63
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
