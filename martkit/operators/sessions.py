@@ -150,10 +150,11 @@ def _sharded(visits: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     group = f"xxhash64({', '.join(keys)}) AS _group"
     heavy = materialize(heavy.groupBy(F.expr(group)).agg(F.expr("max(_shards) AS _shards")))
     copies = lookup(visits.selectExpr("*", group), heavy, ["_group"]).fillna({"_shards": 1})
-    copies = copies.selectExpr("* EXCEPT (_group)", "explode(sequence(0L, _shards - 1)) AS _shard")
-    keys = [*keys, "_shards", "_shard"]
-    # A stated number keeps Spark from merging partitions that look small before they are paired.
-    return copies.repartition(shuffle_partitions(visits), *keys), keys
+    copies = copies.selectExpr("*", "explode(sequence(0L, _shards - 1)) AS _shard")
+    # Shards are dealt to the tasks in turn. Spark would merge them, as they look small until paired.
+    tasks = shuffle_partitions(visits)
+    copies = copies.selectExpr("*", f"int((pmod(_group, {tasks}) + _shard) % {tasks}) AS _task")
+    return copies.repartitionById(tasks, "_task"), [*keys, "_shards", "_shard", "_task"]
 
 
 def _visits_before_slices(hits: DataFrame) -> DataFrame:
