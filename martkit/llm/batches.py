@@ -51,6 +51,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
 
 
+def document_key() -> Column:
+    """A struct of ``doc_id`` and ``text_hash``, which is equal just for copies of one row."""
+    return F.expr("struct(bigint(doc_id) AS doc_id, xxhash64(text) AS text_hash)")
+
+
+def keys_and_texts(docs: DataFrame) -> DataFrame:
+    """Only the fields of ``document_key`` and ``text``."""
+    return docs.select(document_key().alias("key"), text_of().alias("text")).select("key.*", "text")
+
+
 def slice_bounds(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Consecutive row ranges of about ``limit`` bytes each. A row is never cut."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES

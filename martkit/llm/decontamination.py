@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, map_batches, slices, text_of
+from martkit.llm.batches import document_key, keys_and_texts, map_batches, slices, text_of
 from martkit.llm.latent import (
     PASSAGE_WORDS,
     TERM_TYPE,
@@ -81,7 +81,7 @@ def find_leaks(
         block = items.where(F.pmod(F.xxhash64(*items.columns), blocks) == number).toArrow()
         block = _Items.of(block.sort_by([(name, "ascending") for name in items.columns]), rules)
         if len(block.passages):
-            found.append(_search(ids_and_texts(docs), block, rules))
+            found.append(_search(keys_and_texts(docs), block, rules))
     best = [F.max(name).alias(name) for name in ("cosine", "overlap", "answer")]
     return reduce(DataFrame.union, found).groupBy("doc_id", "text_hash", "item_id").agg(*best)
 
@@ -98,7 +98,7 @@ def flag_leaks(
     leaks = leaks.agg(
         F.count("*").alias("n_items"), best.alias("item_id"), F.max("overlap").alias("overlap")
     )
-    keys = ids_and_texts(docs).selectExpr("struct(doc_id, xxhash64(text) AS text_hash) AS key")
+    keys = docs.select(document_key().alias("key"))
     return keys.join(store(leaks), "key", "left").selectExpr(
         "key.doc_id",
         "n_items IS NOT NULL AS contaminated",
@@ -113,8 +113,7 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that leak no item."""
     leaks = find_leaks(docs, benchmark, rules).select(F.struct("doc_id", "text_hash").alias("key"))
-    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(text_of()).alias("text_hash"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    rows = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     return rows.join(store(leaks.distinct()), "key", "left_anti").select("row.*")
 
 
@@ -155,8 +154,7 @@ def _search(docs: DataFrame, items: _Items, rules: MatchRules) -> DataFrame:
             terms = _terms(index, _word_hashes(part["text"]))
             yield part.drop_columns("text").append_column("terms", terms.to_binary())
 
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    corpus = store(map_batches(hashed, to_terms, "doc_id long, text_hash long, terms binary"))
+    corpus = store(map_batches(docs, to_terms, "doc_id long, text_hash long, terms binary"))
     space = fit_latent_space(corpus, items.passages, len(items.words) + 1, rules.rank)
     matches = store(map_batches(corpus, partial(_matches, items, space, rules), _MATCHES))
     release(corpus)

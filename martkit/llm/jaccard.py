@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, map_batches, slices, text_of
+from martkit.llm.batches import document_key, keys_and_texts, map_batches, slices
 from martkit.llm.components import relabel, union_find
 from martkit.llm.divide_skip import InvertedIndex
 from martkit.llm.ragged import Ragged
@@ -67,8 +67,8 @@ def drop_near_duplicates(
     )
     verdicts = linked.groupBy("key", "stays").count().where("NOT stays OR count > 1")
     verdicts = store(verdicts.drop("count"))
-    key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(text_of()).alias("text_hash"))
-    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    release(rows, classes)
+    keyed = docs.select(F.struct("*").alias("row"), document_key().alias("key"))
     kept = keyed.join(verdicts, "key", "left_anti").select("row")
     repeated = verdicts.where("stays")
     if not repeated.isEmpty():
@@ -84,7 +84,7 @@ def _classify(
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
-    docs = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    docs = keys_and_texts(docs)
     rows = store(_describe(docs, shingle_words, least))
     first = F.expr("min(struct(doc_id IS NULL AS is_last, doc_id, text_hash)) AS first")
     sets = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
@@ -103,7 +103,7 @@ def _classify(
         classes.selectExpr("set_id", "first", "copies - 1 + zeroifnull(n_links) AS n_links")
     )
     release(sets, contenders, shingled, forest, roots, firsts)
-    return rows.drop("probes"), classes
+    return rows, classes
 
 
 def _shingles(texts: pa.Array, size: int) -> Ragged:
