@@ -22,6 +22,7 @@ _OVERSAMPLING = 16
 
 # Sums of so many rows at a time stay in the processor's cache.
 _ROWS_AT_ONCE = 256
+_ADDENDS = 48
 
 
 @dataclass(frozen=True)
@@ -80,12 +81,20 @@ def _on_passages(measure, packed: pa.Array) -> np.ndarray:
 
 
 def _sum_rows(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
-    """For each row of ``picks``, the sum of the table's rows that it names."""
-    sums = np.zeros((len(picks), table.shape[1]), np.float32)
+    """For each row of ``picks``, the sum of the table's rows that it names. Row 0 must be zeros.
+
+    Rows with equally many zeros are added up together, so that those can be skipped.
+    """
+    zeros = (picks == 0).sum(axis=1, dtype=np.uint8)
+    order = np.argsort(zeros, kind="stable")
+    columns = np.sort(picks[order], axis=1).T.astype(np.intp, order="C")
+    sums = np.empty((len(picks), table.shape[1]), np.float32)
     for start in range(0, len(picks), _ROWS_AT_ONCE):
-        some = sums[start : start + _ROWS_AT_ONCE]
-        for column in picks[start : start + _ROWS_AT_ONCE].T:
+        rows = order[start : start + _ROWS_AT_ONCE]
+        some = np.zeros((len(rows), table.shape[1]), np.float32)
+        for column in columns[zeros[rows[0]] :, start : start + _ROWS_AT_ONCE]:
             some += table.take(column, axis=0, mode="clip")
+        sums[rows] = some
     return sums
 
 
@@ -113,17 +122,18 @@ def _squared_norms(idf: np.ndarray, passages: np.ndarray) -> np.ndarray:
 
 def _gram_product(idf: np.ndarray, weighted: np.ndarray, passages: np.ndarray) -> np.ndarray:
     """A'AX for the passages at unit length, given the rows of X times their idf."""
-    images = _sum_rows(weighted, passages) / _squared_norms(idf, passages)
-    images = np.concatenate([np.zeros((1, images.shape[1]), np.float32), images])
+    passages = np.insert(passages, 0, 0, axis=0)
+    images = _sum_rows(weighted, passages)
+    images /= _squared_norms(idf, passages)
     places = np.flatnonzero(passages)
     terms = passages.ravel()[places]
-    holders = np.sort(terms.astype(np.int64) << 32 | places // PASSAGE_WORDS + 1) & 0xFFFFFFFF
+    holders = np.sort(terms.astype(np.int64) << 32 | places // PASSAGE_WORDS) & 0xFFFFFFFF
     postings = Ragged.of_lengths(holders, np.bincount(terms, minlength=len(idf)))
-    # Each term's passages are added up four at a time, then those sums, until one is left.
+    # Each term's passages are added up some at a time, then those sums, until one is left.
     product = np.zeros(weighted.shape, np.float32)
     while len(postings.values):
-        picks, numbers = padded_rows(postings, 4)
-        images = np.concatenate([images[:1], _sum_rows(images, picks)])
+        picks, numbers = padded_rows(postings, _ADDENDS)
+        images = _sum_rows(images, np.insert(picks, 0, 0, axis=0))
         is_done = numbers.lengths() == 1
         product[is_done] = images[numbers.offsets[1:][is_done]]
         postings = numbers.holding(np.arange(1, len(images))).where(~is_done[numbers.owners()])
