@@ -35,9 +35,14 @@ def map_batches(
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
     schema: StructType | str,
 ) -> DataFrame:
-    """``mapInArrow`` on small batches."""
+    """``mapInArrow`` on small batches, by a worker that gives back its memory before it idles."""
+
+    def transform_and_release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
     use_small_batches(rows.sparkSession)
-    return rows.mapInArrow(transform, schema)
+    return rows.mapInArrow(transform_and_release, schema)
 
 
 def text_of(column: Column | str = "text") -> Column:

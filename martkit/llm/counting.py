@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import SLICE_BYTES, ids_and_texts, map_batches, slices
+from martkit.llm.batches import ids_and_texts, map_batches, slices
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
 
@@ -23,7 +23,7 @@ BROADCAST_KEYS = 500_000
 # Longer keys are never broadcast, so that the number of keys bounds their bytes too.
 BROADCAST_KEY_BYTES = 48
 
-_COUNTS_HELD = 1 << 20
+_COUNTS_HELD = 600_000
 
 # Takes texts, and gives all their keys in order with the offset at which each text's keys start.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
@@ -36,7 +36,7 @@ def count_keys(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for part in slices(batches, limit=2 * SLICE_BYTES):
+        for part in slices(batches):
             held.append(pa.table(keys_of(part).value_counts().flatten(), ["key", "count"]))
             if sum(map(len, held)) > _COUNTS_HELD:
                 held = [_merged(held)]
