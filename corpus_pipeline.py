@@ -16,7 +16,6 @@ from martkit.llm.jaccard import drop_near_duplicates
 from martkit.llm.line_dedup import drop_repeated_lines
 from martkit.llm.queries import MULTILINGUAL_RANKS, tokenizer_file, toxicity_model
 from martkit.llm.staging import store
-from martkit.llm.word_table import unpack_ids
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import release
 
@@ -50,8 +49,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``doc_id``, ``n_tokens`` and ``token_ids``."""
-    encoded = bpe.encode(docs, bpe.Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS)))
-    return encoded.select("doc_id", "n_tokens", unpack_ids("ids").alias("token_ids"))
+    vocabulary = bpe.Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS))
+    return bpe.encode(docs, vocabulary, packed=False).withColumnRenamed("ids", "token_ids")
 
 
 STAGES = [

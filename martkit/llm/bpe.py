@@ -59,9 +59,12 @@ class Vocabulary:
         return np.where(self._pairs[places] == pairs, self._merged[places], _NO_MERGE)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens`` and ``ids`` as little-endian unsigned 32-bit numbers.
+def encode(
+    docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_WORDS, packed: bool = True
+) -> DataFrame:
+    """For each row: ``doc_id``, ``n_tokens`` and ``ids``.
 
+    The ids are ``packed`` as little-endian unsigned 32-bit numbers, or else an array of integers.
     Each match of ``SPLIT_PATTERN`` is encoded on its own, lowest rank first and among equal pairs
     leftmost first. There are no special tokens. An empty or null text has no ids, repeated rows
     are encoded alike, and an empty table gives no rows.
@@ -72,7 +75,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_words: int = SHARED_W
         ids = replay_merges(pa.array(list(chain.from_iterable(split)), pa.string()), vocabulary)
         return Ragged(ids.values, ids.offsets[np.cumsum([0, *map(len, split)])])
 
-    return encode_by_words(docs, lambda: encode_words, shared_words=shared_words)
+    return encode_by_words(docs, lambda: encode_words, ID_TYPE, shared_words, packed)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:

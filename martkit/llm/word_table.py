@@ -10,10 +10,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import BATCH_BYTES, ids_and_texts, map_batches, sliced_udf, slices
+from martkit.llm.batches import BATCH_BYTES, ids_and_texts, map_batches, slices
 from martkit.llm.counting import BROADCAST_KEY_BYTES, most_frequent
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
@@ -37,8 +37,9 @@ def encode_by_words(
     make_encoder: EncoderFactory,
     id_type: str = ID_TYPE,
     shared_words: int = SHARED_WORDS,
+    packed: bool = True,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens`` and ``ids``, packed as numbers of ``id_type``.
+    """For each row: ``doc_id``, ``n_tokens`` and ``ids``, ``packed`` as ``id_type`` or an array.
 
     Up to ``shared_words`` of the corpus's commonest words are encoded once and broadcast. Each
     block of texts encodes its other distinct words itself, so no text is shuffled. Which words
@@ -70,17 +71,11 @@ def encode_by_words(
             table = table.take(np.argsort(np.concatenate([known, others])))
             by_word = Ragged.from_binary(table.take(words.indices), id_type)
             ids = Ragged(by_word.values, by_word.offsets[offsets])
-            yield pa.record_batch(
-                {"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": ids.to_binary()}
-            )
+            column = ids.to_binary() if packed else ids.to_list().cast(pa.list_(pa.int32()))
+            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": column})
 
-    return map_batches(docs, encode_texts, "doc_id long, n_tokens long, ids binary")
-
-
-def unpack_ids(ids: Column | str) -> Column:
-    """Little-endian unsigned 32-bit ids as an array of integers."""
-    unpack = sliced_udf(lambda packed: Ragged.from_binary(packed, "<i4").to_list(), "array<int>")
-    return unpack(ids)
+    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    return map_batches(docs, encode_texts, schema)
 
 
 def joined_words(words: pa.Array, words_per_string: int) -> pa.Array:
