@@ -34,7 +34,8 @@ _STRIDE = PASSAGE_WORDS // 2
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 1024
 
-_MATCHES = "doc_id long, text_hash long, item_id long, cosine double, overlap double, answer boolean"
+_MATCHES = """
+    doc_id long, text_hash long, item_id long, cosine double, overlap double, answer boolean"""
 
 
 @dataclass(frozen=True)

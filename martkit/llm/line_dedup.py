@@ -59,7 +59,7 @@ def _document() -> Column:
 def _lines(docs: DataFrame) -> DataFrame:
     """Each ``line`` that is not blank, with its ``line_id`` and its ``place`` in the corpus."""
     texts = docs.select("doc_id", _document().alias("document"), "text")
-    split = texts.selectExpr("doc_id", "document", r"posexplode(split(text, '\n')) AS (number, line)")
+    split = texts.selectExpr("* EXCEPT (text)", r"posexplode(split(text, '\n')) AS (number, line)")
     lines = split.where(r"trim(LEADING ' \t\r' FROM line) != ''").selectExpr(
         "struct(doc_id IS NULL AS is_last, doc_id, document, number) AS place", "trim(line) AS line"
     )

@@ -54,7 +54,7 @@ class MinHash:
         filled = [
             F.coalesce(name, *chance.choices(names, k=_BORROWINGS), "least") for name in names
         ]
-        buckets = [F.xxhash64(F.lit(band), *filled[band :: self.bands]) for band in range(self.bands)]
+        buckets = [F.xxhash64(F.lit(n), *filled[n :: self.bands]) for n in range(self.bands)]
         minima = minima.withColumn("least", F.array_min(F.array(names)))
         return minima.select("line_id", "copies", F.array(buckets).alias("buckets"))
 
@@ -75,7 +75,7 @@ class MinHash:
         least = self._fraction()
         # Counting repeated shingles can only overstate the union, and mostly spares building it.
         unions = "size(_ours) - _shared + size(_theirs)", "size(array_union(_ours, _theirs))"
-        tests = [f"_shared * {least.denominator} >= ({size}) * {least.numerator}L" for size in unions]
+        tests = [f"_shared * {least.denominator} >= ({n}) * {least.numerator}L" for n in unions]
         return counted.where(" OR ".join(tests)).select(pairs.columns)
 
     def parities(self, lines: DataFrame) -> DataFrame:
@@ -98,7 +98,7 @@ class MinHash:
     def may_be_similar(self, first: str, second: str) -> Column:
         """A cheap test between two aliases of ``parities`` that no similar pair fails."""
         least = self._fraction()
-        flipped = " + ".join(f"bit_count({first}.{name} ^ {second}.{name})" for name in PARITY_COLUMNS)
+        flipped = " + ".join(f"bit_count({first}.{c} ^ {second}.{c})" for c in PARITY_COLUMNS)
         differing = f"greatest({flipped}, abs({first}.size - {second}.size))"
         allowed = f"({first}.size + {second}.size) * {least.denominator - least.numerator}"
         return F.expr(f"{differing} * {least.denominator + least.numerator} <= {allowed}")

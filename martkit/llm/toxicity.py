@@ -97,7 +97,8 @@ def _pairs(texts: pa.Array) -> Ragged:
     starts, lengths, _ = runs(letters, letters.values != 0x20)
     long = np.flatnonzero(lengths > STEM_BYTES)
     starts, lengths = np.insert(starts, long, starts[long]), np.insert(lengths, long, STEM_BYTES)
-    hashes = hash_spans(letters.values, Spans(starts, lengths, starts.searchsorted(letters.offsets)))
+    spans = Spans(starts, lengths, starts.searchsorted(letters.offsets))
+    hashes = hash_spans(letters.values, spans)
     tokens = (mix(hashes.values) >> 64 - TOKEN_BITS).view(np.int64)
     before = np.append(0, tokens)
     before[hashes.offsets] = 0
@@ -105,7 +106,7 @@ def _pairs(texts: pa.Array) -> Ragged:
 
 
 def _keys_by_cell(part: pa.RecordBatch) -> pa.Array:
-    """Each text's distinct pairs, and its distinct tokens inverted, above three bits of its cell."""
+    """Each text's distinct pairs and inverted distinct tokens, above three bits for its cell."""
     pairs = _pairs(part["text"])
     cells = 2 * part["fold"].to_numpy() + part["toxic"].to_numpy()
     distinct = pairs.tally()[0], pairs.holding(~(pairs.values & TOKEN_MASK)).tally()[0]

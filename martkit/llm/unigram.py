@@ -55,5 +55,6 @@ class UnigramModel:
 def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The end of a text is the empty token, which no word can be."""
     data, spans = words(texts)
-    tokens = Ragged.of_lengths(data[~is_space(data)], np.insert(spans.lengths, spans.offsets[1:], 0))
+    lengths = np.insert(spans.lengths, spans.offsets[1:], 0)
+    tokens = Ragged.of_lengths(data[~is_space(data)], lengths)
     return tokens.to_binary(), spans.offsets + np.arange(len(spans.offsets))

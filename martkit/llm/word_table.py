@@ -72,14 +72,16 @@ def encode_by_words(
             by_word = Ragged.from_binary(table.take(words.indices), id_type)
             ids = Ragged(by_word.values, by_word.offsets[offsets])
             column = ids.to_binary() if packed else ids.to_list().cast(pa.list_(pa.int32()))
-            yield pa.record_batch({"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": column})
+            yield pa.record_batch(
+                {"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": column}
+            )
 
     schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
     return map_batches(docs, encode_texts, schema)
 
 
 def joined_words(words: pa.Array, words_per_string: int) -> pa.Array:
-    """The words run together into fewer strings, wherever a tokenizer would cut them apart again."""
+    """The words run together into fewer strings, wherever a tokenizer would part them again."""
     rows = Ragged.from_binary(words)
     is_end = ~_word_breaks(rows.values)[rows.offsets]
     is_end[::words_per_string] = True

@@ -44,10 +44,12 @@ def test_search_returns_the_eligible_sets_with_enough_overlap():
         assert index.search(np.append(query, 99), needed, eligible).tolist() == expected.tolist()
 
 
-@pytest.mark.parametrize(("size", "percent", "tile_sets"), [(3, 90, 16), (5, 80, 200), (1, 40, 200)])
+@pytest.mark.parametrize(
+    ("size", "percent", "tile_sets"), [(3, 90, 16), (5, 80, 200), (1, 40, 200)]
+)
 def test_components_and_link_counts_are_exact(spark, size, percent, tile_sets):
     rng = random.Random(1)
-    texts = [prose(0, 150)] + [prose(seed, rng.choice([1, 2, 12, 80, 200])) for seed in range(1, 40)]
+    texts = [prose(0, 150)] + [prose(n, rng.choice([1, 2, 12, 80, 200])) for n in range(1, 40)]
     for number in range(260):
         source = texts[0] if number % 3 == 0 else rng.choice(texts)
         edited = reworded(source, rng.randint(25, 200), rng.randrange(100))

@@ -50,7 +50,8 @@ def test_odd_rows_all_come_back(odd_docs):
     expected = [(doc_id, text, 0) for doc_id, text in ODD_ROWS if doc_id != 2**63 - 1]
     expected += [(2**63 - 1, "", 9), (20, "same\n\n \r", 2), (21, "", 1)]
     assert result.columns == odd_docs.columns
-    assert in_order(result.select("doc_id", "text", "lines_removed").collect()) == in_order(expected)
+    actual = result.select("doc_id", "text", "lines_removed").collect()
+    assert in_order(actual) == in_order(expected)
 
 
 def test_an_empty_table_gives_no_rows_and_needs_no_python(no_docs, capsys):
