@@ -12,7 +12,7 @@ from martkit.sources.scratch import materialize_if_large
 def nearest_join(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], position: str, value: str
 ) -> DataFrame:
-    """Give each row the ``value`` of its key's candidate at the nearest ``position``, and the ``gap``.
+    """Give each row the ``value`` of its key's nearest candidate by ``position``, and the ``gap``.
 
     The gap is the candidate's position minus the row's. Ties go to the earlier position and then
     the least value, and a row without candidates gets nulls. Keys and the integer positions must

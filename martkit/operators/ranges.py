@@ -25,8 +25,8 @@ def range_lookup(
         return facts.join(F.broadcast(pieces), holds, "left").drop("_block", "_from", "_until")
     # Each number is placed once, and rows without one never meet in a task.
     numbered = facts.where(f"{number} IS NOT NULL")
-    placed = numbered.select(number).distinct().join(pieces, holds).drop("_block", "_from", "_until")
-    found = lookup(numbered, placed, [number])
+    placed = numbered.select(number).distinct().join(pieces, holds)
+    found = lookup(numbered, placed.drop("_block", "_from", "_until"), [number])
     return facts.where(f"{number} IS NULL").unionByName(found, allowMissingColumns=True)
 
 

@@ -68,7 +68,7 @@ def page_pairs(hits: DataFrame) -> DataFrame:
 
 
 def on_common_pages(hits: DataFrame, min_users: int, period: Column | None = None) -> DataFrame:
-    """The hits on urls that have at least ``min_users`` users, in both values of ``period`` if given.
+    """The hits on urls with ``min_users`` users or more, on both sides of ``period`` if given.
 
     A journey has no more users than either of its urls, so a report with that floor loses nothing
     by starting from these hits. It is spared all pairs of the pages that only a crawler sees.
@@ -151,7 +151,7 @@ def _sharded(visits: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     heavy = materialize(heavy.groupBy(F.expr(group)).agg(F.expr("max(_shards) AS _shards")))
     copies = lookup(visits.selectExpr("*", group), heavy, ["_group"]).fillna({"_shards": 1})
     copies = copies.selectExpr("*", "explode(sequence(0L, _shards - 1)) AS _shard")
-    # Shards are dealt to the tasks in turn. Spark would merge them, as they look small until paired.
+    # Shards are dealt to the tasks in turn. Spark would merge them: they look small until paired.
     tasks = shuffle_partitions(visits)
     copies = copies.selectExpr("*", f"int((pmod(_group, {tasks}) + _shard) % {tasks}) AS _task")
     return copies.repartitionById(tasks, "_task"), [*keys, "_shards", "_shard", "_task"]

@@ -131,7 +131,7 @@ def _page_hits(raw: RawTables) -> DataFrame:
 def _journey_hits(raw: RawTables, min_users: int, period: Column | None = None) -> DataFrame:
     """Hits from known devices on pages with enough users for the report.
 
-    A device shows one page at a time, so the least url is kept, and only then are rare ones left out.
+    A device shows one page at a time, so the least url is kept before rare ones are left out.
     """
     hits = from_known_devices(_page_hits(raw), raw)
     shown = hits.groupBy(*SESSION, "micros", "device_id").agg(F.expr("min(url) AS url"))

@@ -16,13 +16,11 @@ from martkit.operators.layout import (
     gather_sorted,
     position_index,
     search_sort_order,
-    sort_files,
     storage_profile,
 )
 from martkit.plans.weblog import with_device
 from martkit.session import run_together
 from martkit.sources.raw import RAW_COLUMNS, RawTables
-from martkit.sources.scratch import materialize
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 

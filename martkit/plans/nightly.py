@@ -79,7 +79,7 @@ def cohort_report(warehouse: Warehouse, night: date) -> DataFrame:
         users = users.join(figures, "user_id", "left")
     return users.groupBy("snapshot_date", "first_active_date").agg(
         F.expr("count(*) AS users"),
-        *(F.expr(f"count_if(idle_days < {days}) AS {name}") for name, days in ACTIVE_WITHIN.items()),
+        *(F.expr(f"count_if(idle_days < {n}) AS {name}") for name, n in ACTIVE_WITHIN.items()),
         F.expr("count_if(daily_active_state = 'Churned') AS churned_users"),
         F.expr("count_if(browsers > 1) AS multi_browser_users"),
         F.expr("zeroifnull(sum(hits)) AS month_hits"),

@@ -88,7 +88,7 @@ def load_event_facts(warehouse: Warehouse, day: date | None = None, strict: bool
     )
     stage = fact_table(warehouse).stage_partitions(facts, [day] if day else [])
     return stage.publish(
-        lambda loaded: report_key_breaches(warehouse, "fct_website_events", loaded, FACT_KEY, strict)
+        lambda rows: report_key_breaches(warehouse, "fct_website_events", rows, FACT_KEY, strict)
     )
 
 

@@ -171,7 +171,7 @@ class Table:
     def _open_stages(self) -> list[tuple[Location, str]]:
         folders = [self._staging / name for name in self._staging.names()]
         markers = (_REPLACE_TABLE, _REPLACE_PARTITIONS, _MOVE)
-        return [(each, marker) for each in folders for marker in markers if (each / marker).exists()]
+        return [(each, name) for each in folders for name in markers if (each / name).exists()]
 
     def _require_no_open_merge(self) -> None:
         if self._open_stages():

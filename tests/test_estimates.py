@@ -9,7 +9,15 @@ import pandas as pd
 import pytest
 
 from martkit.operators.propensity import FEATURES, train_return_model
-from martkit.plans import growth, journeys, journeys_sql, layout, layout_sql, retention, retention_sql
+from martkit.plans import (
+    growth,
+    journeys,
+    journeys_sql,
+    layout,
+    layout_sql,
+    retention,
+    retention_sql,
+)
 from martkit.plans.weblog_sql import ACTIVE_DAYS
 from martkit.sources.raw import RawTables
 from tests.compare import assert_matches_sql, rows_of, run_sql

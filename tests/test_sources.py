@@ -103,7 +103,7 @@ def test_a_refused_full_load_leaves_the_table_as_it_was(table, rows, warehouse_o
 def test_a_failed_catalog_load_leaves_the_table_as_it_was(warehouse_of, rows):
     table = warehouse_of().catalog_table("things", COLUMNS, "part")
     table.recreate(rows((1, "a", 1)))
-    failing = rows((2, "a", 1)).repartition(2).selectExpr("id", "string(raise_error('no')) AS label")
+    failing = rows((2, "a", 1)).repartition(2).selectExpr("int(raise_error('no')) AS id", "label")
     with pytest.raises(PySparkException):
         table.replace_partition(failing, 1)
     assert rows_of(table.read()) == [(1, "a", 1)]

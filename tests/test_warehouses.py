@@ -1,4 +1,4 @@
-"""Lasting warehouses: reports that need only their tables, audits, and loads that must not stick."""
+"""Lasting warehouses: reports that need only their tables, audits, and all-or-nothing loads."""
 
 import random
 from dataclasses import replace
