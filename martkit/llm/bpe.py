@@ -8,6 +8,7 @@ merge is applied to all its places together, and only their two neighbouring pai
 import base64
 import heapq
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 
 from martkit.llm.batches import sliced_udf
 from martkit.llm.ragged import Ragged
-from martkit.llm.word_table import ID_TYPE, SHARED_WORDS, encode_by_words
+from martkit.llm.word_table import ID_TYPE, PACKED_IDS, SHARED_WORDS, Outputs, encode_by_words
 
 # The pieces of a text within which byte-level vocabularies merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -69,25 +70,34 @@ def encode(
     leftmost first. There are no special tokens. An empty or null text has no ids, repeated rows
     are encoded alike, and an empty table gives no rows.
     """
+    as_array = {"ids array<int>": lambda ids: ids.to_list().cast(pa.list_(pa.int32()))}
+    return _encode(docs, vocabulary, shared_words, PACKED_IDS if packed else as_array)
 
+
+def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that packed ids stand for, none for null. An unknown id is an error."""
+    spell = partial(_spell, vocabulary.tokens)
+    return sliced_udf(lambda packed: spell(Ragged.from_binary(packed, ID_TYPE)), "binary")(ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``encode`` with the ids ``decoded`` again, by one Python worker to a task instead of two."""
+    outputs = {**PACKED_IDS, "decoded binary": partial(_spell, vocabulary.tokens)}
+    return _encode(docs, vocabulary, SHARED_WORDS, outputs)
+
+
+def _encode(docs: DataFrame, vocabulary: Vocabulary, shared: int, outputs: Outputs) -> DataFrame:
     def encode_words(words: pa.Array) -> Ragged:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_pylist()))
         ids = replay_merges(pa.array(list(chain.from_iterable(split)), pa.string()), vocabulary)
         return Ragged(ids.values, ids.offsets[np.cumsum([0, *map(len, split)])])
 
-    return encode_by_words(docs, lambda: encode_words, ID_TYPE, shared_words, packed)
-
-
-def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that packed ids stand for, none for null. An unknown id is an error."""
-    tokens = vocabulary.tokens
+    return encode_by_words(docs, lambda: encode_words, ID_TYPE, shared, outputs)
 
-    def spell(packed: pa.Array) -> pa.Array:
-        rows = Ragged.from_binary(packed, ID_TYPE)
-        spelled = Ragged.from_binary(tokens.take(rows.values))
-        return Ragged(spelled.values, spelled.offsets[rows.offsets]).to_binary()
 
-    return sliced_udf(spell, "binary")(ids)
+def _spell(tokens: pa.Array, ids: Ragged) -> pa.Array:
+    spelled = Ragged.from_binary(tokens.take(ids.values))
+    return Ragged(spelled.values, spelled.offsets[ids.offsets]).to_binary()
 
 
 class _PairIndex:

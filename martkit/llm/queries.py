@@ -113,11 +113,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode each text, and give the digests of its ids and of what they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
-    return bpe.encode(_documents(spark, data_dir), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

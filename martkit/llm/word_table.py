@@ -5,7 +5,7 @@ A text can therefore be cut at such places into words, each with its leading whi
 ids in a row are the ids of the text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -31,15 +31,19 @@ _WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WI
 # Called once in each task. What it returns takes strings and gives the ids of each.
 EncoderFactory = Callable[[], Callable[[pa.Array], Ragged]]
 
+# The name and type of each result column, and how it is made from the ids of a block of texts.
+Outputs = Mapping[str, Callable[[Ragged], pa.Array]]
+PACKED_IDS = {"ids binary": Ragged.to_binary}
+
 
 def encode_by_words(
     docs: DataFrame,
     make_encoder: EncoderFactory,
     id_type: str = ID_TYPE,
     shared_words: int = SHARED_WORDS,
-    packed: bool = True,
+    outputs: Outputs = PACKED_IDS,
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``n_tokens`` and ``ids``, ``packed`` as ``id_type`` or an array.
+    """For each row: ``doc_id``, ``n_tokens`` and the ``outputs`` of its ids as ``id_type``.
 
     Up to ``shared_words`` of the corpus's commonest words are encoded once and broadcast. Each
     block of texts encodes its other distinct words itself, so no text is shuffled. Which words
@@ -71,12 +75,10 @@ def encode_by_words(
             table = table.take(np.argsort(np.concatenate([known, others])))
             by_word = Ragged.from_binary(table.take(words.indices), id_type)
             ids = Ragged(by_word.values, by_word.offsets[offsets])
-            column = ids.to_binary() if packed else ids.to_list().cast(pa.list_(pa.int32()))
-            yield pa.record_batch(
-                {"doc_id": part["doc_id"], "n_tokens": ids.lengths(), "ids": column}
-            )
+            columns = [part["doc_id"], ids.lengths(), *(make(ids) for make in outputs.values())]
+            yield pa.record_batch(columns, ["doc_id", "n_tokens", *(f.split()[0] for f in outputs)])
 
-    schema = f"doc_id long, n_tokens long, ids {'binary' if packed else 'array<int>'}"
+    schema = ", ".join(["doc_id long", "n_tokens long", *outputs])
     return map_batches(docs, encode_texts, schema)
 
 
