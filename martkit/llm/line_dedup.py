@@ -1,8 +1,9 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 Similar lines are found through the buckets of their MinHash bands, confirmed by their exact
-Jaccard similarity and joined by union-find. Only DataFrame functions are used. Lines are
-identified by 64-bit hashes, and only those that have a copy or a candidate are shuffled as text.
+Jaccard similarity and joined by union-find. Only DataFrame functions are used, unless the caller
+passes an ``ArrayMinHash``. Lines are identified by 64-bit hashes, and only those that have a copy
+or a candidate are shuffled as text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.components import relabel, union_find
 from martkit.llm.minhash import MinHash
-from martkit.llm.staging import sieve, store
+from martkit.llm.staging import setting, sieve, store
 from martkit.sources.scratch import release
 
 _STRAYS_PER_SALT = 64
@@ -30,7 +31,9 @@ def drop_repeated_lines(
     and text are one document, and get one result. An empty table gives no rows.
     """
     lines = _lines(docs)
-    signatures = store(minhash.signatures(lines))
+    # Fused into one method, the bands would be more code than the JVM is willing to compile.
+    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        signatures = store(minhash.signatures(lines))
     members = _bucket_members(signatures)
     wanted = members.select("line_id").union(signatures.where("copies > 1").select("line_id"))
     occurrences = store(sieve(lines, wanted, "line_id"))

@@ -65,7 +65,7 @@ class MinHash:
         return F.when(is_short, F.array(line)).otherwise(F.regexp_extract_all(line, pattern, 1))
 
     def similar(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
-        """The rows whose two columns of lines pass the exact test."""
+        """The other columns of the rows whose two lines pass the exact test."""
         # Coming out of a generator keeps the shingles from being cut once for each use.
         both = F.struct(self.shingles(first).alias("_ours"), self.shingles(second).alias("_theirs"))
         shingled = pairs.select("*", F.inline_outer(F.array(both)))
@@ -76,7 +76,7 @@ class MinHash:
         # Counting repeated shingles can only overstate the union, and mostly spares building it.
         unions = "size(_ours) - _shared + size(_theirs)", "size(array_union(_ours, _theirs))"
         tests = [f"_shared * {least.denominator} >= ({n}) * {least.numerator}L" for n in unions]
-        return counted.where(" OR ".join(tests)).select(pairs.columns)
+        return counted.where(" OR ".join(tests)).select(pairs.drop(first, second).columns)
 
     def parities(self, lines: DataFrame) -> DataFrame:
         """For distinct lines: ``line_id``, the ``size`` of the set and its ``PARITY_COLUMNS``.

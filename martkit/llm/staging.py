@@ -1,6 +1,9 @@
 """Intermediate tables of the multi-step operators, and a cheap filter ahead of their joins."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.sources.scratch import materialize
@@ -10,20 +13,26 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SIEVE_WORDS = 1 << 18
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting within a block. Other threads see it, so no result may depend on it."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
     The table survives the loss of any executor, so the shuffle files behind it are freed at once.
     A join between stored tables also has the plain shape in which Spark splits skewed partitions.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows)
-    finally:
-        if before != "true":
-            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:

@@ -2,18 +2,26 @@
 
 import random
 
+import pytest
+
 from martkit.llm.line_dedup import drop_repeated_lines
 from martkit.llm.minhash import MinHash
+from martkit.llm.minhash_arrays import ArrayMinHash
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, reworded, similar_groups
 from tests.tables import frame
 
 
+@pytest.fixture(params=[MinHash, ArrayMinHash])
+def minhash(request) -> MinHash:
+    return request.param()
+
+
 def shingles(line: str) -> set[str]:
     line = line.strip(" ")
     return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
 
 
-def test_one_line_of_each_group_of_similar_lines_stays(spark):
+def test_one_line_of_each_group_of_similar_lines_stays(spark, minhash):
     rng = random.Random(1)
     lines = [prose(seed, rng.randint(1, 60)) for seed in range(60)] + ["😀 ok " + prose(99, 20)]
     for number in range(400):
@@ -28,25 +36,25 @@ def test_one_line_of_each_group_of_similar_lines_stays(spark):
         kept = [lines[number] for number in own if firsts[number] == number]
         rows.append((start, "\n".join(lines[number] for number in own)))
         expected.append((start, "\n".join(kept), len(own) - len(kept)))
-    result = drop_repeated_lines(documents(spark, rows)).select("doc_id", "text", "lines_removed")
-    assert in_order(result.collect()) == expected
+    result = drop_repeated_lines(documents(spark, rows), minhash)
+    assert in_order(result.select("doc_id", "text", "lines_removed").collect()) == expected
 
 
-def test_banding_finds_nearly_all_pairs_at_the_threshold(session):
+def test_banding_finds_nearly_all_pairs_at_the_threshold(session, minhash):
     rows = []
     for seed in range(1500):
         line = prose(seed, 5 + seed % 80)
         shortened = line[: 7 + -(-4 * (len(line) - 7) // 5)]
         rows += [(2 * seed, line), (2 * seed + 1, shortened)]
-    signatures = MinHash().signatures(frame(session, rows, "line_id long, line string"))
+    signatures = minhash.signatures(frame(session, rows, "line_id long, line string"))
     buckets = {row.line_id: set(row.buckets) for row in signatures.collect()}
     assert sum(bool(buckets[n] & buckets[n + 1]) for n in range(0, 3000, 2)) >= 0.99 * 1500
     assert not any(buckets[n] & buckets[n + 2] for n in range(2998))
 
 
-def test_odd_rows_all_come_back(odd_docs):
+def test_odd_rows_all_come_back(odd_docs, minhash):
     more = [(20, "same\n\n same \n \r\nsame"), (21, "x")]
-    result = drop_repeated_lines(odd_docs.union(documents(odd_docs.sparkSession, more)))
+    result = drop_repeated_lines(odd_docs.union(documents(odd_docs.sparkSession, more)), minhash)
     expected = [(doc_id, text, 0) for doc_id, text in ODD_ROWS if doc_id != 2**63 - 1]
     expected += [(2**63 - 1, "", 9), (20, "same\n\n \r", 2), (21, "", 1)]
     assert result.columns == odd_docs.columns
