@@ -30,7 +30,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from martkit.llm.batches import ids_and_texts, map_batches, slices, sum_over_slices
 from martkit.llm.huffman import HuffmanCode, decode_blocks
 from martkit.llm.ragged import Ragged
-from martkit.llm.staging import store
+from martkit.llm.staging import setting, store
 from martkit.llm.word_table import ID_TYPE, encode_by_words, joined_words
 from martkit.operators.joins import lookup
 from martkit.sources.scratch import release
@@ -73,11 +73,12 @@ def write_token_files(
     id_type = "<u2" if id_count <= 1 << 16 else ID_TYPE
     ended = F.concat("ids", F.lit(np.array(end_id, id_type).tobytes()))
     # The row number lets even a mass of identical rows spread over several shards.
-    tokenized = store(
-        _tokenize(docs, definition, id_type).select(
-            "doc_id", ended.alias("ids"), F.monotonically_increasing_id().alias("row")
-        )
+    tokenized = _tokenize(docs, definition, id_type).select(
+        "doc_id", ended.alias("ids"), F.monotonically_increasing_id().alias("row")
     )
+    # Ids repeat too few runs for Snappy to shrink them.
+    with setting(docs.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+        tokenized = store(tokenized)
 
     def count_ids(packed: pa.Array) -> np.ndarray:
         return np.bincount(Ragged.from_binary(packed, id_type).values, minlength=id_count)
