@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import sliced_udf, sum_over_slices, text_of
 from martkit.llm.ragged import Ragged
-from martkit.llm.staging import store
+from martkit.llm.staging import setting, store
 from martkit.llm.texts import folded
 from martkit.sources.scratch import release
 
@@ -23,6 +23,9 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _KMEANS_ITERATIONS = 15
 
+# Up to this rank, Spark cuts each language short in every task before it brings them together.
+_LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -59,7 +62,8 @@ class LanguageModel:
         keyed = labelled.withColumn("key", F.xxhash64("lang", "text"))
         rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
         ranked = keyed.select("lang", "key").distinct().withColumn("rank", rank)
-        chosen = store(ranked.where(F.col("rank") <= texts_per_language))
+        with setting(docs.sparkSession, _LIMIT_BEFORE_SHUFFLE, str(max(texts_per_language, 1000))):
+            chosen = store(ranked.where(F.col("rank") <= texts_per_language))
         if chosen.where("rank = 1").count() > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         vector = sliced_udf(partial(_packed_vectors, idf), "features binary, weights binary")
