@@ -30,6 +30,8 @@ _PRIOR_TOKENS = 50
 _FOLDS = 4
 _CELLS = [f"fold_{fold}_class_{label}" for fold in range(_FOLDS) for label in (0, 1)]
 
+Arrays = dict[str, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -113,10 +115,11 @@ def _keys_by_cell(part: pa.RecordBatch) -> pa.Array:
     return pa.array(np.concatenate([each.values << 3 | cells[each.owners()] for each in distinct]))
 
 
-def _count_grams(sample: DataFrame, limit: int) -> tuple[pa.Table, pa.Table]:
+def _count_grams(sample: DataFrame, limit: int) -> tuple[Arrays, Arrays]:
     """The commonest tokens and pairs, with the texts that hold each by fold and class."""
     by_cell = [
-        F.expr(f"sum(if(key & 7 = {cell}, count, 0)) AS {name}") for cell, name in enumerate(_CELLS)
+        F.expr(f"int(sum(if(key & 7 = {cell}, count, 0))) AS {name}")
+        for cell, name in enumerate(_CELLS)
     ]
     grams = count_keys(sample, _keys_by_cell, "long").groupBy(F.expr("shiftright(key, 3) AS gram"))
     grams = store(grams.agg(F.sum("count").alias("count"), *by_cell))
@@ -127,23 +130,33 @@ def _count_grams(sample: DataFrame, limit: int) -> tuple[pa.Table, pa.Table]:
         F.sum("follows").alias("continuations"), F.sum("starts").alias("context_totals")
     )
     tokens = grams.where("gram < 0 AND count > 1").withColumn("gram", F.expr("~gram"))
-    tokens = most_frequent(tokens, limit).join(shared, "gram").toArrow()
-    pairs = most_frequent(pairs.where("count > 1"), limit).toArrow()
+    tokens = _as_arrays(most_frequent(tokens, limit).join(shared, "gram"))
+    pairs = _as_arrays(most_frequent(pairs.where("count > 1"), limit))
     release(grams)
-    return tokens.sort_by("gram"), pairs.sort_by("gram")
+    return tokens, pairs
+
+
+def _as_arrays(grams: DataFrame) -> Arrays:
+    """The columns in the order of ``gram``, with none of the collected batches left in memory."""
+    table = grams.drop("count").toArrow()
+    order = np.argsort(table["gram"].to_numpy())
+    arrays = {name: table[name].to_numpy()[order] for name in table.column_names}
+    del table
+    pa.default_memory_pool().release_unused()
+    return arrays
 
 
-def _counts_without(fold: int | None, tokens: pa.Table, pairs: pa.Table) -> Counts:
-    def by_class(grams: pa.Table) -> np.ndarray:
-        cells = np.array([grams[name].to_numpy() for name in _CELLS])
-        return cells.reshape(_FOLDS, 2, len(grams))[np.arange(_FOLDS) != fold].sum(axis=0)
+def _counts_without(fold: int | None, tokens: Arrays, pairs: Arrays) -> Counts:
+    def by_class(grams: Arrays) -> np.ndarray:
+        folds = [other for other in range(_FOLDS) if other != fold]
+        return np.array([sum(grams[_CELLS[2 * n + label]] for n in folds) for label in (0, 1)])
 
     return Counts(
-        tokens["gram"].to_numpy(),
+        tokens["gram"],
         by_class(tokens),
-        tokens["continuations"].to_numpy(),
-        tokens["context_totals"].to_numpy(),
-        pairs["gram"].to_numpy(),
+        tokens["continuations"],
+        tokens["context_totals"],
+        pairs["gram"],
         by_class(pairs),
     )
 
