@@ -23,7 +23,7 @@ from martkit.llm.components import relabel, union_find
 from martkit.llm.divide_skip import InvertedIndex
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import sieve, store
-from martkit.llm.texts import hash_spans, mix, words
+from martkit.llm.texts import word_shingles
 from martkit.sources.scratch import release
 
 _TILE_SHINGLES = 1 << 19
@@ -106,18 +106,6 @@ def _classify(
     return rows, classes
 
 
-def _shingles(texts: pa.Array, size: int) -> Ragged:
-    """The distinct hashes of each text's shingles, ascending as signed numbers."""
-    hashed = hash_spans(*words(texts))
-    remaining = np.repeat(hashed.offsets[1:], hashed.lengths()) - np.arange(len(hashed.values))
-    shingles = mix(hashed.values)
-    for ahead in range(1, size):
-        shingles[:-ahead] += hashed.values[ahead:] * (remaining[:-ahead] > ahead)
-        shingles = mix(shingles)
-    is_whole = remaining >= np.repeat(np.minimum(hashed.lengths(), size), hashed.lengths())
-    return hashed.holding(shingles.view(np.int64)).where(is_whole).tally()[0]
-
-
 def _spare(least: Fraction) -> str:
     """How many of a set's shingles a linked set may lack."""
     return f"(n_shingles * {least.denominator - least.numerator}) DIV {least.denominator}"
@@ -133,7 +121,7 @@ def _describe(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = _shingles(part["text"], size)
+            sets = word_shingles(part["text"], size)
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
@@ -160,7 +148,7 @@ def _may_link(rows: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 def _with_shingles(docs: DataFrame, contenders: DataFrame, size: int) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = _shingles(part["text"], size)
+            sets = word_shingles(part["text"], size)
             columns = [sets.sums(), part["copies"], sets.lengths(), sets.to_list()]
             yield pa.record_batch(columns, ["set_id", "copies", "n_shingles", "shingles"])
 

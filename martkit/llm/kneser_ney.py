@@ -69,8 +69,9 @@ class LikelihoodRatio:
         kept = (first >= 0) & (second >= 0) & counts.pair_texts.any(axis=0)
         first, second, texts = first[kept], second[kept], counts.pair_texts[:, kept]
         discounted = texts.sum(axis=0) - DISCOUNT
-        # A pair leans as its second token does, unless its first has said as much already.
-        inherited = np.where(token_lifts[1, first] > 1, 1, token_lifts[:, second])
+        # A pair leans as its second token does, unless that only ever follows a first that leans.
+        is_implied = (token_lifts[1, first] > 1) & (counts.continuations[second] == 1)
+        inherited = np.where(is_implied, 1, token_lifts[:, second])
         expected = shares * token_lifts[:, first] * inherited
         lifts = inherited * _lifts(texts, expected / expected.sum(axis=0), min_evidence)
         freed = counts.context_totals - np.bincount(first, discounted, len(index))

@@ -75,6 +75,21 @@ def words(texts: pa.Array) -> tuple[np.ndarray, Spans]:
     return lowered.values, runs(lowered, ~is_space(lowered.values))
 
 
+def word_shingles(texts: pa.Array, size: int) -> Ragged:
+    """The distinct hashes of each text's runs of ``size`` words, ascending as signed numbers.
+
+    Fewer words are one run.
+    """
+    hashed = hash_spans(*words(texts))
+    remaining = np.repeat(hashed.offsets[1:], hashed.lengths()) - np.arange(len(hashed.values))
+    shingles = mix(hashed.values)
+    for ahead in range(1, size):
+        shingles[:-ahead] += hashed.values[ahead:] * (remaining[:-ahead] > ahead)
+        shingles = mix(shingles)
+    is_whole = remaining >= np.repeat(np.minimum(hashed.lengths(), size), hashed.lengths())
+    return hashed.holding(shingles.view(np.int64)).where(is_whole).tally()[0]
+
+
 def folded(texts: pa.Array, digits: bool = True) -> Ragged:
     """The texts in lower case, with spaces over the bytes of punctuation, symbols and controls.
 

@@ -19,7 +19,7 @@ from martkit.llm.counting import count_keys, most_frequent
 from martkit.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, Counts, LikelihoodRatio
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
-from martkit.llm.texts import Spans, folded, hash_spans, mix, runs
+from martkit.llm.texts import Spans, folded, hash_spans, mix, runs, word_shingles
 from martkit.sources.scratch import release
 
 STEM_BYTES = 6
@@ -54,10 +54,11 @@ class ToxicityModel:
 
         At most ``documents_per_class`` of each class are used, chosen by hash, and at most
         ``max_grams`` of their tokens and as many pairs, the commonest. Those two bound what is
-        collected and broadcast. Equal texts count once, and so does an n-gram within a text. The
-        threshold comes from scoring each training text with models that have not seen its label.
+        collected and broadcast. Of a class's copies and near copies about one is kept, or all their
+        words would seem to mark it, and an n-gram counts once in a text. The threshold comes from
+        scoring each training text with models that have not seen its label.
 
-        Null labels are ignored, and what has both labels is toxic. Without toxic examples nothing
+        Null labels are ignored, and an id with both labels is toxic. Without toxic examples nothing
         scores 0.5 or more; with only toxic ones everything does.
         """
         sample = store(_training_texts(docs, labels, documents_per_class))
@@ -80,7 +81,7 @@ class ToxicityModel:
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """Distinct texts, each with its label ``toxic`` and its ``fold``."""
+    """One text for each label, ``toxic``, and least shingle, with its ``fold``."""
     docs = ids_and_texts(docs)
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -89,8 +90,15 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         for label in (0, 1)
     )
     labelled = docs.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    texts = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return texts.withColumn("fold", F.pmod(F.xxhash64("text"), _FOLDS))
+    labelled = labelled.withColumn("family", sliced_udf(_least_shingles, "long")("text"))
+    texts = labelled.groupBy("family", "toxic").agg(F.min("text").alias("text"))
+    return texts.select("text", "toxic", F.pmod("family", _FOLDS).alias("fold"))
+
+
+def _least_shingles(texts: pa.Array) -> pa.Array:
+    shingles = word_shingles(texts, 5)
+    firsts = np.append(shingles.values, 0)[shingles.offsets[:-1]]
+    return pa.array(np.where(shingles.lengths() > 0, firsts, 0))
 
 
 def _pairs(texts: pa.Array) -> Ragged:

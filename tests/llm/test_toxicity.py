@@ -49,6 +49,16 @@ def test_odd_texts_are_not_toxic_and_a_texts_end_counts(model, session):
     assert odd[0] == odd[1] and odd[6] == odd[7]
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(session):
+    harmless = prose(999, 400)
+    rows = [(n, prose(n, 120)) for n in range(400)] + [(n, insulting(n)) for n in range(400, 450)]
+    rows += [(n, f"{harmless} {n}" + " zorp" * 10) for n in range(450, 490)]
+    labels = frame(session, [(n, int(n >= 400)) for n, _ in rows], LABELS)
+    model = ToxicityModel.fit(documents(session, rows), labels)
+    without, with_insults = scores(model, session, [harmless, rows[-1][1]])
+    assert without < 0.5 <= with_insults
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_with_one_class_or_none_every_text_gets_it(odd_docs, label):
     labels = odd_docs.select("doc_id", F.lit(label).cast("int").alias("toxic"))
