@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.batches import sliced_udf, sum_over_slices, text_of
 from martkit.llm.ragged import Ragged
-from martkit.llm.staging import setting, store
+from martkit.llm.staging import store
 from martkit.llm.texts import folded
 from martkit.sources.scratch import release
 
@@ -23,9 +23,6 @@ _FEATURE_BITS = 14
 _FEATURES = 1 << _FEATURE_BITS
 _KMEANS_ITERATIONS = 15
 
-# Up to this rank, Spark cuts each language short in every task before it brings them together.
-_LIMIT_BEFORE_SHUFFLE = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -59,13 +56,8 @@ class LanguageModel:
         *frequencies, texts = sum_over_slices(labelled, "text", _frequencies, (_FEATURES + 1,))
         idf = (1 + np.log((1 + texts) / (1 + np.array(frequencies)))).astype(np.float32)
 
-        keyed = labelled.withColumn("key", F.xxhash64("lang", "text"))
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy("key"))
-        ranked = keyed.select("lang", "key").distinct().withColumn("rank", rank)
-        with setting(docs.sparkSession, _LIMIT_BEFORE_SHUFFLE, str(max(texts_per_language, 1000))):
-            chosen = store(ranked.where(F.col("rank") <= texts_per_language))
-        if chosen.where("rank = 1").count() > MAX_LANGUAGES:
-            raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+        keyed = labelled.withColumn("key", F.shiftrightunsigned(F.xxhash64("lang", "text"), 1))
+        chosen = _least_keys(keyed, texts_per_language)
         vector = sliced_udf(partial(_packed_vectors, idf), "features binary, weights binary")
         sample = keyed.join(F.broadcast(chosen.select("key")), "key", "left_semi")
         sample = sample.select("lang", "key", vector("text").alias("vector"))
@@ -99,6 +91,26 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
+def _least_keys(keyed: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` least distinct values of ``key``, a hash from 0 up, in each language.
+
+    A histogram first tells how far up they reach, so only a few more than these meet in a task.
+    """
+    keys = keyed.select("lang", "key").distinct()
+    keys = store(keys.withColumn("grade", F.floor(8 * F.log1p("key"))))
+    by_language = Window.partitionBy("lang")
+    below = F.sum("count").over(by_language.orderBy("grade")) - F.col("count")
+    grades = keys.groupBy("lang", "grade").count().withColumn("below", below)
+    grades = store(grades.where(F.col("below") < limit))
+    if grades.where("below = 0").count() > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    low = keys.join(F.broadcast(grades), ["lang", "grade"], "left_semi")
+    ranked = low.withColumn("rank", F.row_number().over(by_language.orderBy("key")))
+    chosen = store(ranked.where(F.col("rank") <= limit))
+    release(keys, grades)
+    return chosen
+
+
 def _features(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     """The distinct hashed n-grams of each text and their counts. Spaces are taken to follow it."""
     letters = folded(texts, digits=False)
