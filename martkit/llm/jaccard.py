@@ -12,6 +12,7 @@ No step loses a link. Shingles and sets are identified by 64-bit hashes.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,9 @@ from martkit.sources.scratch import release
 
 _TILE_SHINGLES = 1 << 19
 
+# The probes are the largest shuffle, so only a part of them is on disk at a time.
+_PROBE_PASSES = 2
+
 
 def jaccard_components(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_sets: int = 200
@@ -85,12 +89,14 @@ def _classify(
         raise ValueError("shingle_words must be positive and threshold above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(1_000_000)
     docs = keys_and_texts(docs)
-    rows = store(_describe(docs, shingle_words, least))
+    described = store(_describe(docs, shingle_words, least))
+    rows = store(described.drop("probes"))
     first = F.expr("min(struct(doc_id IS NULL AS is_last, doc_id, text_hash)) AS first")
     sets = rows.where("n_shingles > 0").groupBy("set_id", "n_shingles")
     sets = store(sets.agg(F.count("*").alias("copies"), first))
 
-    contenders = store(_may_link(rows, sets, least))
+    contenders = _may_link(described, sets, least)
+    release(described)
     shingled = store(_with_shingles(docs, contenders, shingle_words))
     forest = store(_search_blocks(_with_blocks(shingled, least), least, tile_sets))
     roots = union_find(forest.selectExpr("set_id AS a", "root AS b").where("a != b"))
@@ -138,11 +144,17 @@ def _describe(docs: DataFrame, size: int, least: Fraction) -> DataFrame:
 
 def _may_link(rows: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     """All sets but those with more probes of their own than a linked set may lack."""
-    holders = rows.select("set_id", F.explode("probes").alias("shingle")).groupBy("shingle")
-    holders = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
-    own = holders.where("set_id = last").groupBy("set_id").count()
-    kept = sets.join(own, "set_id", "left").where(f"zeroifnull(count) <= {_spare(least)}")
-    return kept.select("first.text_hash", "copies")
+    probes = rows.select("set_id", F.explode("probes").alias("shingle"))
+    parts = []
+    for part in range(_PROBE_PASSES):
+        holders = probes.where(F.pmod("shingle", _PROBE_PASSES) == part).groupBy("shingle")
+        holders = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last"))
+        parts.append(store(holders.where("set_id = last").groupBy("set_id").count()))
+    own = reduce(DataFrame.union, parts).groupBy("set_id").agg(F.sum("count").alias("own"))
+    kept = sets.join(own, "set_id", "left").where(f"zeroifnull(own) <= {_spare(least)}")
+    kept = store(kept.select("first.text_hash", "copies"))
+    release(*parts)
+    return kept
 
 
 def _with_shingles(docs: DataFrame, contenders: DataFrame, size: int) -> DataFrame:
