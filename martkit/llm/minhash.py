@@ -59,10 +59,15 @@ class MinHash:
         return minima.select("line_id", "copies", F.array(buckets).alias("buckets"))
 
     def shingles(self, line: str) -> Column:
-        """All shingles of a line, in order."""
-        pattern = F.lit(f"(?s)(?=(.{{{self.shingle_chars}}})).")
-        is_short = F.length(line) < self.shingle_chars
-        return F.when(is_short, F.array(line)).otherwise(F.regexp_extract_all(line, pattern, 1))
+        """The 64-bit hashes of all shingles of a line, in order."""
+        width = 4 * self.shingle_chars
+
+        def cut(wide: Column) -> Column:
+            starts = F.sequence(F.lit(1), _last_start(wide, width), F.lit(4))
+            return F.transform(starts, lambda at: F.xxhash64(F.substring(wide, at, width)))
+
+        # A lambda's argument is shared by all cuts, where a column would be copied for each.
+        return F.transform(F.array(F.encode(line, "UTF-32")), cut)[0]
 
     def similar(self, pairs: DataFrame, first: str, second: str) -> DataFrame:
         """The other columns of the rows whose two lines pass the exact test."""
@@ -107,6 +112,11 @@ class MinHash:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
 
+def _last_start(encoded: Column, width: int) -> Column:
+    """Where the last ``width`` bytes begin, or the first byte if there are fewer."""
+    return F.greatest(F.length(encoded) - (width - 1), F.lit(1))
+
+
 def _two_bytes_each(line: Column) -> Column:
     """The line in a fixed-width encoding, from which a shingle is cut without walking the line.
 
