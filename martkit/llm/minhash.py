@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # An empty bin tries so many others before it settles for the least hash of all.
 _BORROWINGS = 5
 
+# Each row of an aggregate visits all bins, so several shingles share that cost.
+_SHINGLES_PER_ROW = 12
+
 _PARITY_WORDS = 16
 PARITY_COLUMNS = [f"parity_{word}" for word in range(_PARITY_WORDS)]
 
@@ -37,19 +40,8 @@ class MinHash:
 
         Each shingle is hashed once, into one of as many bins as there are minima, and an empty bin
         borrows from others in an order of its own (Li, Owen and Zhang, 2012; Shrivastava, 2017).
-        Shingles are rows here because Spark compiles a loop over rows, unlike one over an array.
         """
-        width, count = 2 * self.shingle_chars, self.bands * self.rows
-        narrow = lines.select("line_id", _two_bytes_each(F.col("line")).alias("narrow"))
-        starts = f"explode(sequence(1, greatest(length(narrow) - {width - 1}, 1), 2)) AS at"
-        hashed = narrow.selectExpr("*", starts).selectExpr(
-            "line_id", "at", f"hash(substring(narrow, at, {width})) AS hash"
-        )
-        binned = hashed.selectExpr("*", f"shiftright((hash & 65535) * {count}, 16) AS bin")
-        minima = binned.groupBy("line_id").agg(
-            F.expr("count(*) FILTER (WHERE at = 1) AS copies"),
-            *(F.expr(f"min(hash) FILTER (WHERE bin = {n}) AS min_{n}") for n in range(count)),
-        )
+        minima = self._minima(lines)
         names, chance = minima.columns[2:], random.Random(0)
         filled = [
             F.coalesce(name, *chance.choices(names, k=_BORROWINGS), "least") for name in names
@@ -108,6 +100,33 @@ class MinHash:
         allowed = f"({first}.size + {second}.size) * {least.denominator - least.numerator}"
         return F.expr(f"{differing} * {least.denominator + least.numerator} <= {allowed}")
 
+    def _minima(self, lines: DataFrame) -> DataFrame:
+        """``line_id``, ``copies`` and a column for each bin with its least hash, null if empty.
+
+        A hash has its bin above its low 32 bits, so XOR with a bin's number makes those of that bin
+        the least. Shingles are rows because Spark compiles a loop over rows, unlike one over an
+        array. A line's last row is filled up with repeats, which change no minimum.
+        """
+        width, count = 2 * self.shingle_chars, self.bands * self.rows
+        narrow = lines.select("line_id", _two_bytes_each(F.col("line")).alias("narrow"))
+        narrow = narrow.withColumn("last", _last_start(F.col("narrow"), width))
+        rows = narrow.selectExpr("*", f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW})) AS at")
+        hashes = {}
+        for number in range(_SHINGLES_PER_ROW):
+            shingle = f"substring(narrow, least(at + {2 * number}, last), {width})"
+            hashes[f"hash_{number}"] = F.expr(f"(hash({shingle}) & {2**32 - 1}) * {count}")
+        bins = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in hashes)
+        rows = rows.withColumns(hashes).withColumn("bins", F.expr(bins))
+
+        def least_in(number: int) -> Column:
+            distances = ", ".join(f"{name} ^ {number << 32}L" for name in hashes)
+            is_hit = f"bins & shiftleft(1L, {number}) != 0"
+            least = F.expr(f"min(least({distances})) FILTER (WHERE {is_hit})")
+            return F.when(least < 2**32, least + (number << 32)).alias(f"min_{number}")
+
+        copies = F.expr("count(*) FILTER (WHERE at = 1) AS copies")
+        return rows.groupBy("line_id").agg(copies, *map(least_in, range(count)))
+
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
