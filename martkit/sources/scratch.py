@@ -35,14 +35,14 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(Location(spark, _application_folders[root]), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to scratch space and read them back.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write the rows to scratch space, with any Parquet ``options``, and read them back.
 
     This cuts their lineage, survives the loss of any executor and gives later joins a true size.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**options).parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _materialized[table] = folder
     return table
