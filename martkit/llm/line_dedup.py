@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm.components import relabel, union_find
 from martkit.llm.minhash import MinHash
-from martkit.llm.staging import setting, sieve, store
+from martkit.llm.staging import INCOMPRESSIBLE, setting, sieve, store
 from martkit.sources.scratch import release
 
 _STRAYS_PER_SALT = 64
@@ -31,9 +31,7 @@ def drop_repeated_lines(
     and text are one document, and get one result. An empty table gives no rows.
     """
     lines = _lines(docs)
-    # Fused into one method, the bands would be more code than the JVM is willing to compile.
-    with setting(docs.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
-        signatures = store(minhash.signatures(lines))
+    signatures = _stored_signatures(lines, minhash)
     members = _bucket_members(signatures)
     wanted = members.select("line_id").union(signatures.where("copies > 1").select("line_id"))
     occurrences = store(sieve(lines, wanted, "line_id"))
@@ -78,12 +76,22 @@ def _without_lines(text: Column, numbers: Column) -> Column:
     return F.when(numbers.isNull(), text).otherwise(shortened)
 
 
+def _stored_signatures(lines: DataFrame, minhash: MinHash) -> DataFrame:
+    """``line_id``, ``copies`` and a column for each band, which is cheaper to store than a list."""
+    bands = [f"buckets[{band}] AS band_{band}" for band in range(minhash.bands)]
+    signatures = minhash.signatures(lines).selectExpr("line_id", "copies", *bands)
+    # Fused into one method, the bands would be more code than the JVM is willing to compile.
+    with setting(lines.sparkSession, "spark.sql.codegen.hugeMethodLimit", "8000"):
+        return store(signatures, **INCOMPRESSIBLE)
+
+
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """The lines of each ``bucket`` that has several, with its ``lines`` and its ``pivot``.
 
     The pivot is the line with most copies, which the others are likeliest to be variants of.
     """
-    entries = signatures.select("line_id", "copies", F.explode("buckets").alias("bucket"))
+    bands = F.array(signatures.drop("line_id", "copies").columns)
+    entries = signatures.select("line_id", "copies", F.explode(bands).alias("bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1")
     entries = store(sieve(entries, shared, "bucket"))
     buckets = entries.groupBy("bucket").agg(

@@ -12,6 +12,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _SIEVE_WORDS = 1 << 18
 
+# Parquet options for a table of hashes, which neither a dictionary nor a codec can shrink.
+INCOMPRESSIBLE = {"parquet.enable.dictionary": "false", "compression": "none"}
+
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
@@ -25,14 +28,14 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 
     The table survives the loss of any executor, so the shuffle files behind it are freed at once.
     A join between stored tables also has the plain shape in which Spark splits skewed partitions.
     """
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows)
+        return materialize(rows, **options)
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
