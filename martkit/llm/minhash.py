@@ -84,7 +84,7 @@ class MinHash:
         shingles = lines.select(
             "line_id", F.explode(F.array_distinct(self.shingles("line"))).alias("shingle")
         )
-        bits = shingles.selectExpr("line_id", f"pmod(hash(shingle), {64 * _PARITY_WORDS}) AS bit")
+        bits = shingles.selectExpr("line_id", f"shingle & {64 * _PARITY_WORDS - 1} AS bit")
         words = [
             F.expr(f"bit_xor(shiftleft(1L, bit)) FILTER (WHERE shiftright(bit, 6) = {word})")
             for word in range(_PARITY_WORDS)
@@ -103,26 +103,30 @@ class MinHash:
     def _minima(self, lines: DataFrame) -> DataFrame:
         """``line_id``, ``copies`` and a column for each bin with its least hash, null if empty.
 
-        A hash has its bin above its low 32 bits, so XOR with a bin's number makes those of that bin
-        the least. Shingles are rows because Spark compiles a loop over rows, unlike one over an
-        array. A line's last row is filled up with repeats, which change no minimum.
+        A hash has its bin in its top bits, so XOR with a bin's number makes those of that bin the
+        least. Shingles are rows because Spark compiles a loop over rows, unlike one over an array.
+        A line's last row is filled up with repeats, which change no minimum.
         """
         width, count = 2 * self.shingle_chars, self.bands * self.rows
+        low_bits = 63 - count.bit_length()
         narrow = lines.select("line_id", _two_bytes_each(F.col("line")).alias("narrow"))
         narrow = narrow.withColumn("last", _last_start(F.col("narrow"), width))
         rows = narrow.selectExpr("*", f"explode(sequence(1, last, {2 * _SHINGLES_PER_ROW})) AS at")
         hashes = {}
         for number in range(_SHINGLES_PER_ROW):
             shingle = f"substring(narrow, least(at + {2 * number}, last), {width})"
-            hashes[f"hash_{number}"] = F.expr(f"(hash({shingle}) & {2**32 - 1}) * {count}")
-        bins = " | ".join(f"shiftleft(1L, int(shiftright({name}, 32)))" for name in hashes)
+            hashes[f"hash_{number}"] = F.expr(f"xxhash64({shingle}) & {2**low_bits - 1}") * count
+        bins = " | ".join(f"shiftleft(1L, int(shiftright({name}, {low_bits})))" for name in hashes)
         rows = rows.withColumns(hashes).withColumn("bins", F.expr(bins))
 
         def least_in(number: int) -> Column:
-            distances = ", ".join(f"{name} ^ {number << 32}L" for name in hashes)
+            start = number << low_bits
+            distances = ", ".join(f"{name} ^ {start}L" for name in hashes)
             is_hit = f"bins & shiftleft(1L, {number}) != 0"
             least = F.expr(f"min(least({distances})) FILTER (WHERE {is_hit})")
-            return F.when(least < 2**32, least + (number << 32)).alias(f"min_{number}")
+            # Beyond 64, bins share the bits of the mask and let in each other's hashes.
+            own = least if count <= 64 else F.when(least < 2**low_bits, least)
+            return own.alias(f"min_{number}")
 
         copies = F.expr("count(*) FILTER (WHERE at = 1) AS copies")
         return rows.groupBy("line_id").agg(copies, *map(least_in, range(count)))
@@ -143,4 +147,5 @@ def _two_bytes_each(line: Column) -> Column:
     """
     utf16 = F.encode(line, "UTF-16BE")
     halved = F.unhex(F.regexp_replace(F.hex(utf16), "(?:D[89AB]..)?(....)", "$1"))
-    return F.when(F.length(utf16) == 2 * F.length(line), utf16).otherwise(halved)
+    is_ascii = F.length(utf16) == 2 * F.octet_length(line)
+    return F.when(is_ascii | (F.length(utf16) == 2 * F.length(line)), utf16).otherwise(halved)

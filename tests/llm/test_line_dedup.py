@@ -52,6 +52,16 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold(session, minhash):
     assert not any(buckets[n] & buckets[n + 2] for n in range(2998))
 
 
+@pytest.mark.parametrize("bands", [12, 20])
+def test_buckets_depend_only_on_the_set_of_shingles(session, bands):
+    loop = "😀 é " + prose(7, 6)
+    rows = [(shift, (loop * 4)[shift : 2 * shift + 2 * len(loop)]) for shift in range(14)]
+    lines = frame(session, rows, "line_id long, line string")
+    signatures = MinHash(bands=bands).signatures(lines.union(lines)).collect()
+    assert len(signatures) == len(rows) and {row.copies for row in signatures} == {2}
+    assert len({tuple(row.buckets) for row in signatures}) == 1
+
+
 def test_odd_rows_all_come_back(odd_docs, minhash):
     more = [(20, "same\n\n same \n \r\nsame"), (21, "x")]
     result = drop_repeated_lines(odd_docs.union(documents(odd_docs.sparkSession, more)), minhash)
