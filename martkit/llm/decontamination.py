@@ -2,14 +2,16 @@
 
 Overlapping passages of every document are compared by cosine with those of the benchmark in a
 latent space. A candidate is confirmed by the longest common subsequence of the two, with words
-weighted by their idf, and a weak match also by finding the item's answer nearby. Case and
-punctuation are ignored. No text is shuffled.
+weighted by their idf, and a weak match also by finding the item's answer nearby. A verbatim quote
+can be too small a part of a passage for either step, so every run of a quote's length is also
+looked up exactly. Case and punctuation are ignored. No text is shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -27,16 +29,20 @@ from martkit.llm.latent import (
 )
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
-from martkit.llm.texts import folded, hash_spans, runs
+from martkit.llm.texts import folded, hash_spans, mix, runs
 from martkit.sources.scratch import release
 
 _STRIDE = PASSAGE_WORDS // 2
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 1024
+_QUOTES_AT_ONCE = 8192
 
 _MATCHES = """
     doc_id long, text_hash long, item_id long, cosine double, overlap double, answer boolean"""
 
+# For each pair: the text, its passage's first word, the benchmark passage and their cosine.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -47,6 +53,9 @@ class MatchRules:
     An item without an ``answer`` has its last ``closing_words`` words as one. An item of fewer
     than ``min_words`` words would be found everywhere and is not looked for.
 
+    Any ``quote_words`` consecutive words of an item, or all those of a shorter one, are a leak
+    whatever their overlap and cosine.
+
     A passage is a candidate if its cosine with a benchmark passage, in ``rank`` dimensions, is at
     least ``min_cosine`` times what it would be if it held that passage verbatim among its other
     words. The benchmark is searched for in blocks of about ``block_bytes``, which bounds what is
@@ -60,6 +69,7 @@ class MatchRules:
     rank: int = 128
     min_cosine: float = 0.45
     block_bytes: int = 1 << 20
+    quote_words: int = 13
 
 
 def find_leaks(
@@ -118,6 +128,47 @@ def drop_leaks(
     return rows.join(store(leaks.distinct()), "key", "left_anti").select("row.*")
 
 
+@dataclass(frozen=True)
+class _Quotes:
+    """The distinct ``hashes`` of the items' runs of ``width`` terms.
+
+    Each has a row of the ``passages`` that hold it, and their values have its ``places`` in them.
+    """
+
+    width: int
+    hashes: np.ndarray
+    passages: Ragged
+    places: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Ragged, passage_starts: Ragged, width: int) -> "_Quotes":
+        items, starts, hashes = _hashed_runs(texts, width)
+        numbers = np.minimum(starts // _STRIDE, passage_starts.lengths()[items] - 1)
+        passages = passage_starts.offsets[items] + numbers
+        places = starts - passage_starts.values[passages]
+        order = np.argsort(hashes, kind="stable")
+        distinct, counts = np.unique(hashes, return_counts=True)
+        return cls(width, distinct, Ragged.of_lengths(passages[order], counts), places[order])
+
+    def find(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """Batches of three rows: a text, where a passage it quotes would start, and the passage."""
+        rows, starts, hashes = _hashed_runs(texts, self.width)
+        known = self._index.get_indexer(hashes)
+        rows, starts, known = rows[known >= 0], starts[known >= 0], known[known >= 0]
+        firsts = np.append(0, np.cumsum(self.passages.lengths()[known]))
+        # Many items may share a run, so the pairs are never all listed at once.
+        for first in range(0, firsts[-1], _QUOTES_AT_ONCE):
+            pairs = np.arange(first, min(first + _QUOTES_AT_ONCE, firsts[-1]))
+            run = firsts.searchsorted(pairs, "right") - 1
+            entry = self.passages.offsets[known[run]] + pairs - firsts[run]
+            found = rows[run], starts[run] - self.places[entry], self.passages.values[entry]
+            yield np.unique(found, axis=1)
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
+
 @dataclass(frozen=True)
 class _Items:
     """A block of the benchmark. Its distinct ``words``, as hashes, are the terms from 1 up."""
@@ -128,6 +179,7 @@ class _Items:
     answers: list[np.ndarray]
     passages: np.ndarray
     passage_items: np.ndarray
+    quotes: list[_Quotes]
 
     @classmethod
     def of(cls, items: pa.Table, rules: MatchRules) -> "_Items":
@@ -144,8 +196,13 @@ class _Items:
         owners = numbers.owners()
         starts = np.minimum(_STRIDE * numbers.values, last_start[owners])
         passages = _excerpts(texts, owners, starts, PASSAGE_WORDS)
+        widths = np.minimum(texts.lengths(), rules.quote_words) * (counts > 0)
+        quotes = [
+            _Quotes.of(texts.where(widths[texts.owners()] == width), numbers.holding(starts), width)
+            for width in np.unique(widths[widths > 0])
+        ]
         ids = items["item_id"].combine_chunks()
-        return cls(words, ids, texts.lengths(), answers, passages, owners)
+        return cls(words, ids, texts.lengths(), answers, passages, owners, quotes)
 
 
 def _search(docs: DataFrame, items: _Items, rules: MatchRules) -> DataFrame:
@@ -180,13 +237,27 @@ def _excerpts(texts: Ragged, rows: np.ndarray, starts: np.ndarray, width: int) -
     return excerpts
 
 
+def _hashed_runs(texts: Ragged, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, first place and 64-bit hash of each run of so many words that are all terms."""
+    starts, lengths, _ = runs(texts, texts.values != 0)
+    steps = Ragged.counting(np.maximum(lengths - width + 1, 0))
+    starts = starts[steps.owners()] + steps.values
+    hashes = np.zeros(len(starts), np.uint64)
+    for ahead in range(width):
+        hashes = mix(hashes + texts.values[starts + ahead].astype(np.uint64))
+    rows = texts.offsets.searchsorted(starts, "right") - 1
+    return rows, starts - texts.offsets[rows], hashes
+
+
 def _matches(
     items: _Items, space: LatentSpace, rules: MatchRules, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     queries = space.embed(items.passages)
     for part in slices(batches, "terms"):
         texts = Ragged.from_binary(part["terms"], TERM_TYPE)
-        for rows, starts, passages, cosines in _candidates(texts, queries, space, rules.min_cosine):
+        near = zip(_candidates(texts, queries, space, rules.min_cosine), repeat(False))
+        quoted = zip(_quoted(texts, queries, space, items.quotes), repeat(True))
+        for (rows, starts, passages, cosines), is_quote in chain(near, quoted):
             around = _excerpts(texts, rows, starts - _STRIDE, 2 * PASSAGE_WORDS)
             overlaps = common_subsequence(items.passages[passages], around, space.idf)
             owners = items.passage_items[passages]
@@ -198,12 +269,23 @@ def _matches(
             found = part.drop_columns("terms").take(rows).columns
             found += [items.ids.take(owners), cosines.astype(float), overlaps, answered]
             names = ["doc_id", "text_hash", "item_id", "cosine", "overlap", "answer"]
-            yield pa.record_batch(found, names).filter(answered | (overlaps >= rules.copy_overlap))
+            is_leak = is_quote | answered | (overlaps >= rules.copy_overlap)
+            yield pa.record_batch(found, names).filter(is_leak)
+
+
+def _quoted(
+    texts: Ragged, queries: np.ndarray, space: LatentSpace, quotes: list[_Quotes]
+) -> Iterator[_Pairs]:
+    """Batches of the pairs that share a quote, however far apart they are in the latent space."""
+    for rows, starts, passages in chain.from_iterable(each.find(texts) for each in quotes):
+        ours, theirs = space.embed(_excerpts(texts, rows, starts, PASSAGE_WORDS)), queries[passages]
+        norms = np.linalg.norm(ours, axis=1) * np.linalg.norm(theirs, axis=1)
+        yield rows, starts, passages, (ours * theirs).sum(axis=1) / np.maximum(norms, 1e-9)
 
 
 def _candidates(
     texts: Ragged, queries: np.ndarray, space: LatentSpace, min_cosine: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+) -> Iterator[_Pairs]:
     """Batches of near pairs: the text, its passage's first word, the query and their cosine."""
     halves, numbers = padded_rows(texts, _STRIDE, at_least=2)
     owners, second_halves = numbers.owners(), np.flatnonzero(numbers.values)

@@ -13,6 +13,8 @@ from martkit.llm.decontamination import (
     flag_leaks,
 )
 from martkit.llm.latent import PASSAGE_WORDS, TERM_TYPE, fit_latent_space
+from martkit.llm.line_dedup import drop_repeated_lines
+from martkit.llm.staging import store
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, reworded
 from tests.tables import frame
 
@@ -71,6 +73,39 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(session):
     assert in_order(leaks.select("doc_id", "item_id", "answer").collect()) == [(1, 7, True)]
 
 
+def test_every_quote_of_thirteen_words_is_found_wherever_it_lies(session):
+    items = [(n, prose(1000 + n, length)) for n, length in enumerate([13, 20, 32, 33, 59, 90])]
+    quotes = [
+        (item, " ".join(text.split()[at : at + 13]))
+        for item, text in items
+        for at in range(len(text.split()) - 12)
+    ]
+    rows = [(n, hidden(quote, n) if n % 3 else quote) for n, (_, quote) in enumerate(quotes)]
+    leaks = find_leaks(documents(session, rows), frame(session, items, ITEMS))
+    expected = [(n, item) for n, (item, _) in enumerate(quotes)]
+    assert in_order(leaks.select("doc_id", "item_id").collect()) == expected
+
+
+def test_a_quote_is_unbroken_within_one_text_and_leaks_every_item_that_holds_it(session):
+    words = [f"term{n}" for n in range(13)]
+    quote, head, tail = " ".join(words), " ".join(words[:7]), " ".join(words[7:])
+    items = [(1, hidden(quote, 20)), (2, hidden(quote, 41))]
+    items += [(3, f"a {prose(3, 50)} {head}"), (4, f"{tail} {prose(4, 50)}")]
+    texts = [head, tail] * 20 + [f"{head} other {tail}", " ".join(words[1:]), f"{head},\n{tail}"]
+    leaks = find_leaks(documents(session, list(enumerate(texts))), frame(session, items, ITEMS))
+    assert in_order(leaks.select("doc_id", "item_id").collect()) == [(42, 1), (42, 2)]
+
+
+def test_the_end_of_an_item_is_found_after_its_inner_lines_were_removed_as_repeats(session):
+    item = prose(900, 52, 13)
+    rows = [(1, item), (2, f"{prose(2, 30)}\n{item} {prose(3, 40)}"), (3, prose(4, 80))]
+    shortened = store(drop_repeated_lines(documents(session, rows).select("doc_id", "text")))
+    left = shortened.where("doc_id = 2").first().text
+    assert [line in left for line in item.splitlines()] == [False, False, False, True]
+    kept = drop_leaks(shortened, frame(session, [(1, item)], ITEMS))
+    assert [row.doc_id for row in kept.collect()] == [3]
+
+
 def test_odd_rows_against_an_odd_benchmark_in_blocks(session, odd_docs):
     ending = " ".join(ODD_ROWS[14][1].split()[-40:])
     items = [(1, ending), (1, ending), (2, ODD_ROWS[8][1]), (None, ODD_ROWS[10][1])]
