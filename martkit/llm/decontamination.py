@@ -7,6 +7,7 @@ can be too small a part of a passage for either step, so every run of a quote's
 looked up exactly. Case and punctuation are ignored. No text is shuffled.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,10 +29,13 @@ from martkit.llm.latent import (
     padded_rows,
 )
 from martkit.llm.ragged import Ragged
+from martkit.llm.segmentation import folded_words
 from martkit.llm.staging import store
-from martkit.llm.texts import folded, hash_spans, mix, runs
+from martkit.llm.texts import hash_spans, mix, runs
 from martkit.sources.scratch import release
 
+log = logging.getLogger(__name__)
+
 _STRIDE = PASSAGE_WORDS // 2
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 1024
@@ -51,7 +55,8 @@ class MatchRules:
     ``overlap`` is the share of a benchmark passage's weight that a document repeats in order.
     ``copy_overlap`` suffices alone, and ``paraphrase_overlap`` together with the item's answer.
     An item without an ``answer`` has its last ``closing_words`` words as one. An item of fewer
-    than ``min_words`` words would be found everywhere and is not looked for.
+    than ``min_words`` words would be found everywhere and is not looked for; a warning gives their
+    number. In a script without spaces, each character counts as a word.
 
     Any ``quote_words`` consecutive words of an item, or all those of a shorter one, are a leak
     whatever their overlap and cosine.
@@ -88,11 +93,19 @@ def find_leaks(
     size = items.selectExpr("sum(octet_length(text) + octet_length(answer) + 8)").first()[0]
     blocks = math.ceil((size or 0) / rules.block_bytes)
     found = [docs.sparkSession.createDataFrame([], _MATCHES)]
+    too_short = 0
     for number in range(blocks):
         block = items.where(F.pmod(F.xxhash64(*items.columns), blocks) == number).toArrow()
         block = _Items.of(block.sort_by([(name, "ascending") for name in items.columns]), rules)
+        too_short += np.count_nonzero(block.lengths < rules.min_words)
         if len(block.passages):
             found.append(_search(keys_and_texts(docs), block, rules))
+    if too_short:
+        log.warning(
+            "%d benchmark items have under %d words and are not searched for",
+            too_short,
+            rules.min_words,
+        )
     best = [F.max(name).alias(name) for name in ("cosine", "overlap", "answer")]
     return reduce(DataFrame.union, found).groupBy("doc_id", "text_hash", "item_id").agg(*best)
 
@@ -220,8 +233,7 @@ def _search(docs: DataFrame, items: _Items, rules: MatchRules) -> DataFrame:
 
 
 def _word_hashes(texts: pa.Array) -> Ragged:
-    letters = folded(texts)
-    return hash_spans(letters.values, runs(letters, letters.values != 0x20))
+    return hash_spans(*folded_words(texts))
 
 
 def _terms(words: pd.Index, hashes: Ragged) -> Ragged:

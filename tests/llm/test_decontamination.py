@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from martkit.llm.decontamination import (
@@ -14,6 +15,7 @@ from martkit.llm.decontamination import (
 )
 from martkit.llm.latent import PASSAGE_WORDS, TERM_TYPE, fit_latent_space
 from martkit.llm.line_dedup import drop_repeated_lines
+from martkit.llm.segmentation import folded_words
 from martkit.llm.staging import store
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, reworded
 from tests.tables import frame
@@ -106,6 +108,32 @@ def test_the_end_of_an_item_is_found_after_its_inner_lines_were_removed_as_repea
     assert [row.doc_id for row in kept.collect()] == [3]
 
 
+def test_each_character_of_an_unspaced_script_is_a_word():
+    expected = {
+        "「GPU𠮷は、２台」ok。End": ["gpu", "𠮷", "は", "２", "台", "ok", "end"],
+        "": [],
+        "ที่นี่abc": ["ที่", "นี่", "abc"],
+        "Größe，한국어\u3000हिन्दी… 😀": ["größe", "한국어", "हिन्दी", "😀"],
+    }
+    data, (starts, lengths, offsets) = folded_words(pa.array(list(expected)))
+    words = [data[at : at + length].tobytes().decode() for at, length in zip(starts, lengths)]
+    assert [words[first:end] for first, end in zip(offsets, offsets[1:])] == [*expected.values()]
+
+
+def test_items_without_spaces_are_found_and_those_too_short_are_counted(session, caplog):
+    chinese = "一列火车每小时行驶八十公里，三个半小时以后它离开出发的车站有多远？"
+    japanese = "りんごが三つあります。二つ食べると、いくつ残りますか。"
+    thai = "แม่น้ำสายใดยาวที่สุดในประเทศไทย"
+    items = [(1, chinese), (2, japanese), (3, thai), (4, "火车"), (5, "two words"), (6, None)]
+    rows = [(1, f"请看下题{chinese}答案见后"), (2, f"問題{japanese.replace('、', '')}以上")]
+    rows += [(3, f"คำถาม{thai}ครับ"), (4, hidden(chinese[14:27], 4))]
+    rows += [(5, "今天的火车很准时，我们在车站吃了午饭。"), (6, hidden("two words", 6))]
+    benchmark = frame(session, items, ITEMS)
+    leaks = find_leaks(documents(session, rows), benchmark, MatchRules(block_bytes=200))
+    assert in_order(leaks.select("doc_id", "item_id").collect()) == [(1, 1), (2, 2), (3, 3), (4, 1)]
+    assert "3 benchmark items have under 5 words and are not searched for" in caplog.messages
+
+
 def test_odd_rows_against_an_odd_benchmark_in_blocks(session, odd_docs):
     ending = " ".join(ODD_ROWS[14][1].split()[-40:])
     items = [(1, ending), (1, ending), (2, ODD_ROWS[8][1]), (None, ODD_ROWS[10][1])]
