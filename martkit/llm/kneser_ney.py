@@ -38,10 +38,10 @@ class LikelihoodRatio:
     """How much likelier a token is after another under class 1 than under class 0.
 
     Both models are interpolated Kneser-Ney (Chen and Goodman, 1999): a pair has its discounted
-    count, and the mass that frees backs off to the token's continuation count. The classes share
-    those counts. Each scales one by its own part of it only where class 1 has more of it than
-    chance explains. A rare expression is thus smoothed alike in both and cannot sway the ratio,
-    and boilerplate of class 0 cannot outweigh what marks a text as class 1.
+    count, and the mass that frees backs off to the token's continuation count. Each class's own
+    count is interpolated with its share of the count of both, and weighs more the less chance
+    explains the split. A rare expression thus sways the ratio a little and a well attested one
+    fully, towards whichever class it leans to.
 
     Each array of ratios ends with a zero, which serves what is not listed.
     """
@@ -54,7 +54,7 @@ class LikelihoodRatio:
 
     @classmethod
     def fit(cls, counts: Counts, min_evidence: float) -> Self:
-        """``min_evidence`` is the G statistic from which a split is more than chance."""
+        """``min_evidence`` is the G statistic from which own counts outweigh the shared ones."""
         by_class = counts.token_texts.sum(axis=1, keepdims=True) + 1
         shares = by_class / by_class.sum()
         token_lifts = _lifts(counts.token_texts, shares, min_evidence)
@@ -69,8 +69,8 @@ class LikelihoodRatio:
         kept = (first >= 0) & (second >= 0) & counts.pair_texts.any(axis=0)
         first, second, texts = first[kept], second[kept], counts.pair_texts[:, kept]
         discounted = texts.sum(axis=0) - DISCOUNT
-        # A pair leans as its second token does, unless that only ever follows a first that leans.
-        is_implied = (token_lifts[1, first] > 1) & (counts.continuations[second] == 1)
+        # A pair leans as its second token does, unless that only ever follows this first one.
+        is_implied = counts.continuations[second] == 1
         inherited = np.where(is_implied, 1, token_lifts[:, second])
         expected = shares * token_lifts[:, first] * inherited
         lifts = inherited * _lifts(texts, expected / expected.sum(axis=0), min_evidence)
@@ -102,11 +102,16 @@ class LikelihoodRatio:
 
 
 def _lifts(texts: np.ndarray, shares: np.ndarray, min_evidence: float) -> np.ndarray:
-    """Each count over its expectation where class 1 surely has more than its share, and else 1."""
+    """Each count over its expectation, drawn towards 1 by the chance that the classes are alike.
+
+    Half the G statistic is the log-likelihood ratio for their differing, and half of
+    ``min_evidence`` the prior log odds against it.
+    """
     expected = shares * texts.sum(axis=0)
     surprise = np.log(np.divide(texts, expected, out=np.ones(texts.shape), where=texts > 0))
-    is_sure = (texts[1] > expected[1]) & (2 * (texts * surprise).sum(axis=0) >= min_evidence)
-    return np.where(is_sure, (texts + _PRIOR_COUNT) / (expected + _PRIOR_COUNT), 1)
+    log_odds = (texts * surprise).sum(axis=0) - min_evidence / 2
+    differs = (1 + np.tanh(log_odds / 2)) / 2
+    return 1 - differs + differs * (texts + _PRIOR_COUNT) / (expected + _PRIOR_COUNT)
 
 
 def _log_ratios(by_class: np.ndarray) -> np.ndarray:

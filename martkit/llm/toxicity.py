@@ -81,7 +81,11 @@ class ToxicityModel:
 
 
 def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
-    """One text for each label, ``toxic``, and least shingle, with its ``fold``."""
+    """One text for each label, ``toxic``, and least or greatest shingle, with its ``fold``.
+
+    A near copy whose edit made its least shingle is caught by its greatest. Left in, it would be a
+    second witness for every rare word of the text.
+    """
     docs = ids_and_texts(docs)
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
     labels = labels.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -89,16 +93,18 @@ def _training_texts(docs: DataFrame, labels: DataFrame, per_class: int) -> DataF
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(per_class)
         for label in (0, 1)
     )
-    labelled = docs.join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    labelled = labelled.withColumn("family", sliced_udf(_least_shingles, "long")("text"))
-    texts = labelled.groupBy("family", "toxic").agg(F.min("text").alias("text"))
+    texts = docs.join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    for greatest in (True, False):
+        family = sliced_udf(partial(_extreme_shingles, greatest), "long")("text")
+        texts = texts.withColumn("family", family)
+        texts = texts.groupBy("family", "toxic").agg(F.min("text").alias("text"))
     return texts.select("text", "toxic", F.pmod("family", _FOLDS).alias("fold"))
 
 
-def _least_shingles(texts: pa.Array) -> pa.Array:
+def _extreme_shingles(greatest: bool, texts: pa.Array) -> pa.Array:
     shingles = word_shingles(texts, 5)
-    firsts = np.append(shingles.values, 0)[shingles.offsets[:-1]]
-    return pa.array(np.where(shingles.lengths() > 0, firsts, 0))
+    places = shingles.offsets[1:] - 1 if greatest else shingles.offsets[:-1]
+    return pa.array(np.where(shingles.lengths() > 0, np.append(shingles.values, 0)[places], 0))
 
 
 def _pairs(texts: pa.Array) -> Ragged:

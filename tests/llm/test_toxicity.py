@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.llm.kneser_ney import Counts, LikelihoodRatio
 from martkit.llm.toxicity import ToxicityModel
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.tables import frame
@@ -59,6 +61,16 @@ def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(session):
     assert without < 0.5 <= with_insults
 
 
+def test_a_word_counts_more_with_each_text_that_holds_it_in_either_class():
+    lean = np.arange(-12, 13)
+    texts = np.array([np.maximum(-lean, 0), np.maximum(lean, 0)]) + 1000 * (lean == 0)
+    tokens, totals = np.arange(1, len(lean) + 1), texts.sum(axis=0)
+    counts = Counts(tokens, texts, totals, totals, np.zeros(0, int), np.zeros((2, 0), int))
+    ratios = LikelihoodRatio.fit(counts, min_evidence=14.0).of(tokens)
+    assert (np.diff(ratios) > 0).all()
+    assert ratios == pytest.approx(-ratios[::-1], abs=1e-6)
+
+
 @pytest.mark.parametrize("label", [None, 0, 1])
 def test_with_one_class_or_none_every_text_gets_it(odd_docs, label):
     labels = odd_docs.select("doc_id", F.lit(label).cast("int").alias("toxic"))
