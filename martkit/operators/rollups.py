@@ -7,20 +7,39 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.labels import first_label
+from martkit.sizing import spread_by
 
 OVERALL = "overall"
 ROLLED_UP = "Overall"
+MEMBER_PLACE = "_member_place"
 
 Levels = Mapping[str, Sequence[str]]
 
 
+def gather_members(rows: DataFrame, member: str, growth: int, by: Sequence[str] = ()) -> DataFrame:
+    """Bring the rows of each ``member`` and ``by`` to one task, by the new ``MEMBER_PLACE``.
+
+    The rows should be reduced to one per member and cell. Those without a member are scattered.
+    """
+    place = F.when(F.isnull(member), F.xxhash64(*rows.columns)).otherwise(F.xxhash64(member, *by))
+    return spread_by(rows.withColumn(MEMBER_PLACE, place), [MEMBER_PLACE], growth)
+
+
 def aggregate_levels(
-    rows: DataFrame, levels: Levels, measures: Sequence[Column], by: Sequence[str] = ()
+    rows: DataFrame,
+    levels: Levels,
+    measures: Sequence[Column],
+    by: Sequence[str] = (),
+    member: str | None = None,
 ) -> DataFrame:
     """Aggregate at every level in one pass, naming each row's ``aggregation_level``.
 
     ``levels`` maps names to the text dimensions they keep; the others read ``Overall``. The
     columns ``by`` are kept at every level.
+
+    With ``member``, the measures see one row per member and group, with all further columns
+    summed, so a plain count of it is an exact distinct count. The rows are then shuffled before
+    they are repeated for the levels, unless ``gather_members`` has already done that.
     """
     dimensions = list(dict.fromkeys(name for kept in levels.values() for name in kept))
 
@@ -33,11 +52,25 @@ def aggregate_levels(
         name: F.expr(f"if(getbit(_rolled_up, {bit}) = 1, '{ROLLED_UP}', {name})")
         for bit, name in enumerate(reversed(dimensions))
     }
-    mart = (
-        rows.groupingSets([[*by, *kept] for kept in levels.values()], *by, *dimensions)
-        .agg(F.expr("grouping_id() AS _rolled_up"), *measures)
-        .withColumns(labels)
-    )
+    if member:
+        if MEMBER_PLACE not in rows.columns:
+            rows = gather_members(rows, member, len(levels), by)
+        group = [*by, *dimensions, "_rolled_up"]
+        amounts = rows.drop(*group, member, MEMBER_PLACE).columns
+        mart = (
+            rows.withColumn("_rolled_up", F.explode(F.lit(list(map(grouping_id, levels.values())))))
+            .withColumns(labels)
+            .groupBy(*group, member, MEMBER_PLACE)
+            .agg(*(F.sum(name).alias(name) for name in amounts))
+            .groupBy(*group)
+            .agg(*measures)
+        )
+    else:
+        mart = (
+            rows.groupingSets([[*by, *kept] for kept in levels.values()], *by, *dimensions)
+            .agg(F.expr("grouping_id() AS _rolled_up"), *measures)
+            .withColumns(labels)
+        )
     rest = [name for name in mart.columns if name not in (*by, "_rolled_up")]
     return mart.withColumn("aggregation_level", level).selectExpr(*by, "aggregation_level", *rest)
 

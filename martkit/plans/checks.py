@@ -62,8 +62,9 @@ def load_page_mart(warehouse: Warehouse) -> None:
     mart = aggregate_levels(
         hits.groupBy("event_date", "user_id", "host", "url").count(),
         cube_levels({"host": "host", "url": "url"}),
-        [F.expr("sum(count) AS hits"), F.expr("count(DISTINCT user_id) AS users")],
+        [F.expr("sum(count) AS hits"), F.expr("count(user_id) AS users")],
         by=["event_date"],
+        member="user_id",
     )
     page_mart_table(warehouse).replace(mart)
 

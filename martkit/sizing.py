@@ -1,7 +1,16 @@
 """Choices that depend on how much data there is: what to broadcast and how to spread a write."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+TASK_BYTES_SETTING = "spark.martkit.taskBytes"
+DEFAULT_TASK_BYTES = 16 << 20
+
+# Beyond this many tasks, scheduling them costs more than letting each one spill.
+_MOST_TASKS = 50_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the rows' size, for which no job is run.
@@ -30,3 +39,29 @@ def gather_by(rows: DataFrame, column: str) -> DataFrame:
     if is_small(rows):
         return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
     return rows.hint("rebalance", column)
+
+
+def task_bytes(rows: DataFrame) -> int:
+    """The session's setting for the stored bytes whose rows one task should hold in memory."""
+    return int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+
+
+def tasks_for(rows: DataFrame, growth: int = 1) -> int:
+    """The tasks that hold ``growth`` times the rows' input. Inputs of unknown size add none."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [inputs.apply(number).stats().sizeInBytes() for number in range(inputs.size())]
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    stored = sum(size for size in sizes if size < unknown)
+    return min(math.ceil(growth * stored / task_bytes(rows)), _MOST_TASKS)
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str], growth: int = 1) -> DataFrame:
+    """Bring each key's rows together, ahead of a step that holds about ``growth`` times as much.
+
+    Spark sizes tasks by what they read, not by what they make of it. Here their number follows
+    the input, so that their size does not.
+    """
+    tasks = tasks_for(rows, growth)
+    if tasks <= min(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows)):
+        return rows.repartition(*keys)
+    return rows.repartition(tasks, *keys)
