@@ -15,7 +15,7 @@ from martkit.functions.properties import property_map
 from martkit.operators.dedup import keep_first
 from martkit.operators.quality import check_rollup, require_passed
 from martkit.operators.ranges import range_lookup
-from martkit.operators.rollups import OVERALL, aggregate_levels
+from martkit.operators.rollups import MEMBER_PLACE, OVERALL, aggregate_levels, gather_members
 from martkit.plans.audit import report_key_breaches
 from martkit.plans.weblog import ACTIONS, NOT_AVAILABLE, action_type, dated, with_device
 from martkit.sources.constraints import Constraints
@@ -42,6 +42,9 @@ MART_LEVELS = {
 
 _LAST_ADDRESS = 2**32 - 1
 
+# An event becomes about so many rows of its user, over all grains and levels.
+_MART_GROWTH = 8
+
 
 def fact_table(warehouse: Warehouse) -> Table:
     columns = """
@@ -62,7 +65,8 @@ def mart_table(warehouse: Warehouse) -> Table:
 def website_events(hits: DataFrame, raw: RawTables) -> DataFrame:
     """One event per time, address and device of the dated hits, with its country and action."""
     hits = hits.drop("event_time", "event_date", "load_date")
-    least = [f"{name} NULLS LAST" for name in ("user_id", "host", "url", "referrer")]
+    compared = ("user_id", "host", "url", "referrer")
+    least = [f"{name} NULLS LAST" for name in compared if name in hits.columns]
     events = keep_first(hits, ["event_ts", "ip", "device_id"], least).withColumns(
         {"address": parse_ip(F.col("ip")), "dim_action_type": action_type(F.col("url"))}
     )
@@ -95,21 +99,24 @@ def load_event_facts(warehouse: Warehouse, day: date | None = None, strict: bool
 def event_mart(events: DataFrame) -> DataFrame:
     """Events and exact distinct users at every time grain and level of the mart.
 
-    The events are reduced to one row per user, cell and day, and those to one per period of each
-    grain, before they are repeated for the levels.
+    The events are reduced to one row per user, cell and day. Each user's rows then go to one task,
+    and only there are they repeated for the grains and levels.
     """
     dimensions = MART_LEVELS["all_dims"]
     periods = ", ".join(f"'{grain}', {start}" for grain, start in MART_GRAINS.items())
-    cells = (
+    days = (
         events.fillna(NOT_AVAILABLE, dimensions)
         .groupBy(F.expr("date(event_timestamp) AS event_date"), "user_id", *dimensions)
         .agg(F.expr("count(*) AS events"))
+    )
+    cells = (
+        gather_members(days, "user_id", _MART_GROWTH)
         .selectExpr("*", f"stack({len(MART_GRAINS)}, {periods}) AS ({', '.join(MART_PERIOD)})")
-        .groupBy(*MART_PERIOD, "user_id", *dimensions)
+        .groupBy(*MART_PERIOD, "user_id", MEMBER_PLACE, *dimensions)
         .agg(F.expr("sum(events) AS events"))
     )
-    measures = [F.expr("sum(events) AS m_events"), F.expr("count(DISTINCT user_id) AS m_users")]
-    return aggregate_levels(cells, MART_LEVELS, measures, MART_PERIOD)
+    measures = [F.expr("sum(events) AS m_events"), F.expr("count(user_id) AS m_users")]
+    return aggregate_levels(cells, MART_LEVELS, measures, MART_PERIOD, member="user_id")
 
 
 def load_event_mart(warehouse: Warehouse, from_fact: bool = False) -> None:
@@ -120,7 +127,9 @@ def load_event_mart(warehouse: Warehouse, from_fact: bool = False) -> None:
     if from_fact:
         events = fact_table(warehouse).read()
     else:
-        events = website_events(dated(warehouse.raw.read("web_events")), warehouse.raw)
+        # The referrer only breaks ties between hits that the mart cannot tell apart.
+        hits = dated(warehouse.raw.read("web_events")).drop("referrer")
+        events = website_events(hits, warehouse.raw)
     mart = materialize(event_mart(events))
     require_passed(check_rollup(mart, MART_PERIOD, ["m_events", "m_users"]))
     mart_table(warehouse).replace(mart)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans import checks
+from martkit.plans import checks, weblog, website
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 from tests.tables import hit, write_tables
@@ -71,3 +71,12 @@ def test_page_mart_users_are_repeated_for_the_levels_in_small_tasks(warehouse, w
     assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", text)[1]) > 8
     overall = checks.page_mart_table(warehouse).read().where("aggregation_level = 'overall'")
     assert overall.select("hits", "users").collect() == [(HITS // DAYS, USERS // 2)] * DAYS
+
+
+def test_event_mart_users_are_not_shuffled_once_for_each_grain_and_level(warehouse, plan):
+    hits = weblog.dated(warehouse.raw.read("web_events"))
+    hits = hits.withColumn("user_id", F.expr("nullif(user_id, 'u0')"))
+    mart = website.event_mart(website.website_events(hits, warehouse.raw))
+    assert not re.search("Exchange .*time_grain.*user_id", plan(mart))
+    month = mart.where("time_grain = 'month'").select("m_events", "m_users")
+    assert month.collect() == [(HITS, USERS - 1)] * len(website.MART_LEVELS)
