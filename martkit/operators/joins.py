@@ -21,11 +21,20 @@ class SkewSafeJoin:
     The other side is broadcast if it is small. If not, the rows of each hot key are spread over
     several tasks, and the other side's rows for that key are copied to each of them. Spark's own
     skew handling cannot be relied on for this: it is skipped when the other side is an aggregate.
+
+    ``like`` may be rows with the facts' keys that are cheaper to search for hot ones.
     """
 
-    def __init__(self, facts: DataFrame, keys: Sequence[str]) -> None:
+    def __init__(
+        self, facts: DataFrame, keys: Sequence[str], like: DataFrame | None = None
+    ) -> None:
         self._facts = facts
         self._keys = list(keys)
+        self._like = facts if like is None else like
+
+    @property
+    def is_skewed(self) -> bool:
+        return self._hot_keys is not None
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
         """Join as ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
@@ -56,10 +65,10 @@ class SkewSafeJoin:
         There are fewer of them than shuffle partitions. They come from a sample, which decides
         only where rows are joined and never which ones.
         """
-        if is_small(self._facts):
+        if is_small(self._like):
             return None
         tasks = shuffle_partitions(self._facts)
-        sample = self._facts.select(self._key_hash.alias("key"))
+        sample = self._like.select(self._key_hash.alias("key"))
         counts = sample.sample(_SAMPLE_FRACTION, seed=0).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).limit(tasks + 1).collect())
         total = largest.pop(None, 0)
@@ -74,10 +83,19 @@ class SkewSafeJoin:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts to a dimension of any size, by broadcast if it is small and else with salt."""
-    return SkewSafeJoin(facts, keys).join(dimension, how)
+    return SkewSafeJoin(facts, keys, like).join(dimension, how)
+
+
+def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether, by a sample, the rows of some key would fill more than one task."""
+    return SkewSafeJoin(rows, keys).is_skewed
 
 
 def with_group_value(rows: DataFrame, keys: Sequence[str], aggregate: str, into: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.properties import json_object
-from martkit.operators.joins import lookup
-from martkit.sizing import gather_by, is_small, shuffle_partitions
+from martkit.operators.joins import has_hot_keys, lookup
+from martkit.sizing import is_small, shuffle_partitions, tasks_for
 from martkit.sources.scratch import materialize, materialize_if_large
 
 # A larger group is cut into blocks of about this many members.
 _BLOCK_MEMBERS = 256
 
+# Tasks are sized for so many pairs to a row.
+_PAIRS_PER_ROW = 8
+
 
 def as_vertices(rows: DataFrame, identifier: str, properties: Iterable[str]) -> DataFrame:
     """Add the columns that make each row a vertex, packing the named ones as its properties."""
@@ -40,44 +43,49 @@ def unpack(elements: DataFrame, properties: Mapping[str, str]) -> DataFrame:
     return elements.selectExpr("* EXCEPT (properties)", parsed)
 
 
-def with_end(edges: DataFrame, vertices: DataFrame, end: str) -> DataFrame:
-    """Add the columns of the vertex at the ``subject`` or ``object`` end, prefixed with it."""
-    return lookup(edges, _prefixed(vertices, end), [f"{end}_identifier", f"{end}_type"], "inner")
+def with_end(
+    edges: DataFrame, vertices: DataFrame, end: str, bare: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of the vertex at the ``subject`` or ``object`` end, prefixed with it.
+
+    ``bare`` are the edges before any earlier join, which the search for hubs then does not repeat.
+    """
+    keys = [f"{end}_identifier", f"{end}_type"]
+    return lookup(edges, _prefixed(vertices, end), keys, "inner", like=bare)
 
 
 def cooccurrences(members: DataFrame, group: str, identifier: str) -> DataFrame:
     """Every two rows of a group once, prefixed ``subject`` (the larger id) and ``object``.
 
     This is for edges, where the pairs themselves are the product. Their number is the square of a
-    group's size, so a large group is cut into blocks, and each two blocks meet in a task of their
-    own.
+    group's size, so a large group is cut into blocks, each of which meets the group on its own.
+
+    A subject takes its objects to one task as arrays, so its pairs can be summed where they are
+    made. If some subject has too many rows for that, the pairs are made in their blocks' tasks.
     """
-    members = materialize_if_large(members)
-    is_ordered = f"subject_{identifier} > object_{identifier}"
-    if is_small(members):
-        # The objects are broadcast, so each subject's pairs can be summed where they are made.
-        subjects = gather_by(_as_end(members, "subject", [group]), f"subject_{identifier}")
-        objects = F.broadcast(_as_end(members, "object", [group]))
-        return subjects.join(objects, group).where(is_ordered)
+    members = materialize_if_large(members.where(f"{group} IS NOT NULL"))
+    cores = members.sparkSession.sparkContext.defaultParallelism
+    tasks = cores if is_small(members) else shuffle_partitions(members)
+    tasks = max(tasks, tasks_for(members, _PAIRS_PER_ROW))
+    names = members.drop(group).columns
 
     sizes = members.groupBy(group).agg(F.expr(f"ceil(count(*) / {_BLOCK_MEMBERS}) AS _blocks"))
     sized = lookup(members, materialize(sizes.where("_blocks > 1")), [group]).fillna({"_blocks": 1})
-    own, every = f"pmod(xxhash64({identifier}), _blocks)", "explode(sequence(0L, _blocks - 1))"
-    cell = [group, "_row", "_column"]
-    subjects, objects = (
-        _as_end(sized.selectExpr(*members.columns, *place), end, cell).repartition(
-            shuffle_partitions(members), *cell
-        )
-        for end, place in (
-            ("subject", (f"{own} AS _row", f"{every} AS _column")),
-            ("object", (f"{every} AS _row", f"{own} AS _column")),
-        )
+    own = f"if(pmod(xxhash64({identifier}), _blocks) = _block, struct({', '.join(names)}), NULL)"
+    lesser = f"filter(_roster, _other -> _other.{identifier} < {identifier})"
+    subjects = (
+        sized.selectExpr("*", "explode(sequence(0L, _blocks - 1)) AS _block")
+        .repartition(tasks, group, "_block")
+        .selectExpr("*", f"collect_list({own}) OVER (PARTITION BY {group}, _block) AS _roster")
+        .selectExpr(group, *(f"{name} AS subject_{name}" for name in names), f"{lesser} AS _met")
+        .selectExpr("* EXCEPT (_met)", *(f"_met.{name} AS object_{name}" for name in names))
     )
-    return subjects.join(objects, cell).where(is_ordered).drop("_row", "_column")
-
-
-def _as_end(rows: DataFrame, end: str, shared: list[str]) -> DataFrame:
-    return rows.toDF(*(name if name in shared else f"{end}_{name}" for name in rows.columns))
+    if not has_hot_keys(members, [identifier]):
+        subject = f"subject_{identifier}"
+        subjects = subjects.repartition(tasks, subject).sortWithinPartitions(subject)
+    pairs = subjects.selectExpr("*", f"posexplode(object_{identifier}) AS (_index, _object)")
+    objects = {f"object_{name}": F.expr(f"object_{name}[_index]") for name in names}
+    return pairs.withColumns(objects).drop("_index", "_object")
 
 
 def _prefixed(rows: DataFrame, end: str) -> DataFrame:

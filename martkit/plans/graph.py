@@ -235,8 +235,8 @@ def graph_pair_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_pair_performance(warehouse: Warehouse) -> DataFrame:
     """Each pair's shared and career scoring, from the stored player vertices and pair edges."""
     players = read_vertices(warehouse, "player")
-    pairs = with_end(read_edges(warehouse, PAIR_TYPES), players, "subject")
-    pairs = with_end(pairs, players, "object")
+    edges = read_edges(warehouse, PAIR_TYPES)
+    pairs = with_end(with_end(edges, players, "subject"), players, "object", bare=edges)
 
     ends = ("subject", "object")
     for end in ends:

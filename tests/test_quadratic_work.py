@@ -38,3 +38,18 @@ def test_the_pairs_of_a_large_group_are_made_evenly(cramped):
     counts = rows_per_task(cooccurrences(members, "game", "id"))
     assert sum(counts) == 3000 * 2999 // 2 + 3000 * 20 * 19 // 2
     assert len(counts) == 8 and max(counts) < 2 * sum(counts) / 8
+
+
+def test_a_subjects_pairs_are_summed_where_they_are_made(cramped, capsys):
+    members = cramped.range(6_000).selectExpr("id DIV 20 AS game", "id % 200 AS id")
+    meetings = cooccurrences(members, "game", "id").groupBy("subject_id", "object_id").count()
+    meetings.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert not any("Exchange" in step and "object_id" in step for step in steps)
+    assert [row["count"] for row in meetings.collect()] == [30] * (10 * 20 * 19 // 2)
+
+
+def test_the_pairs_of_a_member_of_every_group_are_made_evenly(cramped):
+    members = cramped.range(20_000).selectExpr("id DIV 2 AS game", "if(id % 2 = 0, 0, -id) AS id")
+    counts = rows_per_task(cooccurrences(members, "game", "id"))
+    assert sum(counts) == 10_000 and max(counts) < 2 * sum(counts) / 8
