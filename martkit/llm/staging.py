@@ -1,11 +1,9 @@
 """Intermediate tables of the multi-step operators, and a cheap filter ahead of their joins."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martkit.session import setting
 from martkit.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -16,18 +14,6 @@ _SIEVE_WORDS = 1 << 18
 INCOMPRESSIBLE = {"parquet.enable.dictionary": "false", "compression": "none"}
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change a setting within a block. Other threads see it, so no result may depend on it."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if before != value:
-            spark.conf.set(name, before)
-
-
 def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write the rows to the shared checkpoint folder and read them back.
 

@@ -30,9 +30,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 from martkit.llm.batches import ids_and_texts, map_batches, slices, sum_over_slices
 from martkit.llm.huffman import HuffmanCode, decode_blocks
 from martkit.llm.ragged import Ragged
-from martkit.llm.staging import setting, store
+from martkit.llm.staging import store
 from martkit.llm.word_table import ID_TYPE, encode_by_words, joined_words
 from martkit.operators.joins import lookup
+from martkit.session import setting
 from martkit.sources.scratch import release
 
 _CODE = "token_id long, bits long"

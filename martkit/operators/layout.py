@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from martkit.operators.engagement import SKETCH_PRECISION
 from martkit.operators.joins import lookup
-from martkit.session import run_together
+from martkit.session import run_together, setting
+from martkit.sizing import task_bytes
 from martkit.sources.tables import Table
 
 # Each trial is a copy of the table.
 _TRIALS_AT_ONCE = 2
 
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
 
 def data_files(stored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The files that hold a table's rows, with ``size_bytes`` and ``row_count``.
@@ -68,12 +71,18 @@ def search_sort_order(
     Each step tries every unused column after the best order so far. The search ends at ``depth``
     columns, or when none makes the files smaller. The empty order is the rows as they are, and its
     files are the input of all other trials. The winner's files become the table.
+
+    A task sorts about ``spark.martkit.taskBytes`` of those files, however large the table is.
     """
-    unsorted = table.stage(rows)
+    spark = rows.sparkSession
+    run_bytes = str(min(task_bytes(rows), spark._jconf.filesMaxPartitionBytes()))
+    # A row group is the least that a task can read.
+    options = {"parquet.block.size": run_bytes}
+    unsorted = table.stage(rows, **options)
     stages, sizes = {(): unsorted}, {(): unsorted.files.size()}
 
     def try_order(order: tuple[str, ...]) -> int:
-        stages[order] = table.stage(sort_files(unsorted.read(), order))
+        stages[order] = table.stage(sort_files(unsorted.read(), order), **options)
         return stages[order].files.size()
 
     try:
@@ -82,7 +91,8 @@ def search_sort_order(
             orders = [(*best, name) for name in columns if name not in best]
             for some in batched(orders, _TRIALS_AT_ONCE):
                 trials = [partial(try_order, order) for order in some]
-                sizes.update(zip(some, run_together(rows.sparkSession, *trials)))
+                with setting(spark, _SPLIT_BYTES, run_bytes):
+                    sizes.update(zip(some, run_together(spark, *trials)))
                 best = min(sizes, key=sizes.get)
                 for beaten in stages.keys() - {(), best}:
                     stages.pop(beaten).discard()

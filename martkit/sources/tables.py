@@ -98,11 +98,11 @@ class Table:
         """
         self.stage(rows, gather).publish()
 
-    def stage(self, rows: DataFrame, gather: bool = True) -> Stage:
-        """Write what ``replace`` would, but out of sight until it is published."""
+    def stage(self, rows: DataFrame, gather: bool = True, **options: str) -> Stage:
+        """Write what ``replace`` would, with any Parquet ``options``, unseen until published."""
         self.recover()
-        rows = self._bind(rows)
-        return self._write_stage(self._gathered(rows) if gather else rows, _REPLACE_TABLE)
+        rows = self._gathered(self._bind(rows), gather=gather)
+        return self._write_stage(rows, _REPLACE_TABLE, **options)
 
     def stage_partitions(self, rows: DataFrame, values: Sequence) -> Stage:
         """Write what ``replace_partitions`` would, but out of sight until it is published."""
@@ -155,10 +155,10 @@ class Table:
         parent, _, name = self.location.path.rstrip("/").rpartition("/")
         return Location(self.spark, parent) / _STAGING / name
 
-    def _write_stage(self, rows: DataFrame, scope: str | None) -> Stage:
+    def _write_stage(self, rows: DataFrame, scope: str | None, **options: str) -> Stage:
         stage = Stage(self, OwnFolder(self._staging, "stage"), scope)
         try:
-            self._writer(rows).parquet(stage.files.path)
+            self._writer(rows).options(**options).parquet(stage.files.path)
         except Exception:
             stage.discard()
             raise
@@ -205,8 +205,8 @@ class Table:
             raise ValueError(f"rows for {self.location.path} lack the columns {sorted(missing)}")
         return rows.to(self.schema)
 
-    def _gathered(self, rows: DataFrame, values: Sequence = ()) -> DataFrame:
-        if self.partition_by is None or 0 < len(values) <= _FEW_PARTITIONS:
+    def _gathered(self, rows: DataFrame, values: Sequence = (), gather: bool = True) -> DataFrame:
+        if not gather or self.partition_by is None or 0 < len(values) <= _FEW_PARTITIONS:
             return rows
         return gather_by(rows, self.partition_by)
 

@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.plans import checks, weblog, website
-from martkit.sources.tables import Table
+from martkit.operators.layout import data_files
+from martkit.plans import checks, layout, weblog, website
+from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
 from tests.tables import hit, write_tables
 
@@ -80,3 +81,18 @@ def test_event_mart_users_are_not_shuffled_once_for_each_grain_and_level(warehou
     assert not re.search("Exchange .*time_grain.*user_id", plan(mart))
     month = mart.where("time_grain = 'month'").select("m_events", "m_users")
     assert month.collect() == [(HITS, USERS - 1)] * len(website.MART_LEVELS)
+
+
+def test_a_trial_order_is_sorted_in_runs_of_bounded_size(warehouse, monkeypatch):
+    runs, discard = [], Stage.discard
+
+    def recording(stage: Stage) -> None:
+        stored = stage.read() if stage.files.exists() else stage.table.read()
+        runs.append([file.row_count for file in data_files(stored).collect()])
+        discard(stage)
+
+    monkeypatch.setattr(Stage, "discard", recording)
+    split = warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes")
+    layout.optimise_layout(warehouse, ["user_id"], depth=1)
+    assert list(map(sum, runs)) == [HITS, HITS] and min(map(max, runs)) < HITS / 2
+    assert warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes") == split
