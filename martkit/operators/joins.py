@@ -98,6 +98,11 @@ def has_hot_keys(rows: DataFrame, keys: Sequence[str]) -> bool:
     return SkewSafeJoin(rows, keys).is_skewed
 
 
+def suits_ranges(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether the rows are many, and even enough to be dealt by ranges of keys unreduced."""
+    return not is_small(rows) and not has_hot_keys(rows, keys)
+
+
 def with_group_value(rows: DataFrame, keys: Sequence[str], aggregate: str, into: str) -> DataFrame:
     """Give each row a SQL aggregate over all rows with the same non-null keys.
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.numbers import exact_share
+from martkit.operators.joins import suits_ranges
 from martkit.operators.periods import fill_calendar
 from martkit.operators.rollups import OVERALL
 
@@ -185,25 +186,33 @@ def reconcile(
     )
 
 
-def compare_entries(expected: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_entries(
+    expected: DataFrame, stored: DataFrame, keys: Sequence[str], in_ranges: bool = False
+) -> DataFrame:
     """Set a table's entries beside the expected ones, null being a value in keys and ``value``.
 
     Each key on either side gets its number of ``expected`` and ``stored`` entries, and the value
-    of each side. ``differs`` if it is on both and some stored copy holds another value.
+    of each side. ``differs`` if it is on both and some stored copy holds another value. Expected
+    rows with the same key are one entry, which holds their least value, nulls last.
+
+    ``in_ranges`` is for many entries that share their leading keys and value, such as a visitor's
+    events. They are then shuffled next to each other, where they compress far better.
     """
     sides = [
         rows.selectExpr(*keys, f"struct(value) AS {name}")
         for name, rows in (("wanted", expected), ("found", stored))
     ]
+    entries = sides[0].unionByName(sides[1], allowMissingColumns=True)
+    if in_ranges and suits_ranges(entries, keys):
+        entries = entries.sortWithinPartitions(*keys).repartitionByRange(*keys)
+    least = "min_by(wanted, if(wanted IS NULL, NULL, (wanted.value IS NULL, wanted.value)))"
     return (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*keys)
+        entries.groupBy(*keys)
         .agg(
-            F.expr("count(wanted) AS expected"),
+            F.expr("least(count(wanted), 1) AS expected"),
             F.expr("count(found) AS stored"),
-            F.expr("min(wanted) AS wanted"),
-            F.expr("if(min(found) = min(wanted), max(found), min(found)) AS found"),
+            F.expr(f"{least} AS wanted"),
+            F.expr(f"if(min(found) = {least}, max(found), min(found)) AS found"),
         )
         .selectExpr(
             *keys,

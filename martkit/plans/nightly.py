@@ -150,7 +150,7 @@ def _comparisons(warehouse: Warehouse, day: date) -> list[DataFrame]:
     """The entries of each audited table beside those that the log calls for."""
     event, user_day = ["ip", "device_id", "event_ts"], ["user_id"]
     hits = dated(warehouse.raw.read("web_events"), last=day)
-    events = hits.groupBy("event_date", *event).agg(F.expr("min(user_id) AS value"))
+    events = hits.selectExpr("event_date", *event, "user_id AS value")
     active = user_hits(warehouse.raw, last=day).groupBy("event_date", *user_day)
     active = active.agg(F.expr("count(*) AS value"))
 
@@ -166,7 +166,7 @@ def _comparisons(warehouse: Warehouse, day: date) -> list[DataFrame]:
     slots = slots.where(f"NOT value <=> 0 AND event_date <= DATE '{day}'")
 
     return [
-        compare_entries(expected, stored, ["event_date", *keys]).selectExpr(
+        compare_entries(expected, stored, [*keys, "event_date"], keys is event).selectExpr(
             f"'{name}' AS table_name",
             "event_date",
             f"to_json(struct({', '.join(f'string({key}) AS {key}' for key in keys)})) AS entry",

@@ -13,17 +13,20 @@ from martkit.functions.numbers import wide_murmur3
 from martkit.functions.parsing import parse_ip
 from martkit.functions.properties import property_map
 from martkit.operators.dedup import keep_first
+from martkit.operators.joins import suits_ranges
 from martkit.operators.quality import check_rollup, require_passed
 from martkit.operators.ranges import range_lookup
 from martkit.operators.rollups import MEMBER_PLACE, OVERALL, aggregate_levels, gather_members
 from martkit.plans.audit import report_key_breaches
 from martkit.plans.weblog import ACTIONS, NOT_AVAILABLE, action_type, dated, with_device
+from martkit.sizing import is_small
 from martkit.sources.constraints import Constraints
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import Table
 from martkit.sources.warehouse import Warehouse
 
+EVENT_KEY = ("event_ts", "ip", "device_id")
 FACT_KEY = ("logged_out_user_id", "event_timestamp")
 
 MART_GRAINS = {
@@ -67,7 +70,7 @@ def website_events(hits: DataFrame, raw: RawTables) -> DataFrame:
     hits = hits.drop("event_time", "event_date", "load_date")
     compared = ("user_id", "host", "url", "referrer")
     least = [f"{name} NULLS LAST" for name in compared if name in hits.columns]
-    events = keep_first(hits, ["event_ts", "ip", "device_id"], least).withColumns(
+    events = keep_first(hits, EVENT_KEY, least).withColumns(
         {"address": parse_ip(F.col("ip")), "dim_action_type": action_type(F.col("url"))}
     )
     countries = raw.read("ip_ranges").selectExpr("ip_from", "ip_to", "country AS dim_country")
@@ -81,7 +84,12 @@ def load_event_facts(warehouse: Warehouse, day: date | None = None, strict: bool
     If ``strict``, a breach fails the load and the table stays as it was.
     """
     raw = warehouse.raw
-    hits = with_device(dated(raw.read("web_events"), day, day), raw, ["device_type"])
+    hits = dated(raw.read("web_events"), day, day)
+    # One shuffle by time brings both copies and days together, unless a later join undoes it.
+    by_time = day is None and is_small(raw.read("ip_ranges")) and suits_ranges(hits, EVENT_KEY)
+    hits = with_device(hits, raw, ["device_type"])
+    if by_time:
+        hits = hits.repartitionByRange(*EVENT_KEY)
     facts = website_events(hits, raw).withColumns(
         {
             "logged_out_user_id": wide_murmur3("ip", "device_id"),
@@ -90,7 +98,7 @@ def load_event_facts(warehouse: Warehouse, day: date | None = None, strict: bool
             "ds": F.expr("string(date(event_timestamp))"),
         }
     )
-    stage = fact_table(warehouse).stage_partitions(facts, [day] if day else [])
+    stage = fact_table(warehouse).stage_partitions(facts, [day] if day else [], gather=not by_time)
     return stage.publish(
         lambda rows: report_key_breaches(warehouse, "fct_website_events", rows, FACT_KEY, strict)
     )

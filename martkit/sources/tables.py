@@ -104,10 +104,11 @@ class Table:
         rows = self._gathered(self._bind(rows), gather=gather)
         return self._write_stage(rows, _REPLACE_TABLE, **options)
 
-    def stage_partitions(self, rows: DataFrame, values: Sequence) -> Stage:
+    def stage_partitions(self, rows: DataFrame, values: Sequence, gather: bool = True) -> Stage:
         """Write what ``replace_partitions`` would, but out of sight until it is published."""
         self.recover()
-        stage = self._write_stage(self._gathered(self._bind(rows), values), _REPLACE_PARTITIONS)
+        rows = self._gathered(self._bind(rows), values, gather)
+        stage = self._write_stage(rows, _REPLACE_PARTITIONS)
         self._declare_partitions(stage.files, values)
         return stage
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martkit.operators.layout import data_files
+from martkit.operators.quality import compare_entries
 from martkit.plans import checks, layout, weblog, website
 from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
@@ -96,3 +97,20 @@ def test_a_trial_order_is_sorted_in_runs_of_bounded_size(warehouse, monkeypatch)
     layout.optimise_layout(warehouse, ["user_id"], depth=1)
     assert list(map(sum, runs)) == [HITS, HITS] and min(map(max, runs)) < HITS / 2
     assert warehouse.spark.conf.get("spark.sql.files.maxPartitionBytes") == split
+
+
+def test_all_days_of_the_event_fact_are_loaded_in_one_shuffle(warehouse, written, plan):
+    website.load_event_facts(warehouse)
+    assert shuffles(plan(written[0]), "(?:event_ts|ds)") == ["range"]
+    files = data_files(website.fact_table(warehouse).read()).collect()
+    assert sum(file.row_count for file in files) == HITS and len(files) < 2 * DAYS
+
+
+def test_repeated_expected_rows_are_reduced_in_the_shuffle_that_compares_them(warehouse, plan):
+    ids = warehouse.spark.range(HITS)
+    expected = ids.selectExpr("id", "explode(array('b', NULL, 'a')) AS value")
+    stored = ids.where("id > 0").selectExpr("id", "if(id = 1, NULL, 'a') AS value")
+    compared = compare_entries(expected, stored, ["id"], in_ranges=True)
+    assert shuffles(plan(compared), "id") == ["range"]
+    offending = compared.where("expected != stored OR differs").collect()
+    assert sorted(offending) == [(0, 1, 0, "a", None, False), (1, 1, 1, "a", None, True)]
