@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 from martkit.operators.dedup import latest_per_key
 from martkit.operators.periods import fill_periods
+from martkit.sizing import spread_by
+
+# All snapshots, each with its history so far, take about so many times the room of the facts.
+_BACKFILL_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ class CumulativeHistory:
         whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         columns = {name: F.max(name).over(whole) for name in self.attributes}
         columns[self.history] = F.collect_list(F.expr(self._entry)).over(so_far)
-        played = facts.where(F.col(self.period) <= F.lit(last)).withColumns(columns)
+        facts = facts.where(F.col(self.period) <= F.lit(last))
+        played = spread_by(facts, self.keys, _BACKFILL_GROWTH).withColumns(columns)
         filled = fill_periods(played, self.keys, self.period, last, into)
         return filled.selectExpr(*self.keys, *columns, into)
 

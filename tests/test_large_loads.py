@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.operators.layout import data_files
 from martkit.operators.quality import compare_entries
-from martkit.plans import checks, layout, weblog, website
+from martkit.plans import checks, layout, players, weblog, website
 from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
 from tests.tables import hit, write_tables
@@ -17,12 +17,17 @@ HITS, USERS, DAYS = 20_000, 2_000, 20
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    """Made-up hits: each user comes on every other day."""
+    """Made-up hits: each user comes on every other day. Each also plays three seasons."""
     hits = [
         hit(f"u{n % USERS}", 1 + n * DAYS // HITS, f"12:00:00.{n:06}", url=f"/{n % 3}")
         for n in range(HITS)
     ]
-    return write_tables(tmp_path_factory.mktemp("large"), web_events=hits)
+    seasons = [
+        {"player_name": f"p{n}", "season": season, "pts": n / season}
+        for n in range(USERS)
+        for season in (2018, 2019, 2021)
+    ]
+    return write_tables(tmp_path_factory.mktemp("large"), web_events=hits, player_seasons=seasons)
 
 
 @pytest.fixture
@@ -114,3 +119,9 @@ def test_repeated_expected_rows_are_reduced_in_the_shuffle_that_compares_them(wa
     assert shuffles(plan(compared), "id") == ["range"]
     offending = compared.where("expected != stored OR differs").collect()
     assert sorted(offending) == [(0, 1, 0, "a", None, False), (1, 1, 1, "a", None, True)]
+
+
+def test_player_snapshots_are_made_in_tasks_sized_for_them(warehouse, written):
+    players.rebuild_players(warehouse, 2022)
+    assert players.players_table(warehouse).read().count() == 5 * USERS
+    assert largest_share(written[0]) < 1 / 8
