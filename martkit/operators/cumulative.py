@@ -64,8 +64,14 @@ class CumulativeHistory:
         return filled.selectExpr(*self.keys, *columns, into)
 
     def restore(self, snapshots: DataFrame, snapshot_period: str, position: str) -> DataFrame:
-        """The facts again, from each key's latest snapshot, numbered from 1 in ``position``."""
-        latest = latest_per_key(snapshots, self.keys, snapshot_period)
+        """The facts again, from each key's latest snapshot, numbered from 1 in ``position``.
+
+        Histories are read only from the periods that are some key's latest, as a rule just one.
+        """
+        newest = snapshots.groupBy(*self.keys).agg(F.max(snapshot_period).alias(snapshot_period))
+        periods = [row[0] for row in newest.select(snapshot_period).distinct().collect()]
+        wanted = snapshots.where(F.col(snapshot_period).isin(periods) | F.isnull(snapshot_period))
+        latest = latest_per_key(spread_by(wanted, self.keys), self.keys, snapshot_period)
         entries = latest.selectExpr(*self.keys, f"posexplode({self.history}) AS (_index, _entry)")
         return entries.selectExpr(*self.keys, "_entry.*", f"_index + 1 AS {position}")
 

@@ -125,3 +125,14 @@ def test_player_snapshots_are_made_in_tasks_sized_for_them(warehouse, written):
     players.rebuild_players(warehouse, 2022)
     assert players.players_table(warehouse).read().count() == 5 * USERS
     assert largest_share(written[0]) < 1 / 8
+
+
+def test_histories_are_restored_from_the_latest_snapshots_alone(warehouse, plan):
+    players.rebuild_players(warehouse, 2022)
+    stored = players.players_table(warehouse).read()
+    restored = players.CAREERS.restore(stored, "current_season", "position")
+    assert re.search(r"PartitionFilters: \[[^\]]*2022", plan(restored))
+    assert restored.count() == 3 * USERS
+    ended_early = stored.where("player_name != 'p0' OR current_season <= 2019")
+    restored = players.CAREERS.restore(ended_early, "current_season", "position")
+    assert restored.count() == 3 * USERS - 1
