@@ -23,8 +23,9 @@ from martkit.llm.batches import document_key, keys_and_texts, map_batches, slice
 from martkit.llm.components import relabel, union_find
 from martkit.llm.divide_skip import InvertedIndex
 from martkit.llm.ragged import Ragged
-from martkit.llm.staging import sieve, store
+from martkit.llm.staging import store
 from martkit.llm.texts import word_shingles
+from martkit.operators.joins import sieve
 from martkit.sources.scratch import release
 
 _TILE_SHINGLES = 1 << 19

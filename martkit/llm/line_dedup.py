@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martkit.llm.components import relabel, union_find
 from martkit.llm.minhash import MinHash
-from martkit.llm.staging import INCOMPRESSIBLE, sieve, store
+from martkit.llm.staging import INCOMPRESSIBLE, store
+from martkit.operators.joins import sieve
 from martkit.session import setting
 from martkit.sources.scratch import release
 

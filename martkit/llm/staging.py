@@ -1,15 +1,12 @@
-"""Intermediate tables of the multi-step operators, and a cheap filter ahead of their joins."""
+"""Intermediate tables of the multi-step operators."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martkit.session import setting
 from martkit.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_SIEVE_WORDS = 1 << 18
-
 # Parquet options for a table of hashes, which neither a dictionary nor a codec can shrink.
 INCOMPRESSIBLE = {"parquet.enable.dictionary": "false", "compression": "none"}
 
@@ -22,16 +19,3 @@ def store(rows: DataFrame, **options: str) -> DataFrame:
     """
     with setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(rows, **options)
-
-
-def sieve(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
-    """The rows whose hash is among the wanted ones, and some others, found without a shuffle.
-
-    The wanted hashes are folded into a bitmap of fixed size, which is broadcast. The more there
-    are, the more of the other rows pass, so an exact join must follow.
-    """
-    word = f"shiftright({hash_column}, 6) & {_SIEVE_WORDS - 1}"
-    bit = f"shiftleft(1L, int({hash_column} & 63))"
-    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    is_set = F.expr(f"_word = ({word}) AND _bits & {bit} != 0")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")

@@ -14,6 +14,8 @@ _SAMPLE_FRACTION = 0.01
 # Salts land on tasks by hash, so each is kept small enough for a few of them to share one.
 _SALTS_PER_TASK = 4
 
+_SIEVE_WORDS = 1 << 18
+
 
 class SkewSafeJoin:
     """The large side of one or more equi-joins on the same keys.
@@ -114,19 +116,46 @@ def with_group_value(rows: DataFrame, keys: Sequence[str], aggregate: str, into:
     return lookup(rows, values, keys, "inner").selectExpr(*rows.columns, into)
 
 
-def unseen(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+    """The rows whose hash is among the wanted ones, and some others, found without a shuffle.
+
+    The wanted hashes are folded into a bitmap of fixed size, which is broadcast. The more there
+    are, the more of the other rows pass, so an exact join must follow.
+    """
+    word = f"shiftright({hash_column}, 6) & {_SIEVE_WORDS - 1}"
+    bit = f"shiftleft(1L, int({hash_column} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    is_set = F.expr(f"_word = ({word}) AND _bits & {bit} != 0")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def unseen(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], in_ranges: bool = False
+) -> DataFrame:
     """The distinct rows whose keys, null being a value, are not among the stored ones.
 
-    If the rows are few, they first pick their matches out of the stored table as it is scanned,
-    so that only those are shuffled.
+    Hashes first pick the rows' possible matches out of a large stored table as it is scanned, so
+    that only those are shuffled. Rows that consist of their keys are then shuffled once, and
+    ``in_ranges`` leaves each task with a range of the keys.
     """
-    if is_small(rows) and not is_small(stored):
-        key_hash = _hash_as_in(rows, keys)
-        wanted = rows.select(key_hash.alias("_wanted"))
-        stored = stored.join(F.broadcast(wanted), key_hash == F.col("_wanted"), "left_semi")
-    known = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
-    same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
-    return rows.distinct().join(known, same, "left_anti")
+    if not is_small(stored):
+        key_hash = _hash_as_in(rows, keys).alias("_hash")
+        wanted, stored = rows.select(key_hash), stored.select(*keys, key_hash)
+        if is_small(rows):
+            stored = stored.join(F.broadcast(wanted), "_hash", "left_semi")
+        else:
+            shared = wanted.distinct().join(stored.select("_hash"), "_hash", "left_semi")
+            stored = sieve(stored, shared, "_hash")
+    if set(keys) != set(rows.columns):
+        known = stored.selectExpr(*(f"{key} AS _stored_{key}" for key in keys))
+        same = F.expr(" AND ".join(f"{key} <=> _stored_{key}" for key in keys))
+        return rows.distinct().join(known, same, "left_anti")
+    both = rows.selectExpr("*", "false AS _seen")
+    both = both.unionByName(stored.selectExpr(*keys, "true AS _seen"))
+    if in_ranges:
+        both = both.repartitionByRange(*keys)
+    marked = both.groupBy(*rows.columns).agg(F.expr("bool_or(_seen) AS _seen"))
+    return marked.where("NOT _seen").drop("_seen")
 
 
 def upsert(

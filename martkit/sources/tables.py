@@ -81,13 +81,13 @@ class Table:
         """The values of the partitions that have a folder, as text."""
         return _partition_values(self.location)
 
-    def append(self, rows: DataFrame, values: Sequence = ()) -> None:
+    def append(self, rows: DataFrame, values: Sequence = (), gather: bool = True) -> None:
         """Add the rows to those already stored. ``values`` may name their partitions if few.
 
         A stop can leave some of their files added and others not, but adds none later.
         """
         self.recover()
-        stage = self._write_stage(self._gathered(self._bind(rows), values), None)
+        stage = self._write_stage(self._gathered(self._bind(rows), values, gather), None)
         stage.files.move_contents_to(self.location)
         stage.discard()
 

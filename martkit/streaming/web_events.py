@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.operators.growth import growth_snapshot
-from martkit.operators.joins import unseen
+from martkit.operators.joins import suits_ranges, unseen
 from martkit.plans.growth import ACTIVE_DATES
 from martkit.plans.weblog import REPORT_DAY, dated, identified
 from martkit.sources.keyed import KeyedTable
@@ -49,7 +49,10 @@ def add_unseen_hits(warehouse: Warehouse, events: DataFrame) -> None:
     table = clean_hits_table(warehouse)
     hits = dated(events).withColumn("event_time", F.col("event_ts"))
     hits = hits.selectExpr(*HIT_KEY, "event_date")
-    table.append(unseen(hits, table.read_partitions(table.partitions_of(hits)), HIT_KEY))
+    stored = table.read_partitions(table.partitions_of(hits))
+    # One shuffle by time brings both copies and days together.
+    by_time = suits_ranges(hits, HIT_KEY)
+    table.append(unseen(hits, stored, hits.columns, in_ranges=by_time), gather=not by_time)
 
 
 def update_host_activity(warehouse: Warehouse, events: DataFrame, batch_id: int) -> None:

@@ -10,6 +10,7 @@ from martkit.operators.quality import compare_entries
 from martkit.plans import checks, layout, players, weblog, website
 from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
+from martkit.streaming import web_events
 from tests.tables import hit, write_tables
 
 HITS, USERS, DAYS = 20_000, 2_000, 20
@@ -136,3 +137,12 @@ def test_histories_are_restored_from_the_latest_snapshots_alone(warehouse, plan)
     ended_early = stored.where("player_name != 'p0' OR current_season <= 2019")
     restored = players.CAREERS.restore(ended_early, "current_season", "position")
     assert restored.count() == 3 * USERS - 1
+
+
+def test_a_large_batch_of_hits_is_shuffled_once(warehouse, written, plan):
+    events = warehouse.raw.read("web_events")
+    web_events.add_unseen_hits(warehouse, events.where("url = '/0'"))
+    web_events.add_unseen_hits(warehouse, events.union(events))
+    assert shuffles(plan(written[1]), "event_(?:time|date)") == ["range"]
+    stored = web_events.clean_hits_table(warehouse).read()
+    assert stored.count() == stored.distinct().count() == HITS
