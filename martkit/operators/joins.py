@@ -116,17 +116,20 @@ def with_group_value(rows: DataFrame, keys: Sequence[str], aggregate: str, into:
     return lookup(rows, values, keys, "inner").selectExpr(*rows.columns, into)
 
 
-def sieve(rows: DataFrame, wanted: DataFrame, hash_column: str) -> DataFrame:
+def sieve(
+    rows: DataFrame, wanted: DataFrame, hash_column: str, how: str = "left_semi"
+) -> DataFrame:
     """The rows whose hash is among the wanted ones, and some others, found without a shuffle.
 
     The wanted hashes are folded into a bitmap of fixed size, which is broadcast. The more there
-    are, the more of the other rows pass, so an exact join must follow.
+    are, the more of the other rows pass, so an exact join must follow. As ``left_anti`` it gives
+    all the remaining rows, none of which is wanted.
     """
     word = f"shiftright({hash_column}, 6) & {_SIEVE_WORDS - 1}"
     bit = f"shiftleft(1L, int({hash_column} & 63))"
     bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
     is_set = F.expr(f"_word = ({word}) AND _bits & {bit} != 0")
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    return rows.join(F.broadcast(bitmap), is_set, how)
 
 
 def unseen(

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from martkit.operators.datelists import DateList
 from martkit.operators.growth import growth_history, growth_ledger, growth_snapshot
+from martkit.operators.joins import sieve
 from martkit.plans.weblog import ONE_DAY, REPORT_DAY, days_between, user_hits
+from martkit.sizing import gather_by, is_small, spread_by
 from martkit.sources.raw import RawTables
 from martkit.sources.scratch import materialize
 from martkit.sources.tables import SnapshotTable
@@ -21,6 +23,9 @@ from martkit.sources.warehouse import Warehouse
 ACTIVE_DATES = DateList(["user_id"], "dates_active", newest_first=False)
 GROWTH_KEY = ["user_id", "snapshot_date"]
 
+# All snapshots take about so many times the room of the hits.
+_HISTORY_GROWTH = 2
+
 
 def growth_table(warehouse: Warehouse) -> SnapshotTable:
     columns = """
@@ -58,8 +63,8 @@ def rebuild_growth(warehouse: Warehouse, day: date, on_time_only: bool = False)
     hits = user_hits(warehouse.raw, last=day)
     if on_time_only:
         hits = hits.where("load_date <= event_date")
-    history = growth_history(ACTIVE_DATES.build(hits, "event_date"), day)
-    growth_table(warehouse).rebuild(history, day)
+    lists = spread_by(ACTIVE_DATES.build(hits, "event_date"), ["user_id"], _HISTORY_GROWTH)
+    growth_table(warehouse).rebuild(growth_history(lists, day), day)
 
 
 def restate_growth(
@@ -67,7 +72,8 @@ def restate_growth(
 ) -> DataFrame:
     """Correct the stored snapshots through ``day`` for late hits, and return the changed states.
 
-    Only users who gain an active date are recomputed, and only from that date on.
+    Only users who gain an active date are recomputed, and only from that date on. In a large
+    table, the other users' rows go from the old files to the new ones without a shuffle.
     ``delivered_since`` narrows the search for late hits to recent deliveries.
     """
     table = growth_table(warehouse)
@@ -81,14 +87,21 @@ def restate_growth(
     corrected = growth_history(lists, day).where("snapshot_date >= since")
     corrected = corrected.where(F.col("snapshot_date").isin(days))
     starts = lists.select("user_id", "since")
-    changes = materialize(_changed_states(table.read_partitions(days), starts, corrected))
+    before = table.read_partitions(days)
+    is_large = not is_small(before)
+    suspects = _sieved(before, starts, "left_semi") if is_large else before
+    changes = materialize(_changed_states(suspects, starts, corrected))
 
     def with_corrections(stored: DataFrame) -> DataFrame:
         is_current = "since IS NULL OR snapshot_date < since"
         kept = stored.join(starts, "user_id", "left").where(is_current)
         return kept.unionByName(corrected)
 
-    table.merge(days, with_corrections)
+    def with_few_moved(stored: DataFrame) -> DataFrame:
+        moved = with_corrections(_sieved(stored, starts, "left_semi")).drop("since")
+        return _sieved(stored, starts, "left_anti").unionByName(gather_by(moved, "snapshot_date"))
+
+    table.merge(days, with_few_moved if is_large else with_corrections, gather=not is_large)
     return changes
 
 
@@ -154,6 +167,12 @@ def _days_to_restate(table: SnapshotTable, lists: DataFrame, last: date) -> list
     return [day for day in days_between(since, last) if day < first_known or str(day) in stored]
 
 
+def _sieved(stored: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    """The rows that may be the users' (``left_semi``), or all the others (``left_anti``)."""
+    user_hash = F.expr("xxhash64(user_id) AS _hash")
+    return sieve(stored.select("*", user_hash), users.select(user_hash), "_hash", how).drop("_hash")
+
+
 def _changed_states(stored: DataFrame, users: DataFrame, corrected: DataFrame) -> DataFrame:
     affected = stored.join(users, "user_id", "left_semi")
     old = affected.selectExpr(*GROWTH_KEY, "daily_active_state AS old_state")

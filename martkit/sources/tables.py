@@ -135,15 +135,17 @@ class Table:
         values: Sequence,
         change: Callable[[DataFrame], DataFrame],
         audit: Callable[[DataFrame], object] | None = None,
+        gather: bool = True,
     ) -> None:
         """Rewrite some partitions as ``change(their rows)``, which may update and insert rows.
 
         The result is written once, to a stage, and shown to ``audit`` before it is published.
+        Turn ``gather`` off to save a shuffle if ``change`` leaves most rows where they were read.
         """
         self.recover()
         if not values:
             return
-        stage = self.stage_partitions(change(self.read_partitions(values)), values)
+        stage = self.stage_partitions(change(self.read_partitions(values)), values, gather)
         stage.publish(audit)
 
     def recover(self) -> None:

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 
 from martkit.operators.layout import data_files
 from martkit.operators.quality import compare_entries
-from martkit.plans import checks, layout, players, weblog, website
+from martkit.plans import checks, growth, layout, players, weblog, website
 from martkit.sources.tables import Stage, Table
 from martkit.sources.warehouse import Warehouse
 from martkit.streaming import web_events
-from tests.tables import hit, write_tables
+from tests.tables import hit, january, write_tables
 
 HITS, USERS, DAYS = 20_000, 2_000, 20
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory) -> str:
-    """Made-up hits: each user comes on every other day. Each also plays three seasons."""
+    """Made-up hits, one of them late: each user comes on every other day and plays 3 seasons."""
     hits = [
         hit(f"u{n % USERS}", 1 + n * DAYS // HITS, f"12:00:00.{n:06}", url=f"/{n % 3}")
         for n in range(HITS)
     ]
+    hits[0]["load_date"] = january(DAYS)
     seasons = [
         {"player_name": f"p{n}", "season": season, "pts": n / season}
         for n in range(USERS)
@@ -146,3 +147,13 @@ def test_a_large_batch_of_hits_is_shuffled_once(warehouse, written, plan):
     assert shuffles(plan(written[1]), "event_(?:time|date)") == ["range"]
     stored = web_events.clean_hits_table(warehouse).read()
     assert stored.count() == stored.distinct().count() == HITS
+
+
+def test_a_restatement_leaves_other_users_rows_unshuffled(warehouse, written, plan):
+    day, table = january(DAYS), growth.growth_table(warehouse)
+    growth.rebuild_growth(warehouse, day, on_time_only=True)
+    assert largest_share(written[0]) < 1 / 4
+    assert {row.user_id for row in growth.restate_growth(warehouse, day).collect()} == {"u0"}
+    assert "Exchange" not in plan(written[1]).partition("FileScan")[0]
+    rebuilt = growth.growth_history(growth.active_dates(warehouse.raw), day).to(table.schema)
+    assert table.read().count() == rebuilt.count() and rebuilt.exceptAll(table.read()).isEmpty()
