@@ -4,6 +4,8 @@ Hits have the non-null columns ``user_id``, ``session_date``, ``url`` and ``micr
 day in microseconds. Very long sessions are worked on in slices, and always count in full.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -140,16 +142,21 @@ def page_arrivals(hits: DataFrame) -> DataFrame:
 def _sharded(visits: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]]:
     """Copy each group with too many arrivals for one task to shards, which share out its urls.
 
-    A group has up to its visits times its distinct urls. The keys returned tell shards apart.
+    A group has up to its visits times its distinct urls, so the urls are counted only where the
+    square of the visits is too much. The keys returned tell shards apart.
     """
     per_task = _ARRIVALS_PER_ROW * slice_rows(visits)
+    tagged = visits.selectExpr("*", f"xxhash64({', '.join(keys)}) AS _group")
+    busy = tagged.groupBy("_group").count().where(f"count > {math.isqrt(per_task)}")
+    busy = materialize_if_large(busy.select("_group"))
+    if busy.isEmpty():
+        return visits, keys
     shards = F.expr(f"least(ceil(sum(count) * count(*) / {per_task}), count(*)) AS _shards")
-    heavy = visits.groupBy(*keys, "url").count().groupBy(*keys).agg(shards).where("_shards > 1")
+    by_url = lookup(tagged, busy, ["_group"], "left_semi").groupBy("_group", "url").count()
+    heavy = materialize(by_url.groupBy("_group").agg(shards).where("_shards > 1"))
     if heavy.isEmpty():
         return visits, keys
-    group = f"xxhash64({', '.join(keys)}) AS _group"
-    heavy = materialize(heavy.groupBy(F.expr(group)).agg(F.expr("max(_shards) AS _shards")))
-    copies = lookup(visits.selectExpr("*", group), heavy, ["_group"]).fillna({"_shards": 1})
+    copies = lookup(tagged, heavy, ["_group"]).fillna({"_shards": 1})
     copies = copies.selectExpr("*", "explode(sequence(0L, _shards - 1)) AS _shard")
     # Shards are dealt to the tasks in turn. Spark would merge them: they look small until paired.
     tasks = shuffle_partitions(visits)

@@ -33,6 +33,19 @@ def test_a_crawlers_session_is_paired_by_several_tasks(hits):
     assert max(counts) < sum(counts) / 3
 
 
+def test_the_urls_of_short_sessions_are_not_counted_to_find_heavy_ones(hits, monkeypatch):
+    counted, group_by = [], type(hits).groupBy
+
+    def recording(rows, *columns):
+        if "url" in map(str, columns):
+            counted.append(rows)
+        return group_by(rows, *columns)
+
+    monkeypatch.setattr(type(hits), "groupBy", recording)
+    page_arrivals(hits)
+    assert [rows.count() for rows in counted] == [5000]
+
+
 def test_the_pairs_of_a_large_group_are_made_evenly(cramped):
     members = cramped.range(63_000).selectExpr("if(id < 3000, -1, id DIV 20) AS game", "id")
     counts = rows_per_task(cooccurrences(members, "game", "id"))
