@@ -18,7 +18,6 @@ from martkit.llm.jaccard import jaccard_components
 from martkit.llm.language import LanguageModel
 from martkit.llm.line_dedup import drop_repeated_lines
 from martkit.llm.minhash import MinHash
-from martkit.llm.minhash_arrays import ArrayMinHash
 from martkit.llm.ppm import PpmModel
 from martkit.llm.token_files import read_token_files, write_token_files
 from martkit.llm.toxicity import ToxicityModel
@@ -69,7 +68,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(
-    spark: SparkSession, data_dir: str, minhash: MinHash = ArrayMinHash()
+    spark: SparkSession, data_dir: str, minhash: MinHash = MinHash()
 ) -> DataFrame:
     """Each document's text without the lines that came before, exactly or nearly."""
     return drop_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"), minhash)

@@ -8,9 +8,9 @@ import duckdb
 import pyarrow.parquet as pq
 import pytest
 
-from martkit.llm import queries
+from martkit.llm import queries, staging
 from martkit.llm.queries_sql import NEAR_DUPLICATE_COMPONENTS
-from tests.llm.corpus import in_order
+from tests.llm.corpus import documents, in_order, prose
 
 
 def table(folder: str, name: str, key: str = "doc_id") -> dict[int, dict]:
@@ -73,3 +73,18 @@ def test_every_text_decodes_to_itself(spark, sample_dir, docs):
     decoded = queries.bpe_round_trip(spark, sample_dir).select("doc_id", "decoded_sha256")
     expected = {n: hashlib.sha256(doc["text"].encode()).hexdigest() for n, doc in docs.items()}
     assert dict(decoded.collect()) == expected
+
+
+def test_lines_are_deduplicated_without_python_in_the_tasks(spark, tmp_path, monkeypatch, capsys):
+    line, write = prose(1, 30), staging.materialize
+    rows = [(1, line), (2, f"{line}!\nanother line")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def explaining(frame, **options):
+        frame.explain()
+        return write(frame, **options)
+
+    monkeypatch.setattr(staging, "materialize", explaining)
+    result = explaining(queries.deduplicated_lines(spark, str(tmp_path)))
+    assert sorted(result.select("doc_id", "text").collect()) == [(1, line), (2, "another line")]
+    assert not re.search("InArrow|InPandas|EvalPython", capsys.readouterr().out)
