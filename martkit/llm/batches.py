@@ -1,5 +1,6 @@
 """Running array code on Spark's Arrow batches, a bounded number of bytes at a time."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -30,6 +31,13 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Give the system back what Arrow and NumPy have freed, which their allocators would keep."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     rows: DataFrame,
     transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

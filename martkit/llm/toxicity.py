@@ -4,7 +4,6 @@ The models read words, without case or punctuation, and need no word list. A lon
 its stem and then itself, so that an insult is still known when its ending is new.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import ids_and_texts, map_batches, sliced_udf, slices, text_of
+from martkit.llm.batches import ids_and_texts, release_memory, sliced_udf, text_of
 from martkit.llm.counting import count_keys, most_frequent
 from martkit.llm.kneser_ney import TOKEN_BITS, TOKEN_MASK, Counts, LikelihoodRatio
 from martkit.llm.ragged import Ragged
@@ -56,20 +55,24 @@ class ToxicityModel:
         ``max_grams`` of their tokens and as many pairs, the commonest. Those two bound what is
         collected and broadcast. Of a class's copies and near copies about one is kept, or all their
         words would seem to mark it, and an n-gram counts once in a text. The threshold comes from
-        scoring each training text with models that have not seen its label.
+        scoring each training text with models that have not seen its label, held one at a time.
 
         Null labels are ignored, and an id with both labels is toxic. Without toxic examples nothing
         scores 0.5 or more; with only toxic ones everything does.
         """
         sample = store(_training_texts(docs, labels, documents_per_class))
         tokens, pairs = _count_grams(sample, max_grams)
-        whole, *without_fold = (
-            LikelihoodRatio.fit(_counts_without(fold, tokens, pairs), min_evidence)
-            for fold in (None, *range(_FOLDS))
-        )
-        ratios, is_toxic = _held_out_ratios(sample, without_fold)
+
+        def fitted(without_fold: int | None) -> LikelihoodRatio:
+            release_memory()
+            ratio = LikelihoodRatio.fit(_counts_without(without_fold, tokens, pairs), min_evidence)
+            release_memory()
+            return ratio
+
+        scored = pa.concat_tables(_held_out_ratios(sample, n, fitted(n)) for n in range(_FOLDS))
         release(sample)
-        return cls(whole, *_calibration(ratios, is_toxic))
+        calibration = _calibration(scored["ratio"].to_numpy(), scored["toxic"].to_numpy() == 1)
+        return cls(fitted(None), *calibration)
 
     def log_ratio(self, text: Column | str = "text") -> Column:
         """The toxic minus the ordinary log-likelihood, per token. It is 0 without words."""
@@ -156,7 +159,7 @@ def _as_arrays(grams: DataFrame) -> Arrays:
     order = np.argsort(table["gram"].to_numpy())
     arrays = {name: table[name].to_numpy()[order] for name in table.column_names}
     del table
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return arrays
 
 
@@ -181,18 +184,10 @@ def _mean_ratios(ratio: LikelihoodRatio, texts: pa.Array) -> pa.Array:
     return pa.array(totals / (pairs.lengths() + _PRIOR_TOKENS))
 
 
-def _held_out_ratios(
-    sample: DataFrame, without_fold: list[LikelihoodRatio]
-) -> tuple[np.ndarray, np.ndarray]:
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            for fold, ratio in enumerate(without_fold):
-                own = part.filter(part["fold"].to_numpy() == fold)
-                ratios = _mean_ratios(ratio, own["text"])
-                yield pa.record_batch({"ratio": ratios, "toxic": own["toxic"]})
-
-    scored = map_batches(sample, score, "ratio double, toxic int").toArrow()
-    return scored["ratio"].to_numpy(), scored["toxic"].to_numpy() == 1
+def _held_out_ratios(sample: DataFrame, fold: int, ratio: LikelihoodRatio) -> pa.Table:
+    """The ``ratio`` and ``toxic`` of each text of a fold, by a model that has not seen it."""
+    ratios = sliced_udf(partial(_mean_ratios, ratio), "double")("text").alias("ratio")
+    return sample.where(F.col("fold") == fold).select(ratios, "toxic").toArrow()
 
 
 def _calibration(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:

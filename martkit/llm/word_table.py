@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.llm.batches import BATCH_BYTES, ids_and_texts, map_batches, slices
+from martkit.llm.batches import BATCH_BYTES, ids_and_texts, map_batches, release_memory, slices
 from martkit.llm.counting import BROADCAST_KEY_BYTES, most_frequent
 from martkit.llm.ragged import Ragged
 from martkit.llm.staging import store
@@ -60,6 +60,8 @@ def encode_by_words(
     common = most_frequent(counts, shared_words).select("word")
     shared = map_batches(common, encode_shared, "word string, ids binary").toArrow()
     known_words, known_ids = (column.combine_chunks() for column in shared.columns)
+    del shared
+    release_memory()
     release(counts)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

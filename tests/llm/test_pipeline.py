@@ -1,9 +1,13 @@
 """The corpus pipeline. The insult and the benchmark item are made up for the tests."""
 
+import weakref
+from types import SimpleNamespace
+
 import pytest
 
 import corpus_pipeline
-from martkit.llm import bpe
+from martkit.llm import bpe, toxicity
+from martkit.llm.kneser_ney import LikelihoodRatio
 from martkit.llm.queries import MULTILINGUAL_RANKS, tokenizer_file
 from martkit.sources.scratch import materialize
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
@@ -60,3 +64,18 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, folder_of):
 def test_empty_tables_give_no_rows(spark, folder_of):
     result = corpus_pipeline.run(spark, folder_of([], []))
     assert result.columns == ["doc_id", "n_tokens", "token_ids"] and result.isEmpty()
+
+
+def test_the_toxicity_stage_holds_one_model_at_a_time(spark, folder_of, monkeypatch):
+    folder = folder_of([(n, prose(n, 30)) for n in range(40)], [(n, n % 2) for n in range(40)])
+    models, held, fit = [], [], LikelihoodRatio.fit
+
+    def recording(counts, min_evidence):
+        held.append(sum(model() is not None for model in models))
+        ratio = fit(counts, min_evidence)
+        models.append(weakref.ref(ratio))
+        return ratio
+
+    monkeypatch.setattr(toxicity, "LikelihoodRatio", SimpleNamespace(fit=recording))
+    corpus_pipeline.remove_toxic(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert held == [0] * 5
